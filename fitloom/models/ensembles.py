@@ -1,0 +1,73 @@
+"""Tree ensembles that MLlib does not offer as they are: patient boosting and median forests."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.aggregates import mae
+from fitloom.functions.columns import column
+from fitloom.models.fitting import Constant, fit_model
+from fitloom.models.stopping import EarlyStopping
+from fitloom.models.trees import Trees
+from fitloom.runtime import materialize, small_frame
+
+BOOSTING_HISTORY = """boost_round int, n_train bigint, n_valid bigint, valid_rmse double,
+    valid_mae double, is_best boolean"""
+
+
+def boost_with_patience(
+    estimator: GBTRegressor,
+    train: DataFrame,
+    valid: DataFrame,
+    features: Sequence[str],
+    label: str,
+    stopping: EarlyStopping,
+) -> tuple[Trees, DataFrame]:
+    """Boost until the validation error stalls, or to the estimator's `maxIter`.
+
+    Returns the trees up to the best one, and the history with a row per tree. MLlib has no
+    patience and cannot continue a fit, so the trees are grown to a budget, and grown again to
+    twice the budget if the error is still falling. The budget affects only the cost.
+    """
+    spark = train.sparkSession
+    limit, n_train, n_valid = estimator.getMaxIter(), train.count(), valid.count()
+    budget = min(limit, math.ceil(3 * math.sqrt(n_train + 1)))
+    while True:
+        model = fit_model(estimator.copy().setMaxIter(budget), train, features, label)
+        if isinstance(model.stages[0], Constant) or n_valid == 0:
+            return Trees.of(spark, model, features), small_frame(spark, [], BOOSTING_HISTORY)
+        assemble, boosted = model.stages[:2]
+        checks = assemble.transform(valid).withColumn(boosted.getLabelCol(), column(label))
+        errors = [math.sqrt(error) for error in boosted.evaluateEachIteration(checks, "squared")]
+        progress = stopping.review(errors)
+        if progress.stopped or budget == limit:
+            break
+        budget = min(limit, 2 * budget)
+
+    absolute = boosted.evaluateEachIteration(checks, "absolute")
+    history = [
+        (place + 1, n_train, n_valid, errors[place], absolute[place], place == progress.best)
+        for place in range(len(progress.improved))
+    ]
+    best = Trees.of(spark, model, features).first_trees(progress.best + 1)
+    return best, small_frame(spark, history, BOOSTING_HISTORY)
+
+
+def fit_absolute_error_forest(
+    estimator: RandomForestRegressor, train: DataFrame, features: Sequence[str], label: str
+) -> PipelineModel:
+    """Aim a forest at absolute error, by one step of iteratively reweighted least squares.
+
+    A small pilot forest measures every row's error. Weighing the row by the inverse turns its
+    squared error into an absolute one; a floor on the error keeps lucky rows from dominating.
+    """
+    pilot = fit_model(estimator.copy().setNumTrees(10), train, features, label, output="_pilot")
+    piloted = materialize(pilot.transform(train))
+    floor = (piloted.agg(mae(label, "_pilot")).first()[0] or 1.0) / 2
+    weight = floor / F.greatest(F.abs(column(label) - F.col("_pilot")), F.lit(floor))
+    weighted = estimator.copy().setWeightCol("_weight")
+    return fit_model(weighted, piloted.withColumn("_weight", weight), features, label)
