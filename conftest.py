@@ -1,0 +1,71 @@
+"""Fixtures that all tests share."""
+
+import os
+
+import pytest
+
+from fitloom.session import build_session
+from tests import support
+from tests.odd_tables import write_empty_tables, write_odd_tables
+
+
+@pytest.fixture(scope="session")
+def spark():
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # A zone far from UTC shows up any date that depends on the session's zone.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.log.level": "OFF",
+    }
+    session = build_session("local[*]", settings)
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def tiny_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def learning_dir() -> str:
+    """Tables with enough rows for held-out accuracy to mean something."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tiny_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(tiny_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tiny_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(tiny_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def start_jobs(spark, tmp_path_factory):
+    """Start a module's jobs together; most of their time on small tables is spent waiting."""
+    started = []
+
+    def start(data_dir: str, *jobs) -> support.JobRuns:
+        started.append(support.JobRuns(spark, data_dir, tmp_path_factory.mktemp("outputs"), jobs))
+        return started[-1]
+
+    yield start
+    for runs in started:
+        runs.pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging small partitions, so that work really is split."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

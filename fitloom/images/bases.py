@@ -7,15 +7,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fitloom.arrow import to_lists
-from fitloom.images.filters import augment, max_pool, relu, resize, shifted_copies, to_color
+from fitloom.images.filters import augment, max_pool, relu, resize, to_color
 from fitloom.images.tables import AUGMENTATION, MAX_PIXEL, SHAPE, ImageStep, decoded, map_images
+from fitloom.operators.sums import sum_matrices
 
 INPUT_SIZE = 128
 MAX_MODEL_BYTES = 512 * 2**20
@@ -31,9 +27,15 @@ class FilterBank:
     pools: tuple[int, ...] = ()
 
     def __call__(self, image: np.ndarray) -> np.ndarray:
+        return np.moveaxis(self.planes(image), 0, 2)
+
+    def planes(self, image: np.ndarray) -> np.ndarray:
+        """The last block's output with channels first, the layout in which patches copy fastest."""
+        planes = np.ascontiguousarray(np.moveaxis(image, 2, 0))
         for filters, pool in zip(self.filters, self.pools, strict=True):
-            image = relu(max_pool(_patches(image) @ filters, pool))
-        return image
+            responses = np.tensordot(filters.T, _patches(planes), axes=1)
+            planes = np.moveaxis(relu(max_pool(np.moveaxis(responses, 0, 2), pool)), 2, 0)
+        return planes
 
     def to_bytes(self) -> bytes:
         content = io.BytesIO()
@@ -75,7 +77,7 @@ class OnnxBase:
 
     def __init__(self, model: bytes):
         if len(model) > MAX_MODEL_BYTES:
-            raise ValueError(f"the model goes to every task; keep it under {MAX_MODEL_BYTES:,} bytes")
+            raise ValueError(f"a model that goes to every task may have {MAX_MODEL_BYTES:,} bytes")
         self.model = model
 
     def __getstate__(self) -> dict:
@@ -111,33 +113,27 @@ def _as_input(image: np.ndarray) -> np.ndarray:
     return resize(to_color(image) / MAX_PIXEL, INPUT_SIZE, INPUT_SIZE, nearest=True)
 
 
-def _patches(image: np.ndarray) -> np.ndarray:
-    return np.concatenate(shifted_copies(image, _WINDOW, 1, beyond=None), axis=2)
+def _patches(planes: np.ndarray) -> np.ndarray:
+    """One plane for every place in the window and every channel."""
+    windows = np.lib.stride_tricks.sliding_window_view(planes, _WINDOW, axis=(1, 2))
+    return windows.transpose(3, 4, 0, 1, 2).reshape(-1, *windows.shape[1:3])
 
 
 def _patch_products(images: DataFrame, bank: FilterBank) -> np.ndarray | None:
-    """The summed outer products of all patches of `bank`'s output, as a flat vector."""
+    """The summed outer products of all patches of `bank`'s output."""
 
-    def sum_products(batches):
-        total = None
-        for image in (image for batch in batches for image in decoded(batch, np.float32)):
-            patches = _patches(bank(_as_input(image)))
-            flat = patches.reshape(-1, patches.shape[2])
-            products = (flat.T @ flat).astype(np.float64)
-            total = products if total is None else total + products
-        if total is not None:
-            yield pa.record_batch({"products": to_lists(total.reshape(1, -1))})
+    def products(image: np.ndarray) -> np.ndarray:
+        patches = _patches(bank.planes(_as_input(image)))
+        flat = patches.reshape(len(patches), -1)
+        return (flat @ flat.T).astype(np.float64)
 
-    partial = images.select(*SHAPE, "pixels").mapInArrow(sum_products, "products array<double>")
-    summed = Summarizer.sum(array_to_vector(F.col("products")))
-    found = partial.groupBy(F.size("products")).agg(summed.alias("total")).first()
-    return None if found is None else found.total.toArray()
+    pictures = images.select(*SHAPE, "pixels")
+    return sum_matrices(pictures, lambda batch: sum(map(products, decoded(batch, np.float32))))
 
 
 def _principal_patches(products: np.ndarray) -> np.ndarray:
     """The principal components of the patches, less each patch's mean colour, with fixed signs."""
-    size, places = math.isqrt(len(products)), math.prod(_WINDOW)
+    size, places = len(products), math.prod(_WINDOW)
     centring = np.eye(size) - np.kron(np.full((places, places), 1 / places), np.eye(size // places))
-    scatter = centring @ products.reshape(size, size) @ centring
-    components = np.linalg.eigh(scatter)[1][:, ::-1]
+    components = np.linalg.eigh(centring @ products @ centring)[1][:, ::-1]
     return components * np.where(np.arange(1, size + 1) ** 2 @ components < 0, -1, 1)

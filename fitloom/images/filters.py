@@ -1,6 +1,7 @@
 """Steps for `transform_images`. Each maps one height x width x channels array to another."""
 
 import math
+from functools import reduce
 
 import numpy as np
 
@@ -8,10 +9,12 @@ import numpy as np
 GREY_WEIGHTS = (0.299, 0.587, 0.114)
 
 # Classic 3x3 filters, top row first.
-EMBOSS = ((-2, -1, 0), (-1, 1, 1), (0, 1, 2))
-EDGE = ((-1, -1, -1), (-1, 8, -1), (-1, -1, -1))
-BOTTOM_SOBEL = ((-1, -2, -1), (0, 0, 0), (1, 2, 1))
-SHARPEN = ((0, -1, 0), (-1, 5, -1), (0, -1, 0))
+KERNELS = {
+    "edge": ((-1, -1, -1), (-1, 8, -1), (-1, -1, -1)),
+    "bottom_sobel": ((-1, -2, -1), (0, 0, 0), (1, 2, 1)),
+    "emboss": ((-2, -1, 0), (-1, 1, 1), (0, 1, 2)),
+    "sharpen": ((0, -1, 0), (-1, 5, -1), (0, -1, 0)),
+}
 
 
 def to_grey(image: np.ndarray) -> np.ndarray:
@@ -45,43 +48,31 @@ def resize(image: np.ndarray, height: int, width: int, nearest: bool = False) ->
 def convolve(image: np.ndarray, kernel, stride: int = 1, padded: bool = True) -> np.ndarray:
     """Slide a kernel, not flipped, over every channel. If `padded`, zeros lie beyond the border."""
     kernel = np.asarray(kernel, dtype=image.dtype)
-    shifts = shifted_copies(image, kernel.shape, stride, 0.0 if padded else None)
-    total = np.zeros_like(shifts[0])
-    for weight, shift in zip(kernel.ravel(), shifts, strict=True):
-        if weight:
-            total += weight * shift
+    if padded:
+        extras = [_overhang(image.shape[axis], kernel.shape[axis], stride) for axis in (0, 1)]
+        image = np.pad(image, [(extra // 2, extra - extra // 2) for extra in (*extras, 0)])
+    windows = np.lib.stride_tricks.sliding_window_view(image, kernel.shape, axis=(0, 1))
+    windows = windows[::stride, ::stride]
+    total = np.zeros(windows.shape[:3], image.dtype)
+    for down, across in zip(*kernel.nonzero(), strict=True):
+        total += kernel[down, across] * windows[..., down, across]
     return total
 
 
 def max_pool(image: np.ndarray, window: int = 2, stride: int | None = None) -> np.ndarray:
     """The maximum of each window. One that overhangs the border ignores what lies beyond."""
-    first, *others = shifted_copies(image, (window, window), stride or window, -np.inf)
-    largest = first.copy()
-    for shift in others:
-        np.maximum(largest, shift, out=largest)
-    return largest
-
-
-def shifted_copies(
-    image: np.ndarray, window: tuple[int, int], stride: int, beyond: float | None
-) -> list[np.ndarray]:
-    """For each place in a sliding window, the pixels that pass under it.
-
-    With a value for what lies `beyond` the border, the windows cover the whole image.
-    """
-    if beyond is not None:
-        missing = [
-            max((math.ceil(length / stride) - 1) * stride + size - length, 0)
-            for length, size in zip(image.shape[:2], window, strict=True)
-        ]
-        if any(missing):
-            margins = [(extra // 2, extra - extra // 2) for extra in (*missing, 0)]
-            image = np.pad(image, margins, constant_values=beyond)
-    rows, columns = (max(n - size + 1, 0) for n, size in zip(image.shape[:2], window, strict=True))
-    return [
-        image[top : top + rows : stride, left : left + columns : stride]
-        for top, left in np.ndindex(*window)
-    ]
+    stride = stride or window
+    for axis in (0, 1):
+        along = image.swapaxes(0, axis)
+        starts = np.arange(0, len(along), stride) - _overhang(len(along), window, stride) // 2
+        places = np.clip(starts + np.arange(window)[:, None], 0, len(along) - 1)
+        image = reduce(np.maximum, (along[place] for place in places)).swapaxes(0, axis)
+    return image
+
+
+def _overhang(length: int, window: int, stride: int) -> int:
+    """How far, on both sides together, the windows that cover an axis reach beyond it."""
+    return max((math.ceil(length / stride) - 1) * stride + window - length, 0)
 
 
 def augment(image: np.ndarray, contrast: float, flipped: bool, angle: float) -> np.ndarray:
@@ -92,7 +83,7 @@ def augment(image: np.ndarray, contrast: float, flipped: bool, angle: float) ->
 
 
 def rotate(image: np.ndarray, degrees: float) -> np.ndarray:
-    """Turn counter-clockwise about the centre, bilinearly, with the image mirrored at its borders."""
+    """Turn counter-clockwise about the centre, bilinearly, mirroring the image at its borders."""
     height, width, channels = image.shape
     down, across = np.arange(height)[:, None] - (height - 1) / 2, np.arange(width) - (width - 1) / 2
     cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))

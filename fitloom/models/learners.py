@@ -13,6 +13,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 # Depth bounds a forest's size, which would otherwise grow with the training rows.
 FOREST_DEPTH = 8
 SPLIT_CANDIDATES = 32
+# The most classes that MLlib's classifiers infer from a label column.
+MAX_CLASSES = 100
 
 
 def tree_regressor(

@@ -56,7 +56,7 @@ def linear_regression(
     upper = np.triu_indices(len(names))
     means = ", ".join(f"avg({name})" for name in names)
     varies = ", ".join(f"min({name}) < max({name})" for name in names)
-    covariances = ", ".join(f"covar_pop({names[a]}, {names[b]})" for a, b in zip(*upper, strict=True))
+    covariances = ", ".join(f"covar_pop({names[a]}, {names[b]})" for a, b in np.transpose(upper))
     moments = df.groupBy(*keys).agg(
         F.count("*").alias("_n"),
         F.expr(f"array({means})").alias("_means"),
@@ -76,9 +76,8 @@ def linear_regression(
             varying = to_matrix(batch["_varies"])
             matrices *= varying[:, :, None] * varying[:, None, :]
             for model, penalty in penalties.items():
-                weights = np.array(
-                    [_minimise(matrix, n, penalty) for matrix, n in zip(matrices, sizes, strict=True)]
-                )
+                groups = zip(matrices, sizes, strict=True)
+                weights = np.array([_minimise(matrix, n, penalty) for matrix, n in groups])
                 residual = np.column_stack([-weights, np.ones(len(batch))])
                 variance = np.einsum("gi,gij,gj->g", residual, matrices, residual)
                 columns = {

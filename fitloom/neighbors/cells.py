@@ -50,11 +50,10 @@ class Cells:
         """Give queries their own `cell`; with a `reach` column, a row for each cell to search."""
         placed = _at_top(queries)
         for level in range(len(self.levels)):
-            placed = self._descend(placed, level)
+            placed = self._descend(materialize(placed) if level else placed, level)
             if level and isinstance(self.splitter, Clusters):
                 placed = best_per(placed, "id", ["gap", "cell"], self.splitter.probes).drop("rank")
-            placed = materialize(placed)
-        return placed
+        return materialize(placed)
 
     def _descend(self, rows: DataFrame, level: int) -> DataFrame:
         splitter = self.splitter
@@ -99,7 +98,8 @@ def meet(
     def blocks(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
 
-    grid = LookupTable(blocks(visitors, "_across").join(blocks(residents, "_down"), "cell"), ["cell"])
+    sizes = blocks(visitors, "_across").join(blocks(residents, "_down"), "cell")
+    grid = LookupTable(sizes, ["cell"])
     keys, tasks = ["cell", "_across", "_down"], task_count(visitors.sparkSession)
 
     def dealt(side: DataFrame, own: str, other: str):
@@ -124,7 +124,7 @@ def meet(
 
 
 def best_per(df: DataFrame, key: str, order: list[str], k: int) -> DataFrame:
-    """The first `k` rows per key with their `rank`. Spark trims each task's rows before shuffling."""
+    """The first `k` rows per key with their `rank`. Each task trims its rows before shuffling."""
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return df.withColumn("rank", rank).where(F.col("rank") <= k)
 

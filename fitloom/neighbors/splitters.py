@@ -34,8 +34,8 @@ class Boxes:
         """(row, part, squared distance) for each point's own box and all others within reach."""
         axes, cuts, children, lows, highs = learned.reshape(-1, 5).T
         axes, children = axes.astype(int), children.astype(int)
-        rows, nodes, gaps = np.arange(len(points)), np.zeros(len(points), int), np.zeros(len(points))
-        arrived = []
+        rows = np.arange(len(points))
+        nodes, gaps, arrived = np.zeros_like(rows), np.zeros(len(rows)), []
         while len(rows):
             at_leaf = axes[nodes] < 0
             arrived.append((rows[at_leaf], nodes[at_leaf], gaps[at_leaf]))
@@ -76,7 +76,7 @@ class Clusters:
         centres = sample[random.permutation(len(sample))[:n_parts]]
         for _ in range(self.iterations):
             members = squared_distances(sample, centres).argmin(axis=1)
-            centres = np.array([sample[members == part].mean(axis=0) for part in np.unique(members)])
+            centres = np.array([sample[members == own].mean(axis=0) for own in np.unique(members)])
         members = squared_distances(sample, centres).argmin(axis=1)
         sizes = np.bincount(members, minlength=len(centres))
         return centres[sizes >= min_rows] if sizes.max() >= min_rows else centres[:1]
@@ -84,7 +84,8 @@ class Clusters:
     def route(self, learned: np.ndarray, points: np.ndarray, reach: np.ndarray | None) -> Routes:
         """(row, part, squared distance) for each point's own cluster, or a query's nearest few."""
         distances = squared_distances(points, learned.reshape(-1, points.shape[1]))
-        parts = np.argsort(distances, axis=1, kind="stable")[:, : 1 if reach is None else self.probes]
+        n_parts = 1 if reach is None else self.probes
+        parts = np.argsort(distances, axis=1, kind="stable")[:, :n_parts]
         rows = np.repeat(np.arange(len(points)), parts.shape[1])
         return rows, parts.ravel(), distances[rows, parts.ravel()]
 

@@ -94,7 +94,8 @@ def train_networks(
         return fit
 
     fits = {name: starting_point(name, network) for name, network in networks.items()}
-    counts = [_shard_count(n, min(shard_rows, MAX_SHARD_VALUES // width)) for n in (n_train, n_valid)]
+    most_rows = min(shard_rows, MAX_SHARD_VALUES // width)
+    counts = [_shard_count(n_rows, most_rows) for n_rows in (n_train, n_valid)]
     with cached(_packed_shards(rows, *counts)) as shards:
         _run_epochs(shards, max(counts), fits, state, pause_after or math.inf)
     return fits
@@ -113,7 +114,8 @@ def _run_epochs(
         goes_on = epoch <= min(fit.network.training.epochs, pause_after)
         if fit.progress.stopped or not (score or goes_on):
             return None
-        return _Order(fit.network, unscored if score else fit.latest, score, epoch if goes_on else None)
+        weights = unscored if score else fit.latest
+        return _Order(fit.network, weights, score, epoch if goes_on else None)
 
     orders = {name: order_after(fit, None) for name, fit in fits.items()}
     while orders := {name: order for name, order in orders.items() if order}:
@@ -170,20 +172,7 @@ def _one_pass(
 
     def work(batches):
         for packed in (row for batch in batches for row in batch.to_pylist()):
-            train, valid = (
-                np.frombuffer(packed[side], np.float32).reshape(-1, packed["columns"])
-                for side in ("train", "valid")
-            )
-            shares, sums = [], np.zeros((len(orders), 2, 2))
-            for place, (network, weights, score, epoch) in enumerate(orders):
-                for side, rows in enumerate((train, valid)):
-                    if score and len(rows):
-                        sums[place, side] = shard.evaluate(network, weights, rows[:, :-1], rows[:, -1])
-                if epoch and len(train):
-                    x, y = train[:, :-1], train[:, -1]
-                    weights = shard.train_epoch(network, weights, x, y, epoch, packed["slot"])
-                shares.append(weights * (len(train) / n_train))
-            yield from _partial(packed["slot"], np.concatenate(shares), sums).to_batches()
+            yield from _work_on_shard(packed, orders, n_train).to_batches()
 
     def merge(key: tuple, partials: pa.Table) -> pa.Table:
         return _partial(key[0].as_py(), *_add_up(partials))
@@ -198,6 +187,24 @@ def _one_pass(
     return list(zip(np.split(weights, ends[:-1]), sums.reshape(-1, 2, 2), strict=True))
 
 
+def _work_on_shard(packed: dict, orders: list[_Order], n_train: int) -> pa.Table:
+    """A shard's scores, and its new weights scaled by its share of the training rows."""
+    sides = [
+        np.frombuffer(packed[name], np.float32).reshape(-1, packed["columns"])
+        for name in ("train", "valid")
+    ]
+    x, y = sides[0][:, :-1], sides[0][:, -1]
+    shares, sums = [], np.zeros((len(orders), 2, 2))
+    for place, (network, weights, score, epoch) in enumerate(orders):
+        for side, rows in enumerate(sides):
+            if score and len(rows):
+                sums[place, side] = shard.evaluate(network, weights, rows[:, :-1], rows[:, -1])
+        if epoch and len(y):
+            weights = shard.train_epoch(network, weights, x, y, epoch, packed["slot"])
+        shares.append(weights * (len(y) / n_train))
+    return _partial(packed["slot"], np.concatenate(shares), sums)
+
+
 def _partial(slot: int, weights: np.ndarray, sums: np.ndarray) -> pa.Table:
     return pa.table([[slot], [weights.tobytes()], [sums.tobytes()]], schema=_PARTIAL)
 

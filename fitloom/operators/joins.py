@@ -68,7 +68,7 @@ class LookupTable:
         return dealt.join(copied, [*self.on, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys to split, null included. Each has over 1/100,000 of the rows, so they are few."""
+        """The keys to split, null included. Each has 1/100,000 of the rows, so they are few."""
         counts = rows.groupBy(F.struct(*self.on).alias("_key")).agg(F.count("*").alias("_rows"))
         total = counts.agg(F.sum("_rows")).scalar()
         is_hot = F.col("_rows") > F.greatest(F.lit(self.rows_per_salt), total / 100_000)

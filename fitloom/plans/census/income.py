@@ -16,6 +16,7 @@ from fitloom.operators.fairness import subgroup_report
 from fitloom.operators.frames import filter_members
 from fitloom.operators.reshape import stack_as
 from fitloom.operators.splits import SPLIT, TEST, TRAIN, held_out_rows, training_rows
+from fitloom.plans.catalog import job
 from fitloom.plans.census.records import AGE_BOUNDARIES, HASH_BUCKETS, complete_records
 from fitloom.runtime import materialize
 from fitloom.sources.outputs import OutputFolder
@@ -33,6 +34,7 @@ INCOME_NETWORK = Network(
 )
 
 
+@job
 def census_income_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -49,6 +51,7 @@ def census_income_network(
     return scored
 
 
+@job
 def category_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

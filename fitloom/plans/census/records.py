@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.categories import bucketize, hash_bucket, vocabulary_encode
 from fitloom.functions.numbers import binarize
+from fitloom.plans.catalog import job
 from fitloom.runtime import concurrently, materialize
 from fitloom.sources.lines import parse_lines, read_lines
 from fitloom.sources.outputs import OutputFolder
@@ -32,6 +33,7 @@ def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _complete(_parse(read_table(spark, data_dir, "census_lines")))
 
 
+@job
 def census_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse every census line and say what became of it.
 
@@ -40,6 +42,7 @@ def census_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _ingest(read_table(spark, data_dir, "census_lines"), OutputFolder(spark, output_dir))
 
 
+@job
 def ingest_census_files(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Run `census_ingest` on text files. Those with 'test' in their name are the test dataset."""
     dataset = F.when(F.col("file_name").contains("test"), "test").otherwise("train")
@@ -47,6 +50,7 @@ def ingest_census_files(spark: SparkSession, path: str, output_dir: str | None =
     return _ingest(lines, OutputFolder(spark, output_dir))
 
 
+@job
 def census_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each complete record by declared rules alone, so training and serving always agree."""
     return complete_records(spark, data_dir).select(

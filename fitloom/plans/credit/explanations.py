@@ -4,7 +4,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.explain.attributions import per_feature
+from fitloom.explain.attributions import (
+    attribution_dependence,
+    attribution_summary,
+    explain_rows,
+    per_feature,
+)
 from fitloom.explain.dependence import partial_dependence, partial_dependence_2d, quantile_grid
 from fitloom.explain.rules import tree_rules
 from fitloom.explain.shapley import sampled_attributions
@@ -14,6 +19,7 @@ from fitloom.models.learners import forest_regressor, tree_regressor
 from fitloom.models.linear import LogisticModel
 from fitloom.models.trees import Trees
 from fitloom.operators.splits import held_out_rows, split_random, training_rows
+from fitloom.plans.catalog import job
 from fitloom.plans.credit.data import (
     APPROVED,
     FEATURES,
@@ -23,10 +29,11 @@ from fitloom.plans.credit.data import (
     complete_applications,
     decided_applications,
 )
-from fitloom.runtime import concurrently
+from fitloom.runtime import concurrently, materialize
 from fitloom.sources.outputs import OutputFolder
 
 
+@job
 def credit_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out a small approval tree as rules, with the training rows behind each."""
     train, _ = decided_applications(spark, data_dir, holdout=0.2)
@@ -43,6 +50,7 @@ def credit_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def credit_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how a tree's and a forest's mean approval probability moves along each feature."""
     train, valid = decided_applications(spark, data_dir, holdout=0.25)
@@ -62,6 +70,7 @@ def credit_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_tree.unionByName(by_forest).withColumnRenamed("mean_prediction", "mean_probability")
 
 
+@job
 def credit_interaction_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the scorecard's mean probability over income and years of employment together."""
     applications = complete_applications(spark, data_dir)
@@ -70,6 +79,7 @@ def credit_interaction_dependence(spark: SparkSession, data_dir: str) -> DataFra
     return surface.toDF("income_index", "years_index", *grid, "mean_probability")
 
 
+@job
 def credit_forest_attributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -90,6 +100,27 @@ def credit_forest_attributions(
     )
 
 
+@job
+def credit_forest_reasons(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give every held-out applicant the three features that moved the forest's verdict most.
+
+    Publishes the `summary` of all attributions, and income's `dependence` on home ownership.
+    """
+    train, valid = decided_applications(spark, data_dir, holdout=0.25)
+    forest = Trees.of(spark, approval_forest(train), FEATURES)
+    explained = materialize(tree_attributions(forest, valid, ID))
+    of_income = per_feature(explained).where(F.col("feature") == "income")
+    output = OutputFolder(spark, output_dir)
+    output.write_table("summary", attribution_summary(explained))
+    output.write_table(
+        "dependence", attribution_dependence(of_income, valid, ID, "income", "owns_home")
+    )
+    return explain_rows(explained, ID, k=3)
+
+
+@job
 def model_agnostic_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate held-out applicants' Shapley values by treating the scorecard as a black box."""
     applications = split_random(complete_applications(spark, data_dir), ID, holdout=0.25)

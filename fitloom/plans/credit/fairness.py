@@ -9,6 +9,7 @@ from fitloom.models.learners import tree_regressor
 from fitloom.operators.evaluation import threshold_metrics
 from fitloom.operators.fairness import fairness_report, group_thresholds, subgroup_report
 from fitloom.operators.reshape import stack
+from fitloom.plans.catalog import job
 from fitloom.plans.credit.data import (
     APPROVED,
     DEFAULT_THRESHOLD,
@@ -23,6 +24,7 @@ from fitloom.runtime import concurrently
 AUDITED = (GROUP, "children", "owns_car", "owns_home")
 
 
+@job
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what approving above each percent of the bureau score would get right and wrong."""
     thresholds = [percent / 100 for percent in range(101)]
@@ -31,11 +33,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.drop("threshold").withColumnRenamed("threshold_index", "threshold_pct")
 
 
+@job
 def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the bureau score serves every kind of applicant equally well."""
     return subgroup_report(rated_applications(spark, data_dir), APPROVED, "bureau_score", AUDITED)
 
 
+@job
 def credit_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit three policies: a tree, a tree blind to the group, and a threshold for each group."""
     train, valid = decided_applications(spark, data_dir, holdout=0.2)

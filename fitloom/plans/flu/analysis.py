@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.reshape import to_long
-from fitloom.plans.flu.panel import REGIONS, SEARCH_TERMS, flu_panel, known_visits
+from fitloom.plans.catalog import job
+from fitloom.plans.flu.panel import REGION_MONTHS, REGIONS, SEARCH_TERMS, flu_panel, known_visits
+from fitloom.sources.csv import read_series
 from fitloom.timeseries.dependence import correlogram, lowess
+from fitloom.timeseries.series import aggregate_series
 from fitloom.timeseries.windows import filter_series, value_at
 
+DATE_PARTS = ("Year", "Month", "Day")
+FILE_SCHEMA = "region_id bigint, Year int, Month int, Day int, flu_visits bigint"
+
 # Spencer's 15-point moving average, in 320ths.
 SPENCER_WEIGHTS = (-3, -6, -5, 3, 21, 46, 67, 74, 67, 46, 21, 3, -5, -6, -3)
 KERNELS = {
@@ -17,12 +23,22 @@ KERNELS = {
 }
 
 
+@job
+def monthly_visits_from_files(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Average by month the weekly visits in CSV files that give dates as Year, Month and Day."""
+    weeks = read_series(spark, csv_path, "month_start", date_parts=DATE_PARTS, schema=FILE_SCHEMA)
+    measures = {"n_weeks": F.count("flu_visits"), "mean_visits": F.avg("flu_visits")}
+    return aggregate_series(weeks.distinct(), REGION_MONTHS, measures)
+
+
+@job
 def flu_terms_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the visits and every search term into a series of its own, one row per known value."""
     columns = ["flu_visits", *SEARCH_TERMS]
     return to_long(flu_panel(spark, data_dir), REGIONS.index, columns, "series_name", "amount")
 
 
+@job
 def weekly_signal_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detrend and smooth every region's visits, wherever a kernel's weeks are all known."""
     filtered = known_visits(spark, data_dir).withColumns(
@@ -32,12 +48,14 @@ def weekly_signal_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("region_id", "kernel", "week_start", "filtered")
 
 
+@job
 def lag_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of the last twelve weeks say something new about a region's visits."""
     lags = correlogram(known_visits(spark, data_dir), REGIONS, "flu_visits", max_lag=12)
     return lags.where(F.col("n") >= 26).drop("n").withColumnRenamed("lag", "lag_weeks")
 
 
+@job
 def lag_lowess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how visits depend on the week before, without assuming that it is a straight line."""
     visits = known_visits(spark, data_dir)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from fitloom.functions.dates import powers
 from fitloom.models.learners import boosted_regressor
 from fitloom.operators.splits import SPLIT, TEST, held_out_rows, training_rows
-from fitloom.plans.flu.panel import REGIONS, SEARCH_TERMS, flu_panel, known_visits
+from fitloom.plans.catalog import job
+from fitloom.plans.flu.panel import REGION_MONTHS, REGIONS, SEARCH_TERMS, flu_panel, known_visits
 from fitloom.runtime import materialize
 from fitloom.sources.outputs import OutputFolder
 from fitloom.timeseries import forecast
 from fitloom.timeseries.hybrids import boosted_hybrid
 from fitloom.timeseries.regression import with_fitted
-from fitloom.timeseries.series import Series, aggregate_series, long_enough, split_time
+from fitloom.timeseries.series import aggregate_series, long_enough, split_time
 from fitloom.timeseries.windows import forecast_frame, lags
 
 N_LAGS = 4
@@ -20,6 +21,7 @@ STEPS = 8
 MIN_WEEKS = 40
 
 
+@job
 def flu_indicator_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each region's last 60 weeks from past visits alone, and with search terms as well."""
     searches = F.concat(*[lags(REGIONS, term, 3, fill=0.0) for term in SEARCH_TERMS])
@@ -35,6 +37,7 @@ def flu_indicator_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_rows(fitted).select(*REGIONS.index, "flu_visits", *models)
 
 
+@job
 def flu_multioutput_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +46,7 @@ def flu_multioutput_forecast(
     return _report_paths(materialize(fitted.drop("lags")), OutputFolder(spark, output_dir))
 
 
+@job
 def flu_direct_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -51,12 +55,13 @@ def flu_direct_forecast(
     Publishes `errors`.
     """
     origins = materialize(_origins(spark, data_dir))
-    trees = boosted_regressor(n_trees=10, learning_rate=0.5, min_split=20, bins=128)
+    trees = boosted_regressor(n_trees=6, learning_rate=0.5, min_split=20, bins=128)
     models = forecast.fit_per_step(trees, training_rows(origins), REGIONS, ["lags"], STEPS)
     forecasted = forecast.forecast_per_step(models, origins)
     return _report_paths(forecasted, OutputFolder(spark, output_dir))
 
 
+@job
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next eight weeks by feeding each region's autoregression its own forecasts."""
     visits = known_visits(spark, data_dir)
@@ -64,9 +69,10 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.withColumnRenamed("week_start", "target_week")
 
 
+@job
 def monthly_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast four years of monthly visits by a parabola per region and a shared boosted season."""
-    monthly = Series(REGIONS.keys, "month_start", "month")
+    """Forecast four years of monthly visits by a parabola per region and a shared season."""
+    monthly = REGION_MONTHS
     weeks = known_visits(spark, data_dir).withColumnRenamed("week_start", monthly.time)
     months = aggregate_series(weeks, monthly, {"mean_visits": F.avg("flu_visits")})
     rows = split_time(long_enough(months, monthly, 72), monthly, last_n=48, held_out=TEST)
@@ -75,7 +81,7 @@ def monthly_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         materialize(trended.withColumn("month_of_year", F.month(monthly.time))),
         monthly,
         "mean_visits",
-        boosted_regressor(n_trees=15, learning_rate=0.5, bins=256),
+        boosted_regressor(n_trees=10, learning_rate=0.5, bins=256),
         ["region_id", "month_of_year"],
     )
     return hybrid.select(*monthly.index, SPLIT, "mean_visits", "trend", "residual", "prediction")

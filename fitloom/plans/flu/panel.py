@@ -7,6 +7,7 @@ from fitloom.sources.tables import read_table
 from fitloom.timeseries.series import Series
 
 REGIONS = Series(("region_id",), "week_start", "week")
+REGION_MONTHS = Series(("region_id",), "month_start", "month")
 SEARCH_TERMS = (
     "q_contagious",
     "q_cough",

@@ -7,14 +7,15 @@ from fitloom.features.encoding import OneHot
 from fitloom.features.imputation import ImputeNumeric
 from fitloom.functions.aggregates import mse
 from fitloom.models import selection
-from fitloom.models.ensembles import boost_with_patience
+from fitloom.models.boosting import Boosting, boost
 from fitloom.models.fitting import fit_model, training_layout
-from fitloom.models.learners import boosted_regressor, tree_regressor
+from fitloom.models.learners import tree_regressor
 from fitloom.models.stopping import EarlyStopping
 from fitloom.models.trees import Trees
 from fitloom.operators.frames import drop_null_rows
 from fitloom.operators.profile import low_cardinality_columns
 from fitloom.operators.splits import SPLIT, held_out_rows, training_rows
+from fitloom.plans.catalog import job
 from fitloom.plans.houses.data import NUMERIC_FEATURES, PRICE, TEXT_FEATURES, priced_houses
 from fitloom.plans.houses.features import ONE_HOT_BELOW
 from fitloom.runtime import concurrently
@@ -26,6 +27,7 @@ LEAF_BUDGETS = (5, 25, 50, 100, 250, 500)
 SEARCH_DEPTH = 14
 
 
+@job
 def house_tree_size_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -56,6 +58,7 @@ def house_tree_size_search(
     return scores.select("max_leaves", *shared, "n_leaves", "train_mse", "mae", "is_best")
 
 
+@job
 def house_boosted_early_stopping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -67,13 +70,12 @@ def house_boosted_early_stopping(
     train = training_layout(training_rows(priced), ["house_id"])
     text = low_cardinality_columns(train, TEXT_FEATURES, ONE_HOT_BELOW)
     preparation = Pipeline(stages=[ImputeNumeric(NUMERIC_FEATURES), OneHot(text)]).fit(train)
-    trees, history = boost_with_patience(
-        boosted_regressor(n_trees=1000, learning_rate=0.05, max_depth=6, bins=32),
+    trees, history = boost(
         preparation.transform(train),
         preparation.transform(held_out_rows(priced)),
         [*NUMERIC_FEATURES, *text],
         PRICE,
-        EarlyStopping(patience=5),
+        Boosting(max_trees=1000, learning_rate=0.05, stopping=EarlyStopping(patience=5)),
     )
     model = PipelineModel([*preparation.stages, trees])
     OutputFolder(spark, output_dir).write_model("model", model)

@@ -17,6 +17,7 @@ from fitloom.networks.training import train_networks
 from fitloom.operators.evaluation import binary_report
 from fitloom.operators.frames import drop_null_rows
 from fitloom.operators.splits import held_out_rows, training_rows
+from fitloom.plans.catalog import job
 from fitloom.plans.houses.data import BASIC_FEATURES, PRICE, priced_houses
 from fitloom.plans.houses.features import BUCKET_WIDTH, COORDINATES, LOCATION_CELLS, location_cell
 from fitloom.sources.outputs import OutputFolder
@@ -35,6 +36,7 @@ VALUE_NETWORK = Network(
 )
 
 
+@job
 def house_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit plain, ridge, lasso and elastic-net price models in one pass, and list their terms."""
     complete = drop_null_rows(priced_houses(spark, data_dir), BASIC_FEATURES)
@@ -46,6 +48,7 @@ def house_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.select("model", F.explode(terms).alias("term", "coefficient"), "train_rmse")
 
 
+@job
 def house_high_value_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -70,6 +73,7 @@ def house_high_value_classifier(
     )
 
 
+@job
 def house_value_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

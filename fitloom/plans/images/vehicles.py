@@ -1,6 +1,6 @@
 """Filtering, augmenting and classifying pictures of cars and trucks."""
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from fitloom.networks.model import history
 from fitloom.networks.spec import Layer, Network, Training, output_layer
 from fitloom.networks.training import train_networks
 from fitloom.operators.splits import SPLIT, TRAIN, VALID, held_out_rows, training_rows
+from fitloom.plans.catalog import job
 from fitloom.plans.images.folders import intact_images
 from fitloom.runtime import materialize, spread
 from fitloom.sources.outputs import OutputFolder
@@ -22,7 +23,7 @@ CLASSES = ["car", "truck"]
 FEATURE_MAP_STEPS = (
     filters.to_grey,
     partial(filters.resize, height=400, width=400),
-    partial(filters.convolve, kernel=filters.EMBOSS),
+    partial(filters.convolve, kernel=filters.KERNELS["emboss"]),
     filters.relu,
     partial(filters.max_pool, window=2),
 )
@@ -40,6 +41,7 @@ def vehicle_images(spark: SparkSession, data_dir: str, *splits: str) -> DataFram
     return spread(intact_images(spark, data_dir, "vehicles", list(splits), CLASSES))
 
 
+@job
 def image_feature_maps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -66,6 +68,26 @@ def image_feature_maps(
     return OutputFolder(spark, output_dir).write_table("feature_maps", maps).drop("feature_map")
 
 
+@job
+def image_kernel_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what four classic kernels each pick out of every vehicle, as half-size `pixel_rows`."""
+    vehicles = materialize(vehicle_images(spark, data_dir, TRAIN, VALID))
+    maps = [
+        tables.transform_images(
+            vehicles,
+            filters.to_grey,
+            partial(filters.convolve, kernel=kernel),
+            filters.relu,
+            filters.max_pool,
+        ).withColumn("kernel", F.lit(name))
+        for name, kernel in filters.KERNELS.items()
+    ]
+    return reduce(DataFrame.unionByName, maps).select(
+        "image_id", "kernel", "height", "width", tables.pixel_rows().alias("pixel_rows")
+    )
+
+
+@job
 def image_augmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make one repeatably varied copy of every training vehicle, with the draws that made it."""
     vehicles = vehicle_images(spark, data_dir, TRAIN)
@@ -73,6 +95,7 @@ def image_augmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("image_id", *tables.SHAPE, *tables.AUGMENTATION, "pixels")
 
 
+@job
 def pretrained_image_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -90,6 +113,7 @@ def pretrained_image_features(
     return output.write_table("features", extract_features(vehicles, base))
 
 
+@job
 def vehicle_image_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

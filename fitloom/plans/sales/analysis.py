@@ -7,17 +7,21 @@ from fitloom.functions.aggregates import mae, mse, rmse, rmsle
 from fitloom.operators.frames import slice_time
 from fitloom.operators.profile import approximate_profile, levels
 from fitloom.operators.reshape import to_long
+from fitloom.plans.catalog import job
 from fitloom.plans.sales.panel import (
+    FAMILY_SALES,
     FORECAST_ORIGIN,
     MODEL_YEAR,
     SALES,
     observed_sales,
     public_holidays,
     sales_panel,
+    seasonal_terms,
 )
 from fitloom.sources.tables import read_table
 from fitloom.timeseries import dependence
 from fitloom.timeseries.design import design_matrix, holiday_indicators, with_holidays
+from fitloom.timeseries.forecast import lag_regression
 from fitloom.timeseries.regression import remove_component, with_fitted
 from fitloom.timeseries.series import Series, aggregate_series
 from fitloom.timeseries.trends import spline_trend
@@ -28,12 +32,14 @@ NAIVE_LAGS = {"previous_day": 1, "previous_week": 7}
 ERROR_MEASURES = {"mae": mae, "mse": mse, "rmse": rmse, "rmsle": rmsle}
 
 
+@job
 def approximate_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw feed per family in one pass, with sketched quartiles and distinct counts."""
     feed = read_table(spark, data_dir, "store_sales")
     return approximate_profile(feed, "sales", ["family"], also_count={"n_stores": "store_nbr"})
 
 
+@job
 def average_sales_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the two simplest models to average daily sales: a line in time and one in yesterday."""
     daily = Series((), "sale_date")
@@ -51,6 +57,13 @@ def average_sales_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def series_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit every series on its previous day, to see how strongly a good or bad day carries over."""
+    return lag_regression(observed_sales(spark, data_dir), SALES, "sales")
+
+
+@job
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate each family's mean sales by day of the week and by day of the year."""
     seasons = {
@@ -62,11 +75,32 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.withColumnRenamed("mean", "mean_sales")
 
 
+@job
 def series_periodogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of every series' variance each frequency holds, to choose seasonal terms."""
     return dependence.periodogram(sales_panel(spark, data_dir), SALES, "sales")
 
 
+@job
+def deseasonalized_periodogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each family's spectrum before and after removing seasons, to see what was missed."""
+    cycles = _family_cycles(spark, data_dir)
+    stages = to_long(cycles, FAMILY_SALES.index, ["sales", "cycle"], "stage", "value")
+    spectra = dependence.periodogram(stages, Series(("family", "stage"), "sale_date"), "value")
+    before, after = (F.max(F.when(F.col("stage") == s, F.col("power"))) for s in ("sales", "cycle"))
+    return spectra.groupBy("family", "k", "frequency").agg(
+        before.alias("power"), after.alias("deseasoned_power")
+    )
+
+
+@job
+def family_cycle_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which of the last eight days predict a family's sales once its seasons are removed."""
+    lags = dependence.correlogram(_family_cycles(spark, data_dir), FAMILY_SALES, "cycle", max_lag=8)
+    return lags.drop("n").withColumnRenamed("lag", "lag_days")
+
+
+@job
 def spline_detrend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every series a piecewise-linear trend that bends where its own data do."""
     sales = observed_sales(spark, data_dir).drop("onpromotion")
@@ -75,6 +109,7 @@ def spline_detrend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def holiday_deseasonalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove trend and seasons from every series, and show how much holidays add to that fit."""
     period = MODEL_YEAR, FORECAST_ORIGIN
@@ -94,12 +129,12 @@ def holiday_deseasonalize(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def promotion_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate deseasoned sales with promotions up to three days before and after."""
-    design = design_matrix(SALES, weekdays=True, monthly_order=4, new_year=True)
     sales = observed_sales(spark, data_dir, MODEL_YEAR, MODEL_YEAR)
     correlations = dependence.cross_correlation(
-        remove_component(sales, SALES, "sales", design, "cycle", MIN_DAYS),
+        remove_component(sales, SALES, "sales", seasonal_terms(), "cycle", MIN_DAYS),
         SALES,
         target="cycle",
         indicator="onpromotion",
@@ -111,6 +146,7 @@ def promotion_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return correlations.withColumnRenamed("lag", "lag_days")
 
 
+@job
 def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the naive forecasts that any model must beat, per family and over all families."""
     guesses = {name: value_at(SALES, "sales", -days) for name, days in NAIVE_LAGS.items()}
@@ -123,3 +159,10 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna("*", "family")
         .select("baseline", "is_total", "family", "n", *ERROR_MEASURES)
     )
+
+
+def _family_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each family's mean `sales` in the model year, and the `cycle` that the seasons leave."""
+    sales = observed_sales(spark, data_dir, MODEL_YEAR, MODEL_YEAR)
+    means = aggregate_series(sales, FAMILY_SALES, {"sales": F.avg("sales")})
+    return remove_component(means, FAMILY_SALES, "sales", seasonal_terms(), "cycle", MIN_DAYS)

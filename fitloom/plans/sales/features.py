@@ -8,6 +8,7 @@ from fitloom.functions.columns import literal
 from fitloom.functions.dates import calendar_fields, fourier_features, seasonal_indicators
 from fitloom.operators.profile import levels
 from fitloom.operators.reshape import to_wide, wide_names
+from fitloom.plans.catalog import job
 from fitloom.plans.sales.panel import FAMILY_SALES, HORIZON, SALES, public_holidays, sales_panel
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
@@ -18,6 +19,7 @@ from fitloom.timeseries.series import aggregate_series, period_spine
 N_LAGS = 4
 
 
+@job
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every series on an unbroken calendar through the forecast horizon, with 0 in its gaps."""
     latest = read_table(spark, data_dir, "store_sales").agg(F.max("sale_date")).first()[0]
@@ -34,6 +36,7 @@ def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def multistep_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair four days of past sales with the 16 days to forecast, wherever all 20 are known."""
     frame = windows.forecast_frame(sales_panel(spark, data_dir), SALES, "sales", N_LAGS, HORIZON)
@@ -41,6 +44,7 @@ def multistep_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame.select(*SALES.index, *lags, "targets")
 
 
+@job
 def moving_average_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth every series over a year, twelve days and a week, to show its trend and cycles."""
     return sales_panel(spark, data_dir).select(
@@ -51,6 +55,7 @@ def moving_average_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise recent sales without looking ahead, and planned promotions in both directions."""
     statistics = {"mean_7": F.avg, "std_7": F.stddev_samp, "min_7": F.min, "max_7": F.max}
@@ -63,12 +68,14 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def exponential_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every day a mean of all earlier sales in which each day back weighs a quarter less."""
     sales = sales_panel(spark, data_dir).drop("onpromotion")
     return windows.ewm_mean(sales, SALES, "sales", alpha=0.25, name="weighted_mean").drop("sales")
 
 
+@job
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe past and requested days alike by trend, season, calendar and holiday features."""
     past, requested = (
@@ -88,6 +95,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_holidays(days, SALES, calendar, "holiday_date", "description")
 
 
+@job
 def family_sales_wide(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,15 @@ from fitloom.functions.aggregates import rmsle
 from fitloom.functions.numbers import clip
 from fitloom.operators.joins import attach_ids
 from fitloom.operators.splits import SPLIT, TRAIN, VALID
-from fitloom.plans.sales.panel import FORECAST_ORIGIN, HORIZON, MODEL_YEAR, SALES, observed_sales
+from fitloom.plans.catalog import job
+from fitloom.plans.sales.panel import (
+    FORECAST_ORIGIN,
+    HORIZON,
+    MODEL_YEAR,
+    SALES,
+    observed_sales,
+    seasonal_terms,
+)
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 from fitloom.timeseries.design import design_matrix
@@ -20,6 +28,7 @@ from fitloom.timeseries.windows import value_at
 MIN_TRAINING_DAYS = 60
 
 
+@job
 def store_forecast_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -27,7 +36,7 @@ def store_forecast_submission(
 
     A request gets null if its series has too little history or its date is beyond the horizon.
     """
-    design = design_matrix(SALES, weekdays=True, monthly_order=4, new_year=True)
+    design = seasonal_terms()
     history = observed_sales(spark, data_dir, MODEL_YEAR, FORECAST_ORIGIN)
     models = fit_series(history, SALES, "sales", design, MIN_TRAINING_DAYS).drop("sale_date")
     requests = attach_ids(models, read_table(spark, data_dir, "forecast_requests"), SALES.keys)
@@ -36,11 +45,13 @@ def store_forecast_submission(
     return OutputFolder(spark, output_dir).write_csv("submission", answers)
 
 
+@job
 def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend every series' straight trend by 30 days."""
     return linear_trend(observed_sales(spark, data_dir), SALES, "sales", horizon=30)
 
 
+@job
 def polynomial_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend cubic and eleventh-degree trends by 90 days: the closer fit forecasts far worse."""
     sales = observed_sales(spark, data_dir)
@@ -53,6 +64,7 @@ def polynomial_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return cubic.unionByName(wild)
 
 
+@job
 def annual_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 90 days from a trend, the weekdays and a smooth annual season, given 400 days."""
     design = design_matrix(SALES, weekdays=True, annual_order=10)
@@ -60,6 +72,7 @@ def annual_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_forecast(sales, SALES, "sales", design, horizon=90, min_rows=400)
 
 
+@job
 def promotion_lag_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -67,7 +80,7 @@ def promotion_lag_forecast(
 
     Publishes every day's prediction as `predictions` and returns each series' errors.
     """
-    design = design_matrix(SALES, weekdays=True, monthly_order=4, new_year=True)
+    design = seasonal_terms()
     sales = observed_sales(spark, data_dir, MODEL_YEAR, MODEL_YEAR)
     signals = F.array(
         value_at(SALES, "cycle", -1), *[value_at(SALES, "onpromotion", day) for day in (-1, 0, 1)]

@@ -10,6 +10,7 @@ from fitloom.models.learners import boosted_regressor
 from fitloom.models.linear import ELASTIC_NET, linear_regression
 from fitloom.neighbors.search import knn_regress, nearest_neighbors
 from fitloom.operators.splits import SPLIT, held_out_rows, training_rows
+from fitloom.plans.catalog import job
 from fitloom.plans.sales.features import N_LAGS
 from fitloom.plans.sales.panel import FAMILY_SALES, HORIZON, MODEL_YEAR, SALES, observed_sales
 from fitloom.runtime import materialize
@@ -25,22 +26,25 @@ FIRST_REPORTED_ORIGIN = "2017-04-01"
 SHARED_FEATURES = ("onpromotion", "family_code", "day_of_month")
 
 
+@job
 def boosted_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to every series' line what shared boosted trees learn about promotions and paydays."""
-    trees = boosted_regressor(n_trees=15, learning_rate=0.4, min_split=20)
+    trees = boosted_regressor(n_trees=10, learning_rate=0.5, min_split=20)
     hybrid = boosted_hybrid(_trended_sales(spark, data_dir), SALES, "sales", trees, SHARED_FEATURES)
     prediction = clip("prediction", 0.0).alias("prediction")
     return hybrid.select(*SALES.index, SPLIT, "sales", "trend", "residual", prediction)
 
 
+@job
 def stacked_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast held-out days with shared boosted trees that take each series' line as a feature."""
-    trees = boosted_regressor(n_trees=15, learning_rate=0.4, min_split=20, bins=256)
+    trees = boosted_regressor(n_trees=10, learning_rate=0.5, min_split=20, bins=256)
     hybrid = stacked_hybrid(_trended_sales(spark, data_dir), SALES, "sales", trees, SHARED_FEATURES)
     prediction = clip("prediction", 0.0).alias("prediction")
     return held_out_rows(hybrid).select(*SALES.index, "sales", "trend", prediction)
 
 
+@job
 def elastic_neighbor_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast family averages by a penalised line plus the residuals of five similar days."""
     measures = {"mean_sales": F.avg("sales"), "onpromotion": F.avg(F.zeroifnull("onpromotion"))}
@@ -72,6 +76,7 @@ def elastic_neighbor_hybrid_forecast(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+@job
 def chained_multistep_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 16 days with a chain of shared boosted models, each fed the steps before it.
 

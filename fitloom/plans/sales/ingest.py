@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.plans.catalog import job
 from fitloom.plans.sales.panel import SALES, apply_corrections
 from fitloom.runtime import materialize
 from fitloom.sources.csv import MALFORMED_LINE, read_checked_csv
@@ -14,6 +15,7 @@ FEED_SCHEMA = (
 )
 
 
+@job
 def ingest_sales_files(
     spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """The sales feed as a panel with one row per store, family and day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import finite
 from fitloom.operators.frames import filter_members, latest_per_key, slice_time
 from fitloom.sources.tables import read_table
+from fitloom.timeseries.design import design_matrix
 from fitloom.timeseries.series import Series
 
 SALES = Series(("store_nbr", "family"), "sale_date")
@@ -40,6 +41,11 @@ def observed_sales(
     return sales_panel(spark, data_dir, start, end).where(F.col("sales").isNotNull())
 
 
+def seasonal_terms() -> Column:
+    """The standard model of a series' year: a trend, weekdays, the pay cycle and New Year's Day."""
+    return design_matrix(SALES, weekdays=True, monthly_order=4, new_year=True)
+
+
 def public_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named national and regional holidays."""
     events = read_table(spark, data_dir, "holiday_events").dropna(subset="description")

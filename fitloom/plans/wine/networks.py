@@ -12,6 +12,7 @@ from fitloom.networks.model import history
 from fitloom.networks.spec import Layer, Network, Training, output_layer
 from fitloom.networks.training import train_networks
 from fitloom.operators.splits import held_out_rows, split_grouped, split_random, training_rows
+from fitloom.plans.catalog import job
 from fitloom.plans.wine.data import ID, MEASURES, QUALITY, STYLE, measured_samples
 from fitloom.sources.outputs import OutputFolder
 
@@ -31,6 +32,7 @@ GROUPED_NETWORK = Network(
 )
 
 
+@job
 def wine_network_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +61,7 @@ def wine_network_comparison(
     )
 
 
+@job
 def wine_grouped_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

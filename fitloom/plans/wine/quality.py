@@ -6,6 +6,7 @@ from fitloom.features.scaling import Standardize
 from fitloom.operators.profile import corr_matrix, describe
 from fitloom.operators.splits import SPLIT, split_by_position
 from fitloom.operators.validation import Expected, validate_schema, validate_shape, verdict
+from fitloom.plans.catalog import job
 from fitloom.plans.wine.data import ID, MEASURES, QUALITY, read_wine_csv, wine_samples
 from fitloom.sources.outputs import OutputFolder
 
@@ -17,6 +18,7 @@ EXPECTATIONS = {
 }
 
 
+@job
 def wine_data_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def wine_data_validation(
     return _validate(wine_samples(spark, data_dir), OutputFolder(spark, output_dir))
 
 
+@job
 def validate_wine_files(
     spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -34,11 +37,13 @@ def validate_wine_files(
     return _validate(read_wine_csv(spark, csv_path), OutputFolder(spark, output_dir))
 
 
+@job
 def wine_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every measure with every other and with quality, to see which are worth using."""
     return corr_matrix(wine_samples(spark, data_dir), [*MEASURES, QUALITY])
 
 
+@job
 def wine_split_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe both sides of a shuffled 80/20 split, which should look alike."""
     samples = wine_samples(spark, data_dir).select(ID, *MEASURES, QUALITY)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.models.text import TextClassifier
+from fitloom.plans.catalog import job
 from fitloom.plans.comments.toxicity import ID, TEXT
 from fitloom.sources.outputs import OutputFolder
 from fitloom.streaming.feeds import FILES_PER_BATCH, catch_up, read_feed
@@ -12,6 +13,7 @@ SCORES_SCHEMA = """
     comment_id bigint, posted_at timestamp_ntz, n_known bigint, probability double, predicted int"""
 
 
+@job
 def score_new_comments(
     spark: SparkSession, feed_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

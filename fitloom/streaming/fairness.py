@@ -7,12 +7,14 @@ from fitloom.functions.aggregates import confusion_counts
 from fitloom.functions.dates import to_period
 from fitloom.functions.numbers import is_finite
 from fitloom.operators.fairness import fairness_rates, group_thresholds
+from fitloom.plans.catalog import job
 from fitloom.plans.credit.data import APPROVED, DEFAULT_THRESHOLD, GROUP, GROUP_THRESHOLDS
 from fitloom.runtime import small_frame
 from fitloom.sources.outputs import OutputFolder
 from fitloom.streaming.feeds import FILES_PER_BATCH, catch_up, read_feed
 
 
+@job
 def update_fairness_report(
     spark: SparkSession, feed_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.plans.catalog import job
 from fitloom.plans.sales.panel import FAMILY_SALES, PANEL_COLUMNS, apply_corrections
 from fitloom.sources.outputs import OutputFolder
 from fitloom.streaming.feeds import FILES_PER_BATCH, catch_up, read_feed
@@ -15,6 +16,7 @@ AVERAGES_SCHEMA = """
     family string, sale_date date, n_stores bigint, mean_sales double, mean_promotion double"""
 
 
+@job
 def update_sales_panel(
     spark: SparkSession, feed_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def update_sales_panel(
     return panel.read()
 
 
+@job
 def update_family_sales(
     spark: SparkSession, feed_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.aggregates import rmse
+from fitloom.functions.aggregates import deviation, rmse
 from fitloom.models.fitting import fit_model, training_layout
 from fitloom.runtime import concurrently, materialize
 from fitloom.timeseries.regression import fit_series, predict
 from fitloom.timeseries.series import Series, future_periods
-from fitloom.timeseries.windows import lags
+from fitloom.timeseries.windows import lags, value_at
 
 
 def seasonal_forecast(
@@ -24,6 +24,24 @@ def seasonal_forecast(
     )
 
 
+def lag_regression(df: DataFrame, series: Series, value: str, lag: int = 1) -> DataFrame:
+    """Each series' `intercept` and `weight` on its own value `lag` steps earlier.
+
+    Also `n_pairs` and `train_mse`. A series whose earlier values never vary has no line.
+    """
+    pairs = df.withColumn("_then", value_at(series, value, -lag)).dropna(subset=[value, "_then"])
+    weight = F.regr_slope(value, "_then")
+    unexplained = F.var_pop(value) - weight * F.covar_pop(value, "_then")
+    lines = pairs.groupBy(*series.keys).agg(
+        F.count("*").alias("n_pairs"),
+        F.regr_intercept(value, "_then").alias("intercept"),
+        weight.alias("weight"),
+        F.greatest(unexplained, F.lit(0.0)).alias("train_mse"),
+        deviation("_then").alias("_spread"),
+    )
+    return lines.where(F.col("_spread") > 0).drop("_spread")
+
+
 def forecast_recursive(
     df: DataFrame, series: Series, value: str, n_lags: int, steps: int, min_rows: int = 1
 ) -> DataFrame:

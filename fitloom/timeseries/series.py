@@ -1,6 +1,6 @@
 """The layout of a panel, and operations on its calendar."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -139,7 +139,7 @@ def split_time(
     cutoff: str | None = None,
     held_out: str = "valid",
 ) -> DataFrame:
-    """Hold out each series' `last_n` rows, its last `fraction` rounded up, or all after `cutoff`."""
+    """Hold out each series' `last_n` rows, last `fraction` (rounded up) or all after `cutoff`."""
     if sum(rule is not None for rule in (last_n, fraction, cutoff)) != 1:
         raise ValueError("give exactly one of `last_n`, `fraction` and `cutoff`")
     if cutoff is not None:

@@ -104,7 +104,7 @@ def _grow_knots(time: np.ndarray, y: np.ndarray, max_knots: int) -> list[int]:
     knots = []
     while len(knots) < min(max_knots, len(y) - 2):
         usable = unexplained > 1e-11 * norms + 1e-14
-        gains = np.where(usable, hinge_products(residual) ** 2, 0) / np.where(usable, unexplained, 1)
+        gains = hinge_products(residual) ** 2 / np.where(usable, unexplained, np.inf)
         best = int(gains.argmax())
         if gains[best] <= negligible:
             break

@@ -107,7 +107,7 @@ def filter_series(series: Series, value: ColumnOrName, kernel: Sequence[float])
 
 
 def ewm_mean(df: DataFrame, series: Series, value: str, alpha: float, name: str) -> DataFrame:
-    """Add the mean of all earlier values, where one that is d steps back weighs (1 - alpha) ** d."""
+    """Add the mean of all earlier values, where one d steps back weighs (1 - alpha) ** d."""
 
     def smooth(rows):
         steps = to_vector(rows["_steps"], np.int64)
