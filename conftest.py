@@ -13,10 +13,12 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         # A zone far from UTC shows up any date that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.log.level": "OFF",
+        # Small tables finish before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     yield session

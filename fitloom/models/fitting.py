@@ -11,31 +11,25 @@ from fitloom.features.steps import Assemble, DropColumns, Step, feature_array
 from fitloom.functions.columns import column
 from fitloom.runtime import materialize
 
-# Every pass of a learner costs a task per partition, so small tables get few and large ones many.
-_FEWEST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 500_000
-_SMALL_TABLE_TASKS = 8
+# Every pass costs a task per partition. As (rows per task, most tasks): small tables are spread
+# over a few tasks, larger ones over enough to fill a cluster, and then memory sets the number.
+_TASK_SIZES = ((10_000, 8), (250_000, 4096), (2_000_000, math.inf))
+
+
+def training_tasks(n_rows: int, sizes: Sequence[tuple[int, float]] = _TASK_SIZES) -> int:
+    """How many partitions an iterative fit gets. It depends on the data and not on the cluster."""
+    return max(2, *(min(math.ceil(n_rows / rows), most) for rows, most in sizes))
 
 
 def training_layout(
-    df: DataFrame,
-    ids: Sequence[str],
-    columns: Sequence[str] | None = None,
-    n_rows: int | None = None,
+    df: DataFrame, ids: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Checkpoint training rows in partitions and an order that depend only on their ids.
 
     MLlib draws bootstrap samples and split candidates by position. A fixed layout makes the model
-    the same whatever order the rows came in and whichever tasks had to be retried. Pass `n_rows`
-    if it is known, to save counting them.
+    the same whatever order the rows came in and whichever tasks had to be retried.
     """
-    n_rows = df.count() if n_rows is None else n_rows
-    tasks = max(
-        math.ceil(n_rows / _MOST_ROWS_PER_TASK),
-        min(math.ceil(n_rows / _FEWEST_ROWS_PER_TASK), _SMALL_TABLE_TASKS),
-        2,
-    )
-    placed = df.repartition(tasks, *ids).sortWithinPartitions(*ids)
+    placed = df.repartition(training_tasks(df.count()), *ids).sortWithinPartitions(*ids)
     return materialize(placed if columns is None else placed.select(*map(column, columns)))
 
 

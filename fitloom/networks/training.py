@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fitloom.arrow import to_matrix, to_vector
 from fitloom.functions.columns import ColumnOrName, column
 from fitloom.functions.draws import random_block
+from fitloom.models.fitting import training_tasks
 from fitloom.networks import shard
 from fitloom.networks.model import FittedNetwork
 from fitloom.networks.spec import Network
@@ -28,14 +29,12 @@ from fitloom.sources.outputs import OutputFolder
 
 # Weights travel to every task in every epoch.
 MAX_PARAMETERS = 20_000_000
-MAX_SHARD_ROWS = 50_000
-MAX_SHARD_VALUES = 8_000_000
+MAX_SHARD_VALUES = 16_000_000
 # No task, and not the application either, ever receives more partial results than this.
 FAN_IN = 8
 
-# Averaging many tiny shards learns slowly, so small tables are cut into only a few.
-_SMALL_TABLE_SHARDS = 8
-_SMALL_SHARD_ROWS = 1_000
+# As (rows per shard, most shards). Averaging tiny shards learns slowly, so small tables get few.
+_SHARD_SIZES = ((1_000, 8), (50_000, 4096))
 _PARTIAL = pa.schema({"slot": pa.int32(), "weights": pa.binary(), "sums": pa.binary()})
 _PARTIAL_DDL = "slot int, weights binary, sums binary"
 
@@ -57,7 +56,7 @@ def train_networks(
     networks: Mapping[str, Network],
     state: OutputFolder | None = None,
     pause_after: int | None = None,
-    shard_rows: int = MAX_SHARD_ROWS,
+    shard_values: int = MAX_SHARD_VALUES,
 ) -> dict[str, FittedNetwork]:
     """Fit the named networks on the rows whose `split` is 'train', and score all others each epoch.
 
@@ -94,8 +93,8 @@ def train_networks(
         return fit
 
     fits = {name: starting_point(name, network) for name, network in networks.items()}
-    most_rows = min(shard_rows, MAX_SHARD_VALUES // width)
-    counts = [_shard_count(n_rows, most_rows) for n_rows in (n_train, n_valid)]
+    sizes = (*_SHARD_SIZES, (max(shard_values // width, 1), math.inf))
+    counts = [training_tasks(n_rows, sizes) for n_rows in (n_train, n_valid)]
     with cached(_packed_shards(rows, *counts)) as shards:
         _run_epochs(shards, max(counts), fits, state, pause_after or math.inf)
     return fits
@@ -132,11 +131,6 @@ def _run_epochs(
             orders[name] = order_after(fit, trained if order.epoch else None)
 
 
-def _shard_count(n_rows: int, most_rows: int) -> int:
-    spread_out = min(math.ceil(n_rows / _SMALL_SHARD_ROWS), _SMALL_TABLE_SHARDS)
-    return max(math.ceil(n_rows / max(most_rows, 1)), spread_out, 2)
-
-
 def _packed_shards(rows: DataFrame, train_shards: int, valid_shards: int) -> DataFrame:
     """Per partition, a float matrix of its training rows and one of its validation rows."""
 

@@ -10,6 +10,7 @@ from fitloom.functions.columns import ColumnOrName, column
 from fitloom.functions.numbers import percentage
 from fitloom.operators.evaluation import binary_report
 from fitloom.operators.reshape import stack
+from fitloom.runtime import small_frame
 
 EVERYONE = "all"
 UNKNOWN_GROUP = "missing"
@@ -71,7 +72,10 @@ def subgroup_report(
     """`binary_report` for every `subgroup` of every `category` and for everyone, in one pass."""
     groups = {EVERYONE: F.lit(EVERYONE), **{name: _group_name(name) for name in categories}}
     members = stack(scored, [label, score], groups, "category", "subgroup")
-    return binary_report(members, label, score, by=["category", "subgroup"])
+    everyone = small_frame(
+        scored.sparkSession, [(EVERYONE, EVERYONE)], "category string, subgroup string"
+    )
+    return binary_report(members, label, score, by=everyone.columns, expected=everyone)
 
 
 def _group_name(group: str) -> Column:

@@ -47,7 +47,7 @@ def quantiles(
 
     Cut i of n values lies at position (n - 1) * i / parts, interpolated linearly. Without
     `interpolate` it is the ceil(n * i / parts)-th smallest value. Equal values are counted before
-    the sort, and only the few ranges that hold a wanted position are read again.
+    the sort, and only the few ranges that hold a wanted position are worked through.
     """
     counts = (
         df.where(column(value).isNotNull())
@@ -73,7 +73,7 @@ def quantiles(
     low, high = F.min("_value"), F.max("_value")
     quantile = low + (high - low) * F.max("_fraction") if interpolate else low
     return (
-        ranged.join(wanted, "_range")
+        lookup(ranged, wanted, ["_range"], row_id=["_row"], how="inner")
         .withColumn("_first", first_position)
         .select(*map(column, by), "_value", "_count", "_first", F.inline("_cuts"))
         .where(is_low | is_high)

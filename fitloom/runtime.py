@@ -39,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="fitloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -14,6 +14,7 @@ from fitloom.runtime import small_frame
 from fitloom.sources.outputs import OutputFolder
 
 _INDEX_FILE = "periods.json"
+_UPDATE_PREFIX = "rows-"
 
 
 @dataclass(frozen=True)
@@ -56,17 +57,32 @@ class PeriodTable:
         added = {period: index.get(period, []) + new for period, new in self._write(rows).items()}
         self._publish({**index, **added})
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the current version does not use, to expire between updates."""
+        root, storage = f"{self.output.root}/{self.name}", self.output.storage
+        used = {folder for folders in self._index().values() for folder in folders}
+        return [
+            f"{root}/{folder}"
+            for update in storage.names(root)
+            if update.startswith(_UPDATE_PREFIX)
+            for (folder,) in self._folders_in(update).values()
+            if folder not in used
+        ]
+
     def _period(self) -> Column:
         return to_period(self.time, self.freq).cast("string").alias("period")
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"rows-{uuid.uuid4().hex}"
-        path = f"{self.output.root}/{self.name}/{folder}"
+        update = f"{_UPDATE_PREFIX}{uuid.uuid4().hex}"
+        # Rebalancing gives a small period one file and splits a large one over many tasks.
         placed = rows.select("*", self._period()).hint("rebalance", F.col("period"))
-        placed.write.partitionBy("period").parquet(path)
+        placed.write.partitionBy("period").parquet(f"{self.output.root}/{self.name}/{update}")
+        return self._folders_in(update)
+
+    def _folders_in(self, update: str) -> dict[str, list[str]]:
         return {
-            entry.removeprefix("period="): [f"{folder}/{entry}"]
-            for entry in self.output.storage.names(path)
+            entry.removeprefix("period="): [f"{update}/{entry}"]
+            for entry in self.output.storage.names(f"{self.output.root}/{self.name}/{update}")
             if entry.startswith("period=")
         }
 

@@ -89,8 +89,8 @@ def test_restart_and_repartitioning_give_the_uninterrupted_model(spark, rows, tm
 
 
 def test_many_shards_are_averaged_through_a_tree(rows):
-    shard_rows = 320 // (FAN_IN + 2)
-    fit = train_networks(rows, "id", "x", "y", {"net": SMALL}, shard_rows=shard_rows)["net"]
+    shard_values = 640 // (FAN_IN + 2)
+    fit = train_networks(rows, "id", "x", "y", {"net": SMALL}, shard_values=shard_values)["net"]
     scored = rows.where("split = 'valid'").select("y", fit.predict("x").alias("p")).toPandas()
     accuracy = ((scored.p > 0.5) == scored.y).mean()
     assert accuracy == pytest.approx(fit.scores[fit.progress.best][3]) and accuracy > 0.9

@@ -12,7 +12,7 @@ from fitloom.sources.tables import SCHEMAS
 from fitloom.streaming import tables
 from fitloom.streaming.comments import score_new_comments
 from fitloom.streaming.fairness import update_fairness_report
-from fitloom.streaming.sales import update_family_sales, update_sales_panel
+from fitloom.streaming.sales import PANEL_SCHEMA, update_family_sales, update_sales_panel
 
 JANUARY, MARCH = dt.date(2017, 1, 2), dt.date(2017, 3, 6)
 SUNDAY_NIGHT = dt.datetime(2017, 1, 8, 23, 59)
@@ -59,6 +59,10 @@ def test_panel_keeps_the_greatest_id_and_rewrites_only_touched_months(spark, tmp
     assert [row[3:5] for row in feed.run()] == [(5, 10.0), (7, 30.0), (8, None)]
     assert set(tmp_path.glob("output/**/period=2017-03-01/*")) == march_files
 
+    output = OutputFolder(spark, feed.output_dir)
+    (obsolete,) = tables.PeriodTable(output, "panel", PANEL_SCHEMA, "sale_date").obsolete_folders()
+    assert obsolete.endswith("period=2017-01-01")
+
 
 def test_averages_recover_from_a_crash_between_two_tables(spark, tmp_path, crash_after_next_write):
     feed = Feed(spark, tmp_path, "store_sales", update_family_sales)
