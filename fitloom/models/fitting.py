@@ -13,7 +13,7 @@ from fitloom.runtime import materialize
 
 # Every pass costs a task per partition. As (rows per task, most tasks): small tables are spread
 # over a few tasks, larger ones over enough to fill a cluster, and then memory sets the number.
-_TASK_SIZES = ((10_000, 8), (250_000, 4096), (2_000_000, math.inf))
+_TASK_SIZES = ((4_000, 8), (250_000, 4096), (2_000_000, math.inf))
 
 
 def training_tasks(n_rows: int, sizes: Sequence[tuple[int, float]] = _TASK_SIZES) -> int:

@@ -47,7 +47,8 @@ def image_feature_maps(
 ) -> DataFrame:
     """Filter, rectify and pool every vehicle into a map of its edges, and profile each map.
 
-    Publishes the whole maps, row by row, in the table `feature_maps`.
+    Publishes `feature_maps`, in which each whole map is one value of little-endian 32-bit floats,
+    row by row. Parquet stores that far faster than 40,000 list elements.
     """
 
     def extract(image: np.ndarray) -> dict[str, object]:
@@ -56,14 +57,13 @@ def image_feature_maps(
             "map_max": found.max(),
             "row_means": found.mean(axis=1),
             "column_means": found.mean(axis=0),
-            "feature_map": found.astype(np.float32),
+            "feature_map": found.astype("<f4").tobytes(),
         }
 
     maps = tables.map_images(
         vehicle_images(spark, data_dir, TRAIN, VALID).drop(SPLIT, "label"),
         extract,
-        """map_max double, row_means array<double>, column_means array<double>,
-        feature_map array<float>""",
+        "map_max double, row_means array<double>, column_means array<double>, feature_map binary",
     )
     return OutputFolder(spark, output_dir).write_table("feature_maps", maps).drop("feature_map")
 

@@ -65,7 +65,9 @@ def test_feature_maps_match_explicit_filtering(runs):
     result = runs[vehicles.image_feature_maps]
     expected = pd.DataFrame(expected, columns=[*result.columns, "feature_map"])
     assert_same_rows(result, expected.drop(columns="feature_map"))
-    assert_same_rows(runs.published(vehicles.image_feature_maps, "feature_maps"), expected)
+    stored = runs.published(vehicles.image_feature_maps, "feature_maps")
+    stored["feature_map"] = [np.frombuffer(content, "<f4") for content in stored.feature_map]
+    assert_same_rows(stored, expected)
 
 
 def test_gallery_has_every_kernel_for_every_vehicle(runs):
