@@ -1,6 +1,7 @@
 """Naming columns safely and placing small constants in a plan."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +31,8 @@ def evaluated_once(value: Column) -> Column:
     leaves the output of a generator alone.
     """
     return F.explode(F.array(value))
+
+
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """`expression(value)`. Spark would otherwise compute a window value once for every mention."""
+    return F.transform(F.array(value), expression)[0]

@@ -89,10 +89,7 @@ def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct non-null (column_name, value) pairs, with every value as text."""
-    floating = set(columns_of_type(df, FLOATING_POINT)) & set(columns)
-    # Adding zero turns -0.0 into 0.0, which would otherwise be a different text.
-    cleaned = df.withColumns({name: finite(name) + 0.0 for name in floating})
-    return stack_as(cleaned, columns, "string").where(F.col("value").isNotNull()).distinct()
+    return _text_cells(df, columns).where(F.col("value").isNotNull()).distinct()
 
 
 def levels(df: DataFrame, name: str, limit: int = MAX_LEVELS) -> list:
@@ -103,15 +100,28 @@ def levels(df: DataFrame, name: str, limit: int = MAX_LEVELS) -> list:
 
 def cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column_name, `n_distinct`: the exact number of its distinct non-null values."""
-    return _count_per_column(distinct_values(df, columns), columns, "n_distinct")
+    counts = distinct_values(df, columns).groupBy("column_name").count()
+    return _for_every_column(counts, columns).fillna(0).withColumnRenamed("count", "n_distinct")
 
 
-def unseen_categories(train: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column_name, `n_unseen`: how many distinct values occur in `other` but not in `train`."""
-    unseen = distinct_values(other, columns).join(
-        distinct_values(train, columns), ["column_name", "value"], "left_anti"
+def column_profile(train: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column_name: `n_null` and `n_distinct` in `train`, and `n_unseen` values in `other`."""
+    sides = [
+        _text_cells(rows, columns).withColumn("trains", F.lit(rows is train))
+        for rows in (train, other)
+    ]
+    values = sides[0].union(sides[1]).groupBy("column_name", "value")
+    n_train, is_known = F.col("n_train"), F.col("value").isNotNull()
+    counts = (
+        values.agg(F.count_if("trains").alias("n_train"))
+        .groupBy("column_name")
+        .agg(
+            F.sum(F.when(~is_known, n_train)).alias("n_null"),
+            F.count_if(is_known & (n_train > 0)).alias("n_distinct"),
+            F.count_if(is_known & (n_train == 0)).alias("n_unseen"),
+        )
     )
-    return _count_per_column(unseen, columns, "n_unseen")
+    return _for_every_column(counts, columns).fillna(0)
 
 
 def complete_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -131,7 +141,7 @@ def low_cardinality_columns(df: DataFrame, columns: Sequence[str], below: int =
 def fully_seen_columns(train: DataFrame, other: DataFrame, columns: Sequence[str]) -> list[str]:
     """The numeric ones of `columns`, and the others whose levels in `other` occur in `train`."""
     text = _without_numeric(train, columns)
-    unsafe = text and _named_in(unseen_categories(train, other, text).where("n_unseen > 0"), text)
+    unsafe = text and _named_in(column_profile(train, other, text).where("n_unseen > 0"), text)
     return [name for name in columns if name not in unsafe]
 
 
@@ -225,9 +235,11 @@ def _for_every_column(report: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(report, "column_name", "left")
 
 
-def _count_per_column(cells: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    counts = cells.groupBy("column_name").agg(F.count("*").alias(name))
-    return _for_every_column(counts, columns).fillna(0, name)
+def _text_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    floating = set(columns_of_type(df, FLOATING_POINT)) & set(columns)
+    # Adding zero turns -0.0 into 0.0, which would otherwise be a different text.
+    cleaned = df.withColumns({name: finite(name) + 0.0 for name in floating})
+    return stack_as(cleaned, columns, "string")
 
 
 def _named_in(report: DataFrame, columns: Sequence[str]) -> list[str]:

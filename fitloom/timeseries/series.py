@@ -38,6 +38,10 @@ class Series:
         """The columns that identify a row."""
         return [*self.keys, self.time]
 
+    @property
+    def ticks_per_step(self) -> int:
+        return _TICKS_PER_STEP[self.freq]
+
     def tick(self, date: ColumnOrName | None = None) -> Column:
         """The row's date, or the given one, as a whole number of days or months."""
         date = column(self.time if date is None else date)
@@ -47,12 +51,12 @@ class Series:
 
     def steps_since(self, start: ColumnOrName, date: ColumnOrName | None = None) -> Column:
         """The whole steps from `start` to the row's date, or to the given one."""
-        return ((self.tick(date) - self.tick(start)) / _TICKS_PER_STEP[self.freq]).cast("int")
+        return ((self.tick(date) - self.tick(start)) / self.ticks_per_step).cast("int")
 
     def shifted(self, steps: Column | int, date: ColumnOrName | None = None) -> Column:
         """The date that lies `steps` steps after the row's date, or after the given one."""
         add = F.date_add if self.freq in ("day", "week") else F.add_months
-        return add(column(self.time if date is None else date), steps * _TICKS_PER_STEP[self.freq])
+        return add(column(self.time if date is None else date), steps * self.ticks_per_step)
 
     def ordered(self) -> WindowSpec:
         """Each series in time order. All frames start from this one and so share its sort."""
@@ -60,10 +64,9 @@ class Series:
 
     def frame(self, first: int | None = None, last: int | None = None) -> WindowSpec:
         """The rows from `first` through `last` calendar steps away; None leaves that end open."""
-        ticks = _TICKS_PER_STEP[self.freq]
         return self.ordered().rangeBetween(
-            Window.unboundedPreceding if first is None else first * ticks,
-            Window.unboundedFollowing if last is None else last * ticks,
+            Window.unboundedPreceding if first is None else first * self.ticks_per_step,
+            Window.unboundedFollowing if last is None else last * self.ticks_per_step,
         )
 
     def time_step(self) -> Column:

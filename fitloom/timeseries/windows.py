@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.arrow import to_vector
-from fitloom.functions.columns import ColumnOrName, column, literal
+from fitloom.functions.columns import ColumnOrName, column, literal, using
 from fitloom.functions.numbers import dot, finite
 from fitloom.timeseries.series import Series, extend_series
 
@@ -35,10 +35,21 @@ def lags(
 
 
 def leads(series: Series, value: ColumnOrName, n: int, fill: float | None = None) -> Column:
-    """An array of `n` values in time order, starting with the row's own: a multistep target."""
+    """An array of `n` values in time order, starting with the row's own."""
     return F.array(*[value_at(series, value, ahead, fill) for ahead in range(n)])
 
 
+def unbroken_run(series: Series, value: ColumnOrName, first: int, last: int) -> Column:
+    """The values from `first` through `last` steps away, or null unless all of them are known."""
+    if series.ticks_per_step == 1:
+        known = F.collect_list(column(value)).over(series.frame(first, last))
+    else:
+        # Dates may lie between the steps of such a series, and one frame would take those in too.
+        each = [value_at(series, value, offset) for offset in range(first, last + 1)]
+        known = F.array_compact(F.array(*each))
+    return using(known, lambda run: F.when(F.size(run) == last - first + 1, run))
+
+
 def forecast_frame(
     df: DataFrame,
     series: Series,
@@ -52,12 +63,14 @@ def forecast_frame(
 
     An origin needs all its targets, and all its lags unless `fill` stands in for missing ones.
     """
-    frame = df.where(column(value).isNotNull()).select(
-        *series.index,
-        lags(series, value, n_lags, lead_time, fill).alias("lags"),
-        leads(series, value, steps).alias("targets"),
-    )
-    return frame.where(~F.exists("lags", F.isnull) & ~F.exists("targets", F.isnull))
+    if fill is None:
+        past = F.reverse(unbroken_run(series, value, *_span(n_lags, lead_time, center=False)))
+    else:
+        past = lags(series, value, n_lags, lead_time, fill)
+    future = unbroken_run(series, value, 0, steps - 1)
+    known = df.where(column(value).isNotNull())
+    frame = known.select(*series.index, past.alias("lags"), future.alias("targets"))
+    return frame.dropna(subset=["lags", "targets"])
 
 
 def rolling(
@@ -79,9 +92,8 @@ def rolling(
 
 def rolling_median(series: Series, value: ColumnOrName, n: int, shift: int = 1) -> Column:
     """The median of the `n` steps that end `shift` steps back, or null unless all have a value."""
-    frame = series.frame(*_span(n, shift, center=False))
-    ordered = F.sort_array(F.collect_list(column(value).cast("double")).over(frame))
-    return F.when(F.size(ordered) == n, (ordered[(n - 1) // 2] + ordered[n // 2]) / 2)
+    run = unbroken_run(series, value, *_span(n, shift, center=False))
+    return using(F.sort_array(run), lambda ordered: (ordered[(n - 1) // 2] + ordered[n // 2]) / 2)
 
 
 def moving_average(

@@ -115,7 +115,7 @@ def test_cross_validation_refits_on_the_other_folds(rows):
 
 
 def test_early_stopping_measures_gains_from_the_last_improvement():
-    progress = EarlyStopping(patience=2, min_delta=0.1).review([1.0, 0.95, 0.85, 0.8, 0.9, 0.0])
+    progress = EarlyStopping(patience=2, min_delta=0.1).assess([1.0, 0.95, 0.85, 0.8, 0.9, 0.0])
     assert progress.improved == [True, False, True, False, False]
     assert progress.best == 2 and progress.stopped
 

@@ -58,6 +58,15 @@ def test_large_lookup_is_not_broadcast_and_splits_its_hot_key(spark, skewed):
     assert salted.task[salted.kind == "hot"].value_counts(normalize=True).max() < 0.5
 
 
+def test_blocks_line_up_by_key(spark):
+    left = small_frame(spark, [(1, "a"), (2, "b")], "id int, x string")
+    right = small_frame(spark, [(2, 0.5), (3, 1.5)], "id int, y double")
+    everything = [(1, "a", None), (2, "b", 0.5), (3, None, 1.5)]
+    assert sorted(joins.concat_features([left, right], ["id"]).collect()) == everything
+    assert joins.align_inner(left, right, ["id"]).collect() == everything[1:2]
+    assert joins.lookup_rows(left, right.union(right), ["id"]).collect() == [(2, "b")]
+
+
 def test_splits_ignore_partitioning_and_meet_exact_quotas(skewed):
     rows = skewed.toPandas().dropna(subset="kind")
     is_held_out = stratified_holdout(rows, "id", "kind", percent=7)
