@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitloom.functions.categories import indicators
-from fitloom.functions.columns import ColumnOrName, column
+from fitloom.functions.columns import ColumnOrName, column, using
 
 MONTH_NAMES = (
     "January",
@@ -76,5 +76,7 @@ def calendar_fourier(date: ColumnOrName, freq: str, order: int) -> Column:
 
 def powers(value: ColumnOrName, order: int) -> Column:
     """The trend terms `value`, `value ** 2`, up to `value ** order`."""
-    value = column(value).cast("double")
-    return F.array(*[F.pow(value, exponent) for exponent in range(1, order + 1)])
+    return using(
+        column(value).cast("double"),
+        lambda base: F.array(*[F.pow(base, exponent) for exponent in range(1, order + 1)]),
+    )

@@ -5,6 +5,7 @@ import pytest
 
 from fitloom.models.stopping import EarlyStopping
 from fitloom.networks import shard
+from fitloom.networks.model import FittedNetwork
 from fitloom.networks.spec import (
     LOSSES,
     OPTIMIZERS,
@@ -88,6 +89,20 @@ def test_restart_and_repartitioning_give_the_uninterrupted_model(spark, rows, tm
         train_networks(rows.where("id > 9"), "id", "x", "y", {"net": SMALL}, state)
 
 
+def test_losing_the_cached_shards_in_every_epoch_changes_nothing(spark, rows, monkeypatch):
+    undisturbed = train_networks(rows, "id", "x", "y", {"net": SMALL})["net"]
+    record, lost = FittedNetwork.record, []
+
+    def record_and_lose_blocks(fit, *epoch):
+        blocks = spark.sparkContext._jsc.getPersistentRDDs().values()
+        lost.extend(rdd.unpersist(True) for rdd in blocks)
+        record(fit, *epoch)
+
+    monkeypatch.setattr(FittedNetwork, "record", record_and_lose_blocks)
+    disturbed = train_networks(rows, "id", "x", "y", {"net": SMALL})["net"]
+    assert lost and disturbed.scores == undisturbed.scores
+
+
 def test_many_shards_are_averaged_through_a_tree(rows):
     shard_values = 640 // (FAN_IN + 2)
     fit = train_networks(rows, "id", "x", "y", {"net": SMALL}, shard_values=shard_values)["net"]
