@@ -1,0 +1,88 @@
+"""Logistic regression with more weights than can be broadcast.
+
+Weights and margins are tables, the gradient is a join and an aggregation, and only a few sums per
+pass leave the cluster. The method is conjugate gradients, preconditioned by each term's curvature.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.numbers import sigmoid
+from fitloom.operators.joins import lookup
+from fitloom.runtime import written
+
+# The intercept is fitted as a term that every document has once. No real term is empty.
+_INTERCEPT = ""
+
+
+def fit_by_joins(
+    counts: DataFrame, labels: DataFrame, c: float, max_passes: int = 2000, tolerance: float = 1e-3
+) -> tuple[DataFrame, float]:
+    """The (term, weight) table and the intercept, for (id, term, n) and (id, label) rows.
+
+    Minimises the summed log loss plus `sum(w ** 2) / (2 * c)`, until no weight on its own would
+    move by `tolerance`.
+    """
+    once = labels.select("id", F.lit(_INTERCEPT).alias("term"), F.lit(1).alias("n"))
+    counts = written(counts.unionByName(once))
+    documents = labels.withColumn("margin", F.lit(0.0))
+    zeros = dict.fromkeys(("weight", "direction", "gradient"), F.lit(0.0))
+    model = counts.select("term").distinct().withColumns(zeros)
+    penalty = F.when(F.col("term") == _INTERCEPT, 0.0).otherwise(1 / c)
+    weight, direction, move = map(F.col, ("weight", "direction", "move"))
+
+    last_progress = np.inf
+    for _ in range(max_passes):
+        model = written(_with_gradient(model, counts, documents, penalty))
+        largest, progress, overlap = model.agg(
+            F.max(F.abs(move)), F.expr("sum(move * gradient)"), F.expr("sum(move * last_gradient)")
+        ).first()
+        if largest < tolerance:
+            break
+        momentum, last_progress = max((progress - overlap) / last_progress, 0.0), progress
+        model = model.withColumn("direction", momentum * direction - move)
+
+        directed = lookup(counts, model.select("term", "direction"), ["term"], row_id=["id"])
+        shifts = directed.groupBy("id").agg(F.sum(F.col("n") * direction).alias("shift"))
+        documents = written(documents.join(shifts, "id"))
+        pulls = model.agg(F.sum(penalty * weight * direction), F.sum(penalty * direction**2))
+        step = _line_search(documents, *pulls.first())
+        moved = F.col("margin") + step * F.col("shift")
+        documents = documents.withColumn("margin", moved).drop("shift")
+        model = model.withColumn("weight", weight + step * direction)
+    return model.select("term", "weight"), model.where(F.col("term") == _INTERCEPT).first().weight
+
+
+def _with_gradient(
+    model: DataFrame, counts: DataFrame, documents: DataFrame, penalty: Column
+) -> DataFrame:
+    """Renew every term's `gradient` and add `move`, its Newton step if all others stood still."""
+    chance, n = sigmoid("margin"), F.col("n")
+    sums = (
+        counts.join(documents, "id")
+        .groupBy("term")
+        .agg(
+            F.sum(n * (chance - F.col("label"))).alias("slope"),
+            F.sum(n * n * chance * (1 - chance)).alias("curvature"),
+        )
+    )
+    gradient = F.col("slope") + penalty * F.col("weight")
+    return model.join(sums, "term").select(
+        "term",
+        "weight",
+        "direction",
+        F.col("gradient").alias("last_gradient"),
+        gradient.alias("gradient"),
+        (gradient / (F.col("curvature") + penalty + 1e-12)).alias("move"),
+    )
+
+
+def _line_search(documents: DataFrame, penalty_slope: float, penalty_curvature: float) -> float:
+    """The step at which the loss stops falling, from its slope at many steps in a single pass."""
+    steps = np.append(0.0, 2.0 ** np.arange(-10, 5, 0.5))
+    slopes = documents.selectExpr(
+        *[f"sum(shift * (1 / (1 + exp(-margin - {step:.17e} * shift)) - label))" for step in steps]
+    ).first()
+    rising = np.array(slopes) + penalty_slope + steps * penalty_curvature
+    return float(np.interp(0.0, rising, steps))

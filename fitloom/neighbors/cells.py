@@ -19,8 +19,6 @@ from fitloom.runtime import materialize, task_count
 BLOCK_ROWS = 2048
 SAMPLE_PER_PART = 32
 
-_PARTS_PER_CELL = 2**14
-
 
 class Cells:
     """Training rows of (id, point, ...) in cells of about `cell_rows`, and at least `min_rows`.
@@ -61,7 +59,8 @@ class Cells:
         def route(block: pa.Table, learned: np.ndarray) -> pa.Table:
             reach = to_vector(block["reach"]) if "reach" in block.column_names else None
             chosen, parts, gaps = splitter.route(learned, to_matrix(block["point"]), reach)
-            cells = to_vector(block["cell"], np.int64)[chosen] * _PARTS_PER_CELL + parts
+            # Boxes are numbered as tree nodes, of which there are twice as many as leaves.
+            cells = to_vector(block["cell"], np.int64)[chosen] * (2 * splitter.fan_out) + parts
             moved = block.drop_columns(["cell", "gap"]).take(chosen)
             return moved.append_column("cell", [cells]).append_column("gap", [gaps])
 

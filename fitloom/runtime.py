@@ -57,6 +57,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """`materialize` as Parquet, for tables that a loop joins again and again.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply estimates, and within a few dozen
+    passes the optimizer would spend hours on their digits.
+    """
+    path = fresh_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the passes of one iterative fit."""

@@ -24,17 +24,19 @@ class OutputFolder:
         self.spark = spark
         self.root = (root or fresh_folder(spark, "output")).rstrip("/")
         self.storage = Storage(spark, self.root)
+        self._last_seen: dict[str, int] = {}
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill the folder of the next version, mark it complete and return it."""
-        path = self._version_path(name, max(self._versions(name), default=0) + 1)
+        path = self._version_path(name, self._last_version(name) + 1)
         write(path)
         self.storage.create(f"{path}/{COMPLETE_MARKER}")
         return path
 
     def latest(self, name: str) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        paths = (self._version_path(name, version) for version in reversed(self._versions(name)))
+        newest_first = range(self._last_version(name), 0, -1)
+        paths = (self._version_path(name, version) for version in newest_first)
         return next((p for p in paths if self.storage.exists(f"{p}/{COMPLETE_MARKER}")), None)
 
     def require(self, name: str) -> str:
@@ -68,9 +70,14 @@ class OutputFolder:
     def read_file(self, name: str, file: str) -> bytes:
         return self.storage.read(f"{self.require(name)}/{file}")
 
-    def _versions(self, name: str) -> list[int]:
-        entries = self.storage.names(f"{self.root}/{name}")
-        return sorted(int(entry) for entry in entries if entry.isdecimal())
+    def _last_version(self, name: str) -> int:
+        """The highest number in use. Streams publish often, so the folder is listed only once."""
+        if name not in self._last_seen:
+            entries = self.storage.names(f"{self.root}/{name}")
+            self._last_seen[name] = max(map(int, filter(str.isdecimal, entries)), default=0)
+        while self.storage.exists(self._version_path(name, self._last_seen[name] + 1)):
+            self._last_seen[name] += 1
+        return self._last_seen[name]
 
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/{version:06d}"

@@ -30,6 +30,7 @@ class PeriodTable:
     schema: str
     time: str
     freq: str = "month"
+    max_folders: int = 32
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that `rows` fall into."""
@@ -52,10 +53,13 @@ class PeriodTable:
         self._publish({**self._index(), **self._write(rows)})
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` to what their periods already hold."""
+        """Add `rows` to what their periods already hold; merge any that exceed `max_folders`."""
         index = self._index()
         added = {period: index.get(period, []) + new for period, new in self._write(rows).items()}
         self._publish({**index, **added})
+        crowded = [period for period, folders in added.items() if len(folders) > self.max_folders]
+        if crowded:
+            self.replace(self.read(crowded))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that the current version does not use, to expire between updates."""

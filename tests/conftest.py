@@ -8,6 +8,9 @@ from fitloom.session import build_session
 from tests import support
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
+# Small tables finish before the optimising compiler or a concurrent collector would pay off.
+JAVA_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +20,7 @@ def spark():
         # A zone far from UTC shows up any date that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.log.level": "OFF",
-        # Small tables finish before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
     }
     session = build_session("local[*]", settings)
     yield session

@@ -26,7 +26,7 @@ class JobRuns:
 
     def __init__(self, spark: SparkSession, data_dir: str, scratch: Path, jobs: Sequence[Callable]):
         self.spark, self.data_dir, self.scratch = spark, data_dir, scratch
-        self.pool = ThreadPoolExecutor(4)
+        self.pool = ThreadPoolExecutor(6)
         self._results = {job: self.pool.submit(self._run, job) for job in jobs}
 
     def __getitem__(self, job: Callable) -> pd.DataFrame:

@@ -64,6 +64,15 @@ def test_panel_keeps_the_greatest_id_and_rewrites_only_touched_months(spark, tmp
     assert obsolete.endswith("period=2017-01-01")
 
 
+def test_many_small_appends_are_merged(spark, tmp_path):
+    output, schema = OutputFolder(spark, str(tmp_path)), "id int, day date"
+    table = tables.PeriodTable(output, "log", schema, "day", max_folders=2)
+    for number in range(3):
+        table.append(small_frame(spark, [(number, JANUARY)], schema))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2]
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_averages_recover_from_a_crash_between_two_tables(spark, tmp_path, crash_after_next_write):
     feed = Feed(spark, tmp_path, "store_sales", update_family_sales)
     feed.deliver(sale(1, JANUARY, 1, 10.0), sale(2, JANUARY, 2, 20.0))
