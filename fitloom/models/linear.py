@@ -18,7 +18,8 @@ from fitloom.functions.numbers import sigmoid
 from fitloom.models.fitting import Constant, fit_model
 
 _MAX_SWEEPS = 10_000
-_RANK_TOLERANCE = 1e-12
+# Variance below this share of the largest one is rounding noise.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,13 @@ def linear_regression(
                 weights = np.array([_minimise(matrix, n, penalty) for matrix, n in groups])
                 residual = np.column_stack([-weights, np.ones(len(batch))])
                 variance = np.einsum("gi,gij,gj->g", residual, matrices, residual)
+                variance[variance <= _ROUNDING * matrices[:, -1, -1]] = 0.0
                 columns = {
                     **{key: batch[key] for key in keys},
                     "model": [model] * len(batch),
                     "intercept": np.sum(residual * centres, axis=1),
                     "weights": to_lists(weights),
-                    "train_rmse": np.sqrt(np.maximum(variance, 0.0)),
+                    "train_rmse": np.sqrt(variance),
                 }
                 yield pa.record_batch(columns, schema=arrow_schema)
 
@@ -107,7 +109,7 @@ def _minimise(covariance: np.ndarray, n: float, penalty: Penalty) -> np.ndarray:
         system = curvature[np.ix_(active, active)] / np.outer(scale, scale)
         pull = (target - l1 * signs)[active] / scale
         solved = np.zeros(len(target))
-        solved[active] = np.linalg.lstsq(system, pull, rcond=_RANK_TOLERANCE)[0] / scale
+        solved[active] = np.linalg.lstsq(system, pull, rcond=_ROUNDING)[0] / scale
         return solved
 
     weights = np.zeros(len(target))

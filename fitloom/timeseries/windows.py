@@ -18,6 +18,8 @@ from fitloom.timeseries.series import Series, extend_series
 
 # Spark adds up a sliding frame anew for every row; wider sums come from running totals instead.
 _WIDEST_SLIDING_SUM = 32
+# Larger values get a running total of their own, so that one spike cannot blur all later sums.
+_SPIKE = 1e8
 
 
 def value_at(series: Series, value: ColumnOrName, offset: int, fill: float | None = None) -> Column:
@@ -109,8 +111,11 @@ def moving_average(
         before = F.coalesce(aggregate.over(series.frame(last=first - 1)), F.lit(0))
         return aggregate.over(series.frame(last=last)) - before
 
-    count = within(F.count(value))
-    return F.when(count >= (min_periods or n), within(F.sum(value)) / count)
+    is_spike = F.abs(value) > _SPIKE
+    usual = within(F.sum(F.when(~is_spike, value).otherwise(0)))
+    spikes = within(F.sum(F.when(is_spike, value).otherwise(0)))
+    enough = using(within(F.count(value)), lambda count: F.when(count >= (min_periods or n), count))
+    return (usual + spikes) / enough
 
 
 def filter_series(series: Series, value: ColumnOrName, kernel: Sequence[float]) -> Column:

@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fitloom.functions.numbers import rescale
 from fitloom.images.filters import KERNELS
+from fitloom.networks.model import FittedNetwork
 from fitloom.plans.images import digits, vehicles
 from tests.support import assert_same_rows, draw, fit_and_predict
 
@@ -117,6 +119,14 @@ def test_digits_are_classified(learned):
     assert len(learned.published(digits.digit_classifier, "history")) == 50
 
 
+def test_published_digit_model_scores_like_the_job(spark, learned):
+    output = learned.output(digits.digit_classifier)
+    model = FittedNetwork.load(output, "model", digits.SMALL_NETWORK)
+    tested = digits.digit_images(spark, learned.data_dir, "test")
+    again = tested.select("image_id", model.predict(rescale("pixels", 255)).alias("probabilities"))
+    assert_same_rows(learned[digits.digit_classifier], again.toArrow())
+
+
 def test_every_network_is_reported_for_every_digit(learned):
     report, images = learned[digits.digit_network_comparison], pictures(learned, r"digits/train/\d")
     support = np.bincount(images.label[draw(images.index.to_series()) < 0.1], minlength=10)

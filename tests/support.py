@@ -42,8 +42,8 @@ class JobRuns:
     def published(self, job: Callable, name: str) -> pd.DataFrame:
         """A table or CSV output of the job, read without Spark."""
         folder = Path(self.output(job).require(name))
-        files = sorted(folder.glob("*.csv"))
-        return pd.concat(map(pd.read_csv, files)) if files else pd.read_parquet(folder)
+        parts = [pd.read_csv(file) for file in folder.glob("*.csv")]
+        return pd.concat(filter(len, parts)) if parts else pd.read_parquet(folder)
 
     def table(self, name: str) -> pd.DataFrame:
         """An input table, with NaN for every missing or infinite number."""

@@ -39,6 +39,11 @@ def test_grouped_regression_matches_least_squares(rows):
         np.testing.assert_allclose(model.intercept + own[inputs] @ model.weights, expected)
 
 
+def test_an_exact_fit_has_no_error(rows):
+    exact = rows.selectExpr("a", "b", "2e5 + 9e4 * a - 7e4 * b AS price")
+    assert linear.linear_regression(exact, ["a", "b"], "price").first().train_rmse == 0
+
+
 def test_lasso_drops_the_weak_feature(rows):
     lasso = {"lasso": linear.Penalty(l1=0.5)}
     model, data = linear.linear_regression(rows, FEATURES, "y", (), lasso).first(), rows.toPandas()
