@@ -65,13 +65,21 @@ def wine_network_comparison(
 def wine_grouped_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict quality for wineries that the network has never seen. Publishes its `history`."""
+    """Predict quality for wineries that the network has never seen.
+
+    Publishes the fitted `preparation`, the `model` and its `history`.
+    """
     graded = measured_samples(spark, data_dir, ["winery", STYLE, QUALITY])
     samples = split_grouped(graded, "winery").withColumn("scaled_quality", F.col(QUALITY) / 10)
-    preparation = Pipeline(stages=[Standardize(MEASURES), OneHot([STYLE])])
-    rows = preparation.fit(training_rows(samples)).transform(samples)
+    stages = [Standardize(MEASURES), OneHot([STYLE])]
+    preparation = Pipeline(stages=stages).fit(training_rows(samples))
+    rows = preparation.transform(samples)
     inputs = feature_array(rows, [*MEASURES, STYLE])
     fits = train_networks(rows, ID, inputs, "scaled_quality", {"quality": GROUPED_NETWORK})
-    OutputFolder(spark, output_dir).write_table("history", history(spark, fits))
+
+    output = OutputFolder(spark, output_dir)
+    output.write_model("preparation", preparation)
+    fits["quality"].save(output, "model")
+    output.write_table("history", history(spark, fits))
     prediction = fits["quality"].predict(inputs).alias("prediction")
     return held_out_rows(rows).select(ID, "winery", "scaled_quality", prediction)
