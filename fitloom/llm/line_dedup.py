@@ -25,8 +25,9 @@ def remove_repeated_lines(
     margin: int = 6,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_col: str | None = "n_removed_lines",
 ) -> DataFrame:
-    """`docs` without the later occurrences of repeated chunks, plus `n_removed_lines`.
+    """`docs` without the later occurrences of repeated chunks; `count_col` counts the lost lines.
 
     A chunk has at least `min_lines` lines, and `2 * min_lines - 1` on average. Those of fewer than
     `min_bytes` bytes are too short to count as copies. Up to `margin` equal lines before and after
@@ -35,7 +36,7 @@ def remove_repeated_lines(
 
     Every row is returned. Null texts stay null, and a text that loses all lines becomes empty.
     Null ids sort last. Rows equal in id and text are one document and do not repeat each other.
-    Other columns pass through, except one named like the added column, which is replaced.
+    Other columns pass through, except that `count_col` is replaced. No rows give no rows.
     """
     if min_lines < 2 or margin < 0:
         raise ValueError("a chunk has at least two lines, and the margin cannot be negative")
@@ -52,10 +53,9 @@ def remove_repeated_lines(
 
     removed = F.col("removed")
     shortened = let(lines, lambda bound: _without(bound, removed))
-    changes = {
-        text_col: F.when(removed.isNull(), from_box(text_col)).otherwise(shortened),
-        "n_removed_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
-    }
+    changes = {text_col: F.when(removed.isNull(), from_box(text_col)).otherwise(shortened)}
+    if count_col:
+        changes[count_col] = F.coalesce(F.array_size(removed), F.lit(0)).cast("long")
     return unboxed(rows.join(removals, "key", "left"), changes)
 
 

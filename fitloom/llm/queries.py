@@ -3,13 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.bpe import BpeTokenizer
 from fitloom.llm.chat import format_conversations, loss_texts, read_turns
 from fitloom.llm.decontamination import benchmark_overlap
+from fitloom.llm.html_extraction import extract_main_text
+from fitloom.llm.language_id import identify_language, train_language_model
 from fitloom.llm.line_dedup import remove_repeated_lines
+from fitloom.llm.simhash import near_duplicate_groups
 from fitloom.llm.tables import read_table
+from fitloom.llm.toxicity import score_toxicity, train_toxicity_model
+from fitloom.llm.vector_search import PivotIndex, quantize
 from fitloom.llm.warc import archive_manifest, archive_pages
 from fitloom.sources.outputs import OutputFolder
 
+VECTOR_SCALE = 64
+QUERY_EVERY = 20
+N_NEIGHBORS = 20
+
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and loss mask that can be read back from them."""
@@ -58,5 +68,57 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return archive_manifest(spark, path)
 
 
+def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode and decode every document, and digest both its ids and the decoded text."""
+    tokenizer = BpeTokenizer(spark, vocabulary)
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a classifier that has not seen the labels of a quarter of them."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(4) == 2
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", _n_chars("text").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify all documents' languages with a network that has not seen a fifth of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    identified = identify_language(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the highest quantized inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), quantize("embedding", VECTOR_SCALE).alias("vector")
+    )
+    queries = vectors.where(F.col("id") % QUERY_EVERY == 0)
+    return PivotIndex(vectors).search(queries, N_NEIGHBORS).withColumnRenamed("id", "vec_id")
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.concat_ws("", "doc_id")) % n_folds
+
+
 def _n_chars(text: Column | str) -> Column:
     return F.length(text).cast("long")
