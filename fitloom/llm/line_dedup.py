@@ -40,10 +40,8 @@ def remove_repeated_lines(
     """
     if min_lines < 2 or margin < 0:
         raise ValueError("a chunk has at least two lines, and the margin cannot be negative")
-    chunks = docs.select(
-        document_key(id_col, text_col).alias("key"),
-        F.inline(line_chunks(F.col(text_col), min_lines)),
-    )
+    keyed = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    chunks = keyed.select("key", F.inline(line_chunks(F.col("text"), min_lines)))
     long_enough = (F.col("end") - F.col("start") >= min_lines) & (F.col("n_bytes") >= min_bytes)
     suspects = _suspects(chunks.where(long_enough).drop("n_bytes"))
 
@@ -124,22 +122,27 @@ def _suspects(chunks: DataFrame) -> DataFrame:
 def _fetch(lines: Column, suspects: Column, margin: int) -> Column:
     """The suspects with their text and the lines around them, nearest first."""
 
-    def fetch(chunk: Column, index: Column) -> Column:
-        def edge(step: int, side: str) -> Column:
-            """Between two repeats no margin is needed: each is compared in its own right."""
-            other = F.get(suspects, index + step)
-            return F.when(~chunk["is_first"] & ~other["is_first"], other[side])
+    def undecided(chunk: Column, index: Column) -> Column:
+        """The lines near a chunk. A repeat leaves out other repeats, which are compared anyway."""
+        near = F.slice(suspects, F.greatest(index - margin, F.lit(0)) + 1, 2 * margin + 1)
+        repeats = F.filter(near, lambda other: ~other["is_first"] & ~chunk["is_first"])
+        decided = F.transform(repeats, lambda other: F.sequence(other["start"], other["end"] - 1))
+        first = F.greatest(chunk["start"] - margin, F.lit(0))
+        last = F.least(chunk["end"] + margin, F.size(lines)) - 1
+        return F.array_except(F.sequence(first, last), F.flatten(decided))
 
+    def fetch(chunk: Column, around: Column) -> Column:
         start, end = chunk["start"], chunk["end"]
-        low = F.greatest(start - margin, F.lit(0), edge(-1, "end"))
-        high = F.least(end + margin, edge(1, "start"))
+        low, high = F.least(start, F.array_min(around)), F.greatest(end, F.array_max(around) + 1)
         return (
             chunk.withField("text", F.array_join(F.slice(lines, start + 1, end - start), "\n"))
             .withField("before", F.reverse(F.slice(lines, low + 1, start - low)))
             .withField("after", F.slice(lines, end + 1, high - end))
         )
 
-    return F.transform(suspects, fetch)
+    return F.transform(
+        suspects, lambda chunk, index: let(undecided(chunk, index), lambda at: fetch(chunk, at))
+    )
 
 
 def _confirmed_lines(suspects: DataFrame) -> DataFrame:
