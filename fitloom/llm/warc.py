@@ -32,17 +32,21 @@ def read_warc(
     spark: SparkSession,
     path: str,
     columns: Sequence[str] = tuple(COLUMN_TYPES),
+    where: Column | str = "true",
     partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
     """One row per record of a file, or of all `.warc` and `.warc.gz` files below a folder.
 
-    Filters on the header columns are applied before a record's payload is touched. Payloads are
+    The parts of `where` on header columns are decided before a payload is touched. Payloads are
     also skipped if `columns` has neither `payload` nor `http_headers`. An absent header is null, a
     folder without archives gives no rows, and a damaged record fails the read with its position.
     """
     register_warc(spark)
     schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
-    return spark.read.format("warc").schema(schema).load(path, partition_bytes=partition_bytes)
+    records = spark.read.format("warc").schema(schema).load(path, partition_bytes=partition_bytes)
+    # Spark 4.1 keeps one set of pushed filters per load and applies it to every use of that load.
+    # No filter moves past this last one, so the result can be filtered and reused freely.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def archive_pages(
@@ -96,9 +100,9 @@ def archive_manifest(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def records(kind: str, *columns: str) -> DataFrame:
-        rows = read_warc(spark, path, ["record_type", "target_uri", "headers", *columns])
-        page_id = F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long")
-        return rows.where(F.col("record_type") == kind).withColumn("page_id", page_id)
+        needed = ["record_type", "target_uri", "headers", *columns]
+        rows = read_warc(spark, path, needed, where=F.col("record_type") == kind)
+        return rows.withColumn("page_id", F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long"))
 
     common = ["page_id", "record_type", F.col("target_uri").alias("url")]
     responses = materialize(

@@ -62,6 +62,8 @@ class WarcDataSource(ds.DataSource):
     The reading option `partition_bytes` is the size of a task's input. Writing options are
     `file_bytes`, after which a new file starts, `split_bytes`, the distance between the record
     offsets listed beside each file, and the gzip `level`.
+
+    Load a path anew for each filter on it, or use `read_warc`, whose result is safe to reuse.
     """
 
     @classmethod
