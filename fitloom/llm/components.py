@@ -25,7 +25,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """`(node, root)` for the nodes of `links (a, b)`, where `root` is one node of the component."""
     contractions = []
     for round_number in count():
-        links = written(links.where("a != b").select(*_ordered_ends()).distinct())
+        ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        links = written(ordered.distinct())
         n_tasks = max(1, -(-links.count() // links_per_task))
         contractions.append(written(_contract(links, n_tasks, round_number)))
         if n_tasks == 1:
@@ -36,7 +37,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     components = contractions.pop()
     for contraction in reversed(contractions):
         components = written(_follow(contraction, "root", components, spread_by="node"))
-    return components
+    return components.select("node", "root")
 
 
 def merge_links(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -48,10 +49,6 @@ def merge_links(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             roots[:] = higher
 
 
-def _ordered_ends() -> list:
-    return [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-
-
 def _contract(links: DataFrame, n_tasks: int, round_number: int) -> DataFrame:
     def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]

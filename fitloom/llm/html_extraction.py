@@ -42,6 +42,8 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 ARTICLE_BONUS = 2.0
 SIBLING_SHARE = 0.2
 MAX_PROSE_LINK_DENSITY = 0.33
+# Names like "has-sidebar" tell what comes with an element, not what it is.
+_QUALIFIER = re.compile(r"\b(?:has|with|without|no|and|tag|category)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -100,26 +102,34 @@ def main_text(html: str) -> str:
 
 
 def _furniture(elements: list[Element]) -> set[Element]:
-    """The elements that are marked as no part of an article, and all inside them."""
-    wrappers: set[Element] = set()
+    """The elements that are marked as no part of an article, and all inside them.
+
+    Marks are not believed on what holds the main element or an article's headline, nor on a form
+    that wraps the whole page.
+    """
+    around_article, around_page = set(), set()
     for element in reversed(elements):
-        if element in wrappers or element.tag == "main" or _is_headline(element):
-            wrappers.add(element.parent)
+        if element in around_article or element.tag == "main" or _is_headline(element):
+            around_article |= {element, element.parent}
+        if element in around_page or element.tag in ("article", "nav"):
+            around_page.add(element.parent)
 
     furniture: set[Element] = set()
     for element in elements[1:]:
-        marks = element.tag in FURNITURE_TAGS or _name_words(element) & FURNITURE_WORDS
-        # Wrappers of the whole article are often named for what else they hold: "with-sidebar".
-        is_marked = marks and element not in wrappers and element.tag != "main"
-        has_role = element.attributes.get("role") in FURNITURE_ROLES
-        if is_marked or has_role or element.parent in furniture:
+        is_marked = (
+            (element.tag in FURNITURE_TAGS and not (element.tag == "form" and element in around_page))
+            or element.attributes.get("role") in FURNITURE_ROLES
+            or _name_words(element) & FURNITURE_WORDS
+        )
+        if element.parent in furniture or (is_marked and element not in around_article):
             furniture.add(element)
     return furniture
 
 
 def _is_headline(element: Element) -> bool:
-    near = islice(_ancestors(element), len(ANCESTOR_SHARES))
-    return element.tag == "h1" and any(ancestor.tag in ARTICLE_TAGS for ancestor in near)
+    if element.tag != "h1":
+        return False
+    return any(up.tag in ARTICLE_TAGS for up in islice(_ancestors(element), len(ANCESTOR_SHARES)))
 
 
 def _paragraphs(blocks: list[TextBlock], furniture: set[Element]) -> list[_Paragraph]:
@@ -174,4 +184,4 @@ def _name_words(element: Element) -> set[str]:
     if not element.attributes:
         return set()
     names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
-    return set(map(str.lower, _NAME_WORDS.findall(names)))
+    return set(map(str.lower, _NAME_WORDS.findall(_QUALIFIER.sub("", names))))
