@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -11,14 +12,18 @@ from fitloom.session import build_session
 from fitloom.sources.outputs import OutputFolder
 
 
-def run_job(spark: SparkSession, job: Callable, input_path: str, output_dir: str) -> str:
-    """Run a job and return where its outcome lies.
+def run_job(
+    spark: SparkSession, job: Callable, input_path: str, output_dir: str, **settings: object
+) -> str:
+    """Run a job, with `settings` as its further arguments, and return where its outcome lies.
 
     A batch job's return value is published as the table `result`. A streaming job's is the table
     that it maintains, which is not copied.
     """
     parameters = inspect.signature(job).parameters
-    result = job(spark, input_path, *([output_dir] if "output_dir" in parameters else []))
+    if "output_dir" in parameters:
+        settings["output_dir"] = output_dir
+    result = job(spark, input_path, **settings)
     if "feed_dir" in parameters:
         return output_dir
     output = OutputFolder(spark, output_dir)
@@ -26,6 +31,15 @@ def run_job(spark: SparkSession, job: Callable, input_path: str, output_dir: str
     return output.require("result")
 
 
+def parse_setting(text: str) -> tuple[str, object]:
+    """`NAME=VALUE`, where the value is JSON or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="fitloom")
@@ -36,6 +50,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("input", help="the folder of tables or files that the job reads")
     run.add_argument("output", help="the folder that receives the job's outputs")
     run.add_argument("--master", help="a Spark master URL, unless started by spark-submit")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=parse_setting,
+        metavar="NAME=VALUE",
+        help="a further argument of the job, such as max_depth=12",
+    )
     options = parser.parse_args(arguments)
 
     if options.command == "list":
@@ -43,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
     else:
         spark = build_session(options.master)
-        print(run_job(spark, jobs[options.job], options.input, options.output))
+        print(run_job(spark, jobs[options.job], options.input, options.output, **dict(options.set)))
 
 
 if __name__ == "__main__":

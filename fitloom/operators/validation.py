@@ -27,14 +27,21 @@ class Expected:
     types: TypeFilter = FLOATING_POINT
 
 
-def validate_schema(df: DataFrame, expectations: Mapping[str, Expected]) -> DataFrame:
-    """A 'type' and a 'range' rule per column. An absent column fails 'type' on every row."""
+def validate_schema(
+    df: DataFrame, expectations: Mapping[str, Expected], text_cells: bool = False
+) -> DataFrame:
+    """A 'type' and a 'range' rule per column. An absent column fails 'type' on every row.
+
+    With `text_cells`, as from a CSV file, a cell has the right type if it spells a number.
+    """
     findings = []
     for name, expected in expectations.items():
         if name in df.columns:
             number = finite(column(name).try_cast("double"))
-            is_typed = isinstance(df.schema[name].dataType, expected.types)
-            mistyped = F.lit(0) if is_typed else F.count(column(name))
+            is_typed = F.lit(isinstance(df.schema[name].dataType, expected.types))
+            if text_cells:
+                is_typed = column(name).try_cast("double").isNotNull()
+            mistyped = F.count_if(column(name).isNotNull() & ~is_typed)
         else:
             number, mistyped = F.lit(None).cast("double"), F.count("*")
         outside = F.count_if(~number.between(expected.low, expected.high))

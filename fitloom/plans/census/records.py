@@ -43,11 +43,14 @@ def census_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 @job
-def ingest_census_files(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
-    """Run `census_ingest` on text files. Those with 'test' in their name are the test dataset."""
-    dataset = F.when(F.col("file_name").contains("test"), "test").otherwise("train")
-    lines = read_lines(spark, path).withColumn("dataset", dataset)
-    return _ingest(lines, OutputFolder(spark, output_dir))
+def ingest_census_files(
+    spark: SparkSession, train_path: str, output_dir: str | None = None, test_path: str | None = None
+) -> DataFrame:
+    """Run `census_ingest` on training text files, and on the test files in `test_path` if given."""
+    lines = read_lines(spark, train_path, *([test_path] if test_path else []))
+    dataset = F.when(F.col("source") == 0, "train").otherwise("test")
+    marked = lines.withColumn("dataset", dataset).drop("source")
+    return _ingest(marked, OutputFolder(spark, output_dir))
 
 
 @job
@@ -85,5 +88,6 @@ def _ingest(lines: DataFrame, output: OutputFolder) -> DataFrame:
         "train": _complete(parsed).where(F.col("dataset") == "train"),
         "test": _complete(parsed).where(F.col("dataset") == "test"),
     }
-    concurrently(output.spark, lambda name: output.write_table(name, tables[name]), tables)
+    with output.together():
+        concurrently(output.spark, lambda name: output.write_table(name, tables[name]), tables)
     return parsed.drop(*_PROVENANCE)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from fitloom.operators.reshape import to_long
 from fitloom.plans.catalog import job
 from fitloom.plans.flu.panel import REGION_MONTHS, REGIONS, SEARCH_TERMS, flu_panel, known_visits
-from fitloom.sources.csv import read_series
+from fitloom.runtime import materialize
+from fitloom.sources.csv import MALFORMED_LINE, read_series
+from fitloom.sources.outputs import OutputFolder
 from fitloom.timeseries.dependence import correlogram, lowess
 from fitloom.timeseries.series import aggregate_series
 from fitloom.timeseries.windows import filter_series, value_at
@@ -24,9 +26,18 @@ KERNELS = {
 
 
 @job
-def monthly_visits_from_files(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Average by month the weekly visits in CSV files that give dates as Year, Month and Day."""
-    weeks = read_series(spark, csv_path, "month_start", date_parts=DATE_PARTS, schema=FILE_SCHEMA)
+def monthly_visits_from_files(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Average by month the weekly visits in CSV files that give dates as Year, Month and Day.
+
+    Publishes the lines that break the schema or name no real date as `quarantine`.
+    """
+    lines = materialize(
+        read_series(spark, csv_path, "month_start", date_parts=DATE_PARTS, schema=FILE_SCHEMA)
+    )
+    OutputFolder(spark, output_dir).write_table("quarantine", lines.select(MALFORMED_LINE).dropna())
+    weeks = lines.where(F.col(MALFORMED_LINE).isNull()).drop(MALFORMED_LINE)
     measures = {"n_weeks": F.count("flu_visits"), "mean_visits": F.avg("flu_visits")}
     return aggregate_series(weeks.distinct(), REGION_MONTHS, measures)
 

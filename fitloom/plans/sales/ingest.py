@@ -17,21 +17,22 @@ FEED_SCHEMA = (
 
 @job
 def ingest_sales_files(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Load sales CSV files into the checked, ordered table `panel`, and return that table.
 
     Lines that break the schema or count a negative number of promotions go to `quarantine` with a
-    `reason`. The files are parsed once for both outputs.
+    `reason`. Set `multi_line` for a feed whose quoted family names may hold line breaks.
     """
     reason = F.when(F.col(MALFORMED_LINE).isNotNull(), "breaks_schema").when(
         F.col("onpromotion") < 0, "negative_onpromotion"
     )
     for name in ("id", *SALES.index):
         reason = reason.when(F.col(name).isNull(), f"missing_{name}")
-    lines = materialize(read_checked_csv(spark, csv_path, FEED_SCHEMA).withColumn("reason", reason))
+    parsed = read_checked_csv(spark, csv_path, FEED_SCHEMA, multi_line)
+    lines = materialize(parsed.withColumn("reason", reason))
 
-    output = OutputFolder(spark, output_dir)
-    output.write_table("quarantine", lines.where(F.col("reason").isNotNull()))
-    panel = apply_corrections(lines.where(F.col("reason").isNull()))
-    return output.write_table("panel", sort_panel(panel, SALES))
+    with OutputFolder(spark, output_dir).together() as output:
+        output.write_table("quarantine", lines.where(F.col("reason").isNotNull()))
+        panel = apply_corrections(lines.where(F.col("reason").isNull()))
+        return output.write_table("panel", sort_panel(panel, SALES))

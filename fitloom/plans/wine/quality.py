@@ -1,6 +1,7 @@
 """Checking the samples before anything is trained on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.features.scaling import Standardize
 from fitloom.operators.profile import corr_matrix, describe
@@ -9,6 +10,7 @@ from fitloom.operators.validation import Expected, validate_schema, validate_sha
 from fitloom.plans.catalog import job
 from fitloom.plans.wine.data import ID, MEASURES, QUALITY, read_wine_csv, wine_samples
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.tables import read_as_stored
 
 # The plausible range of each acidity measure.
 EXPECTATIONS = {
@@ -26,7 +28,8 @@ def wine_data_validation(
 
     Publishes the `report` and an overall `verdict`.
     """
-    return _validate(wine_samples(spark, data_dir), OutputFolder(spark, output_dir))
+    samples = read_as_stored(spark, data_dir, "wine_samples")
+    return _validate(samples, OutputFolder(spark, output_dir), text_cells=False)
 
 
 @job
@@ -34,7 +37,8 @@ def validate_wine_files(
     spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the checks of `wine_data_validation` on laboratory CSV files."""
-    return _validate(read_wine_csv(spark, csv_path), OutputFolder(spark, output_dir))
+    cells = read_wine_csv(spark, csv_path)
+    return _validate(cells, OutputFolder(spark, output_dir), text_cells=True)
 
 
 @job
@@ -50,12 +54,14 @@ def wine_split_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(split_by_position(samples, ID, 0.8), [*MEASURES, QUALITY], by=[SPLIT])
 
 
-def _validate(samples: DataFrame, output: OutputFolder) -> DataFrame:
-    measures = samples.select(*MEASURES)
+def _validate(samples: DataFrame, output: OutputFolder, text_cells: bool) -> DataFrame:
+    found = {name: F.col(name) if name in samples.columns else F.lit(None) for name in MEASURES}
+    measures = samples.select(*[value.try_cast("double").alias(name) for name, value in found.items()])
     engineered = Standardize(MEASURES, constant="null").fit(measures).transform(measures)
-    findings = validate_schema(samples, EXPECTATIONS).unionByName(
+    findings = validate_schema(samples, EXPECTATIONS, text_cells).unionByName(
         validate_shape(engineered, samples.count(), len(MEASURES))
     )
-    report = output.write_table("report", findings)
-    output.write_table("verdict", verdict(report))
+    with output.together():
+        report = output.write_table("report", findings)
+        output.write_table("verdict", verdict(report))
     return report

@@ -1,5 +1,6 @@
 """CSV files in the standard dialect and in the looser ones that public data sets come in."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ _STANDARD = {
     "ignoreTrailingWhiteSpace": False,
 }
 # With Spark's default null token, a quoted empty text would be read as a missing value.
-_UNUSED_NULL_TOKEN = "\x00"
+_UNUSED_NULL_TOKEN = uuid.uuid4().hex
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -32,19 +33,23 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     columns: Sequence[str] | None = None,
+    multi_line: bool = False,
     **options: object,
 ) -> DataFrame:
     """Read CSV files that have a header, keeping only `columns` if they are given.
 
-    Without a `schema` the types are inferred, which costs a pass over the files. Quoted values may
-    span lines, so each file is one task; pass `multiLine=False` to let Spark split large files.
+    Without a `schema` the types are inferred, which costs a pass over the files. Every line is a
+    record, so large files are split and a stray quote harms only its own line. With `multi_line`,
+    quoted values may span lines; each file is then one task, and its quotes must be sound.
     """
-    settings = {**_STANDARD, "multiLine": True, "nullValue": _UNUSED_NULL_TOKEN, **options}
+    settings = {**_STANDARD, "multiLine": multi_line, "nullValue": _UNUSED_NULL_TOKEN, **options}
     rows = spark.read.options(**settings).csv(path, schema=schema, inferSchema=schema is None)
     return rows if columns is None else rows.select(*map(column, columns))
 
 
-def read_checked_csv(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
+def read_checked_csv(
+    spark: SparkSession, path: str, schema: str, multi_line: bool = False, **options: object
+) -> DataFrame:
     """Read the declared columns, found by their header names, and keep what cannot be parsed.
 
     `malformed_line` holds the text of every line that breaks the schema and is null otherwise.
@@ -61,8 +66,10 @@ def read_checked_csv(spark: SparkSession, path: str, schema: str, **options: obj
             for name in [*header, MALFORMED_LINE]
         ]
     )
-    checks = {"enforceSchema": False, "columnNameOfCorruptRecord": MALFORMED_LINE}
-    return read_csv(spark, path, layout, [*declared.names, MALFORMED_LINE], **checks, **options)
+    # A parser that skips unused columns would not notice a line with too few or too many fields.
+    checks = dict(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=MALFORMED_LINE)
+    columns = [*declared.names, MALFORMED_LINE]
+    return read_csv(spark, path, layout, columns, multi_line, **checks, **options)
 
 
 def read_csv_dialect(
@@ -72,11 +79,12 @@ def read_csv_dialect(
     null_token: str = "",
     encoding: str = "UTF-8",
     skip_first_line: bool = False,
+    strict: bool = True,
 ) -> DataFrame:
     """Read files whose columns are named by position and whose fields may be padded.
 
     `skip_first_line` passes over a header or a note at the top of every file. A line that does
-    not fit the schema fails the read.
+    not fit the schema fails the read; unless `strict`, it has nulls for what it lacks.
     """
     return spark.read.csv(
         path,
@@ -87,7 +95,7 @@ def read_csv_dialect(
         escape='"',
         ignoreLeadingWhiteSpace=True,
         ignoreTrailingWhiteSpace=True,
-        mode="FAILFAST",
+        mode="FAILFAST" if strict else "PERMISSIVE",
     )
 
 
@@ -102,11 +110,19 @@ def read_series(
     """Read CSV files and give every row the start of its period in the date column `time`.
 
     The date is parsed from `time` itself, or built from the year, month and day columns named by
-    `date_parts`, which it replaces.
+    `date_parts`, which it replaces. Columns are found by their header names. No line is lost:
+    `malformed_line` describes those that break the `schema` or have no real date.
     """
-    rows = read_csv(spark, path, schema)
-    if date_parts is None:
-        return rows.withColumn(time, to_period(time, freq))
-    date = F.make_date(*[column(part).cast("int") for part in date_parts])
-    others = [column(name) for name in rows.columns if name not in date_parts]
-    return rows.select(to_period(date, freq).alias(time), *others)
+    if schema is None:
+        rows = read_csv(spark, path).withColumn(MALFORMED_LINE, F.lit(None).cast("string"))
+    else:
+        rows = read_checked_csv(spark, path, schema)
+    sources = [time] if date_parts is None else list(date_parts)
+    parts = F.array(*[column(name).cast("string") for name in sources])
+    date = F.array_join(parts, "-", null_replacement="?").try_cast("date")
+
+    fields = [name for name in rows.columns if name != MALFORMED_LINE]
+    as_read = F.array_join(F.array(*[column(name).cast("string") for name in fields]), ",", "")
+    malformed = F.coalesce(MALFORMED_LINE, F.when(date.isNull(), as_read)).alias(MALFORMED_LINE)
+    others = [column(name) for name in fields if name not in sources]
+    return rows.select(to_period(date, freq).alias(time), *others, malformed)

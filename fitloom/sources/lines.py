@@ -1,36 +1,53 @@
 """Numbered lines from text files, and typed records from lines with a verdict on each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from fitloom.functions.columns import column, evaluated_once
 from fitloom.operators.joins import lookup
-from fitloom.operators.ranking import with_position
+from fitloom.runtime import materialize
 
 PADDING = " \t"
 # Up to 18 digits always fit a bigint.
 WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Every line of the text files: `line_id` across all, `file_name`, `line_no` and `raw_line`.
 
-    Both numbers start at 1, follow file and line order, and hold however Spark splits the files.
+    `source` is the position of the line's path among `paths`. Both numbers start at 1, follow path,
+    file and line order, and hold however Spark splits the files. The lines of each block of a file
+    are counted where they lie, and only those counts are shuffled.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_order"),
-        F.col("value").alias("raw_line"),
+    metadata = F.col("_metadata")
+    scans = [
+        spark.read.text(path).select(
+            F.lit(source).alias("source"),
+            *(metadata[name].alias(name) for name in ("file_path", "file_block_start", "file_name")),
+            F.monotonically_increasing_id().alias("_order"),
+            F.col("value").alias("raw_line"),
+        )
+        for source, path in enumerate(paths)
+    ]
+    lines, block = materialize(reduce(DataFrame.union, scans)), scans[0].columns[:3]
+
+    def shift(*within: str) -> Column:
+        through_block = F.sum("_size").over(Window.partitionBy(*within).orderBy(*block))
+        return through_block - F.col("_last")
+
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("_size"), F.max("_order").alias("_last"))
+        .select(*block, shift().alias("_in_all"), shift("source", "file_path").alias("_in_file"))
     )
-    numbered = with_position(lines, ["_path", "_block", "_order"])
-    starts = numbered.groupBy("_path").agg(F.min("position").alias("_start"))
-    return lookup(numbered, starts, ["_path"], row_id=["position"]).select(
-        (F.col("position") + 1).alias("line_id"),
+    return lookup(lines, shifts, block, row_id=["_order"]).select(
+        (F.col("_order") + F.col("_in_all")).alias("line_id"),
+        "source",
         "file_name",
-        (F.col("position") - F.col("_start") + 1).alias("line_no"),
+        (F.col("_order") + F.col("_in_file")).alias("line_no"),
         "raw_line",
     )
 

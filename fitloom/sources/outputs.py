@@ -1,6 +1,7 @@
 """Where jobs leave their tables, answer files and models."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from fitloom.sources.csv import read_csv, write_csv
 from fitloom.sources.storage import Storage
 
 COMPLETE_MARKER = "_COMPLETE"
+RUN_MARKER = "_PART_OF_RUN"
+RUNS = "_runs"
 
 
 class OutputFolder:
@@ -25,19 +28,35 @@ class OutputFolder:
         self.root = (root or fresh_folder(spark, "output")).rstrip("/")
         self.storage = Storage(spark, self.root)
         self._last_seen: dict[str, int] = {}
+        self._run: int | None = None
+
+    @contextmanager
+    def together(self) -> Iterator["OutputFolder"]:
+        """Publish several outputs under one version number, so that all count or none does.
+
+        They share the marker in `<root>/_runs/<version>`, which is written when the block ends.
+        """
+        self._run = max(map(self._last_version, self.storage.names(self.root)), default=0) + 1
+        run = self._version_path(RUNS, self._run)
+        try:
+            self.storage.create(f"{run}/_STARTED")
+            yield self
+            self.storage.create(f"{run}/{COMPLETE_MARKER}")
+        finally:
+            self._run = None
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill the folder of the next version, mark it complete and return it."""
-        path = self._version_path(name, self._last_version(name) + 1)
+        path = self._version_path(name, self._run or self._last_version(name) + 1)
         write(path)
-        self.storage.create(f"{path}/{COMPLETE_MARKER}")
+        self.storage.create(f"{path}/{RUN_MARKER if self._run else COMPLETE_MARKER}")
         return path
 
     def latest(self, name: str) -> str | None:
         """The folder of the newest complete version, if there is one."""
         newest_first = range(self._last_version(name), 0, -1)
-        paths = (self._version_path(name, version) for version in newest_first)
-        return next((p for p in paths if self.storage.exists(f"{p}/{COMPLETE_MARKER}")), None)
+        complete = (version for version in newest_first if self._is_complete(name, version))
+        return next((self._version_path(name, version) for version in complete), None)
 
     def require(self, name: str) -> str:
         """The folder of the newest complete version."""
@@ -57,7 +76,8 @@ class OutputFolder:
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Publish `df` as CSV part files with a header each and return the stored rows."""
         path = self.publish(name, lambda folder: write_csv(df, folder))
-        return read_csv(self.spark, path, df.schema)
+        has_texts = "string" in dict(df.dtypes).values()
+        return read_csv(self.spark, path, df.schema, multi_line=has_texts)
 
     def write_model(self, name: str, model: MLWritable) -> str:
         """Publish anything that has a `save(path)` method and return its folder."""
@@ -70,9 +90,17 @@ class OutputFolder:
     def read_file(self, name: str, file: str) -> bytes:
         return self.storage.read(f"{self.require(name)}/{file}")
 
+    def _is_complete(self, name: str, version: int) -> bool:
+        is_part_of_run = self.storage.exists(f"{self._version_path(name, version)}/{RUN_MARKER}")
+        marked = self._version_path(RUNS if is_part_of_run else name, version)
+        return self.storage.exists(f"{marked}/{COMPLETE_MARKER}")
+
     def _last_version(self, name: str) -> int:
-        """The highest number in use. Streams publish often, so the folder is listed only once."""
-        if name not in self._last_seen:
+        """The highest number in use.
+
+        Streams publish often, so the folder is listed only once, unless runs may have left gaps.
+        """
+        if name not in self._last_seen or self.storage.exists(f"{self.root}/{RUNS}"):
             entries = self.storage.names(f"{self.root}/{name}")
             self._last_seen[name] = max(map(int, filter(str.isdecimal, entries)), default=0)
         while self.storage.exists(self._version_path(name, self._last_seen[name] + 1)):

@@ -27,6 +27,10 @@ class Storage:
             entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))
         )
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def read(self, path: str) -> bytes:
         stream = self._files.open(self._path(path))
         try:

@@ -52,9 +52,15 @@ SCHEMAS = {
     "image_files": """
         image_id bigint, file_path string, height int, width int, channels int,
         pixels array<smallint>""",
+    "base_filters": "filter_id bigint, layer int, bias float, kernel array<float>",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table with the columns and types that its files really have, in order to check them."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
