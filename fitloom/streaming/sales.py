@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.operators.joins import lookup_rows
+from fitloom.operators.profile import levels
 from fitloom.plans.catalog import job
-from fitloom.plans.sales.panel import FAMILY_SALES, PANEL_COLUMNS, apply_corrections
+from fitloom.plans.sales.panel import FAMILY_SALES, apply_corrections
+from fitloom.runtime import materialize
 from fitloom.sources.outputs import OutputFolder
 from fitloom.streaming.feeds import FILES_PER_BATCH, catch_up, read_feed
 from fitloom.streaming.tables import PeriodTable
@@ -16,18 +19,25 @@ AVERAGES_SCHEMA = """
     family string, sale_date date, n_stores bigint, mean_sales double, mean_promotion double"""
 
 
+def stored_panel(output: OutputFolder) -> PeriodTable:
+    """The `panel`. Batches are only appended, and the greatest id wins when it is read."""
+    return PeriodTable(output, "panel", PANEL_SCHEMA, "sale_date", resolve=apply_corrections)
+
+
 @job
 def update_sales_panel(
     spark: SparkSession, feed_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Merge newly arrived sales files into the stored `panel`, and return it.
 
-    The greatest id wins per series and day, so late, repeated and replayed rows do no harm.
+    The greatest id wins per series and day, so late, repeated and replayed rows do no harm. Folders
+    that merging has replaced are listed in `panel_expired`.
     """
     output = OutputFolder(spark, output_dir)
-    panel = PeriodTable(output, "panel", PANEL_SCHEMA, "sale_date")
+    panel = stored_panel(output)
     feed = read_feed(spark, feed_dir, "store_sales", files_per_batch)
-    catch_up(feed, lambda batch: upsert_sales(panel, batch), output, panel.name)
+    catch_up(feed, lambda batch: panel.append(apply_corrections(batch)), output, panel.name)
+    panel.publish_expiry_list()
     return panel.read()
 
 
@@ -37,11 +47,11 @@ def update_family_sales(
 ) -> DataFrame:
     """Bring the stored daily `averages` per family up to date with newly arrived sales files.
 
-    A correction must replace a store's earlier figure, so the `panel` is kept too, and the periods
-    that a batch touches are averaged again from it.
+    A correction must replace a store's earlier figure, so the `panel` is kept too, and only the
+    families and days that a batch touches are averaged again from it.
     """
     output = OutputFolder(spark, output_dir)
-    panel = PeriodTable(output, "panel", PANEL_SCHEMA, "sale_date")
+    panel = stored_panel(output)
     averages = PeriodTable(output, "averages", AVERAGES_SCHEMA, "sale_date")
     measures = {
         "n_stores": F.count("*"),
@@ -50,16 +60,16 @@ def update_family_sales(
     }
 
     def refresh(batch: DataFrame) -> None:
-        touched = upsert_sales(panel, batch)
-        averages.replace(aggregate_series(panel.read(touched), FAMILY_SALES, measures))
+        panel.append(apply_corrections(batch))
+        touched = materialize(batch.select(*FAMILY_SALES.index).distinct())
+        months, days = panel.periods_of(touched), levels(touched, "sale_date")
+        on_days = panel.read(months).where(F.col("sale_date").isin(days))
+        reports = lookup_rows(on_days, touched, FAMILY_SALES.index)
+        others = averages.read(months).join(touched, FAMILY_SALES.index, "left_anti")
+        averages.replace(others.unionByName(aggregate_series(reports, FAMILY_SALES, measures)))
 
     feed = read_feed(spark, feed_dir, "store_sales", files_per_batch)
     catch_up(feed, refresh, output, averages.name)
+    for table in (panel, averages):
+        table.publish_expiry_list()
     return averages.read()
-
-
-def upsert_sales(panel: PeriodTable, batch: DataFrame) -> list[str]:
-    """Merge feed rows into the panel and return the periods that were rewritten."""
-    touched = panel.periods_of(batch)
-    panel.replace(apply_corrections(panel.read(touched).unionByName(batch.select(*PANEL_COLUMNS))))
-    return touched

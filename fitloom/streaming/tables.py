@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from fitloom.operators.profile import levels
 from fitloom.runtime import small_frame
 from fitloom.sources.outputs import OutputFolder
 
+EXPIRY_FILE = "folders.txt"
 _INDEX_FILE = "periods.json"
 _UPDATE_PREFIX = "rows-"
 
@@ -23,6 +24,9 @@ class PeriodTable:
 
     An update writes new folders and then publishes, as the next version of `name`, the index of
     the folders that now make up each period. Readers see a whole update or none of it.
+
+    Appended rows may supersede stored ones: `resolve` reduces any rows to those that count, and is
+    applied on reading and on merging. Files are sorted by `time`, so a filter on it skips most.
     """
 
     output: OutputFolder
@@ -31,6 +35,7 @@ class PeriodTable:
     time: str
     freq: str = "month"
     max_folders: int = 32
+    resolve: Callable[[DataFrame], DataFrame] | None = None
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that `rows` fall into."""
@@ -38,28 +43,29 @@ class PeriodTable:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all."""
-        folders = [
-            f"{self.output.root}/{self.name}/{folder}"
-            for period, found in self._index().items()
-            if periods is None or period in periods
-            for folder in found
-        ]
-        if not folders:
-            return small_frame(self.output.spark, [], self.schema)
-        return self.output.spark.read.schema(self.schema).parquet(*folders)
+        index = self._index()
+        chosen = index if periods is None else index.keys() & periods
+        return self._scan([folder for period in chosen for folder in index[period]])
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the periods that they fall into."""
         self._publish({**self._index(), **self._write(rows)})
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` to what their periods already hold; merge any that exceed `max_folders`."""
+        """Add `rows` as new folders, and merge small ones where a period exceeds `max_folders`."""
         index = self._index()
-        added = {period: index.get(period, []) + new for period, new in self._write(rows).items()}
-        self._publish({**index, **added})
-        crowded = [period for period, folders in added.items() if len(folders) > self.max_folders]
-        if crowded:
-            self.replace(self.read(crowded))
+        for period, added in self._write(rows).items():
+            index[period] = index.get(period, []) + added
+        crowded = (folders for folders in index.values() if len(folders) > self.max_folders)
+        if small := [folder for folders in crowded for folder in self._worth_merging(folders)]:
+            for period, merged in self._write(self._scan(small)).items():
+                index[period] = [folder for folder in index[period] if folder not in small] + merged
+        self._publish(index)
+
+    def publish_expiry_list(self) -> None:
+        """Publish `obsolete_folders` as `<name>_expired`, for the storage's clean-up to act on."""
+        listing = "".join(f"{folder}\n" for folder in self.obsolete_folders())
+        self.output.write_file(f"{self.name}_expired", EXPIRY_FILE, listing.encode())
 
     def obsolete_folders(self) -> list[str]:
         """The folders that the current version does not use, to expire between updates."""
@@ -73,6 +79,23 @@ class PeriodTable:
             if folder not in used
         ]
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.output.spark, [], self.schema)
+        paths = [f"{self.output.root}/{self.name}/{folder}" for folder in folders]
+        rows = self.output.spark.read.schema(self.schema).parquet(*paths)
+        return self.resolve(rows) if self.resolve else rows
+
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        """The smallest folders, up to the last that is at most twice as large as all smaller ones.
+
+        A large folder is thus rewritten only once a like amount has been added beside it.
+        """
+        root, storage = f"{self.output.root}/{self.name}", self.output.storage
+        sizes, ordered = zip(*sorted((storage.size(f"{root}/{one}"), one) for one in folders))
+        alike = [place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[:place])]
+        return list(ordered[: max([1, *alike]) + 1])
+
     def _period(self) -> Column:
         return to_period(self.time, self.freq).cast("string").alias("period")
 
@@ -80,7 +103,8 @@ class PeriodTable:
         update = f"{_UPDATE_PREFIX}{uuid.uuid4().hex}"
         # Rebalancing gives a small period one file and splits a large one over many tasks.
         placed = rows.select("*", self._period()).hint("rebalance", F.col("period"))
-        placed.write.partitionBy("period").parquet(f"{self.output.root}/{self.name}/{update}")
+        ordered = placed.sortWithinPartitions("period", self.time)
+        ordered.write.partitionBy("period").parquet(f"{self.output.root}/{self.name}/{update}")
         return self._folders_in(update)
 
     def _folders_in(self, update: str) -> dict[str, list[str]]:

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import math
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from fitloom.models.text import TextClassifier
@@ -12,7 +14,7 @@ from fitloom.sources.tables import SCHEMAS
 from fitloom.streaming import tables
 from fitloom.streaming.comments import score_new_comments
 from fitloom.streaming.fairness import update_fairness_report
-from fitloom.streaming.sales import PANEL_SCHEMA, update_family_sales, update_sales_panel
+from fitloom.streaming.sales import stored_panel, update_family_sales, update_sales_panel
 
 JANUARY, MARCH = dt.date(2017, 1, 2), dt.date(2017, 3, 6)
 SUNDAY_NIGHT = dt.datetime(2017, 1, 8, 23, 59)
@@ -50,18 +52,40 @@ def sale(row_id: int, date: dt.date, store: int, sales: float | None) -> tuple:
     return row_id, date, store, "TEA", sales, 1, SUNDAY_NIGHT
 
 
-def test_panel_keeps_the_greatest_id_and_rewrites_only_touched_months(spark, tmp_path):
+def test_panel_keeps_the_greatest_id_and_a_late_row_rewrites_nothing(spark, tmp_path):
     feed = Feed(spark, tmp_path, "store_sales", update_sales_panel)
-    feed.deliver(sale(5, JANUARY, 1, 10.0), sale(6, JANUARY, 2, 20.0), sale(7, MARCH, 1, 30.0))
+    other_stores = [sale(store, JANUARY, store, 1.0) for store in range(10, 2000)]
+    first = sale(5, JANUARY, 1, 10.0), sale(6, JANUARY, 2, 20.0), sale(7, MARCH, 1, 30.0)
+    feed.deliver(*first, *other_stores)
     feed.run()
-    march_files = set(tmp_path.glob("output/**/period=2017-03-01/*"))
+    before = set(tmp_path.glob("output/panel/**/*.parquet"))
     feed.deliver(sale(1, JANUARY, 1, 99.0), sale(8, JANUARY, 2, math.nan))
-    assert [row[3:5] for row in feed.run()] == [(5, 10.0), (7, 30.0), (8, None)]
-    assert set(tmp_path.glob("output/**/period=2017-03-01/*")) == march_files
-
-    output = OutputFolder(spark, feed.output_dir)
-    (obsolete,) = tables.PeriodTable(output, "panel", PANEL_SCHEMA, "sale_date").obsolete_folders()
-    assert obsolete.endswith("period=2017-01-01")
+    assert [row[3:5] for row in feed.run()[:3]] == [(5, 10.0), (7, 30.0), (8, None)]
+    (added,) = set(tmp_path.glob("output/panel/**/*.parquet")) - before
+    assert pq.read_metadata(added).num_rows == 2
+
+
+def test_merging_spares_large_folders_and_lists_the_replaced_ones(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    panel = replace(stored_panel(output), max_folders=2)
+    for row_id, n_stores in enumerate([20_000, 1, 1]):
+        rows = [(store, "TEA", JANUARY, row_id, 1.0, 0) for store in range(n_stores)]
+        panel.append(small_frame(spark, rows, panel.schema))
+    files = [file.removeprefix("file://") for file in panel.read().inputFiles()]
+    assert sorted(pq.read_metadata(file).num_rows for file in files) == [1, 20_000]
+    assert panel.read().where("store_nbr = 0").select("id").collect() == [(2,)]
+
+    panel.publish_expiry_list()
+    expired = output.read_file("panel_expired", tables.EXPIRY_FILE).decode().splitlines()
+    assert len(expired) == 2 and not any(file.startswith(tuple(expired)) for file in files)
+
+
+def test_averages_of_untouched_days_and_families_stay(spark, tmp_path):
+    feed, next_day = Feed(spark, tmp_path, "store_sales", update_family_sales), dt.date(2017, 1, 3)
+    coffee = 3, JANUARY, 1, "COFFEE", 7.0, None, SUNDAY_NIGHT
+    feed.deliver(sale(1, JANUARY, 1, 10.0), sale(2, next_day, 1, 20.0), coffee)
+    feed.deliver(sale(4, JANUARY, 2, 30.0))
+    assert [row[2:4] for row in feed.run()] == [(1, 7.0), (2, 20.0), (1, 20.0)]
 
 
 def test_many_small_appends_are_merged(spark, tmp_path):
