@@ -1,6 +1,6 @@
 """Joins that line up features, targets and lookup tables, and stay balanced under hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -81,14 +81,20 @@ def align_inner(features: DataFrame, target: DataFrame, on: Sequence[str]) -> Da
     return features.join(target, list(on), "inner")
 
 
-def concat_features(blocks: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
-    """Put blocks of columns side by side, keeping every key that any block has."""
-    return reduce(lambda left, right: left.join(right, list(on), "full"), blocks)
+def concat_features(blocks: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
+    """Put named blocks of columns side by side, keeping every key that any block has.
+
+    The last column, `blocks`, names those that have the row's key.
+    """
+    marked = [block.withColumn(f"_in_{name}", F.lit(name)) for name, block in blocks.items()]
+    joined = reduce(lambda left, right: left.join(right, list(on), "full"), marked)
+    marks = [f"_in_{name}" for name in blocks]
+    return joined.withColumn("blocks", F.array_compact(F.array(*map(column, marks)))).drop(*marks)
 
 
 def attach_ids(answers: DataFrame, requests: DataFrame, on: Sequence[str]) -> DataFrame:
     """One row per request with its answer's columns, which are null if there is no answer."""
-    return requests.join(answers, list(on), "left")
+    return lookup(requests, answers, on, row_id=requests.columns)
 
 
 def lookup_rows(df: DataFrame, key_rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -57,6 +57,27 @@ def to_wide(
     return wide.toDF(*index, *[name for names in by_level for name in names])
 
 
+def to_arrays(df: DataFrame, index: Sequence[str], key: str, values: Sequence[str]) -> DataFrame:
+    """`to_wide` with arrays for columns: `key` lists all levels, sorted, and each value follows it.
+
+    The plan is the same however many levels there are.
+    """
+    all_levels = df.agg(F.collect_set(column(key))).scalar()
+    cell = F.struct(*map(column, [key, *values]))
+
+    def empty_cell(level: Column) -> Column:
+        return F.struct(level.alias(key), *[F.lit(None).alias(name) for name in values])
+
+    absent = F.transform(F.array_except("_levels", F.col("_cells")[key]), empty_cell)
+    return (
+        df.groupBy(*map(column, index))
+        .agg(F.collect_list(cell).alias("_cells"))
+        .withColumn("_levels", all_levels)
+        .withColumn("_cells", F.sort_array(F.concat("_cells", absent)))
+        .select(*map(column, index), *[F.col("_cells")[name].alias(name) for name in (key, *values)])
+    )
+
+
 def wide_names(value: str, levels: Sequence[str]) -> list[str]:
     """`<value>_<level>` per level. Column names ignore case, so a clash gets a trailing '_'."""
     names, taken = [], set()

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.features.steps import feature_array
-from fitloom.functions.columns import literal
 from fitloom.functions.dates import calendar_fields, fourier_features, seasonal_indicators
+from fitloom.operators.frames import latest_per_key
+from fitloom.operators.joins import concat_features
 from fitloom.operators.profile import levels
-from fitloom.operators.reshape import to_wide, wide_names
+from fitloom.operators.ranking import with_position
+from fitloom.operators.reshape import to_arrays, to_wide
 from fitloom.plans.catalog import job
 from fitloom.plans.sales.panel import FAMILY_SALES, HORIZON, SALES, public_holidays, sales_panel
+from fitloom.runtime import materialize
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 from fitloom.timeseries import windows
@@ -97,19 +99,55 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def family_sales_wide(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, families_per_table: int = 500
 ) -> DataFrame:
     """Average over stores and lay the families side by side, one row per day.
 
-    Publishes `family_sales` with a column per measure and family, and returns the same as arrays.
+    Returns arrays over all families. Publishes the same with a column per measure and family, as
+    `family_sales` and, for each further `families_per_table` families, `family_sales_2` and so on.
     """
     measures = {"mean_sales": F.avg("sales"), "mean_promotion": F.avg("onpromotion")}
-    means = aggregate_series(sales_panel(spark, data_dir), FAMILY_SALES, measures)
-    families = levels(read_table(spark, data_dir, "store_sales"), "family")
-    wide = to_wide(means, ["sale_date"], "family", families, list(measures))
-    stored = OutputFolder(spark, output_dir).write_table("family_sales", wide)
-    return stored.select(
-        "sale_date",
-        literal(families, "array<string>").alias("families"),
-        *[feature_array(stored, wide_names(name, families)).alias(name) for name in measures],
+    means = materialize(aggregate_series(sales_panel(spark, data_dir), FAMILY_SALES, measures))
+    families = with_position(means.select("family").distinct(), ["family"])
+    with OutputFolder(spark, output_dir).together() as output:
+        for number, start in enumerate(range(0, max(families.count(), 1), families_per_table), 1):
+            in_table = F.col("position").between(start, start + families_per_table - 1)
+            names = levels(families.where(in_table), "family", families_per_table)
+            wide = to_wide(means, ["sale_date"], "family", names, list(measures))
+            output.write_table(f"family_sales_{number}" if start else "family_sales", wide)
+    arrays = to_arrays(means, ["sale_date"], "family", list(measures))
+    return arrays.withColumnRenamed("family", "families")
+
+
+@job
+def sales_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Join the target, lag and promotion blocks into one table that keeps every day of each.
+
+    `blocks` names those that have the day. The days with all five values are published as `training`.
+    """
+    panel = materialize(sales_panel(spark, data_dir))
+    target = panel.where(F.col("sales").isNotNull()).select(*SALES.index, "sales")
+    promotion_days = {"promo_lag_1": -1, "onpromotion": 0, "promo_lead_1": 1}
+    promotions = _promotions(panel, read_table(spark, data_dir, "forecast_requests"))
+    blocks = {
+        "target": target,
+        "lags": windows.shifted_block(target, SALES, "sales", {"lag_1": -1}),
+        "promotion": windows.shifted_block(promotions, SALES, "onpromotion", promotion_days),
+    }
+    is_complete = F.forall(F.array("sales", "lag_1", *promotion_days), F.isnotnull)
+    table = materialize(concat_features(blocks, SALES.index).withColumn("is_training", is_complete))
+    training = table.where("is_training").drop("blocks", "is_training")
+    OutputFolder(spark, output_dir).write_table("training", training)
+    return table
+
+
+def _promotions(panel: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each day's known `onpromotion`: the reported one, or else the planned one."""
+    planned = latest_per_key(requests, SALES.index, "id")
+    planned, reported = (
+        source.select(*SALES.index, "onpromotion", F.lit(rank).alias("rank"))
+        for rank, source in enumerate([planned, panel])
     )
+    return latest_per_key(planned.union(reported).dropna(), SALES.index, "rank")

@@ -20,12 +20,19 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 from fitloom.timeseries.design import design_matrix
 from fitloom.timeseries.forecast import seasonal_forecast
-from fitloom.timeseries.regression import fit_series, predict, remove_component, with_fitted
+from fitloom.timeseries.regression import (
+    backtest,
+    fit_series,
+    predict,
+    remove_component,
+    with_fitted,
+)
 from fitloom.timeseries.series import split_time
 from fitloom.timeseries.trends import linear_trend, polynomial_trend
 from fitloom.timeseries.windows import value_at
 
 MIN_TRAINING_DAYS = 60
+FIRST_BACKTEST_ORIGIN = "2017-04-01"
 
 
 @job
@@ -45,6 +52,26 @@ def store_forecast_submission(
     return OutputFolder(spark, output_dir).write_csv("submission", answers)
 
 
+@job
+def store_forecast_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the 16-day forecast from past origins, and compare it with repeating the last sales.
+
+    Publishes every scored day as `forecasts`, and returns both errors per series and origin.
+    """
+    sales = observed_sales(spark, data_dir, MODEL_YEAR, MODEL_YEAR)
+    paths = backtest(
+        sales, SALES, "sales", seasonal_terms(), FIRST_BACKTEST_ORIGIN, HORIZON, MIN_TRAINING_DAYS
+    )
+    stored = OutputFolder(spark, output_dir).write_table("forecasts", paths)
+    return stored.groupBy(*SALES.keys, "origin", "n_train").agg(
+        F.count("*").alias("n_scored"),
+        rmsle("sales", "forecast").alias("rmsle"),
+        rmsle("sales", "naive").alias("naive_rmsle"),
+    )
+
+
 @job
 def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend every series' straight trend by 30 days."""

@@ -27,18 +27,18 @@ SHARED_FEATURES = ("onpromotion", "family_code", "day_of_month")
 
 
 @job
-def boosted_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_hybrid_forecast(spark: SparkSession, data_dir: str, n_trees: int = 10) -> DataFrame:
     """Add to every series' line what shared boosted trees learn about promotions and paydays."""
-    trees = boosted_regressor(n_trees=10, learning_rate=0.5, min_split=20)
+    trees = boosted_regressor(n_trees, learning_rate=0.5, min_split=20)
     hybrid = boosted_hybrid(_trended_sales(spark, data_dir), SALES, "sales", trees, SHARED_FEATURES)
     prediction = clip("prediction", 0.0).alias("prediction")
     return hybrid.select(*SALES.index, SPLIT, "sales", "trend", "residual", prediction)
 
 
 @job
-def stacked_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_hybrid_forecast(spark: SparkSession, data_dir: str, n_trees: int = 10) -> DataFrame:
     """Forecast held-out days with shared boosted trees that take each series' line as a feature."""
-    trees = boosted_regressor(n_trees=10, learning_rate=0.5, min_split=20, bins=256)
+    trees = boosted_regressor(n_trees, learning_rate=0.5, min_split=20, bins=256)
     hybrid = stacked_hybrid(_trended_sales(spark, data_dir), SALES, "sales", trees, SHARED_FEATURES)
     prediction = clip("prediction", 0.0).alias("prediction")
     return held_out_rows(hybrid).select(*SALES.index, "sales", "trend", prediction)
@@ -77,7 +77,7 @@ def elastic_neighbor_hybrid_forecast(spark: SparkSession, data_dir: str) -> Data
 
 
 @job
-def chained_multistep_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def chained_multistep_forecast(spark: SparkSession, data_dir: str, n_trees: int = 6) -> DataFrame:
     """Forecast 16 days with a chain of shared boosted models, each fed the steps before it.
 
     Every origin trains the chain; paths are reported from every 16th, so they do not overlap.
@@ -85,7 +85,7 @@ def chained_multistep_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = observed_sales(spark, data_dir, MODEL_YEAR, MODEL_YEAR)
     frame = materialize(forecast_frame(sales, SALES, "sales", N_LAGS, HORIZON))
     coded = Codebook.sorted(frame, ["family"]).encode(frame, SALES.index)
-    trees = boosted_regressor(n_trees=6, learning_rate=0.5, max_depth=4, min_split=20)
+    trees = boosted_regressor(n_trees, learning_rate=0.5, max_depth=4, min_split=20)
     chain = fit_per_step(trees, coded, SALES, ["family_code", "lags"], HORIZON, chained=True)
     origins = every_nth(coded, SALES, HORIZON, start=FIRST_REPORTED_ORIGIN)
     paths = forecast_paths(forecast_per_step(chain, origins), SALES, "target_date")

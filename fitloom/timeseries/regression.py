@@ -101,6 +101,43 @@ def with_fitted(
     return extend_series(df, series, {"_trains": trains, **blocks}, fit, adds)
 
 
+def backtest(
+    df: DataFrame,
+    series: Series,
+    label: str,
+    features: ColumnOrName,
+    first_origin: str,
+    horizon: int,
+    min_rows: int = 1,
+) -> DataFrame:
+    """Forecast the past from `first_origin` and every `horizon` steps after, refitting each time.
+
+    A row is forecast from the last origin up to it, by a fit on the `n_train` rows before that
+    origin, if there are `min_rows`. Returns its `origin`, `step` from 1, `label`, `forecast`, and
+    as `naive` the last fitted label. All origins of a series share a task, so no row is copied.
+    """
+
+    def replay(rows):
+        x, y = to_matrix(rows["_features"]), to_matrix(rows[label])
+        rounds, steps = np.divmod(to_vector(rows["_steps"], np.int64), horizon)
+        n_train, forecast = rounds.searchsorted(rounds), np.zeros(len(y))
+        scored = np.flatnonzero((rounds >= 0) & (n_train >= max(min_rows, 1)))
+        for size in np.unique(n_train[scored]):
+            intercept, weights = least_squares(x[:size], y[:size])
+            forecast[n_train == size] = (intercept + x[n_train == size] @ weights)[:, 0]
+        added = {"step": steps + 1, "n_train": n_train, "forecast": forecast}
+        added["naive"] = y[n_train - 1, 0]
+        known = {name: rows[name] for name in (series.time, label)}
+        return {name: values.take(scored) for name, values in (known | added).items()}
+
+    start = F.lit(first_origin).cast("date")
+    inputs = {label: label, "_features": features, "_steps": series.steps_since(start)}
+    added = StructType.fromDDL("step int, n_train bigint, forecast double, naive double")
+    returns = StructType([df.schema[series.time], df.schema[label], *added])
+    paths = map_series(df, series, inputs, replay, returns)
+    return paths.withColumn("origin", series.shifted(1 - F.col("step")))
+
+
 def remove_component(
     df: DataFrame, series: Series, value: str, features: ColumnOrName, name: str, min_rows: int = 1
 ) -> DataFrame:

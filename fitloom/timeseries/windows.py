@@ -4,7 +4,7 @@ Windows count calendar steps and not rows, so a gap in a series never pulls in a
 further away. Columns that are used in one `select` share a single shuffle and sort.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,11 +16,6 @@ from fitloom.functions.columns import ColumnOrName, column, literal, using
 from fitloom.functions.numbers import dot, finite
 from fitloom.timeseries.series import Series, extend_series
 
-# Spark adds up a sliding frame anew for every row; wider sums come from running totals instead.
-_WIDEST_SLIDING_SUM = 32
-# Larger values get a running total of their own, so that one spike cannot blur all later sums.
-_SPIKE = 1e8
-
 
 def value_at(series: Series, value: ColumnOrName, offset: int, fill: float | None = None) -> Column:
     """The series' value `offset` steps later, or earlier if negative; `fill` if there is none."""
@@ -41,6 +36,23 @@ def leads(series: Series, value: ColumnOrName, n: int, fill: float | None = None
     return F.array(*[value_at(series, value, ahead, fill) for ahead in range(n)])
 
 
+def shifted_block(
+    df: DataFrame, series: Series, value: str, offsets: Mapping[str, int]
+) -> DataFrame:
+    """A table of its own with `value_at` each named offset, for every period that has any of them.
+
+    Those periods need not be in `df`: each value is sent to the periods that it is a feature of.
+    """
+    sent = df.withColumn("_offset", F.explode(F.lit(sorted(set(offsets.values())))))
+    receiver = series.shifted(-F.col("_offset")).alias(series.time)
+    return sent.groupBy(*series.keys, receiver).agg(
+        *[
+            F.max(F.when(F.col("_offset") == offset, column(value))).alias(name)
+            for name, offset in offsets.items()
+        ]
+    )
+
+
 def unbroken_run(series: Series, value: ColumnOrName, first: int, last: int) -> Column:
     """The values from `first` through `last` steps away, or null unless all of them are known."""
     if series.ticks_per_step == 1:
@@ -101,21 +113,16 @@ def rolling_median(series: Series, value: ColumnOrName, n: int, shift: int = 1)
 def moving_average(
     series: Series, value: ColumnOrName, n: int, min_periods: int | None = None
 ) -> Column:
-    """The centred mean over `n` steps, given at least `min_periods` values (by default all)."""
+    """The centred mean over `n` steps, given at least `min_periods` values (by default all).
+
+    Each window is added up from its own values, so no extreme value elsewhere can blur it. Only the
+    counts, which are exact, come from running totals.
+    """
     value = column(value)
     first, last = _span(n, shift=0, center=True)
-
-    def within(aggregate: Column) -> Column:
-        if n <= _WIDEST_SLIDING_SUM:
-            return aggregate.over(series.frame(first, last))
-        before = F.coalesce(aggregate.over(series.frame(last=first - 1)), F.lit(0))
-        return aggregate.over(series.frame(last=last)) - before
-
-    is_spike = F.abs(value) > _SPIKE
-    usual = within(F.sum(F.when(~is_spike, value).otherwise(0)))
-    spikes = within(F.sum(F.when(is_spike, value).otherwise(0)))
-    enough = using(within(F.count(value)), lambda count: F.when(count >= (min_periods or n), count))
-    return (usual + spikes) / enough
+    through, before = (F.count(value).over(series.frame(last=end)) for end in (last, first - 1))
+    enough = using(through - before, lambda count: F.when(count >= (min_periods or n), count))
+    return F.sum(value).over(series.frame(first, last)) / enough
 
 
 def filter_series(series: Series, value: ColumnOrName, kernel: Sequence[float]) -> Column:

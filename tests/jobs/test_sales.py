@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from fitloom.plans.sales import analysis, features, forecasts, hybrids
+from fitloom.sources.outputs import OutputFolder
 from tests.support import assert_same_rows, fit_and_predict, rms
 
 KEYS = ["store_nbr", "family"]
@@ -15,6 +16,8 @@ def runs(start_jobs, odd_dir):
     return start_jobs(
         odd_dir,
         forecasts.store_forecast_submission,
+        forecasts.store_forecast_backtest,
+        features.sales_feature_table,
         forecasts.polynomial_trend_forecast,
         forecasts.annual_seasonal_forecast,
         forecasts.promotion_lag_forecast,
@@ -236,6 +239,44 @@ def test_wide_table_has_a_named_column_per_measure_and_family(runs):
     assert wide["mean_sales_STAPLES"].sum() == pytest.approx(staples.sum())
 
 
+def test_many_families_are_written_as_several_wide_tables(spark, runs, tmp_path):
+    n_families = corrected(runs).family.nunique()
+    features.family_sales_wide(spark, runs.data_dir, str(tmp_path), n_families - 1)
+    output = OutputFolder(spark, str(tmp_path))
+    widths = [len(output.read_table(name).columns) for name in ("family_sales", "family_sales_2")]
+    assert widths == [2 * n_families - 1, 3]
+
+
+def test_complete_feature_rows_are_the_training_table(runs):
+    complete = runs[features.sales_feature_table].dropna().drop(columns=["blocks", "is_training"])
+    published = runs.published(features.sales_feature_table, "training")
+    assert published.shape == complete.shape and published.notna().all(axis=None)
+
+
+def test_backtest_refits_before_every_origin(runs):
+    def design(dates) -> np.ndarray:
+        angles = 2 * np.pi * np.outer((dates.day - 1) / dates.days_in_month, range(1, 5))
+        flags = [dates.weekday == day for day in range(6)] + [dates.dayofyear == 1]
+        return np.column_stack([day_numbers(dates), *flags, np.sin(angles), np.cos(angles)])
+
+    expected = []
+    for key, rows in each_series(runs, 61, 2017):
+        for origin in pd.date_range("2017-04-01", "2017-12-31", freq="16D"):
+            past = rows[rows.index < origin]
+            scored = rows.loc[origin : origin + pd.Timedelta(days=15)]
+            if len(past) >= 60 and len(scored):
+                forecast = fit_and_predict(design(past.index), past.sales, design(scored.index))
+                errors = {
+                    name: rms(np.log1p(scored.sales.clip(0)) - np.log1p(np.maximum(guess, 0)))
+                    for name, guess in (("rmsle", forecast), ("naive_rmsle", past.sales.iloc[-1]))
+                }
+                sizes = {"origin": origin, "n_train": len(past), "n_scored": len(scored)}
+                expected.append(key | sizes | errors)
+    job = forecasts.store_forecast_backtest
+    assert_same_rows(runs[job], pd.DataFrame(expected))
+    assert len(runs.published(job, "forecasts")) == runs[job].n_scored.sum()
+
+
 def training_lines(runs) -> pd.DataFrame:
     lines = []
     for _, rows in each_series(runs, 30, 2017):

@@ -62,7 +62,9 @@ def test_blocks_line_up_by_key(spark):
     left = small_frame(spark, [(1, "a"), (2, "b")], "id int, x string")
     right = small_frame(spark, [(2, 0.5), (3, 1.5)], "id int, y double")
     everything = [(1, "a", None), (2, "b", 0.5), (3, None, 1.5)]
-    assert sorted(joins.concat_features([left, right], ["id"]).collect()) == everything
+    side_by_side = sorted(joins.concat_features({"l": left, "r": right}, ["id"]).collect())
+    assert [row[:3] for row in side_by_side] == everything
+    assert [row.blocks for row in side_by_side] == [["l"], ["l", "r"], ["r"]]
     assert joins.align_inner(left, right, ["id"]).collect() == everything[1:2]
     assert joins.lookup_rows(left, right.union(right), ["id"]).collect() == [(2, "b")]
 
