@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from fitloom.functions.columns import column, quoted
-from fitloom.operators.frames import columns_of_type
+from fitloom.operators.frames import align_columns, columns_of_type
 
 
 class Step(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -38,6 +38,13 @@ class Assemble(Step):
         return df.withColumn("features", array_to_vector(feature_array(df, self.state["columns"])))
 
 
+class AlignColumns(Step):
+    """Give rows exactly the columns of the DDL `layout`, by name. Absent ones are null."""
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return align_columns(df, StructType.fromDDL(self.state["layout"]))
+
+
 class DropColumns(Step):
     """Remove `columns`."""
 

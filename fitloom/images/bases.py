@@ -4,17 +4,18 @@ import io
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.images.filters import augment, max_pool, relu, resize, to_color
 from fitloom.images.tables import AUGMENTATION, MAX_PIXEL, SHAPE, ImageStep, decoded, map_images
 from fitloom.operators.sums import sum_matrices
+from fitloom.runtime import collect_at_most
 
 INPUT_SIZE = 128
-MAX_MODEL_BYTES = 512 * 2**20
+MAX_FILTERS = 10_000
 
 _WINDOW = (3, 3)
 
@@ -69,30 +70,39 @@ def pretrain_filter_bank(
     return bank
 
 
-class OnnxBase:
-    """A network pretrained elsewhere, as an ONNX model that takes [1, height, width, 3] floats.
-
-    The executors need `onnxruntime`. Each task loads the model once.
-    """
-
-    def __init__(self, model: bytes):
-        if len(model) > MAX_MODEL_BYTES:
-            raise ValueError(f"a model that goes to every task may have {MAX_MODEL_BYTES:,} bytes")
-        self.model = model
-
-    def __getstate__(self) -> dict:
-        return {"model": self.model}
+@dataclass(frozen=True)
+class StoredBase:
+    """Layers of padded 3x3 convolution, rectification and 2x2 max pooling, trained elsewhere."""
 
-    @cached_property
-    def _session(self):
-        import onnxruntime
+    kernels: tuple[np.ndarray, ...]
+    biases: tuple[np.ndarray, ...]
 
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
+    @classmethod
+    def from_table(cls, filters: DataFrame, n_layers: int) -> "StoredBase":
+        """Read rows of (filter_id, layer, bias, kernel), with layers counted from 1.
+
+        Kernels are laid out like pixels. Absent, null and non-finite numbers count as 0, and
+        surplus weights and other layers are ignored.
+        """
+        wanted = filters.where(F.col("layer").between(1, n_layers))
+        rows = sorted(collect_at_most(wanted, MAX_FILTERS, "filters"), key=lambda row: row.filter_id)
+        kernels, biases, channels = [], [], 3
+        for layer in range(1, n_layers + 1):
+            width = 1 + math.prod(_WINDOW) * channels
+            own = [[row.bias, *(row.kernel or ()), *[0] * width] for row in rows if row.layer == layer]
+            numbers = np.array([found[:width] for found in own], np.float32).reshape(-1, width)
+            numbers[~np.isfinite(numbers)] = 0
+            biases.append(numbers[:, 0])
+            kernels.append(numbers[:, 1:])
+            channels = len(own)
+        return cls(tuple(kernels), tuple(biases))
 
     def __call__(self, image: np.ndarray) -> np.ndarray:
-        return self._session.run(None, {self._session.get_inputs()[0].name: image[None]})[0]
+        for kernel, bias in zip(self.kernels, self.biases, strict=True):
+            padded = np.pad(np.moveaxis(image, 2, 0), [(0, 0), (1, 1), (1, 1)])
+            responses = np.moveaxis(np.tensordot(kernel, _patches(padded), axes=1), 0, 2)
+            image = relu(max_pool(responses) + bias)
+        return image
 
 
 def extract_features(images: DataFrame, base: ImageStep) -> DataFrame:

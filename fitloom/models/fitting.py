@@ -11,14 +11,13 @@ from fitloom.features.steps import Assemble, DropColumns, Step, feature_array
 from fitloom.functions.columns import column
 from fitloom.runtime import materialize
 
-# Every pass costs a task per partition. As (rows per task, most tasks): small tables are spread
-# over a few tasks, larger ones over enough to fill a cluster, and then memory sets the number.
-_TASK_SIZES = ((4_000, 8), (250_000, 4096), (2_000_000, math.inf))
+MIN_TASKS = 4
+ROWS_PER_TASK = 100_000
 
 
-def training_tasks(n_rows: int, sizes: Sequence[tuple[int, float]] = _TASK_SIZES) -> int:
+def training_tasks(n_rows: int) -> int:
     """How many partitions an iterative fit gets. It depends on the data and not on the cluster."""
-    return max(2, *(min(math.ceil(n_rows / rows), most) for rows, most in sizes))
+    return max(MIN_TASKS, math.ceil(n_rows / ROWS_PER_TASK))
 
 
 def training_layout(

@@ -10,8 +10,10 @@ import math
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 
-# Depth bounds a forest's size, which would otherwise grow with the training rows.
-FOREST_DEPTH = 8
+# MLlib's own limit. Trees that are grown this deep get larger with the number of training rows.
+FULL_DEPTH = 30
+# What jobs suggest for a forest that is to be stored or explained, so that its size stays fixed.
+COMPACT_DEPTH = 8
 SPLIT_CANDIDATES = 32
 # The most classes that MLlib's classifiers infer from a label column.
 MAX_CLASSES = 100
@@ -33,30 +35,37 @@ def tree_classifier(
 
 def forest_regressor(
     n_trees: int = 100,
-    max_depth: int = FOREST_DEPTH,
+    max_depth: int = FULL_DEPTH,
     min_split: int = 2,
     features_per_split: str = "onethird",
     bins: int = SPLIT_CANDIDATES,
     seed: int = 0,
 ) -> RandomForestRegressor:
-    """The mean of squared-error trees, each grown on a bootstrap sample."""
+    """The mean of squared-error trees, each grown on a bootstrap sample.
+
+    Rows remember their nodes, which spares sending all trees to every task for each level.
+    """
     return RandomForestRegressor(
         numTrees=n_trees,
         featureSubsetStrategy=features_per_split,
+        cacheNodeIds=True,
         **_growth(max_depth, min_split, bins, seed),
     )
 
 
 def forest_classifier(
     n_trees: int = 100,
-    max_depth: int = FOREST_DEPTH,
+    max_depth: int = FULL_DEPTH,
     min_split: int = 2,
     bins: int = SPLIT_CANDIDATES,
     seed: int = 0,
 ) -> RandomForestClassifier:
     """The mean class shares of Gini trees, for classes numbered from 0."""
     return RandomForestClassifier(
-        numTrees=n_trees, featureSubsetStrategy="sqrt", **_growth(max_depth, min_split, bins, seed)
+        numTrees=n_trees,
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
+        **_growth(max_depth, min_split, bins, seed),
     )
 
 

@@ -1,14 +1,16 @@
-"""Data-parallel training by weight averaging (McMahan et al. 2017).
-
-Rows are dealt by id into shards of bounded size and cached as packed matrices. An epoch is one
-Spark job: every task runs mini-batches on its shard from the same starting weights, and a tree of
-tasks averages the results. The same job scores the previous epoch's average, and serves all the
-networks that are trained together. Shards and random draws depend only on the rows and the seed,
-so a retried task, a restarted job and a different cluster all give the same model.
+"""Data-parallel training by periodic averaging (Stich 2019; Yu, Jin and Yang 2019).
+
+Rows are dealt by id into blocks of about `sync_steps` batches, which are stored as packed matrices
+in the shared folder. A round is one Spark job: each of `shards` tasks trains on one block from the
+same weights and optimizer state, and a tree of tasks averages both. An epoch has as many rounds as
+its rows fill, so more rows mean more rounds and never a different method. The same jobs score the
+previous epoch, and serve all the networks that are trained together. Blocks and random draws depend
+only on the rows and the settings, so a retried task, a restarted job and a different cluster all
+give the same model.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -19,32 +21,30 @@ from pyspark.sql import functions as F
 from fitloom.arrow import to_matrix, to_vector
 from fitloom.functions.columns import ColumnOrName, column
 from fitloom.functions.draws import random_block
-from fitloom.models.fitting import training_tasks
 from fitloom.networks import shard
 from fitloom.networks.model import FittedNetwork
-from fitloom.networks.spec import Network
+from fitloom.networks.spec import SHARDS, Network
 from fitloom.operators.splits import SPLIT, TRAIN
-from fitloom.runtime import cached
+from fitloom.runtime import fresh_folder
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.storage import Storage
 
-# Weights travel to every task in every epoch.
+# Weights travel to every task in every round.
 MAX_PARAMETERS = 20_000_000
-MAX_SHARD_VALUES = 16_000_000
 # No task, and not the application either, ever receives more partial results than this.
 FAN_IN = 8
 
-# As (rows per shard, most shards). Averaging tiny shards learns slowly, so small tables get few.
-_SHARD_SIZES = ((1_000, 8), (50_000, 4096))
-_PARTIAL = pa.schema({"slot": pa.int32(), "weights": pa.binary(), "sums": pa.binary()})
-_PARTIAL_DDL = "slot int, weights binary, sums binary"
+_BLOCK_DDL = "block int, columns int, train binary, valid binary"
+_PARTIAL = pa.schema({"slot": pa.int32(), "states": pa.binary(), "sums": pa.binary()})
+_PARTIAL_DDL = "slot int, states binary, sums binary"
 
 
 class _Order(NamedTuple):
-    """What a pass does for one network: score `weights`, train `epoch` from them, or both."""
+    """What a pass does for one network: score the weights `scored`, train `epoch`, or both."""
 
     network: Network
-    weights: np.ndarray
-    score: bool
+    state: np.ndarray
+    scored: np.ndarray | None
     epoch: int | None
 
 
@@ -56,12 +56,14 @@ def train_networks(
     networks: Mapping[str, Network],
     state: OutputFolder | None = None,
     pause_after: int | None = None,
-    shard_values: int = MAX_SHARD_VALUES,
+    shards: int = SHARDS,
+    after_epoch: Callable[[str, FittedNetwork], None] | None = None,
 ) -> dict[str, FittedNetwork]:
     """Fit the named networks on the rows whose `split` is 'train', and score all others each epoch.
 
     With `state`, every epoch is saved there under the network's name, and a later call goes on
-    from the last one saved. `pause_after` ends this call once that epoch is done.
+    from the last one saved. `pause_after` ends this call once that epoch is done. `shards` is the
+    number of tasks that train at once: raise it for large tables, which then need fewer rounds.
     """
     rows = df.select(
         column(id_column).alias("id"),
@@ -86,25 +88,32 @@ def train_networks(
     def starting_point(name: str, network: Network) -> FittedNetwork:
         if state is None or state.latest(name) is None:
             weights = shard.initial_weights(network, width, mean_label)
-            return FittedNetwork(network, width, n_train, n_valid, weights, weights)
+            start = shard.fresh_state(weights)
+            return FittedNetwork(network, width, n_train, n_valid, start, weights)
         fit = FittedNetwork.load(state, name, network)
         if (fit.width, fit.n_train, fit.n_valid) != (width, n_train, n_valid):
             raise ValueError(f"the state saved as {name!r} was trained on different rows")
         return fit
 
+    def finish_epoch(name: str, fit: FittedNetwork) -> None:
+        if state is not None:
+            fit.save(state, name)
+        if after_epoch is not None:
+            after_epoch(name, fit)
+
     fits = {name: starting_point(name, network) for name, network in networks.items()}
-    sizes = (*_SHARD_SIZES, (max(shard_values // width, 1), math.inf))
-    counts = [training_tasks(n_rows, sizes) for n_rows in (n_train, n_valid)]
-    with cached(_packed_shards(rows, *counts)) as shards:
-        _run_epochs(shards, max(counts), fits, state, pause_after or math.inf)
+    block_rows = min(net.training.sync_steps * net.training.batch_size for net in networks.values())
+    n_blocks = [shards * math.ceil(n / (shards * block_rows)) for n in (n_train, max(n_valid, 1))]
+    rounds = _stored_rounds(rows, *n_blocks, shards)
+    _run_epochs(rounds, shards, fits, finish_epoch, pause_after or math.inf)
     return fits
 
 
 def _run_epochs(
-    shards: DataFrame,
-    n_shards: int,
+    rounds: list[DataFrame],
+    shards: int,
     fits: Mapping[str, FittedNetwork],
-    state: OutputFolder | None,
+    finish_epoch: Callable[[str, FittedNetwork], None],
     pause_after: float,
 ) -> None:
     def order_after(fit: FittedNetwork, unscored: np.ndarray | None) -> _Order | None:
@@ -113,26 +122,29 @@ def _run_epochs(
         goes_on = epoch <= min(fit.network.training.epochs, pause_after)
         if fit.progress.stopped or not (score or goes_on):
             return None
-        weights = unscored if score else fit.latest
-        return _Order(fit.network, weights, score, epoch if goes_on else None)
+        state, scored = (unscored, shard.weights_of(unscored)) if score else (fit.latest, None)
+        return _Order(fit.network, state, scored, epoch if goes_on else None)
 
     orders = {name: order_after(fit, None) for name, fit in fits.items()}
     while orders := {name: order for name, order in orders.items() if order}:
-        n_train = fits[next(iter(orders))].n_train
-        results = _one_pass(shards, n_shards, list(orders.values()), n_train)
-        for (name, order), (trained, sums) in zip(orders.items(), results, strict=True):
+        advanced, totals = list(orders.values()), np.zeros((len(orders), 2, 2))
+        for blocks in rounds:
+            advanced, sums = _one_round(blocks, shards, advanced)
+            totals += sums
+        for (name, order), trained, sums in zip(orders.items(), advanced, totals, strict=True):
             fit = fits[name]
-            if order.score:
+            if order.scored is not None:
                 means = sums / np.array([[fit.n_train], [fit.n_valid or math.nan]])
                 means[:, 1] *= 1.0 if fit.network.is_classifier else math.nan
-                fit.record(order.weights, means.ravel().tolist())
-                if state is not None:
-                    fit.save(state, name)
-            orders[name] = order_after(fit, trained if order.epoch else None)
+                fit.record(order.state, means.ravel().tolist())
+                finish_epoch(name, fit)
+            orders[name] = order_after(fit, trained.state if order.epoch else None)
 
 
-def _packed_shards(rows: DataFrame, train_shards: int, valid_shards: int) -> DataFrame:
-    """Per partition, a float matrix of its training rows and one of its validation rows."""
+def _stored_rounds(
+    rows: DataFrame, train_blocks: int, valid_blocks: int, shards: int
+) -> list[DataFrame]:
+    """Per round, its blocks: a float matrix of training rows and one of validation rows each."""
 
     def pack(batches):
         batches = list(filter(len, batches))
@@ -142,72 +154,81 @@ def _packed_shards(rows: DataFrame, train_shards: int, valid_shards: int) -> Dat
             is_valid = to_vector(table["is_valid"], bool)
             yield pa.record_batch(
                 {
-                    "slot": batches[0]["slot"][:1],
+                    "block": batches[0]["block"][:1],
                     "columns": pa.array([matrix.shape[1]], pa.int32()),
                     "train": [matrix[~is_valid].tobytes()],
                     "valid": [matrix[is_valid].tobytes()],
                 }
             )
 
-    n_shards = F.when(F.col("is_valid"), valid_shards).otherwise(train_shards)
-    return (
-        rows.withColumn("slot", random_block("id", blocks=n_shards))
-        .repartitionById(max(train_shards, valid_shards), "slot")
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "blocks")
+    n_blocks = F.when(F.col("is_valid"), valid_blocks).otherwise(train_blocks)
+    packed = (
+        rows.withColumn("block", random_block("id", blocks=n_blocks))
+        .repartitionById(max(train_blocks, valid_blocks), "block")
         .sortWithinPartitions("id")
         .drop("id")
-        .mapInArrow(pack, "slot int, columns int, train binary, valid binary")
+        .mapInArrow(pack, _BLOCK_DDL)
+        .withColumn("round", F.expr(f"block div {shards}"))
     )
+    packed.write.partitionBy("round").parquet(folder)
+    names = [name for name in Storage(spark, folder).names(folder) if name.startswith("round=")]
+    return [spark.read.schema(_BLOCK_DDL).parquet(f"{folder}/{name}") for name in names]
 
 
-def _one_pass(
-    shards: DataFrame, n_shards: int, orders: list[_Order], n_train: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per order: the averaged new weights, and the summed (loss, hits) of either split."""
+def _one_round(
+    blocks: DataFrame, shards: int, orders: list[_Order]
+) -> tuple[list[_Order], np.ndarray]:
+    """The orders with their averaged new states, and each one's summed (loss, hits) per split."""
 
     def work(batches):
         for packed in (row for batch in batches for row in batch.to_pylist()):
-            yield from _work_on_shard(packed, orders, n_train).to_batches()
+            yield from _work_on_block(packed, packed["block"] % shards, orders).to_batches()
 
     def merge(key: tuple, partials: pa.Table) -> pa.Table:
         return _partial(key[0].as_py(), *_add_up(partials))
 
-    partials = shards.mapInArrow(work, _PARTIAL_DDL)
-    while n_shards > FAN_IN:
-        n_shards = math.ceil(n_shards / FAN_IN)
+    partials, n_partials = blocks.mapInArrow(work, _PARTIAL_DDL), shards
+    while n_partials > FAN_IN:
+        n_partials = math.ceil(n_partials / FAN_IN)
         grouped = partials.withColumn("parent", F.expr(f"int(slot div {FAN_IN})")).groupBy("parent")
         partials = grouped.applyInArrow(merge, _PARTIAL_DDL)
-    weights, sums = _add_up(partials.toArrow())
-    ends = np.cumsum([len(order.weights) for order in orders])
-    return list(zip(np.split(weights, ends[:-1]), sums.reshape(-1, 2, 2), strict=True))
+    weighted, (n_train, *sums) = _add_up(partials.toArrow())
+    if n_train:
+        ends = np.cumsum([len(order.state) for order in orders])
+        states = np.split(weighted / np.float32(n_train), ends[:-1])
+        orders = [order._replace(state=new) for order, new in zip(orders, states, strict=True)]
+    return orders, np.reshape(sums, (-1, 2, 2))
 
 
-def _work_on_shard(packed: dict, orders: list[_Order], n_train: int) -> pa.Table:
-    """A shard's scores, and its new weights scaled by its share of the training rows."""
+def _work_on_block(packed: dict, slot: int, orders: list[_Order]) -> pa.Table:
+    """A block's new states times its number of training rows; that number and its scores."""
     sides = [
         np.frombuffer(packed[name], np.float32).reshape(-1, packed["columns"])
         for name in ("train", "valid")
     ]
     x, y = sides[0][:, :-1], sides[0][:, -1]
-    shares, sums = [], np.zeros((len(orders), 2, 2))
-    for place, (network, weights, score, epoch) in enumerate(orders):
+    weighted, sums = [], np.zeros((len(orders), 2, 2))
+    for place, (network, state, scored, epoch) in enumerate(orders):
         for side, rows in enumerate(sides):
-            if score and len(rows):
-                sums[place, side] = shard.evaluate(network, weights, rows[:, :-1], rows[:, -1])
+            if scored is not None and len(rows):
+                sums[place, side] = shard.evaluate(network, scored, rows[:, :-1], rows[:, -1])
         if epoch and len(y):
-            weights = shard.train_epoch(network, weights, x, y, epoch, packed["slot"])
-        shares.append(weights * (len(y) / n_train))
-    return _partial(packed["slot"], np.concatenate(shares), sums)
+            state = shard.train_block(network, state, x, y, epoch, packed["block"])
+        weighted.append(state * len(y))
+    return _partial(slot, np.concatenate(weighted), np.append(len(y), sums))
 
 
-def _partial(slot: int, weights: np.ndarray, sums: np.ndarray) -> pa.Table:
-    return pa.table([[slot], [weights.tobytes()], [sums.tobytes()]], schema=_PARTIAL)
+def _partial(slot: int, states: np.ndarray, sums: np.ndarray) -> pa.Table:
+    return pa.table([[slot], [states.tobytes()], [sums.tobytes()]], schema=_PARTIAL)
 
 
 def _add_up(partials: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Add in slot order, because floating-point sums depend on the order of their terms."""
     order = np.argsort(to_vector(partials["slot"], np.int64)).tolist()
-    weights, sums = (
+    states, sums = (
         sum(np.frombuffer(partials[name][row].as_buffer(), dtype) for row in order)
-        for name, dtype in (("weights", np.float32), ("sums", np.float64))
+        for name, dtype in (("states", np.float32), ("sums", np.float64))
     )
-    return weights, sums
+    return states, sums

@@ -2,6 +2,7 @@
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from fitloom.features.steps import feature_array
 from fitloom.functions.categories import bucketize, hash_bucket, indicators
 from fitloom.functions.numbers import binarize
 from fitloom.networks.model import FittedNetwork, history
-from fitloom.networks.spec import Embedding, Layer, Network, Training, output_layer
+from fitloom.networks.spec import SHARDS, Embedding, Layer, Network, Training, output_layer
 from fitloom.networks.training import train_networks
 from fitloom.operators.fairness import subgroup_report
 from fitloom.operators.frames import filter_members
@@ -36,31 +37,36 @@ INCOME_NETWORK = Network(
 
 @job
 def census_income_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
 ) -> DataFrame:
-    """Predict high incomes for the test records. Publishes `history` and quality by `subgroups`."""
-    records, fit = _train(spark, data_dir)
+    """Predict high incomes for the test records.
+
+    Publishes the fitted `preparation`, the `model`, its `history` and its quality by `subgroups`.
+    """
+    records, preparation, fit = _train(spark, data_dir, shards)
     scored = materialize(
         held_out_rows(records)
         .select("line_id", *AUDITED, "label", fit.predict("inputs").alias("probability"))
         .withColumn("predicted", binarize("probability", above=0.5))
     )
-    output = OutputFolder(spark, output_dir)
-    output.write_table("history", history(spark, {"income": fit}))
-    output.write_table("subgroups", subgroup_report(scored, "label", "probability", AUDITED))
+    with OutputFolder(spark, output_dir).together() as output:
+        output.write_model("preparation", preparation)
+        fit.save(output, "model")
+        output.write_table("history", history(spark, {"income": fit}))
+        output.write_table("subgroups", subgroup_report(scored, "label", "probability", AUDITED))
     return scored
 
 
 @job
 def category_embeddings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
 ) -> DataFrame:
     """List the vector that the income network learned for each training occupation and country.
 
     `n_records` says how much evidence a vector rests on. Publishes this table as `categories`, and
     the vectors of all hash buckets, which also serve values that appear later, as `buckets`.
     """
-    records, fit = _train(spark, data_dir)
+    records, _, fit = _train(spark, data_dir, shards)
     vectors = [
         fit.embedding_table(spark, position).select(F.lit(name).alias("column_name"), "*")
         for position, name in enumerate(EMBEDDED)
@@ -78,16 +84,24 @@ def category_embeddings(
     return output.write_table("categories", categories)
 
 
-def _train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FittedNetwork]:
-    """The records with their network `inputs`, and the network fitted on the training ones."""
-    known = filter_members(complete_records(spark, data_dir), "dataset", [TRAIN, TEST])
-    used = ["line_id", "age", *INDICATED, *EMBEDDED, *AUDITED, "label"]
-    records = materialize(known.select(*used, F.col("dataset").alias(SPLIT)))
+def with_inputs(records: DataFrame, preparation: PipelineModel) -> DataFrame:
+    """Add the network's `inputs` to complete records, old or new."""
     declared = {
         "age": indicators(bucketize("age", AGE_BOUNDARIES) + 1, len(AGE_BOUNDARIES) + 1),
         "buckets": F.array(*[hash_bucket(name, HASH_BUCKETS) for name in EMBEDDED]),
     }
-    encoded = OneHot(INDICATED).fit(training_rows(records)).transform(records).withColumns(declared)
-    rows = encoded.withColumn("inputs", feature_array(encoded, [*INDICATED, *declared]))
-    fits = train_networks(rows, "line_id", "inputs", "label", {"income": INCOME_NETWORK})
-    return rows, fits["income"]
+    encoded = preparation.transform(records).withColumns(declared)
+    return encoded.withColumn("inputs", feature_array(encoded, [*INDICATED, *declared]))
+
+
+def _train(
+    spark: SparkSession, data_dir: str, shards: int
+) -> tuple[DataFrame, PipelineModel, FittedNetwork]:
+    """The records with their `inputs`, and what was fitted on the training ones."""
+    known = filter_members(complete_records(spark, data_dir), "dataset", [TRAIN, TEST])
+    used = ["line_id", "age", *INDICATED, *EMBEDDED, *AUDITED, "label"]
+    records = materialize(known.select(*used, F.col("dataset").alias(SPLIT)))
+    preparation = PipelineModel([OneHot(INDICATED).fit(training_rows(records))])
+    rows, networks = with_inputs(records, preparation), {"income": INCOME_NETWORK}
+    fits = train_networks(rows, "line_id", "inputs", "label", networks, shards=shards)
+    return rows, preparation, fits["income"]

@@ -15,7 +15,7 @@ from fitloom.explain.rules import tree_rules
 from fitloom.explain.shapley import sampled_attributions
 from fitloom.explain.tree_shapley import tree_attributions
 from fitloom.models.fitting import fit_model
-from fitloom.models.learners import forest_regressor, tree_regressor
+from fitloom.models.learners import COMPACT_DEPTH, FULL_DEPTH, forest_regressor, tree_regressor
 from fitloom.models.linear import LogisticModel
 from fitloom.models.trees import Trees
 from fitloom.operators.splits import held_out_rows, split_random, training_rows
@@ -51,7 +51,9 @@ def credit_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def credit_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_partial_dependence(
+    spark: SparkSession, data_dir: str, max_depth: int = FULL_DEPTH
+) -> DataFrame:
     """Trace how a tree's and a forest's mean approval probability moves along each feature."""
     train, valid = decided_applications(spark, data_dir, holdout=0.25)
     tree, forest, grid = concurrently(
@@ -59,7 +61,7 @@ def credit_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda task: task(),
         [
             lambda: fit_model(tree_regressor(5, min_split=5), train, FEATURES, APPROVED),
-            lambda: approval_forest(train),
+            lambda: approval_forest(train, max_depth),
             lambda: quantile_grid(valid, FEATURES),
         ],
     )
@@ -81,14 +83,14 @@ def credit_interaction_dependence(spark: SparkSession, data_dir: str) -> DataFra
 
 @job
 def credit_forest_attributions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = COMPACT_DEPTH
 ) -> DataFrame:
     """Split every held-out probability of a forest exactly among the applicant's features.
 
     Publishes the explained forest, with the row counts of its nodes, as `model`.
     """
     train, valid = decided_applications(spark, data_dir, holdout=0.25)
-    forest = Trees.of(spark, approval_forest(train), FEATURES)
+    forest = Trees.of(spark, approval_forest(train, max_depth), FEATURES)
     OutputFolder(spark, output_dir).write_model("model", forest)
     return per_feature(tree_attributions(forest, valid, ID)).select(
         ID,
@@ -102,21 +104,20 @@ def credit_forest_attributions(
 
 @job
 def credit_forest_reasons(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = COMPACT_DEPTH
 ) -> DataFrame:
     """Give every held-out applicant the three features that moved the forest's verdict most.
 
     Publishes the `summary` of all attributions, and income's `dependence` on home ownership.
     """
     train, valid = decided_applications(spark, data_dir, holdout=0.25)
-    forest = Trees.of(spark, approval_forest(train), FEATURES)
+    forest = Trees.of(spark, approval_forest(train, max_depth), FEATURES)
     explained = materialize(tree_attributions(forest, valid, ID))
     of_income = per_feature(explained).where(F.col("feature") == "income")
-    output = OutputFolder(spark, output_dir)
-    output.write_table("summary", attribution_summary(explained))
-    output.write_table(
-        "dependence", attribution_dependence(of_income, valid, ID, "income", "owns_home")
-    )
+    dependence = attribution_dependence(of_income, valid, ID, "income", "owns_home")
+    with OutputFolder(spark, output_dir).together() as output:
+        output.write_table("summary", attribution_summary(explained))
+        output.write_table("dependence", dependence)
     return explain_rows(explained, ID, k=3)
 
 
@@ -132,9 +133,10 @@ def model_agnostic_attributions(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def approval_forest(train: DataFrame) -> PipelineModel:
+def approval_forest(train: DataFrame, max_depth: int) -> PipelineModel:
     """A hundred Gini trees whose `prediction` is the probability of approval."""
-    return fit_model(forest_regressor(100, features_per_split="sqrt"), train, FEATURES, APPROVED)
+    forest = forest_regressor(100, max_depth, features_per_split="sqrt")
+    return fit_model(forest, train, FEATURES, APPROVED)
 
 
 def scorecard() -> LogisticModel:

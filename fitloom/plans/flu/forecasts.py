@@ -48,14 +48,14 @@ def flu_multioutput_forecast(
 
 @job
 def flu_direct_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trees: int = 6
 ) -> DataFrame:
     """Forecast each of eight weeks with its own boosted trees, shared by all regions.
 
     Publishes `errors`.
     """
     origins = materialize(_origins(spark, data_dir))
-    trees = boosted_regressor(n_trees=6, learning_rate=0.5, min_split=20, bins=128)
+    trees = boosted_regressor(n_trees, learning_rate=0.5, min_split=20, bins=128)
     models = forecast.fit_per_step(trees, training_rows(origins), REGIONS, ["lags"], STEPS)
     forecasted = forecast.forecast_per_step(models, origins)
     return _report_paths(forecasted, OutputFolder(spark, output_dir))
@@ -70,7 +70,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def monthly_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_hybrid_forecast(spark: SparkSession, data_dir: str, n_trees: int = 10) -> DataFrame:
     """Forecast four years of monthly visits by a parabola per region and a shared season."""
     monthly = REGION_MONTHS
     weeks = known_visits(spark, data_dir).withColumnRenamed("week_start", monthly.time)
@@ -81,7 +81,7 @@ def monthly_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         materialize(trended.withColumn("month_of_year", F.month(monthly.time))),
         monthly,
         "mean_visits",
-        boosted_regressor(n_trees=10, learning_rate=0.5, bins=256),
+        boosted_regressor(n_trees, learning_rate=0.5, bins=256),
         ["region_id", "month_of_year"],
     )
     return hybrid.select(*monthly.index, SPLIT, "mean_visits", "trend", "residual", "prediction")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.features.steps import AlignColumns
 from fitloom.operators.frames import drop_null_rows, select_features
 from fitloom.operators.splits import split_random
 from fitloom.sources.outputs import OutputFolder
@@ -55,7 +56,12 @@ def priced_houses(spark: SparkSession, data_dir: str, holdout: float = 0.2) -> D
     return split_random(priced, "house_id", holdout)
 
 
-def write_submission(scored: DataFrame, output: OutputFolder) -> DataFrame:
-    """Publish the CSV `submission` with the id and predicted price of every scored house."""
+def training_columns(train: DataFrame) -> AlignColumns:
+    """The first stage of a published model, which lays out any houses like its training houses."""
+    return AlignColumns(layout=train.schema.toNullable().toDDL())
+
+
+def write_submission(scored: DataFrame, output: OutputFolder, name: str = "submission") -> DataFrame:
+    """Publish a CSV output with the id and predicted price of every scored house."""
     prices = select_features(scored, ["house_id", "prediction"], rename={"prediction": PRICE})
-    return output.write_csv("submission", prices)
+    return output.write_csv(name, prices)

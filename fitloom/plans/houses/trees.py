@@ -9,27 +9,33 @@ from fitloom.functions.aggregates import mse
 from fitloom.models import selection
 from fitloom.models.boosting import Boosting, boost
 from fitloom.models.fitting import fit_model, training_layout
-from fitloom.models.learners import tree_regressor
+from fitloom.models.learners import FULL_DEPTH, tree_regressor
 from fitloom.models.stopping import EarlyStopping
 from fitloom.models.trees import Trees
 from fitloom.operators.frames import drop_null_rows
 from fitloom.operators.profile import low_cardinality_columns
 from fitloom.operators.splits import SPLIT, held_out_rows, training_rows
 from fitloom.plans.catalog import job
-from fitloom.plans.houses.data import NUMERIC_FEATURES, PRICE, TEXT_FEATURES, priced_houses
+from fitloom.plans.houses.data import (
+    NUMERIC_FEATURES,
+    PRICE,
+    TEXT_FEATURES,
+    houses,
+    priced_houses,
+    training_columns,
+    write_submission,
+)
 from fitloom.plans.houses.features import ONE_HOT_BELOW
 from fitloom.runtime import concurrently
 from fitloom.sources.outputs import OutputFolder
 
 TREE_FEATURES = ("rooms", "full_bath", "lot_area", "latitude", "longitude")
 LEAF_BUDGETS = (5, 25, 50, 100, 250, 500)
-# Deep enough for the largest budget to choose among over thirty times as many leaves.
-SEARCH_DEPTH = 14
 
 
 @job
 def house_tree_size_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = FULL_DEPTH
 ) -> DataFrame:
     """Find the leaf budget between underfitting and overfitting, and publish that tree as `model`.
 
@@ -40,7 +46,7 @@ def house_tree_size_search(
     train, valid = training_rows(priced), held_out_rows(priced)
 
     def grow(rows: DataFrame) -> Trees:
-        model = fit_model(tree_regressor(SEARCH_DEPTH, bins=128), rows, TREE_FEATURES, PRICE)
+        model = fit_model(tree_regressor(max_depth, bins=128), rows, TREE_FEATURES, PRICE)
         return Trees.of(spark, model, TREE_FEATURES)
 
     searched, final = concurrently(spark, grow, [train, priced])
@@ -64,12 +70,14 @@ def house_boosted_early_stopping(
 ) -> DataFrame:
     """Boost price trees until five in a row bring no gain, and return the validation history.
 
-    Publishes the preparation and the trees up to the best one as `model`.
+    Publishes the preparation and the trees up to the best one as `model`, and the test houses'
+    prices as `submission`.
     """
     priced = priced_houses(spark, data_dir)
     train = training_layout(training_rows(priced), ["house_id"])
     text = low_cardinality_columns(train, TEXT_FEATURES, ONE_HOT_BELOW)
-    preparation = Pipeline(stages=[ImputeNumeric(NUMERIC_FEATURES), OneHot(text)]).fit(train)
+    stages = [training_columns(train), ImputeNumeric(NUMERIC_FEATURES), OneHot(text)]
+    preparation = Pipeline(stages=stages).fit(train)
     trees, history = boost(
         preparation.transform(train),
         preparation.transform(held_out_rows(priced)),
@@ -78,5 +86,7 @@ def house_boosted_early_stopping(
         Boosting(max_trees=1000, learning_rate=0.05, stopping=EarlyStopping(patience=5)),
     )
     model = PipelineModel([*preparation.stages, trees])
-    OutputFolder(spark, output_dir).write_model("model", model)
+    with OutputFolder(spark, output_dir).together() as output:
+        output.write_model("model", model)
+        write_submission(model.transform(houses(spark, data_dir, "test")), output)
     return history

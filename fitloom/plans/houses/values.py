@@ -9,17 +9,18 @@ from fitloom.features.scaling import Standardize
 from fitloom.features.steps import feature_array
 from fitloom.functions.categories import indicators
 from fitloom.functions.columns import literal
-from fitloom.functions.numbers import binarize
+from fitloom.functions.numbers import binarize, sigmoid
 from fitloom.models import linear
-from fitloom.networks.model import history
-from fitloom.networks.spec import Layer, Network, Training, output_layer
+from fitloom.networks.model import FittedNetwork, history
+from fitloom.networks.spec import SHARDS, Layer, Network, Training, output_layer
 from fitloom.networks.training import train_networks
 from fitloom.operators.evaluation import binary_report
 from fitloom.operators.frames import drop_null_rows
-from fitloom.operators.splits import held_out_rows, training_rows
+from fitloom.operators.splits import SPLIT, TRAIN, held_out_rows, training_rows
 from fitloom.plans.catalog import job
 from fitloom.plans.houses.data import BASIC_FEATURES, PRICE, priced_houses
 from fitloom.plans.houses.features import BUCKET_WIDTH, COORDINATES, LOCATION_CELLS, location_cell
+from fitloom.runtime import materialize
 from fitloom.sources.outputs import OutputFolder
 
 PENALTIES = {
@@ -28,7 +29,9 @@ PENALTIES = {
     "lasso": linear.LASSO,
     "elastic_net": linear.ELASTIC_NET,
 }
+HIGH_VALUE_FEATURES = ("median_income", "total_rooms")
 HIGH_VALUE_THRESHOLD = 0.52
+LEARNING_RATES = {"rmsprop": 0.001, "adam": 0.001, "adagrad": 0.1}
 VALUE_NETWORK = Network(
     (Layer(20, dropout=0.25, l2=0.04), Layer(12, l2=0.04), output_layer()),
     "squared",
@@ -53,7 +56,7 @@ def house_high_value_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict whether a house costs over one deviation above the mean. Publishes `validation`."""
-    features = ["median_income", "total_rooms"]
+    features = HIGH_VALUE_FEATURES
     complete = drop_null_rows(priced_houses(spark, data_dir), features)
     scaler = Standardize([*features, PRICE], sample=True, constant="zero")
     scaled = scaler.fit(training_rows(complete)).transform(complete)
@@ -73,22 +76,75 @@ def house_high_value_classifier(
     )
 
 
+@job
+def house_optimizer_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
+) -> DataFrame:
+    """Show how fast RMSprop, Adam and Adagrad train the high-value classifier, epoch by epoch.
+
+    All three train in the same passes, and one more pass scores the weights of all their epochs.
+    Publishes each epoch's ROC area as `roc`.
+    """
+    complete = drop_null_rows(priced_houses(spark, data_dir), HIGH_VALUE_FEATURES)
+    scaler = Standardize([*HIGH_VALUE_FEATURES, PRICE], sample=True, constant="zero")
+    marks = {"is_high": binarize(PRICE, above=1.0), SPLIT: F.lit(TRAIN)}
+    rows = scaler.fit(complete).transform(complete).withColumns(marks)
+
+    weights, epochs = ("intercept", "income_weight", "rooms_weight"), []
+
+    def note_weights(name: str, fit: FittedNetwork) -> None:
+        *slopes, intercept = fit.kept.tolist()
+        found = zip(weights, [intercept, *slopes], strict=True)
+        epochs.append({"optimizer": name, "epoch": fit.epoch, **dict(found)})
+
+    networks = {
+        name: Network((output_layer(),), "binary", Training(20, rate, 100, name, zero_start=True))
+        for name, rate in LEARNING_RATES.items()
+    }
+    task = rows, "house_id", feature_array(rows, HIGH_VALUE_FEATURES), "is_high", networks
+    train_networks(*task, shards=shards, after_epoch=note_weights)
+
+    fields = ", ".join(["optimizer: string, epoch: int", *(f"{name}: double" for name in weights)])
+    log_odds = F.expr("intercept + income_weight * median_income + rooms_weight * total_rooms")
+    scored = rows.select("*", F.inline(literal(epochs, f"array<struct<{fields}>>")))
+    report = binary_report(
+        scored.withColumn("probability", sigmoid(log_odds)),
+        "is_high",
+        "probability",
+        by=["optimizer", "epoch", *weights],
+        threshold=HIGH_VALUE_THRESHOLD,
+        roc_thresholds=100,
+    )
+    report = materialize(report)
+    OutputFolder(spark, output_dir).write_table("roc", report.select("optimizer", "epoch", "auc"))
+    counts = "tp + fp + tn + fn AS n", "tp + fn AS n_high"
+    scores = "log_loss", "accuracy", "precision", "recall"
+    return report.selectExpr("optimizer", "epoch", *counts, *weights, *scores)
+
+
 @job
 def house_value_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
 ) -> DataFrame:
-    """Predict standardised prices from map cell, income and population. Publishes `history`."""
+    """Predict standardised prices from map cell, income and population.
+
+    Publishes the fitted `preparation`, the `model` and its `history`.
+    """
     columns = [*COORDINATES, "median_income", "population", PRICE]
     complete = drop_null_rows(priced_houses(spark, data_dir), columns)
     stages = [
         Standardize(columns, sample=True, constant="zero"),
         EvenBuckets(COORDINATES, BUCKET_WIDTH),
     ]
-    prepared = Pipeline(stages=stages).fit(training_rows(complete)).transform(complete)
-    rows = prepared.withColumn("cells", indicators(location_cell() + 1, LOCATION_CELLS))
+    preparation = Pipeline(stages=stages).fit(training_rows(complete))
+    cells = indicators(location_cell() + 1, LOCATION_CELLS)
+    rows = preparation.transform(complete).withColumn("cells", cells)
     inputs = feature_array(rows, ["median_income", "population", "cells"])
 
-    fits = train_networks(rows, "house_id", inputs, PRICE, {"value": VALUE_NETWORK})
-    OutputFolder(spark, output_dir).write_table("history", history(spark, fits))
+    fits = train_networks(rows, "house_id", inputs, PRICE, {"value": VALUE_NETWORK}, shards=shards)
+    with OutputFolder(spark, output_dir).together() as output:
+        output.write_model("preparation", preparation)
+        fits["value"].save(output, "model")
+        output.write_table("history", history(spark, fits))
     predicted = fits["value"].predict(inputs).alias("predicted_z")
     return held_out_rows(rows).select("house_id", F.col(PRICE).alias("price_z"), predicted)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from fitloom.features.scaling import MinMaxScale
 from fitloom.functions.numbers import binarize
 from fitloom.images import filters, tables
-from fitloom.images.bases import FilterBank, extract_features, pretrain_filter_bank
+from fitloom.images.bases import StoredBase, extract_features, pretrain_filter_bank
 from fitloom.networks.model import history
-from fitloom.networks.spec import Layer, Network, Training, output_layer
+from fitloom.networks.spec import SHARDS, Layer, Network, Training, output_layer
 from fitloom.networks.training import train_networks
 from fitloom.operators.splits import SPLIT, TRAIN, VALID, held_out_rows, training_rows
 from fitloom.plans.catalog import job
 from fitloom.plans.images.folders import intact_images
 from fitloom.runtime import materialize, spread
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.tables import read_table
 
 CLASSES = ["car", "truck"]
 FEATURE_MAP_STEPS = (
@@ -27,8 +28,8 @@ FEATURE_MAP_STEPS = (
     filters.relu,
     partial(filters.max_pool, window=2),
 )
+BASE_LAYERS = 5
 BASE_FILE = "filters.npz"
-AUGMENTED_COPIES = 3
 VEHICLE_HEAD = Network(
     (Layer(8, dropout=0.2), output_layer()),
     "binary",
@@ -101,38 +102,43 @@ def pretrained_image_features(
 ) -> DataFrame:
     """Store what a frozen convolutional base sees in every vehicle, as the table `features`.
 
-    The `base` in `output_dir` is reused if there is one. Otherwise it is pretrained, without
-    labels, on the training pictures and published first.
+    The base's weights come from the table `base_filters`.
     """
-    output = OutputFolder(spark, output_dir)
-    if output.latest("base") is None:
-        pretrained = pretrain_filter_bank(vehicle_images(spark, data_dir, TRAIN))
-        output.write_file("base", BASE_FILE, pretrained.to_bytes())
-    base = FilterBank.from_bytes(output.read_file("base", BASE_FILE))
+    base = StoredBase.from_table(read_table(spark, data_dir, "base_filters"), BASE_LAYERS)
     vehicles = vehicle_images(spark, data_dir, TRAIN, VALID)
-    return output.write_table("features", extract_features(vehicles, base))
+    return OutputFolder(spark, output_dir).write_table("features", extract_features(vehicles, base))
 
 
 @job
 def vehicle_image_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    augmented_copies: int = 3,
+    shards: int = SHARDS,
 ) -> DataFrame:
-    """Tell trucks from cars with a small head on a frozen base. Publishes the head's `history`.
+    """Tell trucks from cars with a small head on a frozen base.
 
     The base is frozen, so each augmented copy passes through it once and not in every epoch.
+    Publishes the `base`, the features' `preparation`, the head as `model`, and its `history`.
     """
     train = vehicle_images(spark, data_dir, TRAIN)
     base = pretrain_filter_bank(train)
-    copies = train.withColumn("copy", F.explode(F.lit(list(range(AUGMENTED_COPIES)))))
+    copies = train.withColumn("copy", F.explode(F.lit(list(range(augmented_copies)))))
     draws = tables.augmentation_draws("image_id", "copy")
     varied = extract_features(copies.withColumns(draws), base)
     plain = extract_features(vehicle_images(spark, data_dir, VALID), base)
     features = materialize(varied.unionByName(plain, allowMissingColumns=True))
-    rows = MinMaxScale("features").fit(training_rows(features)).transform(features)
+    preparation = MinMaxScale("features").fit(training_rows(features))
+    rows = preparation.transform(features)
 
     copy_id = F.struct("image_id", "copy")
-    fits = train_networks(rows, copy_id, "features", "label", {"head": VEHICLE_HEAD})
-    OutputFolder(spark, output_dir).write_table("history", history(spark, fits))
+    fits = train_networks(rows, copy_id, "features", "label", {"head": VEHICLE_HEAD}, shards=shards)
+    with OutputFolder(spark, output_dir).together() as output:
+        output.write_file("base", BASE_FILE, base.to_bytes())
+        output.write_model("preparation", preparation)
+        fits["head"].save(output, "model")
+        output.write_table("history", history(spark, fits))
     probability = fits["head"].predict("features").alias("probability")
     scored = held_out_rows(rows).select("image_id", "label", probability)
     return scored.withColumn("predicted", binarize("probability", above=0.5))

@@ -9,7 +9,7 @@ from fitloom.features.scaling import Standardize
 from fitloom.features.steps import feature_array
 from fitloom.models.stopping import EarlyStopping, training_summary
 from fitloom.networks.model import history
-from fitloom.networks.spec import Layer, Network, Training, output_layer
+from fitloom.networks.spec import SHARDS, Layer, Network, Training, output_layer
 from fitloom.networks.training import train_networks
 from fitloom.operators.splits import held_out_rows, split_grouped, split_random, training_rows
 from fitloom.plans.catalog import job
@@ -34,7 +34,7 @@ GROUPED_NETWORK = Network(
 
 @job
 def wine_network_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
 ) -> DataFrame:
     """Train five ever larger quality models in the same passes. Publishes their `history`."""
     samples = split_random(measured_samples(spark, data_dir, [QUALITY]), ID, holdout=0.2)
@@ -49,7 +49,7 @@ def wine_network_comparison(
         )
         for number, (measures, widths) in MODEL_LADDER.items()
     }
-    fits = train_networks(rows, ID, feature_array(rows, MEASURES), QUALITY, networks)
+    fits = train_networks(rows, ID, feature_array(rows, MEASURES), QUALITY, networks, shards=shards)
     epochs = OutputFolder(spark, output_dir).write_table("history", history(spark, fits))
     return training_summary(epochs, by=["model", "n_train", "n_valid"]).select(
         F.col("model").cast("int"),
@@ -63,7 +63,7 @@ def wine_network_comparison(
 
 @job
 def wine_grouped_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
 ) -> DataFrame:
     """Predict quality for wineries that the network has never seen.
 
@@ -75,11 +75,12 @@ def wine_grouped_network(
     preparation = Pipeline(stages=stages).fit(training_rows(samples))
     rows = preparation.transform(samples)
     inputs = feature_array(rows, [*MEASURES, STYLE])
-    fits = train_networks(rows, ID, inputs, "scaled_quality", {"quality": GROUPED_NETWORK})
+    networks = {"quality": GROUPED_NETWORK}
+    fits = train_networks(rows, ID, inputs, "scaled_quality", networks, shards=shards)
 
-    output = OutputFolder(spark, output_dir)
-    output.write_model("preparation", preparation)
-    fits["quality"].save(output, "model")
-    output.write_table("history", history(spark, fits))
+    with OutputFolder(spark, output_dir).together() as output:
+        output.write_model("preparation", preparation)
+        fits["quality"].save(output, "model")
+        output.write_table("history", history(spark, fits))
     prediction = fits["quality"].predict(inputs).alias("prediction")
     return held_out_rows(rows).select(ID, "winery", "scaled_quality", prediction)

@@ -5,13 +5,12 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="fitloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -68,16 +67,6 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` on the executors for the passes of one iterative fit."""
-    df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage gets, however few bytes it reads."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -154,6 +154,19 @@ def test_approximate_neighbors_are_mostly_the_true_ones(learned):
     assert n_true >= 0.9 * len(result)
 
 
+def test_with_thousands_of_digits_accuracy_is_high_and_few_cells_are_probed(start_jobs, large_dir):
+    large = start_jobs(large_dir, digits.digit_classifier, digits.approximate_digit_neighbors)
+    train, test = (pictures(large, rf"digits/{split}/\d") for split in ("train", "test"))
+    known, asked = (np.stack(rows.picture).reshape(len(rows), -1) for rows in (train, test))
+    squares = np.square(asked).sum(axis=1)[:, None] - 2 * asked @ known.T + np.square(known).sum(1)
+    third_nearest = pd.Series(np.sqrt(np.partition(squares, 2)[:, 2]), test.index)
+    found = large[digits.approximate_digit_neighbors]
+    assert len(train) > 3000 and len(found) == 3 * len(test)
+    assert (found.distance <= found.image_id.map(third_nearest) + 1e-9).mean() >= 0.9
+    classified = large[digits.digit_classifier]
+    assert (classified.label == classified.predicted).mean() >= 0.9
+
+
 def test_trucks_are_told_from_cars(learned):
     result = learned[vehicles.vehicle_image_classifier]
     valid = pictures(learned, "vehicles/valid/(car|truck)")

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -50,10 +51,11 @@ def write_odd_tables(source_dir: str, target_dir: Path) -> None:
         for part in range(3):
             written = pa.Table.from_pylist(rows[part::3], table.schema)
             pq.write_table(written, folder / f"part-{part}.parquet")
+    shutil.copyfile(f"{source_dir}/base_filters.parquet", target_dir / "base_filters.parquet")
 
 
 def write_empty_tables(source_dir: str, target_dir: Path) -> None:
-    for name in NEVER_NULL:
+    for name in (*NEVER_NULL, "base_filters"):
         schema = pq.read_schema(f"{source_dir}/{name}.parquet")
         pq.write_table(schema.empty_table(), target_dir / f"{name}.parquet")
 

@@ -13,7 +13,7 @@ from fitloom.explain.permutation import permutation_importance
 from fitloom.explain.shapley import linear_attributions, sampled_attributions
 from fitloom.explain.tree_shapley import tree_attributions
 from fitloom.models.fitting import fit_model
-from fitloom.models.learners import forest_regressor
+from fitloom.models.learners import forest_classifier, forest_regressor
 from fitloom.models.trees import LEAF, Trees
 
 FEATURES = ["a", "b", "c", "unused"]
@@ -69,7 +69,8 @@ def test_tree_attributions_are_exact_shapley_values(spark, rows, n_explained):
 
 def test_sampled_attributions_share_out_an_interaction(rows):
     model, background = formula("3 * a + 2 * b * c"), rows.toPandas()[FEATURES].to_numpy()
-    for row in sampled_attributions(model, rows.where("id < 3"), rows, "id", FEATURES).collect():
+    explained = sampled_attributions(model, rows.where("id < 3"), rows, "id", FEATURES, walks=1024)
+    for row in explained.collect():
 
         def worth(known, point=background[row.id]):
             a, b, c, _ = np.where(np.isin(range(4), known), point, background).T
@@ -79,6 +80,24 @@ def test_sampled_attributions_share_out_an_interaction(rows):
         np.testing.assert_allclose(found, shapley_values(worth), atol=1e-9)
 
 
+def test_any_background_row_can_start_a_walk(spark):
+    background = spark.range(8).selectExpr("id", "double(id) AS a", "double(-id) AS b")
+    origin = spark.range(200).selectExpr("id", "0D AS a", "0D AS b")
+    explained = sampled_attributions(formula("a + b"), origin, background, "id", ["a", "b"], walks=1)
+    assert {row.attributions[1].attribution for row in explained.collect()} == set(range(8))
+
+
+def test_a_classifier_is_read_as_one_model_per_class(spark, rows):
+    graded = rows.selectExpr("*", "int(y > -1) + int(y > 1) AS grade")
+    forest = fit_model(forest_classifier(3, max_depth=4), graded, FEATURES, "grade")
+    expected = [row.probability.toArray() for row in forest.transform(rows).collect()]
+    found = [
+        trees.transform(rows).toPandas().prediction
+        for trees in Trees.per_class(spark, forest, FEATURES)
+    ]
+    np.testing.assert_allclose(np.transpose(found), expected, atol=1e-12)
+
+
 def test_reasons_are_ordered_by_size_then_name(rows):
     explained = linear_attributions(rows, "id", {"unused": 5.0, "c": -2.0, "b": 0.0})
     reasons = explain_rows(explained, "id", k=3).where("id = 1").collect()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fitloom.images import filters
-from fitloom.images.bases import INPUT_SIZE, OnnxBase, extract_features
+from fitloom.images.bases import StoredBase
 from fitloom.images.tables import pixel_rows, transform_images
 from fitloom.runtime import small_frame
 
@@ -39,23 +39,10 @@ def test_positive_angles_turn_counter_clockwise():
     np.testing.assert_allclose(filters.rotate(NINE, 90), np.rot90(NINE))
 
 
-def negating_onnx_model() -> bytes:
-    """The protocol buffer of a graph whose only node negates a float tensor."""
-
-    def field(number: int, *content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(b"".join(content))]) + b"".join(content)
-
-    def number(place: int, value: int) -> bytes:
-        return bytes([place << 3, value])
-
-    floats = field(2, field(1, number(1, 1)))
-    node = field(1, field(1, b"x"), field(2, b"y"), field(4, b"Neg"))
-    ends = field(11, field(1, b"x"), floats), field(12, field(1, b"y"), floats)
-    return number(1, 8) + field(7, node, field(2, b"negate"), *ends) + field(8, number(2, 13))
-
-
-def test_a_network_from_elsewhere_can_be_the_base(spark):
-    pytest.importorskip("onnxruntime")
-    table = small_frame(spark, [(1, 1, 1, [51])], SCHEMA)
-    features = extract_features(table, OnnxBase(negating_onnx_model())).first().features
-    np.testing.assert_allclose(features, np.full(INPUT_SIZE**2 * 3, -0.2), rtol=1e-6)
+def test_a_stored_base_filters_rectifies_and_pools(spark):
+    right_neighbors_red = [0.0] * 15 + [1.0]
+    rows = [(2, 1, -4.0, right_neighbors_red), (1, 1, 0.5, [np.nan, None]), (3, 2, 9.0, None)]
+    table = small_frame(spark, rows, "filter_id long, layer int, bias float, kernel array<float>")
+    found = StoredBase.from_table(table, n_layers=1)(filters.to_color(NINE))
+    assert found[:, :, 0].tolist() == [[0.5, 0.5], [0.5, 0.5]]
+    assert found[:, :, 1].tolist() == [[2, 0], [5, 0]]

@@ -78,24 +78,32 @@ def test_pruning_spends_leaves_on_the_largest_gains(spark):
 
 def test_every_boosted_leaf_fits_what_the_earlier_trees_left(rows):
     train, valid = rows.where("id < 200"), rows.where("id >= 200")
-    settings = Boosting(max_trees=7, learning_rate=0.2, max_depth=2, trees_per_wave=4)
+    settings = Boosting(max_trees=7, learning_rate=0.2, max_depth=2, first_attempt=4)
     model, history = boost(train, valid, FEATURES, "y", settings)
     data, history = rows.toPandas(), history.toPandas()
     nodes = {field: np.array(values) for field, values in model.nodes.items()}
     x, trains = data[FEATURES].to_numpy(), data.id < 200
-    residual = data.y - data.y[trains].mean()
+    residual = data.y.copy()
     assert history.is_best.tolist() == [False] * 6 + [True]
-    for root, reported in zip(model.state["roots"][1:], history.valid_mae, strict=True):
+    for root, reported in zip(model.state["roots"], history.valid_mae, strict=True):
         node = np.full(len(x), root)
         for _ in range(settings.max_depth):
             goes_left = x[range(len(x)), nodes["feature"][node]] <= nodes["threshold"][node]
             node = np.where(goes_left, nodes["left"][node], nodes["right"][node])
-        step = 0.2 * residual.where(trains).groupby(node).transform("mean")
+        step = (0.2 if root else 1.0) * residual.where(trains).groupby(node).transform("mean")
         np.testing.assert_allclose(nodes["value"][node], step, atol=1e-12)
         residual -= step
         assert reported == pytest.approx(residual[~trains].abs().mean())
 
 
+def test_every_boosted_split_follows_the_current_residuals(spark):
+    grid = spark.range(80).selectExpr("id % 2 AS a", "id div 40 AS b", "9 * a + 4 * b AS y")
+    settings = Boosting(max_trees=2, learning_rate=1.0, max_depth=1)
+    model, history = boost(grid, grid, ["a", "b"], "y", settings)
+    assert [model.nodes["feature"][root] for root in model.state["roots"]] == [0, 1]
+    assert [row.valid_mae for row in history.collect()] == pytest.approx([2, 0])
+
+
 def test_absolute_error_forest_leans_toward_the_median(spark):
     spiky = spark.range(200).selectExpr("id % 2 AS x", "if(id % 21 = 0, 1000D, id % 2) AS y")
     plain = fit_model(forest_regressor(5, 1), spiky, ["x"], "y")
@@ -110,7 +118,7 @@ def test_cross_validation_refits_on_the_other_folds(rows):
         name: partial(fit_model, LinearRegression(), features=features, label="y")
         for name, features in inputs.items()
     }
-    errors, data = selection.cross_validate(candidates, rows, 3, "y"), rows.toPandas()
+    (errors, _), data = selection.cross_validate(candidates, rows, 3, "y"), rows.toPandas()
     for name, features in inputs.items():
         for fold, valid in data.groupby("fold"):
             train = data.drop(valid.index)
@@ -125,11 +133,14 @@ def test_early_stopping_measures_gains_from_the_last_improvement():
     assert progress.best == 2 and progress.stopped
 
 
-def test_huge_vocabularies_are_fitted_by_joins_to_the_same_weights(spark):
+def test_a_text_fit_is_optimal_or_an_error(spark):
     # Made-up comments.
     texts = [("bad bad", 1), ("bad day", 1), ("good day", 0), ("Good", 0), (None, 0)]
     comments = small_frame(spark, [(i, *t) for i, t in enumerate(texts)], "id int, t string, y int")
-    usual = TextClassifier.fit(comments, "id", "t", "y")
-    joined = TextClassifier.fit(comments, "id", "t", "y", max_broadcast_terms=0)
-    assert_same_rows(joined.weights.table.toArrow(), usual.weights.table.toArrow(), 0.005)
-    assert joined.intercept == pytest.approx(usual.intercept, abs=0.005)
+    model = TextClassifier.fit(comments, "id", "t", "y")
+    weights = np.array([row.weight for row in sorted(model.weights.table.collect())])
+    counts = np.array([[2, 0, 0], [1, 1, 0], [0, 1, 1], [0, 0, 1], [0, 0, 0]])
+    errors = 1 / (1 + np.exp(-counts @ weights - model.intercept)) - [label for _, label in texts]
+    assert [errors.sum(), *(errors @ counts + weights)] == pytest.approx([0] * 4, abs=0.002)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        TextClassifier.fit(comments, "id", "t", "y", max_passes=2)

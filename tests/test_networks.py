@@ -1,11 +1,12 @@
 """Network gradients, learning, and repeatability of the distributed trainer."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from fitloom.models.stopping import EarlyStopping
 from fitloom.networks import shard
-from fitloom.networks.model import FittedNetwork
 from fitloom.networks.spec import (
     LOSSES,
     OPTIMIZERS,
@@ -15,7 +16,7 @@ from fitloom.networks.spec import (
     Training,
     output_layer,
 )
-from fitloom.networks.training import FAN_IN, train_networks
+from fitloom.networks.training import train_networks
 from fitloom.sources.outputs import OutputFolder
 
 SMALL = Network(
@@ -27,7 +28,11 @@ SMALL = Network(
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    return spark.range(400).selectExpr(
+    return separable_rows(spark, 400)
+
+
+def separable_rows(spark, count: int):
+    return spark.range(count).selectExpr(
         "id",
         "if(id % 5 = 0, 'valid', 'train') AS split",
         "array(sin(id), cos(id * 1.7)) AS x",
@@ -71,10 +76,22 @@ def test_ten_rows_can_be_memorised(optimizer):
     network = Network((Layer(32), output_layer()), "squared", training)
     random = np.random.default_rng(0)
     x, y = random.normal(size=(10, 5)), random.normal(size=10)
-    weights = shard.initial_weights(network, 5, y.mean())
+    state = shard.fresh_state(shard.initial_weights(network, 5, y.mean()))
     for epoch in range(1, training.epochs + 1):
-        weights = shard.train_epoch(network, weights, x, y, epoch, shard=0)
-    assert shard.evaluate(network, weights, x, y)[0] < 0.01 * len(y) * y.var()
+        state = shard.train_block(network, state, x, y, epoch, block=0)
+    assert shard.evaluate(network, shard.weights_of(state), x, y)[0] < 0.01 * len(y) * y.var()
+
+
+def test_rmsprop_carries_its_running_mean_from_epoch_to_epoch(spark):
+    row = spark.sql("SELECT 1 AS id, 'train' AS split, array(0D) AS x, 1 AS y")
+    training = Training(2, learning_rate=0.1, optimizer="rmsprop", zero_start=True)
+    fits = train_networks(row, "id", "x", "y", {"net": Network((output_layer(),), "binary", training)})
+    bias = energy = 0.0
+    for _ in range(2):
+        slope = 1 / (1 + np.exp(-bias)) - 1
+        energy = 0.9 * energy + 0.1 * slope**2
+        bias -= 0.1 * slope / np.sqrt(energy)
+    assert fits["net"].kept.tolist() == pytest.approx([0, bias], abs=1e-5)
 
 
 def test_restart_and_repartitioning_give_the_uninterrupted_model(spark, rows, tmp_path):
@@ -89,23 +106,21 @@ def test_restart_and_repartitioning_give_the_uninterrupted_model(spark, rows, tm
         train_networks(rows.where("id > 9"), "id", "x", "y", {"net": SMALL}, state)
 
 
-def test_losing_the_cached_shards_in_every_epoch_changes_nothing(spark, rows, monkeypatch):
-    undisturbed = train_networks(rows, "id", "x", "y", {"net": SMALL})["net"]
-    record, lost = FittedNetwork.record, []
-
-    def record_and_lose_blocks(fit, *epoch):
-        blocks = spark.sparkContext._jsc.getPersistentRDDs().values()
-        lost.extend(rdd.unpersist(True) for rdd in blocks)
-        record(fit, *epoch)
+def test_training_keeps_nothing_that_a_lost_executor_would_take_along(spark, rows):
+    def cached_blocks() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
 
-    monkeypatch.setattr(FittedNetwork, "record", record_and_lose_blocks)
-    disturbed = train_networks(rows, "id", "x", "y", {"net": SMALL})["net"]
-    assert lost and disturbed.scores == undisturbed.scores
+    before, during = cached_blocks(), []
+    task = rows, "id", "x", "y", {"net": SMALL}
+    train_networks(*task, after_epoch=lambda name, fit: during.append(cached_blocks()))
+    assert during and all(blocks <= before for blocks in during)
 
 
-def test_many_shards_are_averaged_through_a_tree(rows):
-    shard_values = 640 // (FAN_IN + 2)
-    fit = train_networks(rows, "id", "x", "y", {"net": SMALL}, shard_values=shard_values)["net"]
+@pytest.mark.parametrize("shards", [2, 64])
+def test_several_rounds_per_epoch_and_a_tree_of_many_shards_both_learn(spark, shards):
+    rows = separable_rows(spark, 4000)
+    network = replace(SMALL, training=replace(SMALL.training, sync_steps=100))
+    fit = train_networks(rows, "id", "x", "y", {"net": network}, shards=shards)["net"]
     scored = rows.where("split = 'valid'").select("y", fit.predict("x").alias("p")).toPandas()
     accuracy = ((scored.p > 0.5) == scored.y).mean()
     assert accuracy == pytest.approx(fit.scores[fit.progress.best][3]) and accuracy > 0.9

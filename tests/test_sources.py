@@ -6,15 +6,18 @@ from types import SimpleNamespace
 import pytest
 
 from fitloom import runtime
-from fitloom.__main__ import main, run_job
+from fitloom.__main__ import main, parse_setting, run_job
 from fitloom.plans.census.records import ingest_census_files
+from fitloom.plans.flu.analysis import monthly_visits_from_files
 from fitloom.plans.hotels.features import hotel_target_rates
-from fitloom.plans.images.digits import compare_networks_on_digit_files
+from fitloom.plans.images.digits import compare_networks_on_digit_files, ingest_digit_files
 from fitloom.plans.images.folders import ingest_image_folders
 from fitloom.plans.sales.ingest import ingest_sales_files
-from fitloom.sources.csv import read_csv_dialect, read_series
+from fitloom.plans.wine.quality import validate_wine_files, wine_data_validation
+from fitloom.sources.csv import read_csv, read_csv_dialect, read_series
 from fitloom.sources.lines import read_lines
 from fitloom.sources.outputs import OutputFolder
+from tests.support import physical_plan
 
 
 @pytest.fixture
@@ -51,6 +54,46 @@ def test_sales_ingest_quarantines_bad_lines_and_can_be_rerun(spark, files, tmp_p
     assert reasons == {3: "negative_onpromotion", **broken, 7: "missing_family"}
 
 
+def test_a_stray_quote_costs_one_line_and_odd_families_survive(spark, files, tmp_path):
+    header = "id,sale_date,store_nbr,family,sales,onpromotion"
+    lines = [f"{n},2017-01-01,{n},{'\x00' if n == 5 else 'TEA'},1.0,0" for n in range(1000)]
+    lines[10] = lines[10].replace("TEA", '"TEA')
+    two_lines = f'{header}\n1,2017-01-01,1,"A\nB",1.0,0'
+    folder = files({"a.csv": "\n".join([header, *lines]), "b.csv": two_lines})
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    panel = ingest_sales_files(spark, f"{folder}/a.csv", output.root)
+    assert dict(panel.groupBy("family").count().collect()) == {"TEA": 998, "\x00": 1}
+    assert output.read_table("quarantine").select("malformed_line").collect() == [(lines[10],)]
+    assert ingest_sales_files(spark, f"{folder}/b.csv", multi_line=True).first().family == "A\nB"
+
+
+def test_date_parts_are_found_by_name_and_impossible_dates_quarantined(spark, files, tmp_path):
+    lines = ["2016,1,2,7,10", "2016,8,2,7,20", "2016,30,2,7,99", "2016,x,2,7,99", "2016,,2,7,99"]
+    folder = files({"flu.csv": "\n".join(["Year,Day,Month,region_id,flu_visits", *lines])})
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    months = monthly_visits_from_files(spark, folder, output.root).collect()
+    assert months == [(7, dt.date(2016, 2, 1), 2, 15.0)]
+    assert output.read_table("quarantine").count() == 3
+
+
+def test_mistyped_wine_is_reported_beside_all_other_rules(spark, files, tiny_dir, tmp_path):
+    def violations(report) -> dict:
+        return {(row.rule, row.column_name): row.violations for row in report.collect()}
+
+    cells = ["a header", "7.5" + ",0.5" * 11, "sour" + ",0.7" * 11, "99" + ",0.6" * 11]
+    found = violations(validate_wine_files(spark, files({"wine.csv": "\n".join(cells)})))
+    failed = {rule: n for (rule, name), n in found.items() if n and name == "fixed_acidity"}
+    assert len(found) == 19 and sum(found.values()) == 3
+    assert failed == {"type": 1, "range": 1, "not_null": 1}
+
+    stored = spark.read.parquet(f"{tiny_dir}/wine_samples.parquet")
+    as_text = stored.withColumn("citric_acid", stored.citric_acid.cast("string"))
+    as_text.write.parquet(str(tmp_path / "wine_samples.parquet"))
+    found = violations(wine_data_validation(spark, str(tmp_path)))
+    assert len(found) == 19 and found["type", "fixed_acidity"] == 0
+    assert found["type", "citric_acid"] == as_text.dropna(subset="citric_acid").count()
+
+
 def test_padded_latin1_files_with_a_note(spark, files):
     folder = files({"a.csv": "| a note\n rosé ,  1\n?, ?\n".encode("latin-1")})
     rows = read_csv_dialect(spark, folder, "style string, n int", "?", "ISO-8859-1", True)
@@ -69,7 +112,10 @@ def test_line_numbers_hold_when_files_are_split(spark, files, many_partitions):
     folder = files({"b.txt": content, "a.txt": content})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
     try:
-        lines = read_lines(spark, folder).toPandas()
+        numbered = read_lines(spark, folder)
+        assert "Exchange hash" not in physical_plan(numbered)
+        assert read_csv(spark, f"{folder}/a.txt", "n int").rdd.getNumPartitions() > 4
+        lines = numbered.toPandas()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert (lines.line_no == lines.raw_line.astype(int)).all() and len(lines) == 1000
@@ -78,10 +124,19 @@ def test_line_numbers_hold_when_files_are_split(spark, files, many_partitions):
 
 def test_only_test_files_start_with_a_note(spark, files):
     record = "30, Company, 1, Primary, 2, Wed, Clerk, Wife, Group-K, Female, 0, 0, 40, Isles, >50K"
-    folder = files({"people.data": f"{record}\ncut, short\n", "people.test": f"{record}\n{record}"})
-    parsed = ingest_census_files(spark, folder).select("line_id", "dataset", "status", "label")
+    folder = files({"train_latest.csv": f"{record}\ncut, short\n", "held": f"{record}\n{record}"})
+    parsed = ingest_census_files(spark, f"{folder}/train_latest.csv", test_path=f"{folder}/held")
     expected = [(1, "train", "ok", 1), (2, "train", "bad_width", None), (4, "test", "ok", 1)]
-    assert sorted(parsed.collect()) == expected
+    assert sorted(parsed.select("line_id", "dataset", "status", "label").collect()) == expected
+
+
+def test_every_line_that_is_no_digit_is_quarantined(spark, files, tmp_path):
+    pixels = ",0" * 783
+    folder = files({"digits.csv": f"1{pixels},9\n1{pixels},256\nten{pixels},0\n1,x\n\n"})
+    assert ingest_digit_files(spark, folder, str(tmp_path / "out")).first().n == 1
+    quarantine = OutputFolder(spark, str(tmp_path / "out")).read_table("quarantine")
+    reasons = dict(quarantine.where("file_name = 'digits.csv'").select("line_no", "reason").collect())
+    assert reasons == {2: "bad_pixels", 3: "bad_label", 4: "bad_pixels", 5: "bad_label"}
 
 
 def test_digit_networks_learn_from_csv_files(spark, files):
@@ -113,6 +168,25 @@ def test_a_stopped_write_never_becomes_the_current_output(spark, tmp_path):
     assert output.read_table("ids").count() == 3
 
 
+def test_a_stop_between_two_outputs_publishes_neither(spark, tmp_path):
+    def run(size: int, stops: bool = False) -> None:
+        with OutputFolder(spark, str(tmp_path)).together() as output:
+            output.write_table("model", spark.range(size))
+            if stops:
+                raise InterruptedError
+            output.write_table("answers", spark.range(size))
+
+    reader = OutputFolder(spark, str(tmp_path))
+    with pytest.raises(InterruptedError):
+        run(1, stops=True)
+    assert reader.latest("model") is reader.latest("answers") is None
+    run(2)
+    assert [reader.require(name)[-6:] for name in ("model", "answers")] == ["000002"] * 2
+    with pytest.raises(InterruptedError):
+        run(3, stops=True)
+    assert reader.read_table("model").count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -126,6 +200,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_jobs_can_be_listed_and_run_by_name(spark, tiny_dir, tmp_path, capsys):
+    assert list(map(parse_setting, ["depth=3", "path=/a=b"])) == [("depth", 3), ("path", "/a=b")]
     main(["list"])
     assert "hotel_target_rates: Show the cancellation rate" in capsys.readouterr().out
     result = run_job(spark, hotel_target_rates, tiny_dir, str(tmp_path))
