@@ -42,13 +42,17 @@ class ByteGru:
         return self._softmax(np.stack(each), windows)
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> "ByteGru":
-        """The slopes of the mean log loss of all positions, by backpropagation through time."""
+        """The slopes of the mean log loss of all positions, by backpropagation through time.
+
+        `classes` holds the true class of every position, or of every window.
+        """
         symbols, is_text = _both_ways(windows), windows != PAD
         states, gates, carried, fresh = map(np.stack, zip(*self._steps(symbols)))
         before = np.concatenate([np.zeros_like(states[:1]), states[:-1]])
 
         d_logits = self._softmax(self.output @ states.mT, windows)
-        d_logits[:, classes, np.arange(len(classes))] -= is_text
+        position, window = np.indices(windows.shape)
+        d_logits[position, classes, window] -= is_text
         d_logits /= is_text.sum()
         d_each = np.stack([d_logits, d_logits[::-1]], axis=1)
 

@@ -16,6 +16,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 MIN_SCORE = 0.5
 _WINDOWS_AT_ONCE = 512
+_MIXED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -44,11 +45,28 @@ class LanguageModel:
     window_bytes: int
 
     def document_probabilities(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language, the mean probability over all bytes. Zero for empty texts.
+        """Per text and language, the mean probability over all bytes. Zero for empty texts."""
+        data, offsets = flat_bytes(texts)
+        totals = np.zeros((len(texts), len(self.languages)))
+        for owners, by_position in self._label_windows(data, offsets):
+            np.add.at(totals, owners, by_position.sum(axis=0).T)
+        return np.minimum(totals / np.maximum(np.diff(offsets), 1)[:, None], 1)
+
+    def byte_labels(self, texts: pa.Array) -> pa.ListArray:
+        """Per text, the position in `languages` of every byte's likeliest language."""
+        data, offsets = flat_bytes(texts)
+        labels = [np.empty(0, np.intp)]
+        for _, by_position in self._label_windows(data, offsets):
+            labels.append(by_position.argmax(axis=1).T[by_position.any(axis=1).T])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(labels))
+
+    def _label_windows(
+        self, data: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of windows in text order: the text of each, and the network's probabilities.
 
         Each text is cut into windows of equal length, so that long and short ones share batches.
         """
-        data, offsets = flat_bytes(texts)
         sizes = np.diff(offsets)
         n_windows = -(-sizes // self.window_bytes)
         owners, numbers = ranges(np.zeros_like(sizes), n_windows)
@@ -56,12 +74,10 @@ class LanguageModel:
             offsets[owners] + edge * sizes[owners] // n_windows[owners]
             for edge in (numbers, numbers + 1)
         )
-        totals = np.zeros((len(sizes), len(self.languages)))
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
             batch = slice(first, first + _WINDOWS_AT_ONCE)
-            by_position = self.network.probabilities(_windows(data, starts[batch], ends[batch]))
-            np.add.at(totals, owners[batch], by_position.sum(axis=0).T)
-        return np.minimum(totals / np.maximum(sizes, 1)[:, None], 1)
+            windows = _windows(data, starts[batch], ends[batch])
+            yield owners[batch], self.network.probabilities(windows)
 
 
 def train_language_model(
@@ -144,7 +160,10 @@ def _excerpts(
 def _training_batches(
     excerpts: pa.Table, languages: list[str], training: LanguageTraining, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random windows, equally often of each language. Some batches teach short texts."""
+    """Random windows with the class of every byte, equally often of each language.
+
+    Some batches teach short texts, and some windows switch to another text midway.
+    """
     data, offsets = flat_bytes(excerpts["excerpt"].combine_chunks())
     classes = np.array([languages.index(name) for name in excerpts["language"].to_pylist()])
     chances = 1 / np.bincount(classes)[classes] / len(languages)
@@ -154,7 +173,10 @@ def _training_batches(
         available = offsets[chosen + 1] - offsets[chosen]
         sizes = np.minimum(available, max(training.window_bytes // shortening, 1))
         starts = offsets[chosen] + rng.integers(available - sizes + 1)
-        yield _windows(data, starts, starts + sizes), classes[chosen]
+        windows, own = _windows(data, starts, starts + sizes), np.arange(len(chosen))
+        switch = np.where(rng.random(len(own)) < _MIXED_SHARE, rng.integers(sizes), len(windows))
+        source = np.where(np.arange(len(windows))[:, None] > switch, np.roll(own, 1), own)
+        yield np.take_along_axis(windows, source, axis=1), classes[chosen][source]
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

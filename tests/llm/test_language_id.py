@@ -62,6 +62,13 @@ def test_every_byte_of_a_long_text_counts(model):
     assert greek == pytest.approx(len(tail.encode()) / len((head + tail).encode()), abs=0.02)
 
 
+def test_every_position_gets_its_own_label(model):
+    head, tail = latin(3, 50).encode(), latin(4, 50).translate(GREEK).encode()
+    empty, mixed = model.byte_labels(pa.array([b"", head + tail])).to_pylist()
+    assert empty == [] and len(mixed) == len(head + tail)
+    assert np.mean(np.equal(mixed, [1] * len(head) + [0] * len(tail))) > 0.95
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 !? 😀"), (None, "ABC DEF"), (4, "αβγ δε"), (4, "αβγ δε")]
     docs = documents(spark, rows, "score", "lang_pred")
