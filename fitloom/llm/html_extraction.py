@@ -42,6 +42,7 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 ARTICLE_BONUS = 2.0
 SIBLING_SHARE = 0.2
 MAX_PROSE_LINK_DENSITY = 0.33
+MIN_MENU_LINK_DENSITY = 0.75
 # Names like "has-sidebar" tell what comes with an element, not what it is.
 _QUALIFIER = re.compile(r"\b(?:has|with|without|no|and|tag|category)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -59,7 +60,9 @@ class _Paragraph:
         return min(len(self.text) / 25, 1) + len(self.text) / 100 + commas
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, html_col: str = "html", text_col: str = "text"
+) -> DataFrame:
     """`pages` with the `main_text` of each whole page in `text_col`, without a shuffle.
 
     Null html gives an empty text. Repeated rows and other columns pass through, except that a
@@ -94,9 +97,15 @@ def main_text(html: str) -> str:
         scores_well = scores[sibling] >= SIBLING_SHARE * scores[best]
         return is_peer and scores_well and link_density[sibling] <= MAX_PROSE_LINK_DENSITY
 
+    def is_menu(element: Element) -> bool:
+        """Outside a declared article, a box of links is a menu even if nothing marks it."""
+        is_box = element.tag not in PARAGRAPH_TAGS and best.tag != "article"
+        return is_box and link_density[element] >= MIN_MENU_LINK_DENSITY
+
     kept = {best}
     for element in elements[1:]:
-        if element.parent in kept or (element.parent is best.parent and is_continuation(element)):
+        is_inside = element.parent in kept and not (element.parent is best and is_menu(element))
+        if is_inside or (element.parent is best.parent and is_continuation(element)):
             kept.add(element)
     return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.owner in kept)
 
@@ -116,8 +125,9 @@ def _furniture(elements: list[Element]) -> set[Element]:
 
     furniture: set[Element] = set()
     for element in elements[1:]:
+        is_page_form = element.tag == "form" and element in around_page
         is_marked = (
-            (element.tag in FURNITURE_TAGS and not (element.tag == "form" and element in around_page))
+            (element.tag in FURNITURE_TAGS and not is_page_form)
             or element.attributes.get("role") in FURNITURE_ROLES
             or _name_words(element) & FURNITURE_WORDS
         )
@@ -163,7 +173,8 @@ def _scores(elements: list[Element], paragraphs: list[_Paragraph]) -> tuple[Coun
             link_density[element] = link_chars[element] / chars[element]
     for element, earned in points.items():
         is_article = element.tag in ARTICLE_TAGS or _name_words(element) & ARTICLE_WORDS
-        scores[element] = earned * (1 - link_density[element]) * (ARTICLE_BONUS if is_article else 1)
+        bonus = ARTICLE_BONUS if is_article else 1
+        scores[element] = bonus * earned * (1 - link_density[element])
     return scores, link_density
 
 

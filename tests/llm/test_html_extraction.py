@@ -37,7 +37,8 @@ def paragraphs(text: str, count: int) -> str:
         f"<article>{paragraphs(PROSE, 3)}</article><div id='comments'>"
         f"<article>{paragraphs(OTHER, 9)}</article></div>",
         f"<div role='dialog'>{OTHER}</div><p hidden>{OTHER}</p><div>{paragraphs(PROSE, 3)}"
-        f"<form><p>{OTHER}</p><input></form><script>'<p>{OTHER}</p>'</script><!-- {OTHER} --></div>",
+        f"<form><p>{OTHER}</p><input></form><script>'<p>{OTHER}</p>'</script><!--{OTHER}-->",
+        f"<ul>{LINKS}</ul>{paragraphs(PROSE, 3)}",
     ],
 )
 def test_only_the_article_is_kept(page):
@@ -69,7 +70,7 @@ def test_odd_markup(page, text):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (None, "u", "<p>a"), (None, "u", "<p>a"), (2, "u", paragraphs(PROSE, 9999))]
+    rows = [(1, None, None), *[(None, "u", "<p>a")] * 2, (2, "u", paragraphs(PROSE, 9999))]
     pages = small_frame(spark, rows, SCHEMAS["pages"]).withColumn("text", F.lit(1))
     texts = [row.text for row in extract_main_text(pages).collect()]
     assert texts == ["", "a", "a", "\n".join([PROSE] * 9999)]
