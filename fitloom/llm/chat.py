@@ -7,7 +7,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.llm.expressions import let
+from fitloom.functions.columns import using
 
 TURNS_PER_SEGMENT = 256
 _SPANS = "array<struct<start:bigint,length:bigint>>"
@@ -98,22 +98,21 @@ def format_segments(
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     collected = rows.groupBy("place").agg(ordered.alias("rows")).join(_outline(rows), "place")
     parts = _marked(_merge_roles(F.col("rows")), template)
-    formatted = let(parts, lambda bound: F.struct(*_concatenated(bound)))
+    formatted = using(parts, lambda bound: F.struct(*_concatenated(bound)))
     return collected.select("place.conv_id", "segment", "n_segments", F.inline(F.array(formatted)))
 
 
 def read_turns(text: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
     """The `(role, text)` rows that a formatted conversation was made from, in order."""
 
+    def row(role: Column, said: Column) -> Column:
+        role, said = template.unescape(role), template.unescape(said)
+        return F.struct(role.alias("role"), said.alias("text"))
+
     def rows_of(turn: Column) -> Column:
         role, body = (F.split(turn, re.escape(template.text_start))[side] for side in (0, 1))
         texts = F.split(F.replace(body, F.lit(template.turn_end)), re.escape(template.text_break))
-        return let(
-            template.unescape(role),
-            lambda name: F.transform(
-                texts, lambda one: F.struct(name.alias("role"), template.unescape(one).alias("text"))
-            ),
-        )
+        return using(role, lambda name: F.transform(texts, lambda said: row(name, said)))
 
     turns = F.filter(F.split(text, re.escape(template.turn_start)), lambda _, index: index > 0)
     return F.flatten(F.transform(turns, rows_of))
@@ -125,7 +124,7 @@ def loss_texts(text: Column, spans: Column, template: ChatTemplate = DEFAULT_TEM
     def masked(raw: Column, span: Column) -> Column:
         return template.unescape(F.substr(raw, span["start"] + 1, span["length"]).cast("string"))
 
-    return let(text.cast("binary"), lambda raw: F.transform(spans, lambda span: masked(raw, span)))
+    return using(text.cast("binary"), lambda raw: F.transform(spans, lambda at: masked(raw, at)))
 
 
 def _outline(rows: DataFrame) -> DataFrame:
@@ -154,7 +153,7 @@ def _merge_roles(rows: Column) -> Column:
 
     indexes = F.sequence(F.lit(0), F.size(rows) - 1)
     starts = F.aggregate(indexes, F.array().cast("array<int>"), note_change)
-    return let(starts, lambda at: F.transform(at, lambda start, n: run(start, F.get(at, n + 1))))
+    return using(starts, lambda at: F.transform(at, lambda start, n: run(start, F.get(at, n + 1))))
 
 
 def _marked(runs: Column, template: ChatTemplate) -> Column:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.draws import random_block
 from fitloom.llm.salting import salted_left_join
 from fitloom.runtime import written
 
@@ -62,7 +63,7 @@ def _contract(links: DataFrame, n_tasks: int, round_number: int) -> DataFrame:
         merge_links(roots, *index.reshape(2, -1))
         yield pa.record_batch({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
 
-    dealt = links.repartition(n_tasks, F.pmod(F.xxhash64("a", "b"), F.lit(n_tasks**2)))
+    dealt = links.repartitionById(n_tasks, random_block("a", "b", blocks=n_tasks))
     offered = dealt.mapInArrow(offers, "node long, root long, rank long")
     return offered.groupBy("node").agg(F.min_by("root", "rank").alias("root"))
 

@@ -99,7 +99,7 @@ def _hits(
     candidates = extended.where(_fingerprint(start) == own).select(
         "key", "start", "fingerprint", _window_text()
     )
-    return lookup(candidates, known, ["fingerprint", "window"], ["key.text_hash", "key.id"], "inner")
+    return lookup(candidates, known, ["fingerprint", "window"], row_id=["key"], how="inner")
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:

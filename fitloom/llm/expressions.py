@@ -1,19 +1,9 @@
 """Column expressions that the text operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once per row.
-
-    An expression that is written into an array function's lambda is computed again per element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def counting(first: Column | int, last: Column) -> Column:
     """The integers from `first` to `last`; none if `last` is smaller or null."""
     return F.when(last >= first, F.sequence(F.lit(first), last)).otherwise(F.array())

@@ -11,7 +11,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.llm.expressions import boxed, counting, document_key, from_box, let, unboxed
+from fitloom.functions.columns import using
+from fitloom.llm.expressions import boxed, counting, document_key, from_box, unboxed
 from fitloom.llm.salting import with_group_totals
 
 CHUNKS_PER_COMPARISON = 64
@@ -46,11 +47,11 @@ def remove_repeated_lines(
     suspects = _suspects(chunks.where(long_enough).drop("n_bytes"))
 
     rows, lines = boxed(docs, id_col, text_col), F.split(from_box(text_col), "\n")
-    fetched = let(lines, lambda bound: _fetch(bound, F.col("suspects"), margin))
+    fetched = using(lines, lambda bound: _fetch(bound, F.col("suspects"), margin))
     removals = _confirmed_lines(rows.join(suspects, "key").select("key", F.inline(fetched)))
 
     removed = F.col("removed")
-    shortened = let(lines, lambda bound: _without(bound, removed))
+    shortened = using(lines, lambda bound: _without(bound, removed))
     changes = {text_col: F.when(removed.isNull(), from_box(text_col)).otherwise(shortened)}
     if count_col:
         changes[count_col] = F.coalesce(F.array_size(removed), F.lit(0)).cast("long")
@@ -74,13 +75,13 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
         def between(cuts: Column) -> Column:
             return F.transform(counting(1, F.size(cuts) - 1), lambda n: chunk(cuts[n - 1], cuts[n]))
 
-        return let(let(_rolling(hashes), lambda rolling: _cuts(rolling, min_lines)), between)
+        return using(using(_rolling(hashes), lambda rolling: _cuts(rolling, min_lines)), between)
 
     def of_lines(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(hashes, lambda bound: chunks(lines, bound))
+        return using(hashes, lambda bound: chunks(lines, bound))
 
-    return let(F.split(text, "\n"), of_lines)
+    return using(F.split(text, "\n"), of_lines)
 
 
 def _rolling(hashes: Column) -> Column:
@@ -141,7 +142,7 @@ def _fetch(lines: Column, suspects: Column, margin: int) -> Column:
         )
 
     return F.transform(
-        suspects, lambda chunk, index: let(undecided(chunk, index), lambda at: fetch(chunk, at))
+        suspects, lambda chunk, index: using(undecided(chunk, index), lambda at: fetch(chunk, at))
     )
 
 

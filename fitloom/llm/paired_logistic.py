@@ -64,7 +64,8 @@ def fit_paired_logistic(
             logits[:n_examples] += shift
 
         slopes, _ = slopes_and_curves(np.arange(len(logits)))
-        gradient = np.bincount(entries.columns, entries.values * slopes[entries.rows], n_columns) + l1
+        pulls = entries.values * slopes[entries.rows]
+        gradient = np.bincount(entries.columns, pulls, n_columns) + l1
         unrest = np.where(weights > 0, np.abs(gradient), -gradient)
         if max(unrest.max(initial=0), abs(shift)) < _TOLERANCE:
             break

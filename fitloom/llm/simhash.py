@@ -143,8 +143,8 @@ def _with_first_of_group(
     key, fingerprint = document_key(id_col, text_col), simhash(text_col, shingle_words)
     rows = written(docs.select(key.alias("key"), fingerprint.alias("fingerprint")))
     links = fingerprint_links(rows, max_distance, layout)
-    roots = connected_components(links, layout.links_per_task)
-    rows = salted_left_join(rows, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "key")
+    roots = connected_components(links, layout.links_per_task).toDF("fingerprint", "root")
+    rows = salted_left_join(rows, roots, "fingerprint", spread_by="key")
     rows = rows.withColumn("root", F.coalesce("root", "fingerprint"))
     return with_group_totals(rows, "root", "key", first=F.min("key"))
 

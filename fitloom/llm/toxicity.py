@@ -146,7 +146,8 @@ def _examples(
     docs: DataFrame, labels: DataFrame, limit: int, id_col: str, text_col: str, label_col: str
 ) -> DataFrame:
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    drawn = known.where("label IN (0, 1)").distinct().orderBy(F.xxhash64("id"), "label").limit(limit)
+    shuffled = known.where("label IN (0, 1)").distinct().orderBy(F.xxhash64("id"), "label")
+    drawn = shuffled.limit(limit)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     copies = texts.join(F.broadcast(drawn), "id").groupBy(F.make_valid_utf8("text").alias("text"))
     return spread(written(copies.agg(F.max("label").alias("label"))))

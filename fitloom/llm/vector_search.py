@@ -2,8 +2,8 @@
 
 Every vector is keyed by its nearest pivot and its distance to it. A query first searches one page
 of its most promising pivot, which gives a floor for its k-th score. It then travels only to the
-pivots whose triangle-inequality ceiling reaches that floor, and there skips annuli by the same test.
-How much this saves depends on how clustered the vectors are; the result never does.
+pivots whose triangle-inequality ceiling reaches that floor, and there skips annuli by the same
+test. How much this saves depends on how clustered the vectors are; the result never does.
 """
 
 from collections.abc import Callable, Iterator
@@ -168,7 +168,8 @@ def _reaching_floor(products: np.ndarray, ceilings: np.ndarray, floors: np.ndarr
 
 def _usable(rows: DataFrame) -> DataFrame:
     is_whole = F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-    return rows.where(is_whole).select(F.col("id").cast("long"), F.col("vector").cast("array<long>"))
+    typed = F.col("id").cast("long"), F.col("vector").cast("array<long>")
+    return rows.where(is_whole).select(*typed)
 
 
 def _resized(rows: DataFrame, width: int) -> DataFrame:

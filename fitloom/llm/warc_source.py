@@ -150,7 +150,8 @@ class WarcReader(ds.DataSourceReader):
                 while (headers := cursor.next_headers()) is not None and cursor.offset < end:
                     size = int(headers["content-length"])
                     row = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
-                    row.update(path=path, offset=cursor.offset, content_length=size, headers=headers)
+                    row.update(path=path, offset=cursor.offset)
+                    row.update(content_length=size, headers=headers)
                     wanted = all(_holds(condition, row) for condition in self.filters)
                     if wanted and needs_block:
                         row.update(_split_block(cursor.read_block(size), row["content_type"]))

@@ -46,7 +46,8 @@ def merge_by_rank(word: bytes, merges) -> list[int]:
 
 @pytest.mark.parametrize("seed", range(12))
 def test_the_automaton_accepts_exactly_the_merged_sequences(seed):
-    rng, labels, merges, in_use = random.Random(seed), [bytes([n]) for n in range(256)], [], [97, 98]
+    rng, labels = random.Random(seed), [bytes([n]) for n in range(256)]
+    merges, in_use = [], list(b"ab")
     while len(merges) < 10:
         left, right = rng.choices(in_use, [1 / len(labels[token]) ** 2 for token in in_use], k=2)
         if labels[left] + labels[right] not in labels:

@@ -5,9 +5,11 @@ import re
 
 import pytest
 
+from fitloom.llm import decontamination
 from fitloom.llm.decontamination import benchmark_overlap, drop_contaminated
 from fitloom.llm.queries import benchmark_contamination
 from fitloom.llm.tables import SCHEMAS
+from fitloom.operators.joins import LookupTable
 from fitloom.runtime import small_frame
 from tests.llm.support import assert_no_python, documents, made_up_words, sha256, stored_rows
 
@@ -43,7 +45,8 @@ def test_repetitive_texts_and_short_items(spark, gram_words):
     rng = random.Random(3)
 
     def babble(count: int) -> str:
-        return "".join(rng.choices(["a ", "A,", "a\n", "b_", "É ", "é "], [4, 3, 2, 4, 1, 1], k=count))
+        words = {"a ": 4, "A,": 3, "a\n": 2, "b_": 4, "É ": 1, "é ": 1}
+        return "".join(rng.choices(list(words), words.values(), k=count))
 
     items = [(n, babble(rng.randrange(6, 25))) for n in range(12)]
     items += [(20, "É É b"), (21, "rare"), (22, "?!"), (23, None), (None, "é é é é"), items[0]]
@@ -69,6 +72,17 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert kept.orderBy("doc_id").collect() == [(1, nine, "extra")] * 2 + [(3, None, "extra")]
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_hits(spark, monkeypatch):
+    def shuffled_lookup(rows, table, on, row_id, how):
+        return LookupTable(table, on, broadcast_bytes=0, rows_per_salt=10).attach(rows, row_id, how)
+
+    monkeypatch.setattr(decontamination, "lookup", shuffled_lookup)
+    item = " ".join(made_up_words(1, 12))
+    docs = documents(spark, [(n, f"{n} {item}") for n in range(100)])
+    overlap = benchmark_overlap(docs, benchmark_of(spark, [(7, item)]))
+    assert sorted(overlap.collect()) == [(n, 13, 12, [(1, 13)], [7]) for n in range(100)]
+
+
 def test_empty_tables(spark):
     docs, items = [(1, "one two")], [(1, "one")]
     overlap = benchmark_overlap(documents(spark, docs), benchmark_of(spark, []))

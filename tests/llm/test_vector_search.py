@@ -23,7 +23,8 @@ def brute_force(rows, queries, k: int) -> list[tuple]:
 
 def test_clusters_ties_and_a_hot_vector_over_many_pages(spark, many_partitions):
     rng = np.random.default_rng(9)
-    points = rng.integers(-60, 60, (8, 5))[rng.integers(8, size=3000)] + rng.integers(-4, 5, (3000, 5))
+    centres = rng.integers(-60, 60, (8, 5))
+    points = centres[rng.integers(8, size=3000)] + rng.integers(-4, 5, (3000, 5))
     points[::3] = points[0]
     rows = list(enumerate(points.tolist(), start=-1000))
     layout = IndexLayout(page_rows=300, min_pivots=4, sample_rows=200)

@@ -22,8 +22,9 @@ from tests.llm.support import sha256
 from tests.support import physical_plan
 
 SCHEMA = StructType().add("target_uri", StringType()).add("payload", BinaryType())
+LARGE_BLOCK = random.Random(0).randbytes(2**21)
 # The third payload is itself an archive, which a reader must not take for more records.
-BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\n", pack_record([], b"inner", 0), random.Random(0).randbytes(2**21)]
+BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\n", pack_record([], b"inner", 0), LARGE_BLOCK]
 RECORDS = [
     pack_record([("WARC-Type", "resource"), ("WARC-Target-URI", f"u{n}")], block, 1)
     for n, block in enumerate([*BLOCKS, b"last"])
