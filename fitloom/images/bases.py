@@ -85,12 +85,13 @@ class StoredBase:
         surplus weights and other layers are ignored.
         """
         wanted = filters.where(F.col("layer").between(1, n_layers))
-        rows = sorted(collect_at_most(wanted, MAX_FILTERS, "filters"), key=lambda row: row.filter_id)
+        rows = collect_at_most(wanted.orderBy("filter_id"), MAX_FILTERS, "filters")
         kernels, biases, channels = [], [], 3
         for layer in range(1, n_layers + 1):
             width = 1 + math.prod(_WINDOW) * channels
-            own = [[row.bias, *(row.kernel or ()), *[0] * width] for row in rows if row.layer == layer]
-            numbers = np.array([found[:width] for found in own], np.float32).reshape(-1, width)
+            own = [[row.bias, *(row.kernel or ())] for row in rows if row.layer == layer]
+            filled = [(found + [0] * width)[:width] for found in own]
+            numbers = np.array(filled, np.float32).reshape(-1, width)
             numbers[~np.isfinite(numbers)] = 0
             biases.append(numbers[:, 0])
             kernels.append(numbers[:, 1:])

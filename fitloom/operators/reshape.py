@@ -69,12 +69,13 @@ def to_arrays(df: DataFrame, index: Sequence[str], key: str, values: Sequence[st
         return F.struct(level.alias(key), *[F.lit(None).alias(name) for name in values])
 
     absent = F.transform(F.array_except("_levels", F.col("_cells")[key]), empty_cell)
+    arrays = [F.col("_cells")[name].alias(name) for name in (key, *values)]
     return (
         df.groupBy(*map(column, index))
         .agg(F.collect_list(cell).alias("_cells"))
         .withColumn("_levels", all_levels)
         .withColumn("_cells", F.sort_array(F.concat("_cells", absent)))
-        .select(*map(column, index), *[F.col("_cells")[name].alias(name) for name in (key, *values)])
+        .select(*map(column, index), *arrays)
     )
 
 

@@ -44,7 +44,10 @@ def census_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 @job
 def ingest_census_files(
-    spark: SparkSession, train_path: str, output_dir: str | None = None, test_path: str | None = None
+    spark: SparkSession,
+    train_path: str,
+    output_dir: str | None = None,
+    test_path: str | None = None,
 ) -> DataFrame:
     """Run `census_ingest` on training text files, and on the test files in `test_path` if given."""
     lines = read_lines(spark, train_path, *([test_path] if test_path else []))

@@ -83,7 +83,10 @@ def credit_interaction_dependence(spark: SparkSession, data_dir: str) -> DataFra
 
 @job
 def credit_forest_attributions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = COMPACT_DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_depth: int = COMPACT_DEPTH,
 ) -> DataFrame:
     """Split every held-out probability of a forest exactly among the applicant's features.
 
@@ -104,7 +107,10 @@ def credit_forest_attributions(
 
 @job
 def credit_forest_reasons(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = COMPACT_DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_depth: int = COMPACT_DEPTH,
 ) -> DataFrame:
     """Give every held-out applicant the three features that moved the forest's verdict most.
 

@@ -61,7 +61,9 @@ def training_columns(train: DataFrame) -> AlignColumns:
     return AlignColumns(layout=train.schema.toNullable().toDDL())
 
 
-def write_submission(scored: DataFrame, output: OutputFolder, name: str = "submission") -> DataFrame:
+def write_submission(
+    scored: DataFrame, output: OutputFolder, name: str = "submission"
+) -> DataFrame:
     """Publish a CSV output with the id and predicted price of every scored house."""
     prices = select_features(scored, ["house_id", "prediction"], rename={"prediction": PRICE})
     return output.write_csv(name, prices)

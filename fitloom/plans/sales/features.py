@@ -125,7 +125,7 @@ def sales_feature_table(
 ) -> DataFrame:
     """Join the target, lag and promotion blocks into one table that keeps every day of each.
 
-    `blocks` names those that have the day. The days with all five values are published as `training`.
+    `blocks` names those that have the day. Days with all five values are published as `training`.
     """
     panel = materialize(sales_panel(spark, data_dir))
     target = panel.where(F.col("sales").isNotNull()).select(*SALES.index, "sales")

@@ -56,7 +56,7 @@ def wine_split_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _validate(samples: DataFrame, output: OutputFolder, text_cells: bool) -> DataFrame:
     found = {name: F.col(name) if name in samples.columns else F.lit(None) for name in MEASURES}
-    measures = samples.select(*[value.try_cast("double").alias(name) for name, value in found.items()])
+    measures = samples.select(*[found[name].try_cast("double").alias(name) for name in MEASURES])
     engineered = Standardize(MEASURES, constant="null").fit(measures).transform(measures)
     findings = validate_schema(samples, EXPECTATIONS, text_cells).unionByName(
         validate_shape(engineered, samples.count(), len(MEASURES))

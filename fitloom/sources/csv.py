@@ -67,7 +67,11 @@ def read_checked_csv(
         ]
     )
     # A parser that skips unused columns would not notice a line with too few or too many fields.
-    checks = dict(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=MALFORMED_LINE)
+    checks = {
+        "columnPruning": False,
+        "enforceSchema": False,
+        "columnNameOfCorruptRecord": MALFORMED_LINE,
+    }
     columns = [*declared.names, MALFORMED_LINE]
     return read_csv(spark, path, layout, columns, multi_line, **checks, **options)
 

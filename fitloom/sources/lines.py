@@ -22,11 +22,10 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     file and line order, and hold however Spark splits the files. The lines of each block of a file
     are counted where they lie, and only those counts are shuffled.
     """
-    metadata = F.col("_metadata")
     scans = [
         spark.read.text(path).select(
             F.lit(source).alias("source"),
-            *(metadata[name].alias(name) for name in ("file_path", "file_block_start", "file_name")),
+            *(f"_metadata.{name}" for name in ("file_path", "file_block_start", "file_name")),
             F.monotonically_increasing_id().alias("_order"),
             F.col("value").alias("raw_line"),
         )

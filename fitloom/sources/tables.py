@@ -62,5 +62,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table with the columns and types that its files really have, in order to check them."""
+    """Scan a table with the columns and types that its files really have, to check them."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

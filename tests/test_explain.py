@@ -83,7 +83,8 @@ def test_sampled_attributions_share_out_an_interaction(rows):
 def test_any_background_row_can_start_a_walk(spark):
     background = spark.range(8).selectExpr("id", "double(id) AS a", "double(-id) AS b")
     origin = spark.range(200).selectExpr("id", "0D AS a", "0D AS b")
-    explained = sampled_attributions(formula("a + b"), origin, background, "id", ["a", "b"], walks=1)
+    model = formula("a + b")
+    explained = sampled_attributions(model, origin, background, "id", ["a", "b"], walks=1)
     assert {row.attributions[1].attribution for row in explained.collect()} == set(range(8))
 
 

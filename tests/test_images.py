@@ -3,7 +3,6 @@
 from functools import partial
 
 import numpy as np
-import pytest
 
 from fitloom.images import filters
 from fitloom.images.bases import StoredBase

@@ -85,7 +85,8 @@ def test_ten_rows_can_be_memorised(optimizer):
 def test_rmsprop_carries_its_running_mean_from_epoch_to_epoch(spark):
     row = spark.sql("SELECT 1 AS id, 'train' AS split, array(0D) AS x, 1 AS y")
     training = Training(2, learning_rate=0.1, optimizer="rmsprop", zero_start=True)
-    fits = train_networks(row, "id", "x", "y", {"net": Network((output_layer(),), "binary", training)})
+    network = Network((output_layer(),), "binary", training)
+    fits = train_networks(row, "id", "x", "y", {"net": network})
     bias = energy = 0.0
     for _ in range(2):
         slope = 1 / (1 + np.exp(-bias)) - 1

@@ -22,7 +22,8 @@ def rows(spark):
         (3, "b", "train", 1, 1, 0.7, 5.0, 4.0),
         (4, "a", "test", 1, 1, 0.9, 7.0, 3.0),
     ]
-    columns = "id int, kind string, split string, y int, guess int, score double, x double, z double"
+    columns = """id int, kind string, split string, y int, guess int, score double, x double,
+        z double"""
     return small_frame(spark, values, columns)
 
 

@@ -135,7 +135,8 @@ def test_every_line_that_is_no_digit_is_quarantined(spark, files, tmp_path):
     folder = files({"digits.csv": f"1{pixels},9\n1{pixels},256\nten{pixels},0\n1,x\n\n"})
     assert ingest_digit_files(spark, folder, str(tmp_path / "out")).first().n == 1
     quarantine = OutputFolder(spark, str(tmp_path / "out")).read_table("quarantine")
-    reasons = dict(quarantine.where("file_name = 'digits.csv'").select("line_no", "reason").collect())
+    in_file = quarantine.where("file_name = 'digits.csv'")
+    reasons = dict(in_file.select("line_no", "reason").collect())
     assert reasons == {2: "bad_pixels", 3: "bad_label", 4: "bad_pixels", 5: "bad_label"}
 
 
