@@ -19,6 +19,13 @@ from fitloom.sources.tables import SCHEMAS
 
 # Operators that compare all pairs of rows or call Python once per row.
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# These jobs grow hundreds of trees. Full depth is tested on the jobs that grow fewer.
+JOB_SETTINGS = {
+    "house_cross_validation": {"max_depth": 8},
+    "house_encoding_comparison": {"max_depth": 8},
+    "house_forest_selection": {"max_depth": 10},
+    "wine_model_cross_validation": {"max_depth": 8},
+}
 
 
 class JobRuns:
@@ -54,7 +61,7 @@ class JobRuns:
     def _run(self, job: Callable) -> pa.Table:
         publishes = "output_dir" in inspect.signature(job).parameters
         arguments = [str(self.scratch / job.__name__)] if publishes else []
-        result = job(self.spark, self.data_dir, *arguments)
+        result = job(self.spark, self.data_dir, *arguments, **JOB_SETTINGS.get(job.__name__, {}))
         plan = physical_plan(result)
         assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
         return result.toArrow()
