@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fitloom.llm.expressions import boxed, counting, document_key, unboxed
 from fitloom.operators.joins import lookup
 
-# A word is a run of ASCII digits, ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words end at any ASCII character but a letter or digit. Java looks up listed characters in one
+# step, but would try ranges one after the other.
+WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 SIEVE_CELLS = 2**20
@@ -117,10 +118,12 @@ def _windows(texts: DataFrame, gram_words: int) -> DataFrame:
     """One row per window of `length` of the `words`, with its `start` and `fingerprint`."""
     words, length = F.col("words"), F.col("length")
     gram = F.least(length, F.lit(gram_words))
-    grams = F.transform(
-        counting(1, F.size(words) - gram + 1),
-        lambda first: F.xxhash64(length, F.slice(words, first, gram)),
-    )
+
+    def gram_hash(first: Column) -> Column:
+        members = [F.when(length > n, words[first + n]) for n in range(gram_words)]
+        return F.xxhash64(length, *members)
+
+    grams = F.transform(counting(0, F.size(words) - gram), gram_hash)
     return (
         texts.withColumns({"grams": grams, "width": length - gram + 1})
         .withColumn("start", F.explode(counting(0, F.size(words) - length)))
