@@ -78,7 +78,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each of the `near_duplicate_groups`: one with its smallest id."""
     rows = _with_first_of_group(docs, shingle_words, max_distance, layout, id_col, text_col)
-    kept = boxed(docs, id_col, text_col).join(rows.where("key = first"), "key", "left_semi")
+    firsts = rows.select(F.col("first").alias("key")).distinct()
+    # Stored keys are nullable. Left to the join, this cast would shuffle the texts twice.
+    as_stored = F.col("key").cast(firsts.schema["key"].dataType)
+    kept = boxed(docs, id_col, text_col).withColumn("key", as_stored).join(firsts, "key")
     return unboxed(kept.dropDuplicates(["key"]))
 
 
