@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
