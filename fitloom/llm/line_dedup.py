@@ -3,9 +3,10 @@
 1. A rolling hash over the hashes of neighbouring lines gives every line break a value, and a text
    is cut at the local maxima. Cuts depend only on nearby lines, so a passage is cut alike wherever
    it stands.
-2. Chunks are counted by hash, without their text.
+2. Chunks are counted by hash, without their text. A short passage often starts or ends inside a
+   chunk, so the shortest run on either side of each cut counts as a chunk too.
 3. Only chunks whose hash repeats are fetched and compared byte by byte with the first of them.
-   Equal lines on either side go too, because a passage rarely starts or ends right at a cut.
+   Equal lines before and after them go too.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,10 +60,11 @@ def remove_repeated_lines(
 
 
 def line_chunks(text: Column, min_lines: int = 2) -> Column:
-    """The `(start, end, hash, n_bytes)` of a text's chunks, which cover its lines from 0."""
+    """The `(start, end, hash, n_bytes)` of a text's chunks and their two ends; lines from 0."""
 
     def chunks(lines: Column, hashes: Column) -> Column:
-        def chunk(start: Column, end: Column) -> Column:
+        def chunk(bounds: Column) -> Column:
+            start, end = bounds[0], bounds[1]
             own_lines, own_hashes = (F.slice(of, start + 1, end - start) for of in (lines, hashes))
             n_bytes = F.aggregate(own_lines, F.lit(0), lambda n, line: n + F.octet_length(line))
             return F.struct(
@@ -72,10 +74,8 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
                 n_bytes.alias("n_bytes"),
             )
 
-        def between(cuts: Column) -> Column:
-            return F.transform(counting(1, F.size(cuts) - 1), lambda n: chunk(cuts[n - 1], cuts[n]))
-
-        return using(using(_rolling(hashes), lambda rolling: _cuts(rolling, min_lines)), between)
+        cuts = using(_rolling(hashes), lambda rolling: _cuts(rolling, min_lines))
+        return F.transform(using(cuts, lambda bound: _bounds(bound, min_lines)), chunk)
 
     def of_lines(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
@@ -108,6 +108,18 @@ def _cuts(rolling: Column, min_lines: int) -> Column:
     return F.filter(counting(0, n_lines), is_cut)
 
 
+def _bounds(cuts: Column, min_lines: int) -> Column:
+    """`[start, end]` of each stretch between two cuts, and of its first and last `min_lines`."""
+
+    def with_ends(number: Column) -> Column:
+        start, end = cuts[number - 1], cuts[number]
+        head, tail = F.array(start, start + min_lines), F.array(end - min_lines, end)
+        whole = F.array(start, end)
+        return F.when(end - start > min_lines, F.array(head, whole, tail)).otherwise(F.array(whole))
+
+    return F.flatten(F.transform(counting(1, F.size(cuts) - 1), with_ends))
+
+
 def _suspects(chunks: DataFrame) -> DataFrame:
     """Per document, its chunks whose hash occurs more than once, in order."""
     place = F.struct("key", "start")

@@ -60,6 +60,14 @@ def test_a_passage_goes_whole_wherever_it_is_shifted_to(spark):
     assert texts_after(documents(spark, rows)) == expected
 
 
+def test_most_passages_of_only_four_lines_go_whole(spark):
+    around = {n: lines(1000 + n, 6) for n in range(200)}
+    rows = [(n, "\n".join(own[:3] + lines(n // 2, 4) + own[3:])) for n, own in around.items()]
+    found = texts_after(documents(spark, rows))
+    assert all(found[n] == text for n, text in rows[::2])
+    assert sum(found[n] == "\n".join(around[n]) for n in range(1, 200, 2)) >= 90
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     def colliding(text, min_lines):
         return F.transform(line_chunks(text, min_lines), lambda c: c.withField("hash", F.lit(0)))
