@@ -22,7 +22,9 @@ _HTTP_HEAD = (
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make `format("warc")` available in this session, with filter pushdown."""
+    """Make `format("warc")` available in this session and thread, with filter pushdown."""
+    # Spark looks for Python sources in the calling thread's active session, which new threads lack.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     bound_batches(spark)
     spark.dataSource.register(WarcDataSource)

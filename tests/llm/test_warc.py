@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -121,6 +122,8 @@ def test_pages_round_trip_with_revisits(spark, tmp_path):
     assert kinds[0].union(kinds[1]).count() == records.count() == len(rows)
 
 
-def test_no_pages_make_an_empty_archive(spark, tmp_path):
-    archive_pages(small_frame(spark, [], SCHEMAS["pages"]), str(tmp_path / "none"))
+def test_no_pages_make_an_empty_archive_from_any_thread(spark, tmp_path):
+    nothing = small_frame(spark, [], SCHEMAS["pages"])
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(archive_pages, nothing, str(tmp_path / "none")).result()
     assert read_warc(spark, str(tmp_path / "none")).collect() == []
