@@ -66,7 +66,7 @@ def house_tree_size_search(
 
 @job
 def house_boosted_early_stopping(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = 5
 ) -> DataFrame:
     """Boost price trees until five in a row bring no gain, and return the validation history.
 
@@ -83,7 +83,7 @@ def house_boosted_early_stopping(
         preparation.transform(held_out_rows(priced)),
         [*NUMERIC_FEATURES, *text],
         PRICE,
-        Boosting(max_trees=1000, learning_rate=0.05, stopping=EarlyStopping(patience=5)),
+        Boosting(1000, learning_rate=0.05, max_depth=max_depth, stopping=EarlyStopping(patience=5)),
     )
     model = PipelineModel([*preparation.stages, trees])
     with OutputFolder(spark, output_dir).together() as output:
