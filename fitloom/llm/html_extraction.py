@@ -73,7 +73,8 @@ def extract_main_text(
     def main_texts(batch: pa.Array) -> pa.Array:
         return pa.array([main_text(html or "") for html in batch.to_pylist()], pa.string())
 
-    return pages.withColumn(text_col, F.arrow_udf(main_texts, "string")(html_col))
+    extract = F.arrow_udf(main_texts, "string")
+    return pages.withColumn(text_col, extract(F.make_valid_utf8(html_col)))
 
 
 def main_text(html: str) -> str:
@@ -194,5 +195,5 @@ def _ancestors(element: Element) -> Iterator[Element]:
 def _name_words(element: Element) -> set[str]:
     if not element.attributes:
         return set()
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
+    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
     return set(map(str.lower, _NAME_WORDS.findall(_QUALIFIER.sub("", names))))

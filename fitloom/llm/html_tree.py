@@ -1,9 +1,9 @@
-"""A forgiving HTML parse into elements and blocks of visible text."""
+"""A forgiving HTML parse into elements and blocks of visible text, in time linear in the page."""
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # Element names of the HTML standard, by how they affect text.
 VOID_TAGS = {
@@ -31,6 +31,20 @@ IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
     "a": (("a",), ()),
 }
+# Markup that is never closed runs to the end of the page, as in browsers, so no match backtracks.
+_MARKUP = re.compile(
+    r"""<!-- (?: -?> | .*? (?: --!?> | \Z ) )
+      | < (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+"? | =\s*+'[^']*+'? | = )*+) >?
+      | < [!?/] [^>]*+ >?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("iframe", "script", "style", "textarea", "title")
+}
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*+(\d{0,8})\d*")
 _PAGE_TAGS = {"html", "head", "body"}
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
@@ -38,7 +52,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 @dataclass(eq=False)
 class Element:
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: "Element | None"
     is_seen: bool = True
     is_link: bool = False
@@ -60,50 +74,60 @@ class TextBlock:
 
 def parse_html(html: str) -> tuple[list[Element], list[TextBlock]]:
     """A page's elements, parents first and starting with the root, and its blocks in page order."""
-    builder = _TreeBuilder()
-    # The standard reads "<![" as the start of a comment; Python's parser may raise on it.
-    builder.feed(html.replace("<![", "<! ["))
-    builder.close()
+    builder, html, position = _TreeBuilder(), _LONG_NUMBER.sub(r"&#0\1", html), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        (is_end, tag, attributes), position = markup.groups(""), markup.end()
+        tag = tag.lower()
+        if is_end:
+            builder.end_tag(tag)
+        elif tag:
+            pairs = _ATTRIBUTE.findall(attributes)
+            builder.start_tag(tag, {name.lower(): "".join(value) for name, *value in pairs})
+            if tag in UNSEEN_TAGS and attributes.endswith("/"):
+                builder.end_tag(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    builder.add_text(html[position:])
     builder.end_block()
     return builder.elements, builder.blocks
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.elements = [Element("body", {}, None)]
         self.blocks: list[TextBlock] = []
         self._open = list(self.elements)
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[Element, str]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in IMPLIED_ENDS:
             sibling, shield = (max(map(self._depth, tags), default=0) for tags in IMPLIED_ENDS[tag])
             if sibling > shield:
-                self.handle_endtag(self._open[sibling].tag)
+                self.end_tag(self._open[sibling].tag)
         if (tag in BLOCK_TAGS or tag == "br") and self._open[-1].is_seen:
             self.end_block()
             if tag != "br":
                 self._close(self._depth("p"))
         if tag in VOID_TAGS or tag in _PAGE_TAGS:
             return
-        parent, attributes = self._open[-1], dict(attrs)
+        parent = self._open[-1]
         is_seen = parent.is_seen and tag not in UNSEEN_TAGS and not _is_hidden(attributes)
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
         self._depths[tag].append(len(self._open))
         self._open.append(Element(tag, attributes, parent, is_seen, is_link, parent.block))
         self.elements.append(self._open[-1])
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         depth = max(map(self._depth, HEADING_TAGS)) if tag in HEADING_TAGS else self._depth(tag)
         if tag == "p" and self._open[-1].is_seen:
             self.end_block()
         self._close(depth)
 
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].is_seen:
-            self._runs.append((self._open[-1], data))
+    def add_text(self, text: str) -> None:
+        if text and self._open[-1].is_seen:
+            self._runs.append((self._open[-1], unescape(text)))
 
     def end_block(self) -> None:
         if self._runs:
@@ -122,9 +146,9 @@ class _TreeBuilder(HTMLParser):
                 self.end_block()
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
+def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
+        or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
     )

@@ -62,8 +62,11 @@ def test_everything_inside_the_article_is_kept_in_order():
         (f"<ul>{LINKS}</ul>", ""),
         ("</div><![odd[x]]><p>a</span> b", "a b"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<P title='a>b'>1 < 2<svg/> <SCRIPT>'<p>x'</Script><a href=/x/>", "1 < 2"),
+        ("cut" + "<a " * 100_000, "cut"),
+        ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
     ],
-    ids=range(6),
+    ids=range(9),
 )
 def test_odd_markup(page, text):
     assert main_text(page) == text
