@@ -43,12 +43,12 @@ def forest_regressor(
 ) -> RandomForestRegressor:
     """The mean of squared-error trees, each grown on a bootstrap sample.
 
-    Rows remember their nodes, which spares sending all trees to every task for each level.
+    In deep forests rows remember their nodes, which spares sending all trees for every level.
     """
     return RandomForestRegressor(
         numTrees=n_trees,
         featureSubsetStrategy=features_per_split,
-        cacheNodeIds=True,
+        cacheNodeIds=max_depth > COMPACT_DEPTH,
         **_growth(max_depth, min_split, bins, seed),
     )
 
@@ -64,7 +64,7 @@ def forest_classifier(
     return RandomForestClassifier(
         numTrees=n_trees,
         featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
+        cacheNodeIds=max_depth > COMPACT_DEPTH,
         **_growth(max_depth, min_split, bins, seed),
     )
 
