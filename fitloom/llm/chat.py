@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import using
+from fitloom.llm.expressions import running_totals
 
 TURNS_PER_SEGMENT = 256
 _SPANS = "array<struct<start:bigint,length:bigint>>"
@@ -184,14 +185,12 @@ def _marked(runs: Column, template: ChatTemplate) -> Column:
 def _concatenated(parts: Column) -> list[Column]:
     """The `text` and `loss_spans` of parts that are laid end to end."""
 
-    def state(offset: Column, spans: Column) -> Column:
-        return F.struct(offset.alias("offset"), spans.alias("spans"))
-
-    def append(done: Column, part: Column) -> Column:
-        moved = F.transform(
-            part["loss_spans"], lambda span: span.withField("start", span["start"] + done["offset"])
+    def moved_spans(part: Column, end: Column) -> Column:
+        offset = end - F.octet_length(part["text"])
+        return F.transform(
+            part["loss_spans"], lambda span: span.withField("start", span["start"] + offset)
         )
-        return state(done["offset"] + F.octet_length(part["text"]), F.concat(done["spans"], moved))
 
-    spans = F.aggregate(parts, state(F.lit(0).cast("long"), F.array().cast(_SPANS)), append)
-    return [F.array_join(parts["text"], "").alias("text"), spans["spans"].alias("loss_spans")]
+    ends = running_totals(F.transform(parts, lambda part: F.octet_length(part["text"])))
+    spans = F.flatten(F.zip_with(parts, ends, moved_spans))
+    return [F.array_join(parts["text"], "").alias("text"), spans.alias("loss_spans")]

@@ -9,6 +9,21 @@ def counting(first: Column | int, last: Column) -> Column:
     return F.when(last >= first, F.sequence(F.lit(first), last)).otherwise(F.array())
 
 
+def running_totals(numbers: Column) -> Column:
+    """Per element of an integer array, the sum up to and including it.
+
+    Each pass doubles the stretch that a sum covers. Appending one sum after the other would copy
+    the array every time, and take quadratic time.
+    """
+
+    def widen(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, index: own + F.zeroifnull(F.get(sums, index - reach)))
+
+    n_passes = F.length(F.bin(F.greatest(F.size(numbers) - 1, F.lit(0))))
+    return F.aggregate(counting(0, n_passes - 1), numbers.cast("array<bigint>"), widen)
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """What identifies a document even if ids are null or reused. Keys sort by id, nulls last.
 

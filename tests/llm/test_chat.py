@@ -70,6 +70,15 @@ def test_a_huge_conversation_is_shared_between_segments(spark):
     assert max(row.text.count("hi") for row in segments) == chat.TURNS_PER_SEGMENT
 
 
+@pytest.mark.parametrize("n_rows", [1, 2, 3, 4, 30_000])
+def test_spans_are_right_when_no_turn_number_divides_a_conversation(spark, n_rows):
+    rows = [(1, None, "assistant", f"é{number}") for number in range(n_rows)]
+    (row,) = chat.format_conversations(turns_of(spark, rows)).collect()
+    raw = row.text.encode()
+    masked = [raw[start : start + length].decode() for start, length in row.loss_spans]
+    assert masked == sorted(text for *_, text in rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert chat_digests(turns_of(spark, [])).collect() == []
 
