@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 from fitloom.llm.batches import bound_batches
 from fitloom.llm.html_tree import PARAGRAPH_TAGS, Element, TextBlock, parse_html
 
-# Elements, ARIA roles and words of class names or ids that mark what surrounds an article.
+# Elements, ARIA roles and words of classes, ids or microdata that mark what surrounds an article.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 FURNITURE_ROLES = {
     "alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu",
     "menubar", "navigation", "search",
 }
 FURNITURE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
-    "comments", "consent", "cookie", "cookies", "footer", "header", "masthead", "menu", "modal",
-    "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
-    "related", "replies", "reply", "share", "sidebar", "social", "sponsor", "sponsored",
-    "subscribe", "widget",
+    "ad", "ads", "advert", "advertisement", "advertising", "adverts", "banner", "breadcrumb",
+    "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer", "gdpr",
+    "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+    "pager", "pagination", "popup", "promo", "related", "replies", "reply", "share", "sharing",
+    "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 # The same for the article itself.
 ARTICLE_TAGS = {"article", "main"}
@@ -43,8 +43,11 @@ ARTICLE_BONUS = 2.0
 SIBLING_SHARE = 0.2
 MAX_PROSE_LINK_DENSITY = 0.33
 MIN_MENU_LINK_DENSITY = 0.75
-# Names like "has-sidebar" tell what comes with an element, not what it is.
-_QUALIFIER = re.compile(r"\b(?:has|with|without|no|and|tag|category)[-_]\S*")
+# Names like "has-sidebar" and "comments-open" tell what comes with an element, not what it is.
+_QUALIFIER = re.compile(
+    r"\b(?:has|with|without|no|and|tag|category)[-_]\S*"
+    r"|\b(?:ads?|comments|share|sharing)[-_](?:closed|disabled|enabled|free|open)\b"
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -115,11 +118,11 @@ def _furniture(elements: list[Element]) -> set[Element]:
     """The elements that are marked as no part of an article, and all inside them.
 
     Marks are not believed on what holds the main element or an article's headline, nor on a form
-    that wraps the whole page.
+    that wraps the whole page. Nor are the names of `_layout_wrappers`.
     """
-    around_article, around_page = set(), set()
+    around_article, around_page, wrappers = set(), set(), _layout_wrappers(elements)
     for element in reversed(elements):
-        if element in around_article or element.tag == "main" or _is_headline(element):
+        if element in around_article or _is_main(element) or _is_headline(element):
             around_article |= {element, element.parent}
         if element in around_page or element.tag in ("article", "nav"):
             around_page.add(element.parent)
@@ -130,13 +133,33 @@ def _furniture(elements: list[Element]) -> set[Element]:
         is_marked = (
             (element.tag in FURNITURE_TAGS and not is_page_form)
             or element.attributes.get("role") in FURNITURE_ROLES
-            or _name_words(element) & FURNITURE_WORDS
+            or (_name_words(element) & FURNITURE_WORDS and element not in wrappers)
         )
         if element.parent in furniture or (is_marked and element not in around_article):
             furniture.add(element)
     return furniture
 
 
+def _layout_wrappers(elements: list[Element]) -> set[Element]:
+    """What holds the first box that is named as an article and has a headline and paragraphs."""
+    holders = {"h1": set(), "p": set()}
+    for element in reversed(elements):
+        for tag, found in holders.items():
+            if element in found or element.tag == tag:
+                found.add(element.parent)
+    titled = holders["h1"] & holders["p"]
+    for element in filter(titled.__contains__, elements):
+        words = _name_words(element)
+        if element.tag in ARTICLE_TAGS or (words & ARTICLE_WORDS and not words & FURNITURE_WORDS):
+            return set(_ancestors(element))
+    return set()
+
+
+def _is_main(element: Element) -> bool:
+    role, item = element.attributes.get("role"), element.attributes.get("itemprop")
+    return "main" in (element.tag, role) or item == "articleBody"
+
+
 def _is_headline(element: Element) -> bool:
     if element.tag != "h1":
         return False
@@ -174,7 +197,7 @@ def _scores(elements: list[Element], paragraphs: list[_Paragraph]) -> tuple[Coun
             link_density[element] = link_chars[element] / chars[element]
     for element, earned in points.items():
         is_article = element.tag in ARTICLE_TAGS or _name_words(element) & ARTICLE_WORDS
-        bonus = ARTICLE_BONUS if is_article else 1
+        bonus = ARTICLE_BONUS if is_article or _is_main(element) else 1
         scores[element] = bonus * earned * (1 - link_density[element])
     return scores, link_density
 
@@ -195,5 +218,5 @@ def _ancestors(element: Element) -> Iterator[Element]:
 def _name_words(element: Element) -> set[str]:
     if not element.attributes:
         return set()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
+    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "itemprop"))
     return set(map(str.lower, _NAME_WORDS.findall(_QUALIFIER.sub("", names))))

@@ -39,6 +39,15 @@ def paragraphs(text: str, count: int) -> str:
         f"<div role='dialog'>{OTHER}</div><p hidden>{OTHER}</p><div>{paragraphs(PROSE, 3)}"
         f"<form><p>{OTHER}</p><input></form><script>'<p>{OTHER}</p>'</script><!--{OTHER}-->",
         f"<ul>{LINKS}</ul>{paragraphs(PROSE, 3)}",
+        f"<div class='page sidebar-right'><div class='post'><h1>{PROSE}</h1>{paragraphs(PROSE, 2)}"
+        f"</div><div class='sidebar'><div class='content'><h1>About</h1>{paragraphs(OTHER, 9)}",
+        f"<div class='masthead'><div class='content'><h1>{OTHER}</h1></div></div>"
+        f"{paragraphs(PROSE, 3)}",
+        f"<div class='sticky-header'><div role='main'>{paragraphs(PROSE, 3)}</div></div>",
+        f"<div class='widget'><div itemprop='articleBody'>{paragraphs(PROSE, 3)}</div>"
+        f"<div itemprop='comment'>{paragraphs(OTHER, 9)}</div></div>",
+        f"<div class='post comments-open ad-free'>{paragraphs(PROSE, 3)}</div>"
+        f"<div class='comments comments-open'>{paragraphs(OTHER, 9)}</div>",
     ],
 )
 def test_only_the_article_is_kept(page):
