@@ -19,7 +19,7 @@ from fitloom.runtime import written
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no language has a majority, and null or letterless ones.
 
-    The languages are learned from the rows that have a `lang`; without any, no document stays.
+    The languages are learned from the rows that have a `lang`; without any, only the latter go.
     """
     return keep_identified(docs, train_language_model(docs))
 

@@ -112,7 +112,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, that `identify_language` gives a language with at least `min_score`."""
+    """The rows, unchanged, that `identify_language` gives a language with at least `min_score`.
+
+    A model that knows no language has no grounds to reject a text, so all with a letter stay.
+    """
+    if not model.languages:
+        return docs.where(_has_letter(text_col))
     bound_batches(docs.sparkSession)
     score = _best_guess(model, text_col)["score"]
     return docs.where((score > 0) & (score >= min_score))

@@ -58,6 +58,13 @@ def test_later_stages_accept_a_row_of_nulls(spark, tiny_dir, name, stage):
     assert len(stage(spark, docs, tiny_dir).collect()) == 1, name
 
 
+def test_a_corpus_without_language_labels_loses_only_letterless_texts(spark, tiny_dir):
+    texts = ["A plain sentence.", "12345", "", None]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
+    docs = small_frame(spark, rows, SCHEMAS["documents"])
+    assert corpus_pipeline.filter_by_language(spark, docs, tiny_dir).collect() == rows[:1]
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     for table in ("documents", "benchmark"):
         small_frame(spark, [], SCHEMAS[table]).write.parquet(str(tmp_path / f"{table}.parquet"))
