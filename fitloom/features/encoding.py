@@ -97,20 +97,22 @@ class Codebook:
     def sorted(cls, train: DataFrame, columns: Sequence[str]) -> "Codebook":
         """Each column's levels, numbered from 0 in code point order."""
         cells = distinct_values(train, columns)
-        return cls(columns, with_position(cells, ["value"], by=["column_name"]))
+        return cls(columns, with_position(cells, ["value"], by=["column_name"], few_groups=True))
 
     @classmethod
     def first_seen(cls, train: DataFrame, columns: Sequence[str], order: str) -> "Codebook":
         """Each column's levels, numbered from 0 by the smallest `order` that they occur with."""
         cells = stack_as(train, columns, "string", keep=[order]).where(F.col("value").isNotNull())
         firsts = cells.groupBy("column_name", "value").agg(F.min(column(order)).alias("_first"))
-        return cls(columns, with_position(firsts, ["_first", "value"], by=["column_name"]))
+        ranked = with_position(firsts, ["_first", "value"], by=["column_name"], few_groups=True)
+        return cls(columns, ranked)
 
     @classmethod
     def slots(cls, train: DataFrame, columns: Sequence[str]) -> "Codebook":
         """One numbering across all columns, by column and then level: sparse one-hot positions."""
         place = F.array_position(F.lit(list(columns)), F.col("column_name"))
-        return cls(columns, with_position(distinct_values(train, columns), [place, "value"]))
+        cells = distinct_values(train, columns)
+        return cls(columns, with_position(cells, [place, "value"], few_groups=True))
 
     @property
     def size(self) -> int:

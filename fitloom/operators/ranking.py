@@ -16,19 +16,24 @@ from fitloom.runtime import materialize
 
 
 def with_position(
-    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()
+    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), few_groups: bool = False
 ) -> DataFrame:
     """Add each row's 0-based `position` within its `by` group, and the group's `group_size`.
 
     `order` should identify a row within its group; that keeps the ranges even and the result
-    repeatable.
+    repeatable. `few_groups` promises that the number of groups does not depend on the data. The
+    offsets, at most one per group plus one per partition, are then broadcast without being stored.
     """
     ranged = _sorted_ranges(df, order, by)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
     shifts = _with_offsets(sizes, by).select(
         "_range", (F.col("_offset") - F.col("_first")).alias("_shift"), "group_size"
     )
-    return lookup(ranged, shifts, ["_range"], row_id=["_row"], how="inner").select(
+    if few_groups:
+        shifted = ranged.join(F.broadcast(shifts), "_range")
+    else:
+        shifted = lookup(ranged, shifts, ["_range"], row_id=["_row"], how="inner")
+    return shifted.select(
         *map(column, df.columns), (F.col("_row") + F.col("_shift")).alias("position"), "group_size"
     )
 

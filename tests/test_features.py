@@ -52,6 +52,16 @@ def test_codebook_marks_null_and_unseen_levels(spark, train):
     assert [row.roof_code for row in coded.collect()] == [1, 0, None, -1]
 
 
+def test_codes_have_no_gaps_across_partitions(spark, many_partitions):
+    rows = spark.range(500).selectExpr("string(id) AS builder", "string(id % 7) AS roof")
+    codes = Codebook.sorted(rows, rows.columns).codes.table.collect()
+    assert sorted(codes) == [
+        (name, level, code)
+        for name, n_levels in (("builder", 500), ("roof", 7))
+        for code, level in enumerate(sorted(map(str, range(n_levels))))
+    ]
+
+
 @pytest.mark.parametrize(("denominator", "top"), [("range", 1.0), ("max", 2 / 3)])
 def test_min_max_scaling(spark, denominator, top):
     rows = small_frame(spark, [([2, 0],), ([4, 0],), ([6, 0],)], "v array<int>")
