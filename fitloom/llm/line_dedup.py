@@ -3,8 +3,8 @@
 1. A rolling hash over the hashes of neighbouring lines gives every line break a value, and a text
    is cut at the local maxima. Cuts depend only on nearby lines, so a passage is cut alike wherever
    it stands.
-2. Chunks are counted by hash, without their text. A short passage often starts or ends inside a
-   chunk, so the shortest run on either side of each cut counts as a chunk too.
+2. Chunks are counted by hash, without their text. A passage may lie inside a chunk or across a
+   cut, so the shortest run from every line on counts as a chunk too.
 3. Only chunks whose hash repeats are fetched and compared byte by byte with the first of them.
    Equal lines before and after them go too.
 """
@@ -60,7 +60,7 @@ def remove_repeated_lines(
 
 
 def line_chunks(text: Column, min_lines: int = 2) -> Column:
-    """The `(start, end, hash, n_bytes)` of a text's chunks and their two ends; lines from 0."""
+    """The `(start, end, hash, n_bytes)` of a text's chunks and shortest runs; lines from 0."""
 
     def chunks(lines: Column, hashes: Column) -> Column:
         def chunk(bounds: Column) -> Column:
@@ -109,15 +109,11 @@ def _cuts(rolling: Column, min_lines: int) -> Column:
 
 
 def _bounds(cuts: Column, min_lines: int) -> Column:
-    """`[start, end]` of each stretch between two cuts, and of its first and last `min_lines`."""
-
-    def with_ends(number: Column) -> Column:
-        start, end = cuts[number - 1], cuts[number]
-        head, tail = F.array(start, start + min_lines), F.array(end - min_lines, end)
-        whole = F.array(start, end)
-        return F.when(end - start > min_lines, F.array(head, whole, tail)).otherwise(F.array(whole))
-
-    return F.flatten(F.transform(counting(1, F.size(cuts) - 1), with_ends))
+    """`[start, end]` of every `min_lines` lines in a row, and of longer stretches between cuts."""
+    starts = counting(0, F.array_max(cuts) - min_lines)
+    shortest = F.transform(starts, lambda start: F.array(start, start + min_lines))
+    whole = F.transform(counting(1, F.size(cuts) - 1), lambda n: F.array(cuts[n - 1], cuts[n]))
+    return F.concat(shortest, F.filter(whole, lambda bounds: bounds[1] - bounds[0] > min_lines))
 
 
 def _suspects(chunks: DataFrame) -> DataFrame:

@@ -68,6 +68,14 @@ def test_most_passages_of_only_four_lines_go_whole(spark):
     assert sum(found[n] == "\n".join(around[n]) for n in range(1, 200, 2)) >= 90
 
 
+def test_every_passage_of_two_or_three_lines_goes_whole(spark):
+    around = {n: lines(1000 + n, 6) for n in range(200)}
+    shared = {n: lines(n // 2, 2 + n // 100) for n in around}
+    rows = [(n, "\n".join(own[:3] + shared[n] + own[3:])) for n, own in around.items()]
+    expected = dict(rows) | {n: "\n".join(around[n]) for n in range(1, 200, 2)}
+    assert texts_after(documents(spark, rows)) == expected
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     def colliding(text, min_lines):
         return F.transform(line_chunks(text, min_lines), lambda c: c.withField("hash", F.lit(0)))
