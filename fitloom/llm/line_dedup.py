@@ -4,16 +4,18 @@
    is cut at the local maxima. Cuts depend only on nearby lines, so a passage is cut alike wherever
    it stands.
 2. Chunks are counted by hash, without their text. A passage may lie inside a chunk or across a
-   cut, so the shortest run from every line on counts as a chunk too.
+   cut, so the shortest run from every line on counts as a chunk too. Where lines are short,
+   these runs are widened until they have enough bytes.
 3. Only chunks whose hash repeats are fetched and compared byte by byte with the first of them.
-   Equal lines before and after them go too.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import using
-from fitloom.llm.expressions import boxed, counting, document_key, from_box, unboxed
+from fitloom.llm.expressions import boxed, counting, document_key, from_box, running_totals, unboxed
 from fitloom.llm.salting import with_group_totals
 
 CHUNKS_PER_COMPARISON = 64
@@ -24,31 +26,32 @@ def remove_repeated_lines(
     docs: DataFrame,
     min_lines: int = 2,
     min_bytes: int = 50,
-    margin: int = 6,
     id_col: str = "doc_id",
     text_col: str = "text",
     count_col: str | None = "n_removed_lines",
 ) -> DataFrame:
-    """`docs` without the later occurrences of repeated chunks; `count_col` counts the lost lines.
+    """`docs` without the later occurrences of repeated runs; `count_col` counts the lost lines.
 
-    A chunk has at least `min_lines` lines, and `2 * min_lines - 1` on average. Those of fewer than
-    `min_bytes` bytes are too short to count as copies. Up to `margin` equal lines before and after
-    a repeated chunk are removed with it. The occurrence with the smallest id and line number stays,
-    so every distinct line survives somewhere. Lines end at "\\n" and are compared as they are.
+    A line goes exactly if it lies in a run that also starts at an earlier place, and that has at
+    least `min_lines` lines and `min_bytes` bytes, line breaks not counted. Places are ordered by id
+    and line number, so every distinct line survives somewhere. Lines end at "\\n" and are compared
+    as they are.
 
     Every row is returned. Null texts stay null, and a text that loses all lines becomes empty.
     Null ids sort last. Rows equal in id and text are one document and do not repeat each other.
     Other columns pass through, except that `count_col` is replaced. No rows give no rows.
     """
-    if min_lines < 2 or margin < 0:
-        raise ValueError("a chunk has at least two lines, and the margin cannot be negative")
+    if min_lines < 2:
+        raise ValueError("a chunk has at least two lines")
     keyed = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    chunks = keyed.select("key", F.inline(line_chunks(F.col("text"), min_lines)))
+    text = F.col("text")
+    runs = F.concat(line_chunks(text, min_lines), _widened_runs(text, min_lines, min_bytes))
+    chunks = keyed.select("key", F.inline(runs))
     long_enough = (F.col("end") - F.col("start") >= min_lines) & (F.col("n_bytes") >= min_bytes)
     suspects = _suspects(chunks.where(long_enough).drop("n_bytes"))
 
     rows, lines = boxed(docs, id_col, text_col), F.split(from_box(text_col), "\n")
-    fetched = using(lines, lambda bound: _fetch(bound, F.col("suspects"), margin))
+    fetched = using(lines, lambda bound: _fetch(bound, F.col("suspects")))
     removals = _confirmed_lines(rows.join(suspects, "key").select("key", F.inline(fetched)))
 
     removed = F.col("removed")
@@ -65,7 +68,7 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
     def chunks(lines: Column, hashes: Column) -> Column:
         def chunk(bounds: Column) -> Column:
             start, end = bounds[0], bounds[1]
-            own_lines, own_hashes = (F.slice(of, start + 1, end - start) for of in (lines, hashes))
+            own_lines, own_hashes = (_between(of, start, end) for of in (lines, hashes))
             n_bytes = F.aggregate(own_lines, F.lit(0), lambda n, line: n + F.octet_length(line))
             return F.struct(
                 start.alias("start"),
@@ -116,6 +119,83 @@ def _bounds(cuts: Column, min_lines: int) -> Column:
     return F.concat(shortest, F.filter(whole, lambda bounds: bounds[1] - bounds[0] > min_lines))
 
 
+def _widened_runs(text: Column, min_lines: int, min_bytes: int) -> Column:
+    """Like `line_chunks`, for the shortest runs that lack bytes, each widened to either side.
+
+    A passage of `min_bytes` is then covered by runs that lie inside it: a line that is too near
+    both of its ends belongs to the run widened from its first line.
+    """
+
+    def widen(lines: Column, short: Column, offsets: Column, filled: Column, ranks: Column):
+        def both_ways(start: Column) -> Column:
+            end = start + min_lines
+            reach = F.least(ranks[start] + min_bytes, F.size(filled))
+            later = _between(filled, ranks[start], reach)
+            earlier = _between(filled, F.greatest(ranks[end] - min_bytes, F.lit(0)), ranks[end])
+            lasts = F.filter(later, lambda line: offsets[line + 1] - offsets[start] >= min_bytes)
+            firsts = F.filter(earlier, lambda line: offsets[end] - offsets[line] >= min_bytes)
+            first, last = F.array_max(firsts), F.array_min(lasts)
+            return F.array(F.array(start, last + 1), F.array(first, end))
+
+        def run(bounds: Column) -> Column:
+            start, end = bounds[0], bounds[1]
+            return F.struct(
+                start.alias("start"),
+                end.alias("end"),
+                F.xxhash64(_spelled(lines, filled, ranks, start, end)).alias("hash"),
+                (offsets[end] - offsets[start]).alias("n_bytes"),
+            )
+
+        found = F.filter(F.flatten(F.transform(short, both_ways)), lambda at: at[0] < at[1])
+        return F.transform(using(F.sort_array(found), _distinct_sorted), run)
+
+    def of_offsets(lines: Column, offsets: Column) -> Column:
+        def of_short(short: Column) -> Column:
+            runs = _with_filled(lines, lambda *filled: widen(lines, short, offsets, *filled))
+            return F.when(F.size(short) > 0, runs).otherwise(F.array())
+
+        starts = counting(0, F.size(lines) - min_lines)
+        short = F.filter(starts, lambda at: offsets[at + min_lines] - offsets[at] < min_bytes)
+        return using(short, of_short)
+
+    def of_lines(lines: Column) -> Column:
+        sizes = F.transform(lines, lambda line: F.octet_length(line))
+        return using(_totals_before(sizes), lambda offsets: of_offsets(lines, offsets))
+
+    return using(F.split(text, "\n"), of_lines)
+
+
+def _between(values: Column, start: Column, end: Column) -> Column:
+    """`values[start:end]`. Inside a lambda, `slice` would copy the whole array every time."""
+    return F.transform(counting(start, end - 1), lambda index: values[index])
+
+
+def _distinct_sorted(values: Column) -> Column:
+    """Drop equal neighbours. On nested values `array_distinct` would compare all pairs."""
+    return F.filter(values, lambda value, index: ~value.eqNullSafe(F.get(values, index - 1)))
+
+
+def _totals_before(numbers: Column) -> Column:
+    return F.array_prepend(using(numbers, running_totals).cast("array<int>"), 0)
+
+
+def _with_filled(lines: Column, expression: Callable[[Column, Column], Column]) -> Column:
+    """`expression` of the numbers of the non-empty lines, and of how many precede each line."""
+    filled = F.filter(counting(0, F.size(lines) - 1), lambda number: lines[number] != "")
+    ranks = _totals_before(F.transform(lines, lambda line: (line != "").cast("int")))
+    return using(F.array(filled, ranks), lambda bound: expression(bound[0], bound[1]))
+
+
+def _spelled(lines: Column, filled: Column, ranks: Column, start: Column, end: Column) -> Column:
+    """A run's length and its numbered non-empty lines, which only equal runs have in common.
+
+    Every run that starts among many empty lines reaches past them, so they must take no room.
+    """
+    own = _between(filled, ranks[start], ranks[end])
+    numbered = F.transform(own, lambda number: F.concat_ws(" ", number - start, lines[number]))
+    return F.concat_ws("\n", end - start, numbered)
+
+
 def _suspects(chunks: DataFrame) -> DataFrame:
     """Per document, its chunks whose hash occurs more than once, in order."""
     place = F.struct("key", "start")
@@ -128,30 +208,16 @@ def _suspects(chunks: DataFrame) -> DataFrame:
     return repeated.agg(F.sort_array(F.collect_set(suspect)).alias("suspects"))
 
 
-def _fetch(lines: Column, suspects: Column, margin: int) -> Column:
-    """The suspects with their text and the lines around them, nearest first."""
-
-    def undecided(chunk: Column, index: Column) -> Column:
-        """The lines near a chunk. A repeat leaves out other repeats, which are compared anyway."""
-        near = F.slice(suspects, F.greatest(index - margin, F.lit(0)) + 1, 2 * margin + 1)
-        repeats = F.filter(near, lambda other: ~other["is_first"] & ~chunk["is_first"])
-        decided = F.transform(repeats, lambda other: F.sequence(other["start"], other["end"] - 1))
-        first = F.greatest(chunk["start"] - margin, F.lit(0))
-        last = F.least(chunk["end"] + margin, F.size(lines)) - 1
-        return F.array_except(F.sequence(first, last), F.flatten(decided))
-
-    def fetch(chunk: Column, around: Column) -> Column:
-        start, end = chunk["start"], chunk["end"]
-        low, high = F.least(start, F.array_min(around)), F.greatest(end, F.array_max(around) + 1)
-        return (
-            chunk.withField("text", F.array_join(F.slice(lines, start + 1, end - start), "\n"))
-            .withField("before", F.reverse(F.slice(lines, low + 1, start - low)))
-            .withField("after", F.slice(lines, end + 1, high - end))
-        )
-
-    return F.transform(
-        suspects, lambda chunk, index: using(undecided(chunk, index), lambda at: fetch(chunk, at))
-    )
+def _fetch(lines: Column, suspects: Column) -> Column:
+    """The suspects with their text."""
+
+    def fetch(filled: Column, ranks: Column) -> Column:
+        def with_text(run: Column) -> Column:
+            return run.withField("text", _spelled(lines, filled, ranks, run["start"], run["end"]))
+
+        return F.transform(suspects, with_text)
+
+    return _with_filled(lines, fetch)
 
 
 def _confirmed_lines(suspects: DataFrame) -> DataFrame:
@@ -162,21 +228,15 @@ def _confirmed_lines(suspects: DataFrame) -> DataFrame:
     own_group = F.array(F.pmod(F.xxhash64("key", "start"), F.col("n_groups")))
     groups = F.when(F.col("is_first"), counting(0, F.col("n_groups") - 1)).otherwise(own_group)
     equal_text = Window.partitionBy("text", "group").orderBy("key", "start")
-    compared = suspects.withColumn("group", F.explode(groups)).select(
-        "*",
-        F.rank().over(equal_text).alias("rank"),
-        F.first(F.struct("before", "after")).over(equal_text).alias("first"),
-    )
-
-    def equal_lines(side: str) -> Column:
-        equal = F.zip_with(side, f"first.{side}", lambda own, first: own.eqNullSafe(first))
-        return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
-
-    numbers = F.sequence(
-        F.col("start") - equal_lines("before"), F.col("end") + equal_lines("after") - 1
-    )
-    repeats = compared.where("rank > 1").select("key", F.explode(numbers).alias("line"))
-    return repeats.groupBy("key").agg(F.collect_set("line").alias("removed"))
+    dealt = suspects.withColumn("group", F.explode(groups))
+    repeats = dealt.withColumn("rank", F.rank().over(equal_text)).where("rank > 1")
+
+    # Runs overlap, so each lists only the lines that those before it have not reached.
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = repeats.select("key", F.greatest("start", reached).alias("first"), "end")
+    numbers = fresh.select("key", F.explode(counting(fresh["first"], fresh.end - 1)).alias("line"))
+    return numbers.groupBy("key").agg(F.collect_set("line").alias("removed"))
 
 
 def _without(lines: Column, removed: Column) -> Column:

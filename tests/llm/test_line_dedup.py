@@ -1,7 +1,9 @@
-"""Line dedup against a direct comparison of all chunks, on made-up lines."""
+"""Line dedup against a direct comparison of all runs, on made-up lines."""
 
+import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import line_dedup
@@ -18,22 +20,15 @@ def texts_after(docs, **options) -> dict:
     return dict(remove_repeated_lines(docs, **options).select("doc_id", "text").collect())
 
 
-def brute_force(chunked, margin: int) -> dict:
-    firsts, result = {}, {}
-    for doc_id, text, chunks in sorted(chunked):
+def brute_force(rows: list[tuple], min_lines: int = 2, min_bytes: int = 50) -> dict:
+    seen, result = set(), {}
+    for doc_id, text in sorted(rows):
         own, removed = text.split("\n"), set()
-        for start, end, _, n_bytes in chunks:
-            first, at = firsts.setdefault(tuple(own[start:end]), (own, start))
-            if end - start < 2 or n_bytes < 50 or (first is own and at == start):
-                continue
-            removed.update(range(start, end))
-            for side in (range(start - 1, start - 1 - margin, -1), range(end, end + margin)):
-                for line in side:
-                    twin = line - start + at
-                    inside = 0 <= line < len(own) and 0 <= twin < len(first)
-                    if not inside or own[line] != first[twin]:
-                        break
-                    removed.add(line)
+        for start, end in itertools.combinations(range(len(own) + 1), 2):
+            run = tuple(own[start:end])
+            if run in seen and len(run) >= min_lines and len("".join(run).encode()) >= min_bytes:
+                removed.update(range(start, end))
+            seen.add(run)
         result[doc_id] = "\n".join(line for n, line in enumerate(own) if n not in removed)
     return result
 
@@ -47,7 +42,7 @@ def test_matches_brute_force_with_a_hot_passage(spark, tiny_dir, many_partitions
         rows.append((doc_id, "\n".join(own[:cut] + shared + own[cut:])))
     docs = documents(spark, rows)
     found = texts_after(docs)
-    assert found == brute_force(docs.select("*", line_chunks(F.col("text"))).collect(), margin=6)
+    assert found == brute_force(rows)
     after, before = (set("\n".join(side.values()).split("\n")) for side in (found, dict(rows)))
     assert after >= before
 
@@ -76,6 +71,29 @@ def test_every_passage_of_two_or_three_lines_goes_whole(spark):
     assert texts_after(documents(spark, rows)) == expected
 
 
+@pytest.mark.parametrize("per_line", [1, 2])
+def test_a_long_passage_of_short_lines_goes_whole(spark, per_line):
+    words = made_up_words(0, 60)
+    passage = [" ".join(words[at : at + per_line]) for at in range(0, 60, per_line)]
+    around = {n: lines(n + 1, 4) for n in range(5)}
+    rows = [(n, "\n".join(own[:n] + passage + own[n:])) for n, own in around.items()]
+    expected = {n: "\n".join(own) for n, own in around.items()} | dict(rows[:1])
+    assert texts_after(documents(spark, rows)) == expected
+
+
+@pytest.mark.parametrize("min_lines, min_bytes", [(2, 50), (3, 12), (2, 0)])
+def test_exactly_the_repeated_runs_of_enough_bytes_go(spark, min_lines, min_bytes):
+    rng, choices = random.Random(3), ["", "", "a", "0 a", "\u00e9" * 5, "b" * 17, "c" * 48]
+    rows = [(n, "\n".join(rng.choices(choices, k=rng.randint(1, 30)))) for n in range(150)]
+    found = texts_after(documents(spark, rows), min_lines=min_lines, min_bytes=min_bytes)
+    assert found == brute_force(rows, min_lines, min_bytes)
+
+
+def test_a_passage_may_span_very_many_empty_lines(spark):
+    text = ("\n" * 10_000).join(["", "a" * 30, "b" * 30, ""])
+    assert texts_after(documents(spark, [(1, text), (2, text)])) == {1: text, 2: ""}
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     def colliding(text, min_lines):
         return F.transform(line_chunks(text, min_lines), lambda c: c.withField("hash", F.lit(0)))
