@@ -12,7 +12,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 
 # MLlib's own limit. Trees that are grown this deep get larger with the number of training rows.
 FULL_DEPTH = 30
-# What jobs suggest for a forest that is to be stored or explained, so that its size stays fixed.
+# Up to this depth a forest is small enough to be sent to the tasks for every level that it grows.
 COMPACT_DEPTH = 8
 SPLIT_CANDIDATES = 32
 # The most classes that MLlib's classifiers infer from a label column.

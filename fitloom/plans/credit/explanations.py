@@ -15,7 +15,7 @@ from fitloom.explain.rules import tree_rules
 from fitloom.explain.shapley import sampled_attributions
 from fitloom.explain.tree_shapley import tree_attributions
 from fitloom.models.fitting import fit_model
-from fitloom.models.learners import COMPACT_DEPTH, FULL_DEPTH, forest_regressor, tree_regressor
+from fitloom.models.learners import FULL_DEPTH, forest_regressor, tree_regressor
 from fitloom.models.linear import LogisticModel
 from fitloom.models.trees import Trees
 from fitloom.operators.splits import held_out_rows, split_random, training_rows
@@ -86,7 +86,7 @@ def credit_forest_attributions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_depth: int = COMPACT_DEPTH,
+    max_depth: int = FULL_DEPTH,
 ) -> DataFrame:
     """Split every held-out probability of a forest exactly among the applicant's features.
 
@@ -110,7 +110,7 @@ def credit_forest_reasons(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_depth: int = COMPACT_DEPTH,
+    max_depth: int = FULL_DEPTH,
 ) -> DataFrame:
     """Give every held-out applicant the three features that moved the forest's verdict most.
 
