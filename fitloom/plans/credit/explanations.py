@@ -17,7 +17,7 @@ from fitloom.explain.tree_shapley import tree_attributions
 from fitloom.models.fitting import fit_model
 from fitloom.models.learners import FULL_DEPTH, forest_regressor, tree_regressor
 from fitloom.models.linear import LogisticModel
-from fitloom.models.trees import Trees
+from fitloom.models.trees import NodeTable, Trees
 from fitloom.operators.splits import held_out_rows, split_random, training_rows
 from fitloom.plans.catalog import job
 from fitloom.plans.credit.data import (
@@ -93,7 +93,7 @@ def credit_forest_attributions(
     Publishes the explained forest, with the row counts of its nodes, as `model`.
     """
     train, valid = decided_applications(spark, data_dir, holdout=0.25)
-    forest = Trees.of(spark, approval_forest(train, max_depth), FEATURES)
+    forest = NodeTable.of(spark, approval_forest(train, max_depth), FEATURES)
     OutputFolder(spark, output_dir).write_model("model", forest)
     return per_feature(tree_attributions(forest, valid, ID)).select(
         ID,
@@ -117,7 +117,7 @@ def credit_forest_reasons(
     Publishes the `summary` of all attributions, and income's `dependence` on home ownership.
     """
     train, valid = decided_applications(spark, data_dir, holdout=0.25)
-    forest = Trees.of(spark, approval_forest(train, max_depth), FEATURES)
+    forest = NodeTable.of(spark, approval_forest(train, max_depth), FEATURES)
     explained = materialize(tree_attributions(forest, valid, ID))
     of_income = per_feature(explained).where(F.col("feature") == "income")
     dependence = attribution_dependence(of_income, valid, ID, "income", "owns_home")

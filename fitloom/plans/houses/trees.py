@@ -11,7 +11,7 @@ from fitloom.models.boosting import Boosting, boost
 from fitloom.models.fitting import fit_model, training_layout
 from fitloom.models.learners import FULL_DEPTH, tree_regressor
 from fitloom.models.stopping import EarlyStopping
-from fitloom.models.trees import Trees
+from fitloom.models.trees import NodeTable, Trees
 from fitloom.operators.frames import drop_null_rows
 from fitloom.operators.profile import low_cardinality_columns
 from fitloom.operators.splits import SPLIT, held_out_rows, training_rows
@@ -47,7 +47,7 @@ def house_tree_size_search(
 
     def grow(rows: DataFrame) -> Trees:
         model = fit_model(tree_regressor(max_depth, bins=128), rows, TREE_FEATURES, PRICE)
-        return Trees.of(spark, model, TREE_FEATURES)
+        return NodeTable.of(spark, model, TREE_FEATURES).top(max(LEAF_BUDGETS))
 
     searched, final = concurrently(spark, grow, [train, priced])
 

@@ -14,7 +14,7 @@ from fitloom.explain.shapley import linear_attributions, sampled_attributions
 from fitloom.explain.tree_shapley import tree_attributions
 from fitloom.models.fitting import fit_model
 from fitloom.models.learners import forest_classifier, forest_regressor
-from fitloom.models.trees import LEAF, Trees
+from fitloom.models.trees import LEAF, NodeTable, Trees
 
 FEATURES = ["a", "b", "c", "unused"]
 
@@ -67,6 +67,35 @@ def test_tree_attributions_are_exact_shapley_values(spark, rows, n_explained):
         assert (row.base_value, row.prediction) == pytest.approx((worth(()), worth((0, 1, 2, 3))))
 
 
+def test_a_forest_too_large_to_collect_is_explained_in_blocks(spark, rows, monkeypatch, tmp_path):
+    model = fit_model(forest_regressor(2, features_per_split="all"), rows, FEATURES, "y")
+    trees = Trees.of(spark, model, FEATURES)
+    monkeypatch.setattr("fitloom.models.trees.MAX_NODES", 10)
+    monkeypatch.setattr("fitloom.explain.tree_shapley.LEAVES_PER_TASK", 50)
+    monkeypatch.setattr("fitloom.explain.tree_shapley.POINTS_PER_TASK", 2)
+    NodeTable.of(spark, model, FEATURES).save(str(tmp_path))
+    table, some = NodeTable.load(spark, str(tmp_path)), rows.where("id < 5")
+    explained = tree_attributions(table, some.union(some), "id").collect()
+    assert sorted(row.id for row in explained) == sorted([*range(5)] * 2)
+    for row in explained:
+        point = [entry.feature_value for entry in row.attributions]
+
+        def worth(known, point=point):
+            return sum(expected_output(trees, root, point, known) for root in trees.state["roots"])
+
+        found = [entry.attribution for entry in row.attributions]
+        np.testing.assert_allclose(found, shapley_values(worth), atol=1e-12)
+        assert (row.base_value, row.prediction) == pytest.approx((worth(()), worth((0, 1, 2, 3))))
+
+
+def test_a_single_leaf_attributes_nothing(rows):
+    leaf = Trees.constant(FEATURES, 0.25)
+    row = tree_attributions(leaf, rows.where("id = 0"), "id").first()
+    assert row.base_value == row.prediction == 0.25
+    assert {entry.attribution for entry in row.attributions} == {0}
+    assert tree_attributions(leaf, rows.where("id < 0"), "id").isEmpty()
+
+
 def test_sampled_attributions_share_out_an_interaction(rows):
     model, background = formula("3 * a + 2 * b * c"), rows.toPandas()[FEATURES].to_numpy()
     explained = sampled_attributions(model, rows.where("id < 3"), rows, "id", FEATURES, walks=1024)

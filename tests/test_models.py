@@ -13,7 +13,7 @@ from fitloom.models.learners import boosted_regressor, forest_regressor, tree_re
 from fitloom.models.robust import fit_absolute_error_forest
 from fitloom.models.stopping import EarlyStopping
 from fitloom.models.text import TextClassifier
-from fitloom.models.trees import Trees
+from fitloom.models.trees import NodeTable, Trees
 from fitloom.runtime import small_frame
 from tests.support import assert_same_rows, fit_and_predict
 
@@ -76,6 +76,15 @@ def test_pruning_spends_leaves_on_the_largest_gains(spark):
     assert [tree.pruned(budget).n_leaves for budget in (1, 2, 9)] == [1, 2, 4]
 
 
+def test_a_tree_too_large_to_collect_is_pruned_alike(spark, rows, monkeypatch):
+    model = fit_model(tree_regressor(30), rows, FEATURES, "y")
+    whole = Trees.of(spark, model, FEATURES)
+    monkeypatch.setattr("fitloom.models.trees.MAX_NODES", 100)
+    top = NodeTable.of(spark, model, FEATURES).top(40)
+    assert top.n_leaves == 40 and whole.n_leaves > 100
+    assert all(top.pruned(budget).state == whole.pruned(budget).state for budget in range(1, 41))
+
+
 def test_every_boosted_leaf_fits_what_the_earlier_trees_left(rows):
     train, valid = rows.where("id < 200"), rows.where("id >= 200")
     settings = Boosting(max_trees=7, learning_rate=0.2, max_depth=2, first_attempt=4)
