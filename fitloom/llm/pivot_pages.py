@@ -1,14 +1,35 @@
 """Searching one page of a pivot-distance index for the highest inner products."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+
+from fitloom.llm.vectors import inner_product, tails, with_tail_norms
 
 ANNULUS_ROWS = 128
 NO_FLOOR = np.iinfo(np.int64).min
+# Scores of this size or more, of either sign, are all reported as this one.
+OUT_OF_RANGE = int(np.iinfo(np.int64).max)
 # Doubles hold all integers up to here, so fast matrix products are exact below it.
 _EXACT_IN_DOUBLES = 2.0**52
 _ROUNDING = 1e-9
+_as_integers = np.frompyfunc(int, 1, 1)
+
+
+@dataclass(frozen=True)
+class Points:
+    """Vectors cut to one width. The last column of `matrix` has the length of each one's tail.
+
+    Norms and distances to a pivot, which has no tail, are therefore those of the whole vectors.
+    """
+
+    matrix: np.ndarray
+    tails: dict[int, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, vectors: pa.Array, width: int) -> "Points":
+        return cls(with_tail_norms(vectors, width), tails(vectors, width))
 
 
 @dataclass(frozen=True)
@@ -31,29 +52,30 @@ class Annuli:
         by_gap = (norms**2 + self.max_norm**2 - gap**2) / 2
         by_ball = (queries @ pivot)[:, None] + norms * self.outer
         slack = _ROUNDING * (1 + norms + self.max_norm + self.outer) ** 2
-        return np.minimum(by_gap, by_ball) + slack
+        return np.maximum(np.minimum(by_gap, by_ball) + slack, -OUT_OF_RANGE)
 
 
 class Page:
     """Integer vectors of one pivot, sorted by their distance to it and cut into annuli."""
 
-    def __init__(self, pivot: np.ndarray, ids: np.ndarray, vectors: np.ndarray, keys: np.ndarray):
+    def __init__(self, pivot: np.ndarray, ids: np.ndarray, vectors: Points, keys: np.ndarray):
         self.pivot, self.ids, self.vectors = pivot, ids, vectors
         starts = np.arange(0, len(ids), ANNULUS_ROWS)
-        max_norm = np.maximum.reduceat(np.linalg.norm(vectors, axis=1), starts)
+        self.norms = np.linalg.norm(vectors.matrix, axis=1)
+        max_norm = np.maximum.reduceat(self.norms, starts)
         self.annuli = Annuli(keys[starts], np.maximum.reduceat(keys, starts), max_norm)
         self.n_scored = 0
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, skip_own: bool
+        self, query_ids: np.ndarray, queries: Points, floors: np.ndarray, k: int, skip_own: bool
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """`(query id, id, score)` of each query's best `k` rows among those that reach its floor.
 
         A query starts at its own distance from the pivot, expands outwards and then inwards, and
         passes over every annulus whose ceiling is below its k-th score so far.
         """
-        ceilings = self.annuli.ceilings(queries, self.pivot)
-        homes = self.annuli.outer.searchsorted(np.linalg.norm(queries - self.pivot, axis=1))
+        ceilings = self.annuli.ceilings(queries.matrix, self.pivot)
+        homes = self.annuli.outer.searchsorted(np.linalg.norm(queries.matrix - self.pivot, axis=1))
         numbers = range(len(self.annuli.outer))
         visits = [(n, homes <= n) for n in numbers] + [(n, homes > n) for n in reversed(numbers)]
 
@@ -64,7 +86,7 @@ class Page:
             if not len(active):
                 continue
             members = slice(number * ANNULUS_ROWS, (number + 1) * ANNULUS_ROWS)
-            ids, scores = self.ids[members], self._scores(queries[active], members, number)
+            ids, scores = self.ids[members], self._scores(queries, active, members)
             if skip_own:
                 scores[query_ids[active, None] == ids] = NO_FLOOR
             best[active] = np.partition(np.hstack([best[active], scores]), -k, axis=1)[:, -k:]
@@ -75,12 +97,20 @@ class Page:
         query, ids, scores = _best_hits(found, best[:, 0], k)
         return query_ids[query], ids, scores
 
-    def _scores(self, queries: np.ndarray, members: slice, number: int) -> np.ndarray:
-        vectors = self.vectors[members]
-        self.n_scored += len(queries) * len(vectors)
-        if np.linalg.norm(queries, axis=1).max() * self.annuli.max_norm[number] < _EXACT_IN_DOUBLES:
-            return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
-        return queries @ vectors.T
+    def _scores(self, queries: Points, active: np.ndarray, members: slice) -> np.ndarray:
+        """Exact products. Pairs that doubles might round, or that have tails, use big integers."""
+        asked, vectors = queries.matrix[active], self.vectors.matrix[members]
+        self.n_scored += len(asked) * len(vectors)
+        is_plain = np.outer(np.linalg.norm(asked, axis=1), self.norms[members]) < _EXACT_IN_DOUBLES
+        is_plain[np.ix_(asked[:, -1] > 0, vectors[:, -1] > 0)] = False
+        scores = np.where(is_plain, asked @ vectors.T, 0).astype(np.int64)
+        for row, member in np.argwhere(~is_plain):
+            score = _as_integers(asked[row, :-1]) @ _as_integers(vectors[member, :-1])
+            if asked[row, -1] and vectors[member, -1]:
+                both = queries.tails[active[row]], self.vectors.tails[members.start + member]
+                score += inner_product(*map(_as_integers, both))
+            scores[row, member] = min(max(score, -OUT_OF_RANGE), OUT_OF_RANGE)
+        return scores
 
 
 def _best_hits(found: list[np.ndarray], floors: np.ndarray, k: int) -> np.ndarray:

@@ -1,24 +1,39 @@
 """Each corpus operator applied to its whole table, with digests in place of bulky outputs."""
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby, islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from fitloom.functions.columns import literal
 from fitloom.llm.bpe import BpeTokenizer
 from fitloom.llm.chat import format_conversations, loss_texts, read_turns
+from fitloom.llm.conversation_repair import repair_conversations
 from fitloom.llm.decontamination import benchmark_overlap
+from fitloom.llm.embedding_dedup import embedding_duplicate_groups
 from fitloom.llm.html_extraction import extract_main_text
 from fitloom.llm.language_id import identify_language, train_language_model
 from fitloom.llm.line_dedup import remove_repeated_lines
 from fitloom.llm.simhash import near_duplicate_groups
 from fitloom.llm.tables import read_table
 from fitloom.llm.toxicity import score_toxicity, train_toxicity_model
-from fitloom.llm.vector_search import PivotIndex, quantize
+from fitloom.llm.vector_search import PivotIndex
+from fitloom.llm.vectors import is_finite, quantize
 from fitloom.llm.warc import archive_manifest, archive_pages
+from fitloom.llm.whitening import fit_whitening, identity_error, whiten
+from fitloom.runtime import written
 from fitloom.sources.outputs import OutputFolder
 
 VECTOR_SCALE = 64
 QUERY_EVERY = 20
 N_NEIGHBORS = 20
+VECTOR_OFFSET = 1_000_000
+N_COMPONENTS = 32
+_DIGESTS_PER_BATCH = 4096
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -116,6 +131,90 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return PivotIndex(vectors).search(queries, N_NEIGHBORS).withColumnRenamed("id", "vec_id")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quantized vector on each leading component, with measures of the whitening's quality.
+
+    `deviation` is `n ** 2` times the vector's squared distance from the mean. It is exact, or null
+    where no long holds it.
+    """
+    shifted = F.transform(quantize("embedding", VECTOR_SCALE), lambda x: x + VECTOR_OFFSET)
+    usable = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = usable.select("vec_id", shifted.alias("embedding"))
+    model = fit_whitening(vectors, N_COMPONENTS)
+    deviation = _deviation(vectors, model.n_rows).alias("deviation")
+    rows = written(whiten(vectors, model).select("vec_id", deviation, "whitened"))
+    return rows.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n_rows).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(literal(model.explained.tolist(), "array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair `turns`, and report on every `conv_id` of `conversations`, even one without a row."""
+    repair = repair_conversations(turns)
+    found = conversations.select(F.struct("conv_id").alias("key")).distinct()
+    for part in (repair.report, _transcript_digests(repair.turns)):
+        keyed = part.withColumn("key", F.struct("conv_id")).drop("conv_id")
+        found = found.join(keyed, "key", "left")
+    counts = "gaps", "blank", "duplicate", "truncated", "illegal", "cost"
+    return found.select(
+        "key.conv_id",
+        *(F.zeroifnull(name).alias(name) for name in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near copies under its label, and its group of them."""
+    return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def _deviation(vectors: DataFrame, n: int) -> Column:
+    """The sum of `(n * x - S) ** 2`, with the sums `S` split so that only the result is large."""
+    cells = vectors.select(F.posexplode("embedding")).groupBy("pos")
+    sums = sorted(cells.agg(F.sum(F.col("col").try_cast("long").cast("decimal(38,0)"))).collect())
+    means = [dict(zip(("whole", "rest"), divmod(int(total or 0), n))) for _, total in sums]
+
+    def squared(x: Column, mean: Column) -> Column:
+        apart = F.try_subtract(F.zeroifnull(x).try_cast("long"), mean.whole)
+        scaled = F.try_subtract(F.try_multiply(apart, F.lit(n)), mean.rest)
+        return F.try_multiply(scaled, scaled)
+
+    centre = literal(means, "array<struct<whole: long, rest: long>>")
+    squares = F.zip_with("embedding", centre, squared)
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: F.try_add(total, x))
+
+
+def _transcript_digests(turns: DataFrame) -> DataFrame:
+    """The SHA-256 of each conversation's `role:text` lines, which stream past and are not held."""
+    line = F.concat_ws("", F.when(F.col("turn") > 0, "\n"), "role", F.lit(":"), "text")
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn")
+    schema = turns.select("conv_id").schema.toNullable().add("digest", "string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for conv_id, lines in groupby(rows, lambda row: row[0]):
+            digest = hashlib.sha256()
+            for _, data in lines:
+                digest.update(data)
+            yield {"conv_id": conv_id, "digest": digest.hexdigest()}
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = digests(batches)
+        while some := list(islice(found, _DIGESTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    encoded = ordered.select("conv_id", line.cast("binary").alias("line"))
+    return encoded.mapInArrow(in_batches, schema)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.concat_ws("", "doc_id")) % n_folds
 

@@ -15,13 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.arrow import to_matrix
 from fitloom.llm.batches import bound_batches
-from fitloom.llm.pivot_pages import NO_FLOOR, Annuli, Page
+from fitloom.llm.pivot_pages import NO_FLOOR, OUT_OF_RANGE, Annuli, Page, Points
+from fitloom.llm.vectors import count_and_usual_width, heads, is_finite
 from fitloom.runtime import task_count, written
 
-# Longer vectors could have an inner product that no long holds.
-MAX_NORM = 2**31
 _PIVOT_ROUNDS = 8
 
 
@@ -39,30 +37,24 @@ class IndexLayout:
     sample_rows: int = 8192
 
 
-def quantize(vector: Column | str, scale: float) -> Column:
-    """`floor(scale * x)` of each component, or null where it is null or not finite."""
-    return F.transform(
-        vector, lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * scale))
-    )
-
-
 class PivotIndex:
-    """An index of `vectors (id, vector)` with integer components, stored in the shared folder.
+    """An index of `vectors (id, vector)`, stored in the shared folder.
 
-    Rows whose id or vector is null, or whose vector holds a null, take no part. Vectors of unequal
-    length count as filled up with zeros. Repeated rows are separate candidates, and other columns
-    are ignored. A vector longer than `MAX_NORM` is an error.
+    Components are whole numbers of any size, held as doubles. Rows whose id or vector is null, or
+    whose vector holds a null or non-finite component, take no part. Vectors of unequal length count
+    as filled up with zeros, but each is stored as it is. Repeated rows are separate candidates, and
+    other columns are ignored.
     """
 
     def __init__(self, vectors: DataFrame, layout: IndexLayout = IndexLayout()):
         bound_batches(vectors.sparkSession)
-        n_rows, width = _usable(vectors).agg(F.count("*"), F.max(F.size("vector"))).first()
-        self.width = width or 1
-        rows = _resized(_usable(vectors), self.width)
-        self.pivots = pivots = _fit_pivots(rows, n_rows, self.width, layout)
+        rows = _usable(vectors)
+        n_rows, width = count_and_usual_width(rows)
+        pivots = np.pad(_fit_pivots(rows, n_rows, width, layout), ((0, 0), (0, 1)))
+        self.width, self.pivots = width, pivots
 
         def nearest_pivot(batch: pa.Array) -> pa.Array:
-            points = _checked_matrix(batch)
+            points = Points.of(batch, width).matrix
             nearest = _nearest(points, pivots)
             lengths = (np.linalg.norm(of, axis=1) for of in (points - pivots[nearest], points))
             return pa.StructArray.from_arrays([nearest, *lengths], ["pivot", "distance", "norm"])
@@ -85,12 +77,12 @@ class PivotIndex:
 
         Ties go to the smaller id, and with `skip_own` no query finds its own id. Queries are
         filtered like indexed rows; of several with one id, the least vector counts. If there are
-        fewer than `k` candidates all are returned, so an empty side gives no rows.
+        fewer than `k` candidates all are returned, so an empty side gives no rows. Scores are
+        exact, and only one that is to be returned and that no long holds is an error.
         """
         if k < 1:
             raise ValueError("k must be positive")
         asked = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
-        asked = _resized(asked, self.width)
 
         at_home = self._route(asked.withColumn("floor", F.lit(NO_FLOOR)), _most_promising)
         first_hits = self._search_pages(at_home.withColumn("page", self._some_page()), k, skip_own)
@@ -106,7 +98,10 @@ class PivotIndex:
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
         rank = F.row_number().over(best_first).alias("rank")
         hits = self._search_pages(abroad, k, skip_own)
-        return hits.select("query_id", rank, "id", "score").where(F.col("rank") <= k)
+        best = hits.select("query_id", rank, "id", "score").where(F.col("rank") <= k)
+        overflow = F.raise_error(F.lit("no long holds a score; quantize with a smaller scale"))
+        score = F.when(F.abs("score") < OUT_OF_RANGE, F.col("score")).otherwise(overflow)
+        return best.withColumn("score", score)
 
     def _n_pages(self) -> Column:
         counts = np.ones(len(self.pivots), np.int64)
@@ -121,9 +116,10 @@ class PivotIndex:
         """A copy of each query for every `pivot` that `choose` picks."""
         in_use = np.array([sphere.pivot for sphere in self._spheres], np.int64)
         pivots, extents = self.pivots[in_use], [sphere.extent for sphere in self._spheres]
+        width = self.width
 
         def chosen_pivots(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            points = _checked_matrix(vectors)
+            points = Points.of(vectors, width).matrix
             ceilings = np.empty((len(points), len(pivots)))
             for column, (pivot, extent) in enumerate(zip(pivots, extents)):
                 ceilings[:, [column]] = Annuli(*extent).ceilings(points, pivot)
@@ -136,17 +132,19 @@ class PivotIndex:
 
     def _search_pages(self, probes: DataFrame, k: int, skip_own: bool) -> DataFrame:
         """Each page arrives sorted by distance, and its queries stream past it."""
-        pivots = self.pivots
+        pivots, width = self.pivots, self.width
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for (pivot, _), runs in groupby(_runs(batches), lambda run: run[0][:2]):
                 entries, page = [], None
                 for (_, _, is_probe), rows in runs:
                     if not is_probe:
-                        entries.append(_arrays(rows, "distance"))
+                        entries.append(rows)
                     elif entries:
-                        page = page or Page(pivots[pivot], *map(np.concatenate, zip(*entries)))
-                        hits = page.search(*_arrays(rows, "floor"), k, skip_own)
+                        if page is None:
+                            members = _arrays(pa.concat_batches(entries), width, "distance")
+                            page = Page(pivots[pivot], *members)
+                        hits = page.search(*_arrays(rows, width, "floor"), k, skip_own)
                         yield pa.record_batch(list(hits), names=["query_id", "id", "score"])
 
         both = self.entries.unionByName(probes, allowMissingColumns=True)
@@ -167,14 +165,8 @@ def _reaching_floor(products: np.ndarray, ceilings: np.ndarray, floors: np.ndarr
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    is_whole = F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-    typed = F.col("id").cast("long"), F.col("vector").cast("array<long>")
-    return rows.where(is_whole).select(*typed)
-
-
-def _resized(rows: DataFrame, width: int) -> DataFrame:
-    padding = F.array_repeat(F.lit(0).cast("long"), width - F.size("vector"))
-    return rows.withColumn("vector", F.concat(F.slice("vector", 1, width), padding))
+    typed = F.col("id").cast("long"), F.col("vector").cast("array<double>")
+    return rows.select(*typed).where(F.col("id").isNotNull() & is_finite("vector"))
 
 
 def _fit_pivots(rows: DataFrame, n_rows: int, width: int, layout: IndexLayout) -> np.ndarray:
@@ -184,7 +176,7 @@ def _fit_pivots(rows: DataFrame, n_rows: int, width: int, layout: IndexLayout) -
     vectors = sample.toArrow()["vector"]
     if not len(vectors):
         return np.zeros((1, width))
-    points, rng = to_matrix(vectors), np.random.default_rng(0)
+    points, rng = heads(vectors.combine_chunks(), width), np.random.default_rng(0)
     wanted = min(max(n_rows // layout.page_rows, layout.min_pivots), layout.max_pivots)
     seeds, apart = [points[0]], np.full(len(points), np.inf)
     while len(seeds) < wanted:
@@ -203,13 +195,6 @@ def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return (np.square(pivots).sum(axis=1) - 2 * points @ pivots.T).argmin(axis=1)
 
 
-def _checked_matrix(vectors: pa.Array) -> np.ndarray:
-    points = to_matrix(vectors)
-    if (np.linalg.norm(points, axis=1) > MAX_NORM).any():
-        raise ValueError(f"a vector is longer than {MAX_NORM}; quantize with a smaller scale")
-    return points
-
-
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Stretches of rows with one `(pivot, page, is_probe)`."""
     for batch in batches:
@@ -219,5 +204,5 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordB
             yield tuple(keys[start]), batch.slice(start, end - start)
 
 
-def _arrays(rows: pa.RecordBatch, third: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return rows["id"].to_numpy(), to_matrix(rows["vector"], np.int64), rows[third].to_numpy()
+def _arrays(rows: pa.RecordBatch, width: int, third: str) -> tuple[np.ndarray, Points, np.ndarray]:
+    return rows["id"].to_numpy(), Points.of(rows["vector"], width), rows[third].to_numpy()

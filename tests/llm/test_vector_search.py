@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.llm.pivot_pages import NO_FLOOR, Page
+from fitloom.llm.pivot_pages import NO_FLOOR, Page, Points
 from fitloom.llm.queries import nearest_embeddings
-from fitloom.llm.vector_search import IndexLayout, PivotIndex, quantize
+from fitloom.llm.vector_search import IndexLayout, PivotIndex
+from fitloom.llm.vectors import quantize
 from fitloom.runtime import small_frame
 from tests.llm.support import stored_rows
 
@@ -39,9 +40,10 @@ def test_distant_annuli_are_never_scored():
     points = np.rint(1e4 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(np.int64)
     keys, ids = np.linalg.norm(points - points[0], axis=1), np.arange(len(points))
     order = keys.argsort()
-    page = Page(points[0].astype(float), ids[order], points[order], keys[order])
+    matrix = np.pad(points.astype(float), ((0, 0), (0, 1)))
+    page = Page(matrix[0], ids[order], Points(matrix[order]), keys[order])
     asked = ids[::250]
-    _, found, _ = page.search(asked, points[asked], np.full(len(asked), NO_FLOOR), 3, True)
+    _, found, _ = page.search(asked, Points(matrix[asked]), np.full(len(asked), NO_FLOOR), 3, True)
     rows = list(enumerate(points.tolist()))
     assert found.tolist() == [hit[2] for hit in brute_force(rows, rows[::250], 3)]
     assert page.n_scored < 0.15 * len(asked) * len(points)
@@ -57,9 +59,25 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     assert PivotIndex(vectors.where("false")).search(vectors, 3).collect() == []
 
 
-def test_scores_that_could_overflow_are_refused(spark):
-    with pytest.raises(Exception, match="smaller scale"):
-        PivotIndex(small_frame(spark, [(1, [2**40])], SCHEMA))
+def test_huge_components_are_scored_exactly(spark):
+    rows = [(0, [64, 0]), (1, [32, 32]), (2, [6_400_000_000, 0]), (3, [2**100, -(2**100)])]
+    rows += [(4, [2**55, 1]), (5, [-(2**90), 0])]
+    doubles = [(n, list(map(float, vector))) for n, vector in rows]
+    vectors = small_frame(spark, doubles, "id long, vector array<double>")
+    index = PivotIndex(vectors)
+    found = index.search(vectors.where("id = 1"), 4).collect()
+    assert sorted(found) == brute_force(rows, rows[1:2], 4)
+    with pytest.raises(Exception, match="no long holds a score"):
+        index.search(vectors.where("id = 1"), 5).collect()
+
+
+def test_long_vectors_widen_no_other_and_count_whole(spark):
+    rows = [(n, [n % 7, n % 5]) for n in range(100)] + [(n, [n - 99] * 5000) for n in (100, 101)]
+    vectors = small_frame(spark, rows, SCHEMA)
+    index = PivotIndex(vectors)
+    assert index.entries.agg(F.sum(F.size("vector"))).first()[0] == 10_200
+    found = index.search(vectors.where("id >= 99"), 3).collect()
+    assert sorted(found) == brute_force(rows, rows[99:], 3)
 
 
 def test_quantizing_rounds_down_and_marks_bad_components(spark):
