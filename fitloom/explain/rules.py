@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fitloom.features.steps import feature_array
 from fitloom.functions.columns import column, literal
-from fitloom.models.trees import LEAF, Trees
+from fitloom.models.nodes import LEAF
+from fitloom.models.trees import Trees
 from fitloom.runtime import small_frame
 
 

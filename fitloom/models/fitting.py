@@ -7,8 +7,9 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.features.steps import Assemble, DropColumns, Step, feature_array
+from fitloom.features.steps import Assemble, Constant, DropColumns, feature_array
 from fitloom.functions.columns import column
+from fitloom.models.forests import ForestLearner, grow_forest
 from fitloom.runtime import materialize
 
 MIN_TASKS = 4
@@ -47,7 +48,8 @@ def fit_model(
 ) -> PipelineModel:
     """Fit a learner on number and array columns. The model reads those columns and adds `output`.
 
-    Without training rows, or without inputs, the model predicts the mean label, if there is one.
+    A random forest comes back as a `Forest`, whose nodes are a table. Without training rows, or
+    without inputs, the model predicts the mean label, if there is one.
     """
     if input_width(train, features) == 0:
         mean = train.agg(F.avg(column(label))).first()[0]
@@ -55,12 +57,20 @@ def fit_model(
     assemble = Assemble(columns=list(features))
     learner = estimator.copy().setLabelCol("_label").setPredictionCol(output)
     rows = assemble.transform(train).withColumn("_label", column(label).cast("double"))
+    if isinstance(learner, ForestLearner):
+        weights = [learner.getWeightCol()] if learner.isSet("weightCol") else []
+        rows = materialize(rows.select("features", "_label", *weights))
+        n_rows = rows.count()
+        return PipelineModel([grow_forest(learner, _merged(rows, n_rows), n_rows, features)])
     fitted = learner.fit(rows.drop(output))
     return PipelineModel([assemble, fitted, DropColumns(columns=["features", "rawPrediction"])])
 
 
-class Constant(Step):
-    """Predict `value` in the column `output`."""
+def _merged(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Checkpoint rows in full tasks, in an order that depends only on their present layout.
 
-    def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.state["output"], F.lit(self.state["value"]).cast("double"))
+    The fits of a forest run side by side, and each pays for every node once per partition.
+    """
+    numbered = rows.withColumn("_order", F.monotonically_increasing_id())
+    placed = numbered.repartition(math.ceil(n_rows / ROWS_PER_TASK), "_order")
+    return materialize(placed.sortWithinPartitions("_order").drop("_order"))

@@ -50,7 +50,8 @@ def linear_regression(
     """One row per group and named penalty: `model`, `intercept`, `weights` and `train_rmse`.
 
     One aggregation reduces each group, however large, to its means and covariances. All penalties
-    are solved from those on the executors. The intercept is never penalised.
+    are solved from those on the executors. The intercept is never penalised. A fit that does not
+    converge is an error.
     """
     penalties = dict(penalties or {"plain": PLAIN})
     names = [quoted(name) for name in (*features, label)]
@@ -124,7 +125,12 @@ def _minimise(covariance: np.ndarray, n: float, penalty: Penalty) -> np.ndarray:
         unmet = np.abs(target - curvature @ exact)[~active]
         if np.array_equal(np.sign(exact), signs) and np.all(unmet <= l1 * (1 + 1e-9)):
             return exact
-    return weights
+        # With collinear features many weights are optimal, and the solved ones may not be these.
+        pulls = target - curvature @ weights
+        unrest = np.where(active, np.abs(pulls - l1 * signs), np.abs(pulls) - l1)
+        if unrest.max() <= 1e-9 * max(l1, np.abs(target).max()):
+            return weights
+    raise RuntimeError(f"the penalised weights did not converge in {_MAX_SWEEPS:,} sweeps")
 
 
 class LogisticModel(Step):

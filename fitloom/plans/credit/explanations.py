@@ -12,12 +12,13 @@ from fitloom.explain.attributions import (
 )
 from fitloom.explain.dependence import partial_dependence, partial_dependence_2d, quantile_grid
 from fitloom.explain.rules import tree_rules
-from fitloom.explain.shapley import sampled_attributions
+from fitloom.explain.shapley import kernel_attributions
 from fitloom.explain.tree_shapley import tree_attributions
 from fitloom.models.fitting import fit_model
+from fitloom.models.forests import Forest
 from fitloom.models.learners import FULL_DEPTH, forest_regressor, tree_regressor
 from fitloom.models.linear import LogisticModel
-from fitloom.models.trees import NodeTable, Trees
+from fitloom.models.trees import Trees
 from fitloom.operators.splits import held_out_rows, split_random, training_rows
 from fitloom.plans.catalog import job
 from fitloom.plans.credit.data import (
@@ -32,6 +33,8 @@ from fitloom.plans.credit.data import (
 from fitloom.runtime import concurrently, materialize
 from fitloom.sources.outputs import OutputFolder
 
+PREDICTIONS_PER_APPLICANT = 512
+
 
 @job
 def credit_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def credit_forest_attributions(
     Publishes the explained forest, with the row counts of its nodes, as `model`.
     """
     train, valid = decided_applications(spark, data_dir, holdout=0.25)
-    forest = NodeTable.of(spark, approval_forest(train, max_depth), FEATURES)
+    forest = Forest.of(spark, approval_forest(train, max_depth), FEATURES)
     OutputFolder(spark, output_dir).write_model("model", forest)
     return per_feature(tree_attributions(forest, valid, ID)).select(
         ID,
@@ -117,7 +120,7 @@ def credit_forest_reasons(
     Publishes the `summary` of all attributions, and income's `dependence` on home ownership.
     """
     train, valid = decided_applications(spark, data_dir, holdout=0.25)
-    forest = NodeTable.of(spark, approval_forest(train, max_depth), FEATURES)
+    forest = Forest.of(spark, approval_forest(train, max_depth), FEATURES)
     explained = materialize(tree_attributions(forest, valid, ID))
     of_income = per_feature(explained).where(F.col("feature") == "income")
     dependence = attribution_dependence(of_income, valid, ID, "income", "owns_home")
@@ -131,9 +134,8 @@ def credit_forest_reasons(
 def model_agnostic_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate held-out applicants' Shapley values by treating the scorecard as a black box."""
     applications = split_random(complete_applications(spark, data_dir), ID, holdout=0.25)
-    explained = sampled_attributions(
-        scorecard(), held_out_rows(applications), training_rows(applications), ID, FEATURES
-    )
+    sides = held_out_rows(applications), training_rows(applications)
+    explained = kernel_attributions(scorecard(), *sides, ID, FEATURES, PREDICTIONS_PER_APPLICANT)
     return per_feature(explained).select(
         ID, "feature", "attribution", "base_value", F.col("prediction").alias("probability")
     )

@@ -8,10 +8,10 @@ from fitloom.features.imputation import ImputeNumeric
 from fitloom.functions.aggregates import mse
 from fitloom.models import selection
 from fitloom.models.boosting import Boosting, boost
-from fitloom.models.fitting import fit_model, training_layout
-from fitloom.models.learners import FULL_DEPTH, tree_regressor
+from fitloom.models.fitting import training_layout
+from fitloom.models.frontier import grow_best_first
+from fitloom.models.search import holdout_error
 from fitloom.models.stopping import EarlyStopping
-from fitloom.models.trees import NodeTable, Trees
 from fitloom.operators.frames import drop_null_rows
 from fitloom.operators.profile import low_cardinality_columns
 from fitloom.operators.splits import SPLIT, held_out_rows, training_rows
@@ -35,29 +35,27 @@ LEAF_BUDGETS = (5, 25, 50, 100, 250, 500)
 
 @job
 def house_tree_size_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = FULL_DEPTH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Find the leaf budget between underfitting and overfitting, and publish that tree as `model`.
 
-    One deep tree is grown, and every budget is cut from it. The published tree uses all houses.
+    One tree is grown for the largest budget, and the others are cut from it. The published tree is
+    grown anew on all houses.
     """
     usable = drop_null_rows(priced_houses(spark, data_dir, holdout=0.25), TREE_FEATURES)
     priced = training_layout(usable, ["house_id"], [*TREE_FEATURES, PRICE, SPLIT])
     train, valid = training_rows(priced), held_out_rows(priced)
-
-    def grow(rows: DataFrame) -> Trees:
-        model = fit_model(tree_regressor(max_depth, bins=128), rows, TREE_FEATURES, PRICE)
-        return NodeTable.of(spark, model, TREE_FEATURES).top(max(LEAF_BUDGETS))
-
-    searched, final = concurrently(spark, grow, [train, priced])
+    searched = grow_best_first(train, TREE_FEATURES, PRICE, max(LEAF_BUDGETS))
 
     def trial(budget: int) -> tuple[tuple, float | None]:
         tree = searched.pruned(budget)
         train_mse = tree.transform(train).agg(mse(PRICE, "prediction")).first()[0]
-        return (budget, tree.n_leaves, train_mse), selection.holdout_error(tree, valid, PRICE)
+        return (budget, tree.n_leaves, train_mse), holdout_error(tree, valid, PRICE)
 
     errors = dict(concurrently(spark, trial, LEAF_BUDGETS))
-    OutputFolder(spark, output_dir).write_model("model", final.pruned(selection.lowest(errors)[0]))
+    best, *_ = selection.lowest(errors)
+    final = grow_best_first(priced, TREE_FEATURES, PRICE, best).pruned(best)
+    OutputFolder(spark, output_dir).write_model("model", final)
     keys = "max_leaves int, n_leaves int, train_mse double"
     scores = selection.scoreboard(errors, keys, train, valid, PRICE)
     shared = "n_train", "n_valid", "baseline_mae"

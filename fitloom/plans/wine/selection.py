@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fitloom.features.imputation import ImputeNumeric
 from fitloom.models.fitting import training_layout
 from fitloom.models.learners import FULL_DEPTH, boosted_regressor, forest_regressor
+from fitloom.models.search import Search, fold_sides
 from fitloom.models.selection import cross_validate, lowest, mean_errors, pipeline_candidate
 from fitloom.operators.splits import assign_folds
 from fitloom.plans.catalog import job
@@ -43,11 +44,12 @@ def wine_model_cross_validation(
     folded = training_layout(assign_folds(graded, [ID], FOLDS), [ID])
     if folded.count() < FOLDS:
         folded = folded.limit(0)
-    errors, predicted = cross_validate(candidates, folded, FOLDS, QUALITY)
+    output = OutputFolder(spark, output_dir)
+    search = Search(fold_sides(folded, FOLDS), ID, QUALITY, output, [max_depth, boosted_trees])
+    errors, predicted = cross_validate(candidates, search)
 
     means = mean_errors(errors)
     scores = [(name, *fold, means[name]) for name in errors for fold in enumerate(errors[name])]
     report = small_frame(spark, scores, "model string, fold int, mae double, mean_mae double")
-    OutputFolder(spark, output_dir).write_table("errors", report)
-    columns = [ID, "fold", QUALITY, *(f"{name}_prediction" for name in learners)]
-    return predicted.select(*columns, F.lit(lowest(means)).alias("best_model"))
+    output.write_table("errors", report)
+    return predicted.withColumn("best_model", F.lit(lowest(means)))

@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -88,6 +89,28 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+class Allowance:
+    """An amount of the application's memory that threads wait for and give back."""
+
+    def __init__(self, limit: int):
+        self.limit = self._free = limit
+        self._changed = threading.Condition()
+
+    @contextmanager
+    def share(self, amount: int) -> Iterator[None]:
+        """Hold `amount` for a while. Whoever asks for more than the limit gets all of it."""
+        amount = min(amount, self.limit)
+        with self._changed:
+            self._changed.wait_for(lambda: self._free >= amount)
+            self._free -= amount
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._free += amount
+                self._changed.notify_all()
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a model-sized table; fails rather than fetch or return only part of a big one."""
     rows = df.limit(limit + 1).collect()

@@ -1,5 +1,6 @@
 """Explanations against their definitions."""
 
+import functools
 import itertools
 import math
 
@@ -8,13 +9,15 @@ import pytest
 from pyspark.ml.feature import SQLTransformer
 
 from fitloom.explain.attributions import explain_rows
+from fitloom.explain.coalitions import plan_trials
 from fitloom.explain.dependence import partial_dependence
 from fitloom.explain.permutation import permutation_importance
-from fitloom.explain.shapley import linear_attributions, sampled_attributions
-from fitloom.explain.tree_shapley import tree_attributions
+from fitloom.explain.shapley import kernel_attributions, linear_attributions
+from fitloom.explain.tree_shapley import TreeWalk, tree_attributions
 from fitloom.models.fitting import fit_model
-from fitloom.models.learners import forest_classifier, forest_regressor
-from fitloom.models.trees import LEAF, NodeTable, Trees
+from fitloom.models.forests import Forest
+from fitloom.models.learners import boosted_regressor, forest_classifier, forest_regressor
+from fitloom.models.nodes import LEAF, TreeBlock
 
 FEATURES = ["a", "b", "c", "unused"]
 
@@ -33,99 +36,152 @@ def formula(prediction: str) -> SQLTransformer:
 
 def shapley_values(worth) -> np.ndarray:
     """Each feature's mean contribution over all orders of arrival."""
-    values = np.zeros(len(FEATURES))
+    values, once = np.zeros(len(FEATURES)), functools.cache(lambda known: worth(tuple(known)))
     for order in itertools.permutations(range(len(FEATURES))):
         for place, feature in enumerate(order):
-            values[feature] += worth(order[: place + 1]) - worth(order[:place])
+            values[feature] += once(frozenset(order[: place + 1])) - once(frozenset(order[:place]))
     return values / math.factorial(len(FEATURES))
 
 
-def expected_output(trees: Trees, node: int, point: list[float], known: tuple[int, ...]) -> float:
-    nodes = trees.nodes
-    feature, children = nodes["feature"][node], (nodes["left"][node], nodes["right"][node])
+def expected_output(trees: TreeBlock, node: int, point, known: tuple[int, ...]) -> np.ndarray:
+    feature, children = trees.feature[node], trees.children[node]
     if feature == LEAF:
-        return nodes["value"][node]
-    outputs = [expected_output(trees, child, point, known) for child in children]
+        return trees.value[node]
     if feature in known:
-        return outputs[point[feature] > nodes["threshold"][node]]
-    return np.average(outputs, weights=[nodes["n_rows"][child] for child in children])
+        goes_right = int(point[feature] > trees.threshold[node])
+        return expected_output(trees, children[goes_right], point, known)
+    outputs = [expected_output(trees, child, point, known) for child in children]
+    return trees.n_rows[children] @ outputs / trees.n_rows[children].sum()
 
 
-@pytest.mark.parametrize("n_explained", [4, 512])
-def test_tree_attributions_are_exact_shapley_values(spark, rows, n_explained):
-    forest = forest_regressor(2, max_depth=4, features_per_split="all")
-    trees = Trees.of(spark, fit_model(forest, rows, FEATURES, "y"), FEATURES)
-    explained = tree_attributions(trees, rows.where(f"id < {n_explained}"), "id").collect()
-    for row in explained[:4]:
+def assert_exact_for_trees(forest: Forest, explained: list) -> None:
+    trees = TreeBlock.of(forest.nodes.toArrow())
+    for row in explained:
         point = [entry.feature_value for entry in row.attributions]
 
-        def worth(known, point=point):
-            return sum(expected_output(trees, root, point, known) for root in trees.state["roots"])
+        def worth(known, point=point, output=row.output):
+            each = [expected_output(trees, root, point, known) for root in trees.roots]
+            return np.mean(each, axis=0)[output]
 
         found = [entry.attribution for entry in row.attributions]
         np.testing.assert_allclose(found, shapley_values(worth), atol=1e-12)
         assert (row.base_value, row.prediction) == pytest.approx((worth(()), worth((0, 1, 2, 3))))
 
 
-def test_a_forest_too_large_to_collect_is_explained_in_blocks(spark, rows, monkeypatch, tmp_path):
-    model = fit_model(forest_regressor(2, features_per_split="all"), rows, FEATURES, "y")
-    trees = Trees.of(spark, model, FEATURES)
-    monkeypatch.setattr("fitloom.models.trees.MAX_NODES", 10)
-    monkeypatch.setattr("fitloom.explain.tree_shapley.LEAVES_PER_TASK", 50)
-    monkeypatch.setattr("fitloom.explain.tree_shapley.POINTS_PER_TASK", 2)
-    NodeTable.of(spark, model, FEATURES).save(str(tmp_path))
-    table, some = NodeTable.load(spark, str(tmp_path)), rows.where("id < 5")
-    explained = tree_attributions(table, some.union(some), "id").collect()
-    assert sorted(row.id for row in explained) == sorted([*range(5)] * 2)
-    for row in explained:
-        point = [entry.feature_value for entry in row.attributions]
+def random_tree(n_leaves: int, random) -> TreeBlock:
+    """Splits that repeat features and thresholds, over leaves with two outputs."""
+    size = 2 * n_leaves - 1
+    feature, children = np.full(size, LEAF), np.repeat(np.arange(size), 2).reshape(-1, 2)
+    n_rows, leaves = random.integers(1, 9, size).astype(float), [0]
+    for child in range(1, size, 2):
+        node = leaves.pop(random.integers(len(leaves)))
+        feature[node], children[node] = random.integers(3), [child, child + 1]
+        leaves += [child, child + 1]
+    for node in np.flatnonzero(feature != LEAF)[::-1]:
+        n_rows[node] = n_rows[children[node]].sum()
+    thresholds, values = random.integers(20, size=size) / 1.0, random.normal(size=(size, 2))
+    return TreeBlock(np.array([0]), feature, thresholds, children, values, n_rows)
+
+
+@pytest.mark.parametrize("n_leaves", [1, 2, 9, 60])
+def test_the_recursive_pass_equals_enumeration_in_batches_of_any_size(n_leaves, monkeypatch):
+    monkeypatch.setattr("fitloom.explain.tree_shapley._CELLS_PER_BATCH", 400)
+    random = np.random.default_rng(n_leaves)
+    tree, points = random_tree(n_leaves, random), random.integers(-1, 21, (300, 4)) / 1.0
+    found = TreeWalk(tree, 0, 4).attributions(points)
+    for point, own in zip(points[::30], found[::30], strict=True):
+        expected = shapley_values(lambda known, at=point: expected_output(tree, 0, at, known)[1])
+        np.testing.assert_allclose(own[:, 1], expected, atol=1e-12)
+
+
+def test_ten_times_the_rows_make_few_more_groups():
+    random = np.random.default_rng(1)
+    walks = [TreeWalk(tree, 0, 4) for tree in [random_tree(200, random)] * 2]
+    for walk, n_points in zip(walks, (2_000, 20_000), strict=True):
+        walk.attributions(random.uniform(0, 20, (n_points, 4)))
+    assert walks[1].n_groups < 3 * walks[0].n_groups < 0.15 * 200 * 2_000
+
+
+@pytest.mark.parametrize(
+    ("learner", "label", "n_outputs"),
+    [(forest_classifier, "grade", 3), (boosted_regressor, "y", 1)],
+)
+def test_all_outputs_get_exact_shapley_values_in_one_pass(spark, rows, learner, label, n_outputs):
+    graded = rows.selectExpr("*", "int(y > -1) + int(y > 1) AS grade")
+    forest = Forest.of(spark, fit_model(learner(2, max_depth=4), graded, FEATURES, label), FEATURES)
+    explained = sorted(tree_attributions(forest, rows, "id").collect())
+    assert [row[:2] for row in explained] == list(itertools.product(range(512), range(n_outputs)))
+    assert_exact_for_trees(forest, explained[:6])
 
-        def worth(known, point=point):
-            return sum(expected_output(trees, root, point, known) for root in trees.state["roots"])
 
-        found = [entry.attribution for entry in row.attributions]
-        np.testing.assert_allclose(found, shapley_values(worth), atol=1e-12)
-        assert (row.base_value, row.prediction) == pytest.approx((worth(()), worth((0, 1, 2, 3))))
+def test_a_stored_forest_is_explained_in_blocks(spark, rows, monkeypatch, tmp_path):
+    model = fit_model(forest_regressor(2, features_per_split="all"), rows, FEATURES, "y")
+    monkeypatch.setattr("fitloom.explain.tree_shapley.BLOCK_NODES", 50)
+    Forest.of(spark, model, FEATURES).save(str(tmp_path / "forest"))
+    forest, some = Forest.load(str(tmp_path / "forest")), rows.where("id < 3")
+    explained = sorted(tree_attributions(forest, some.union(some), "id").collect())
+    assert len(explained) == 6 and explained[::2] == explained[1::2]
+    assert_exact_for_trees(forest, explained[::2])
 
 
-def test_a_single_leaf_attributes_nothing(rows):
-    leaf = Trees.constant(FEATURES, 0.25)
+def test_a_single_leaf_attributes_nothing(spark, rows):
+    leaf = Forest.constant(spark, FEATURES, 0.25)
     row = tree_attributions(leaf, rows.where("id = 0"), "id").first()
     assert row.base_value == row.prediction == 0.25
     assert {entry.attribution for entry in row.attributions} == {0}
     assert tree_attributions(leaf, rows.where("id < 0"), "id").isEmpty()
 
 
-def test_sampled_attributions_share_out_an_interaction(rows):
-    model, background = formula("3 * a + 2 * b * c"), rows.toPandas()[FEATURES].to_numpy()
-    explained = sampled_attributions(model, rows.where("id < 3"), rows, "id", FEATURES, walks=1024)
-    for row in explained.collect():
+@pytest.mark.parametrize("n_features", range(1, 7))
+def test_the_kernel_solve_of_all_coalitions_gives_shapley_values(n_features):
+    worths = np.random.default_rng(n_features).normal(size=2**n_features)
+    trials, bits = plan_trials(n_features, 1, 31), 2 ** np.arange(n_features)
+    differences = worths[trials.members @ bits] - worths[~trials.members @ bits]
+    expected = np.zeros(n_features)
+    for order in map(list, itertools.permutations(range(n_features))):
+        expected[order] += np.diff(worths[np.cumsum([0, *bits[order]])])
+    expected /= math.factorial(n_features)
+    found = differences @ trials.credits + (worths[-1] - worths[0]) * trials.shares
+    np.testing.assert_allclose(found, expected, atol=1e-12)
+
+
+def test_sampled_coalitions_are_exact_for_interactions_of_two_features():
+    trials, pairs = plan_trials(30, 1000, 200), np.random.default_rng(0).normal(size=(30, 30))
+    sides = trials.members, ~trials.members
+    inside, outside = (((side @ pairs) * side).sum(axis=1) for side in sides)
+    found = (inside - outside) @ trials.credits + pairs.sum() * trials.shares
+    np.testing.assert_allclose(found, (pairs + pairs.T).sum(axis=0) / 2, atol=1e-9)
+    assert len(trials.members) < 230
+
+
+def test_kernel_attributions_of_a_trained_forest_equal_enumeration(spark, rows):
+    model = fit_model(forest_regressor(2, 5, features_per_split="all"), rows, FEATURES, "y")
+    trees = TreeBlock.of(model.stages[0].nodes.toArrow())
+    points = rows.toPandas()[FEATURES].to_numpy()
+    sides = rows.where("id >= 509"), rows.where("id < 40")
+    explained = kernel_attributions(model, *sides, "id", FEATURES).collect()
+    assert len(explained) == 3
+    for row in explained:
 
-        def worth(known, point=background[row.id]):
-            a, b, c, _ = np.where(np.isin(range(4), known), point, background).T
-            return np.mean(3 * a + 2 * b * c)
+        def worth(known, point=points[row.id]):
+            mixed = np.where(np.isin(range(4), known), point, points[:40])
+            return trees.summed_values(mixed).mean() / 2
 
         found = [entry.attribution for entry in row.attributions]
         np.testing.assert_allclose(found, shapley_values(worth), atol=1e-9)
 
 
-def test_any_background_row_can_start_a_walk(spark):
-    background = spark.range(8).selectExpr("id", "double(id) AS a", "double(-id) AS b")
-    origin = spark.range(200).selectExpr("id", "0D AS a", "0D AS b")
-    model = formula("a + b")
-    explained = sampled_attributions(model, origin, background, "id", ["a", "b"], walks=1)
-    assert {row.attributions[1].attribution for row in explained.collect()} == set(range(8))
-
-
-def test_a_classifier_is_read_as_one_model_per_class(spark, rows):
-    graded = rows.selectExpr("*", "int(y > -1) + int(y > 1) AS grade")
-    forest = fit_model(forest_classifier(3, max_depth=4), graded, FEATURES, "grade")
-    expected = [row.probability.toArray() for row in forest.transform(rows).collect()]
-    found = [
-        trees.transform(rows).toPandas().prediction
-        for trees in Trees.per_class(spark, forest, FEATURES)
-    ]
-    np.testing.assert_allclose(np.transpose(found), expected, atol=1e-12)
+def test_equal_rows_are_explained_once_and_the_whole_background_counts(spark, monkeypatch):
+    monkeypatch.setattr("fitloom.explain.shapley._BROADCAST_DRAWS", 0)
+    monkeypatch.setattr("fitloom.explain.shapley.ROWS_PER_PANEL", 1)
+    background = spark.range(1000).selectExpr("id", "id * id AS a", "if(id < 10, NULL, 'x') AS b")
+    repeated = spark.range(200).selectExpr("id", "id % 2 AS a", "string(NULL) AS b")
+    model = formula("a + if(b IS NULL, 100D, 0D)")
+    explained = kernel_attributions(model, repeated, background, "id", ["a", "b"], 4).collect()
+    assert len(explained) == 200 and len({tuple(row.attributions) for row in explained}) == 2
+    for row in explained:
+        expected = [row.id % 2 - np.square(range(1000)).mean(), 99]
+        assert [entry.attribution for entry in row.attributions] == pytest.approx(expected)
 
 
 def test_reasons_are_ordered_by_size_then_name(rows):

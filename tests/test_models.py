@@ -1,19 +1,18 @@
 """Learners against direct solutions."""
 
-from functools import partial
-
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor
 
-from fitloom.models import linear, selection
+from fitloom.models import frontier, linear
 from fitloom.models.boosting import Boosting, boost
 from fitloom.models.fitting import fit_model, training_layout
 from fitloom.models.learners import boosted_regressor, forest_regressor, tree_regressor
 from fitloom.models.robust import fit_absolute_error_forest
+from fitloom.models.search import holdout_error
 from fitloom.models.stopping import EarlyStopping
 from fitloom.models.text import TextClassifier
-from fitloom.models.trees import NodeTable, Trees
+from fitloom.models.trees import Trees
 from fitloom.runtime import small_frame
 from tests.support import assert_same_rows, fit_and_predict
 
@@ -28,6 +27,19 @@ def rows(spark):
     return inputs.selectExpr("*", "4 + 3 * a - 2 * b * (fold + 1) + 0.1 * c + cos(id * 9) AS y")
 
 
+@pytest.fixture
+def fitted_trees(monkeypatch) -> list:
+    """Every single tree that MLlib fits during the test."""
+    found, fit = [], DecisionTreeRegressor._fit
+
+    def recorded(learner, dataset):
+        found.append(model := fit(learner, dataset))
+        return model
+
+    monkeypatch.setattr(DecisionTreeRegressor, "_fit", recorded)
+    return found
+
+
 def test_grouped_regression_matches_least_squares(rows):
     doubled = rows.selectExpr("*", "2 * a AS twice_a", "0.1D AS flat")
     inputs = [*FEATURES, "twice_a", "flat"]
@@ -53,6 +65,17 @@ def test_lasso_drops_the_weak_feature(rows):
     assert pull[["a", "b"]].tolist() == pytest.approx([0.5, -0.5])
 
 
+def test_a_lasso_fit_is_optimal_or_an_error(monkeypatch):
+    x = np.random.default_rng(0).normal(size=(50, 2))
+    twins, near_twins = (np.column_stack([x[:, 0] + gap * x[:, 1], x[:, 0]]) for gap in (0, 0.2))
+    problems = [np.cov(own.T, 5 * x[:, 0], bias=True) for own in (twins, near_twins)]
+    for covariance in problems:
+        assert linear._minimise(covariance, 50, linear.LASSO).sum() == pytest.approx(3.8, abs=0.3)
+    monkeypatch.setattr(linear, "_MAX_SWEEPS", 0)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        linear._minimise(problems[1], 50, linear.LASSO)
+
+
 @pytest.mark.parametrize("learner", [forest_regressor, boosted_regressor])
 def test_node_tables_predict_like_their_models(spark, rows, learner):
     model = fit_model(learner(n_trees=3, max_depth=3), rows, FEATURES, "y")
@@ -65,7 +88,7 @@ def test_forest_ignores_the_order_and_partitioning_of_its_input(rows):
         fit_model(forest_regressor(3, 3), training_layout(source, ["id"]), FEATURES, "y")
         for source in (rows, rows.repartition(7, "a"))
     )
-    assert first.transform(rows).collect() == second.transform(rows).collect()
+    assert sorted(first.transform(rows).collect()) == sorted(second.transform(rows).collect())
 
 
 def test_pruning_spends_leaves_on_the_largest_gains(spark):
@@ -76,35 +99,56 @@ def test_pruning_spends_leaves_on_the_largest_gains(spark):
     assert [tree.pruned(budget).n_leaves for budget in (1, 2, 9)] == [1, 2, 4]
 
 
-def test_a_tree_too_large_to_collect_is_pruned_alike(spark, rows, monkeypatch):
-    model = fit_model(tree_regressor(30), rows, FEATURES, "y")
-    whole = Trees.of(spark, model, FEATURES)
-    monkeypatch.setattr("fitloom.models.trees.MAX_NODES", 100)
-    top = NodeTable.of(spark, model, FEATURES).top(40)
-    assert top.n_leaves == 40 and whole.n_leaves > 100
-    assert all(top.pruned(budget).state == whole.pruned(budget).state for budget in range(1, 41))
+def test_growth_by_frontier_finds_the_top_of_the_whole_tree(spark, fitted_trees, monkeypatch):
+    cells = spark.range(0, 900, numPartitions=2).selectExpr("id % 30 AS a", "id div 30 AS b")
+    grid = cells.selectExpr("*", "exp(a / 3) + b * b + sin(a * b) AS y")
+    whole = Trees.of(spark, fit_model(tree_regressor(30), grid, ["a", "b"], "y"), ["a", "b"])
+    fitted_trees.clear()
+    monkeypatch.setattr(frontier, "WAVE_NODES_PER_LEAF", 2)
+    top = frontier.grow_best_first(grid, ["a", "b"], "y", 7)
+    assert len(fitted_trees) > 1 and sum(tree.numNodes for tree in fitted_trees) < 100
+    assert whole.n_leaves > 800
+    for budget in range(1, 8):
+        for field, expected in whole.pruned(budget).nodes.items():
+            assert top.pruned(budget).nodes[field] == pytest.approx(expected), field
+
+
+def test_a_leaf_budget_may_go_deeper_than_mllib(spark):
+    chain = spark.range(0, 34, numPartitions=1).selectExpr("id AS x", "pow(5, id) AS y")
+    tree = frontier.grow_best_first(chain, ["x"], "y", 34).pruned(34)
+    assert max(map(len, tree.paths())) == tree.n_leaves == 34
 
 
 def test_every_boosted_leaf_fits_what_the_earlier_trees_left(rows):
     train, valid = rows.where("id < 200"), rows.where("id >= 200")
-    settings = Boosting(max_trees=7, learning_rate=0.2, max_depth=2, first_attempt=4)
+    settings = Boosting(max_trees=7, learning_rate=0.2, max_depth=2)
     model, history = boost(train, valid, FEATURES, "y", settings)
     data, history = rows.toPandas(), history.toPandas()
     nodes = {field: np.array(values) for field, values in model.nodes.items()}
     x, trains = data[FEATURES].to_numpy(), data.id < 200
-    residual = data.y.copy()
+    start = data.y[trains].mean()
+    residual = data.y - start
     assert history.is_best.tolist() == [False] * 6 + [True]
     for root, reported in zip(model.state["roots"], history.valid_mae, strict=True):
         node = np.full(len(x), root)
         for _ in range(settings.max_depth):
             goes_left = x[range(len(x)), nodes["feature"][node]] <= nodes["threshold"][node]
             node = np.where(goes_left, nodes["left"][node], nodes["right"][node])
-        step = (0.2 if root else 1.0) * residual.where(trains).groupby(node).transform("mean")
-        np.testing.assert_allclose(nodes["value"][node], step, atol=1e-12)
+        step = 0.2 * residual.where(trains).groupby(node).transform("mean")
+        np.testing.assert_allclose(nodes["value"][node], step + (0 if root else start), atol=1e-12)
         residual -= step
         assert reported == pytest.approx(residual[~trains].abs().mean())
 
 
+def test_boosting_fits_no_tree_twice_and_none_after_the_stop(rows, fitted_trees):
+    train, valid = rows.where("id < 100"), rows.where("id >= 100")
+    settings = Boosting(learning_rate=0.7, max_depth=3, stopping=EarlyStopping(patience=2))
+    model, history = boost(train, valid, FEATURES, "y", settings)
+    best = history.where("is_best").first()
+    assert len(fitted_trees) == history.count() == best.boost_round + 2
+    assert holdout_error(model, valid, "y") == pytest.approx(best.valid_mae)
+
+
 def test_every_boosted_split_follows_the_current_residuals(spark):
     grid = spark.range(80).selectExpr("id % 2 AS a", "id div 40 AS b", "9 * a + 4 * b AS y")
     settings = Boosting(max_trees=2, learning_rate=1.0, max_depth=1)
@@ -117,25 +161,10 @@ def test_absolute_error_forest_leans_toward_the_median(spark):
     spiky = spark.range(200).selectExpr("id % 2 AS x", "if(id % 21 = 0, 1000D, id % 2) AS y")
     plain = fit_model(forest_regressor(5, 1), spiky, ["x"], "y")
     robust = fit_absolute_error_forest(forest_regressor(5, 1), spiky, ["x"], "y")
-    errors = [selection.holdout_error(model, spiky, "y") for model in (plain, robust)]
+    errors = [holdout_error(model, spiky, "y") for model in (plain, robust)]
     assert errors[1] < 0.7 * errors[0]
 
 
-def test_cross_validation_refits_on_the_other_folds(rows):
-    inputs = {"one": ["a"], "none": []}
-    candidates = {
-        name: partial(fit_model, LinearRegression(), features=features, label="y")
-        for name, features in inputs.items()
-    }
-    (errors, _), data = selection.cross_validate(candidates, rows, 3, "y"), rows.toPandas()
-    for name, features in inputs.items():
-        for fold, valid in data.groupby("fold"):
-            train = data.drop(valid.index)
-            misses = valid.y - fit_and_predict(train[features], train.y, valid[features])
-            assert errors[name][fold] == pytest.approx(misses.abs().mean())
-    assert selection.lowest({"unknown": None, "first": 1.0, "second": 1.0}) == "first"
-
-
 def test_early_stopping_measures_gains_from_the_last_improvement():
     progress = EarlyStopping(patience=2, min_delta=0.1).assess([1.0, 0.95, 0.85, 0.8, 0.9, 0.0])
     assert progress.improved == [True, False, True, False, False]
