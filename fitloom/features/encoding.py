@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.features.steps import Step
-from fitloom.functions.categories import bucketize, even_boundaries, vocabulary_encode
+from fitloom.functions.categories import bucketize, even_boundaries, map_values, vocabulary_encode
 from fitloom.functions.columns import column
 from fitloom.operators.joins import LookupTable
 from fitloom.operators.profile import MAX_LEVELS, distinct_values
@@ -50,6 +50,14 @@ class Indicate(Step):
         )
 
 
+class Recode(Step):
+    """Replace the values of `column` as `mapping` says, and all others by null."""
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        name = self.state["column"]
+        return df.withColumn(name, map_values(name, self.state["mapping"]))
+
+
 class EvenBuckets(Estimator):
     """Add `<name>_bucket` per column, with boundaries `step` apart over its training range."""
 

@@ -1,51 +1,38 @@
-"""Data-parallel training by periodic averaging (Stich 2019; Yu, Jin and Yang 2019).
+"""Data-parallel training by local steps and an outer step (Stich 2019; Chen and Huo 2016).
 
 Rows are dealt by id into blocks of about `sync_steps` batches, which are stored as packed matrices
 in the shared folder. A round is one Spark job: each of `shards` tasks trains on one block from the
-same weights and optimizer state, and a tree of tasks averages both. An epoch has as many rounds as
-its rows fill, so more rows mean more rounds and never a different method. The same jobs score the
-previous epoch, and serve all the networks that are trained together. Blocks and random draws depend
-only on the rows and the settings, so a retried task, a restarted job and a different cluster all
-give the same model.
+same weights and optimizer state, a tree of tasks averages both, and the outer step makes up for
+the steps that the shards shared. An epoch has as many rounds as its rows fill, so more rows mean
+more rounds and never a different method. The same jobs score the previous epoch, and serve all the
+networks that are trained together. Blocks and random draws depend only on the rows, the settings
+and the number of shards, so a retried task and a restarted job give the same model.
 """
 
 import math
 from collections.abc import Callable, Mapping
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.arrow import to_matrix, to_vector
 from fitloom.functions.columns import ColumnOrName, column
-from fitloom.functions.draws import random_block
 from fitloom.networks import shard
-from fitloom.networks.model import FittedNetwork
-from fitloom.networks.spec import SHARDS, Network
+from fitloom.networks.embeddings import VectorTable
+from fitloom.networks.model import FittedNetwork, Snapshot
+from fitloom.networks.rounds import Order, run_round, store_rounds
+from fitloom.networks.spec import Network
 from fitloom.operators.splits import SPLIT, TRAIN
-from fitloom.runtime import fresh_folder
 from fitloom.sources.outputs import OutputFolder
-from fitloom.sources.storage import Storage
 
-# Weights travel to every task in every round.
+SHARDS_SETTING = "spark.fitloom.shards"
+# The layers' weights travel to every task in every round. Embeddings do not, and do not count.
 MAX_PARAMETERS = 20_000_000
-# No task, and not the application either, ever receives more partial results than this.
-FAN_IN = 8
 
-_BLOCK_DDL = "block int, columns int, train binary, valid binary"
-_PARTIAL = pa.schema({"slot": pa.int32(), "states": pa.binary(), "sums": pa.binary()})
-_PARTIAL_DDL = "slot int, states binary, sums binary"
 
-
-class _Order(NamedTuple):
-    """What a pass does for one network: score the weights `scored`, train `epoch`, or both."""
-
-    network: Network
-    state: np.ndarray
-    scored: np.ndarray | None
-    epoch: int | None
+def shard_count(spark: SparkSession) -> int:
+    """How many tasks train at once: the session's `spark.fitloom.shards`, or else all its cores."""
+    return int(spark.conf.get(SHARDS_SETTING, None) or spark.sparkContext.defaultParallelism)
 
 
 def train_networks(
@@ -56,42 +43,40 @@ def train_networks(
     networks: Mapping[str, Network],
     state: OutputFolder | None = None,
     pause_after: int | None = None,
-    shards: int = SHARDS,
+    shards: int | None = None,
     after_epoch: Callable[[str, FittedNetwork], None] | None = None,
 ) -> dict[str, FittedNetwork]:
     """Fit the named networks on the rows whose `split` is 'train', and score all others each epoch.
 
     With `state`, every epoch is saved there under the network's name, and a later call goes on
-    from the last one saved. `pause_after` ends this call once that epoch is done. `shards` is the
-    number of tasks that train at once: raise it for large tables, which then need fewer rounds.
+    from the last one saved. `pause_after` ends this call once that epoch is done. `shards`
+    overrides the session's `shard_count`.
     """
-    rows = df.select(
-        column(id_column).alias("id"),
-        (F.col(SPLIT) != TRAIN).alias("is_valid"),
-        column(features).cast("array<float>").alias("x"),
-        column(label).cast("float").alias("y"),
-    )
+    spark = df.sparkSession
+    shards = shards or shard_count(spark)
+    n_ids, *other_counts = {len(network.embeddings) for network in networks.values()}
+    if other_counts:
+        raise ValueError("networks that share passes must embed the same ids")
+    rows = _split_features(df, id_column, features, label, n_ids)
     trains = ~F.col("is_valid")
-    n_train, n_valid, mean_label = rows.agg(
-        F.count_if(trains), F.count_if("is_valid"), F.avg(F.when(trains, F.col("y")))
+    n_train, n_valid, mean_label, n_numbers = rows.agg(
+        F.count_if(trains),
+        F.count_if("is_valid"),
+        F.coalesce(F.avg(F.when(trains, F.col("y"))), F.lit(0.0)),
+        F.coalesce(F.max(F.size("x")), F.lit(0)),
     ).first()
-    if n_train == 0:
-        nothing = np.zeros(0, np.float32)
-        return {
-            name: FittedNetwork(network, 0, 0, n_valid, nothing, nothing)
-            for name, network in networks.items()
-        }
-    width = rows.select(F.size("x")).first()[0]
-    if sum(shard.size(network, width) for network in networks.values()) > MAX_PARAMETERS:
+    widths = {name: network.input_width(n_numbers) for name, network in networks.items()}
+    if sum(shard.size(networks[name], widths[name]) for name in networks) > MAX_PARAMETERS:
         raise ValueError(f"the networks have over {MAX_PARAMETERS:,} parameters")
 
     def starting_point(name: str, network: Network) -> FittedNetwork:
         if state is None or state.latest(name) is None:
-            weights = shard.initial_weights(network, width, mean_label)
-            start = shard.fresh_state(weights)
-            return FittedNetwork(network, width, n_train, n_valid, start, weights)
+            weights = shard.initial_weights(network, widths[name], mean_label)
+            vectors = VectorTable.empty(spark) if n_ids else None
+            start = Snapshot(shard.fresh_state(weights), np.zeros_like(weights), vectors)
+            return FittedNetwork(network, n_numbers, n_train, n_valid, start, start)
         fit = FittedNetwork.load(state, name, network)
-        if (fit.width, fit.n_train, fit.n_valid) != (width, n_train, n_valid):
+        if (fit.n_numbers, fit.n_train, fit.n_valid) != (n_numbers, n_train, n_valid):
             raise ValueError(f"the state saved as {name!r} was trained on different rows")
         return fit
 
@@ -102,133 +87,56 @@ def train_networks(
             after_epoch(name, fit)
 
     fits = {name: starting_point(name, network) for name, network in networks.items()}
-    block_rows = min(net.training.sync_steps * net.training.batch_size for net in networks.values())
-    n_blocks = [shards * math.ceil(n / (shards * block_rows)) for n in (n_train, max(n_valid, 1))]
-    rounds = _stored_rounds(rows, *n_blocks, shards)
-    _run_epochs(rounds, shards, fits, finish_epoch, pause_after or math.inf)
+    if n_train:
+        size = min(net.training.sync_steps * net.training.batch_size for net in networks.values())
+        n_blocks = [shards * math.ceil(n / (shards * size)) for n in (n_train, max(n_valid, 1))]
+        rounds = store_rounds(rows, *n_blocks, shards)
+        _run_epochs(rounds, shards, n_numbers, fits, finish_epoch, pause_after or math.inf)
     return fits
 
 
+def _split_features(
+    df: DataFrame, id_column: ColumnOrName, features: ColumnOrName, label: str, n_ids: int
+) -> DataFrame:
+    """`(id, is_valid, x, ids, y)`, where `ids` are the last features and `x` the others."""
+    rows = df.select(
+        column(id_column).alias("id"),
+        (F.col(SPLIT) != TRAIN).alias("is_valid"),
+        column(features).alias("x"),
+        column(label).cast("float").alias("y"),
+    )
+    numbers, ids = F.col("x"), F.array()
+    if n_ids:
+        numbers, ids = F.slice("x", 1, F.size("x") - n_ids), F.slice("x", -n_ids, n_ids)
+    return rows.withColumns({"x": numbers.cast("array<float>"), "ids": ids.cast("array<bigint>")})
+
+
 def _run_epochs(
     rounds: list[DataFrame],
     shards: int,
+    n_numbers: int,
     fits: Mapping[str, FittedNetwork],
     finish_epoch: Callable[[str, FittedNetwork], None],
     pause_after: float,
 ) -> None:
-    def order_after(fit: FittedNetwork, unscored: np.ndarray | None) -> _Order | None:
-        score = unscored is not None
-        epoch = fit.epoch + score + 1
+    def order_after(fit: FittedNetwork, unscored: Snapshot | None) -> Order | None:
+        epoch = fit.epoch + (unscored is not None) + 1
         goes_on = epoch <= min(fit.network.training.epochs, pause_after)
-        if fit.progress.stopped or not (score or goes_on):
+        if fit.progress.stopped or not (unscored or goes_on):
             return None
-        state, scored = (unscored, shard.weights_of(unscored)) if score else (fit.latest, None)
-        return _Order(fit.network, state, scored, epoch if goes_on else None)
+        return Order(fit.network, unscored or fit.latest, unscored, epoch if goes_on else None)
 
     orders = {name: order_after(fit, None) for name, fit in fits.items()}
     while orders := {name: order for name, order in orders.items() if order}:
         advanced, totals = list(orders.values()), np.zeros((len(orders), 2, 2))
         for blocks in rounds:
-            advanced, sums = _one_round(blocks, shards, advanced)
+            advanced, sums = run_round(blocks, shards, n_numbers, advanced)
             totals += sums
         for (name, order), trained, sums in zip(orders.items(), advanced, totals, strict=True):
             fit = fits[name]
             if order.scored is not None:
                 means = sums / np.array([[fit.n_train], [fit.n_valid or math.nan]])
                 means[:, 1] *= 1.0 if fit.network.is_classifier else math.nan
-                fit.record(order.state, means.ravel().tolist())
+                fit.record(order.scored, means.ravel().tolist())
                 finish_epoch(name, fit)
-            orders[name] = order_after(fit, trained.state if order.epoch else None)
-
-
-def _stored_rounds(
-    rows: DataFrame, train_blocks: int, valid_blocks: int, shards: int
-) -> list[DataFrame]:
-    """Per round, its blocks: a float matrix of training rows and one of validation rows each."""
-
-    def pack(batches):
-        batches = list(filter(len, batches))
-        if batches:
-            table = pa.Table.from_batches(batches)
-            matrix = np.hstack([to_matrix(table[name], np.float32) for name in ("x", "y")])
-            is_valid = to_vector(table["is_valid"], bool)
-            yield pa.record_batch(
-                {
-                    "block": batches[0]["block"][:1],
-                    "columns": pa.array([matrix.shape[1]], pa.int32()),
-                    "train": [matrix[~is_valid].tobytes()],
-                    "valid": [matrix[is_valid].tobytes()],
-                }
-            )
-
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "blocks")
-    n_blocks = F.when(F.col("is_valid"), valid_blocks).otherwise(train_blocks)
-    packed = (
-        rows.withColumn("block", random_block("id", blocks=n_blocks))
-        .repartitionById(max(train_blocks, valid_blocks), "block")
-        .sortWithinPartitions("id")
-        .drop("id")
-        .mapInArrow(pack, _BLOCK_DDL)
-        .withColumn("round", F.expr(f"block div {shards}"))
-    )
-    packed.write.partitionBy("round").parquet(folder)
-    names = [name for name in Storage(spark, folder).names(folder) if name.startswith("round=")]
-    return [spark.read.schema(_BLOCK_DDL).parquet(f"{folder}/{name}") for name in names]
-
-
-def _one_round(
-    blocks: DataFrame, shards: int, orders: list[_Order]
-) -> tuple[list[_Order], np.ndarray]:
-    """The orders with their averaged new states, and each one's summed (loss, hits) per split."""
-
-    def work(batches):
-        for packed in (row for batch in batches for row in batch.to_pylist()):
-            yield from _work_on_block(packed, packed["block"] % shards, orders).to_batches()
-
-    def merge(key: tuple, partials: pa.Table) -> pa.Table:
-        return _partial(key[0].as_py(), *_add_up(partials))
-
-    partials, n_partials = blocks.mapInArrow(work, _PARTIAL_DDL), shards
-    while n_partials > FAN_IN:
-        n_partials = math.ceil(n_partials / FAN_IN)
-        grouped = partials.withColumn("parent", F.expr(f"int(slot div {FAN_IN})")).groupBy("parent")
-        partials = grouped.applyInArrow(merge, _PARTIAL_DDL)
-    weighted, (n_train, *sums) = _add_up(partials.toArrow())
-    if n_train:
-        ends = np.cumsum([len(order.state) for order in orders])
-        states = np.split(weighted / np.float32(n_train), ends[:-1])
-        orders = [order._replace(state=new) for order, new in zip(orders, states, strict=True)]
-    return orders, np.reshape(sums, (-1, 2, 2))
-
-
-def _work_on_block(packed: dict, slot: int, orders: list[_Order]) -> pa.Table:
-    """A block's new states times its number of training rows; that number and its scores."""
-    sides = [
-        np.frombuffer(packed[name], np.float32).reshape(-1, packed["columns"])
-        for name in ("train", "valid")
-    ]
-    x, y = sides[0][:, :-1], sides[0][:, -1]
-    weighted, sums = [], np.zeros((len(orders), 2, 2))
-    for place, (network, state, scored, epoch) in enumerate(orders):
-        for side, rows in enumerate(sides):
-            if scored is not None and len(rows):
-                sums[place, side] = shard.evaluate(network, scored, rows[:, :-1], rows[:, -1])
-        if epoch and len(y):
-            state = shard.train_block(network, state, x, y, epoch, packed["block"])
-        weighted.append(state * len(y))
-    return _partial(slot, np.concatenate(weighted), np.append(len(y), sums))
-
-
-def _partial(slot: int, states: np.ndarray, sums: np.ndarray) -> pa.Table:
-    return pa.table([[slot], [states.tobytes()], [sums.tobytes()]], schema=_PARTIAL)
-
-
-def _add_up(partials: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Add in slot order, because floating-point sums depend on the order of their terms."""
-    order = np.argsort(to_vector(partials["slot"], np.int64)).tolist()
-    states, sums = (
-        sum(np.frombuffer(partials[name][row].as_buffer(), dtype) for row in order)
-        for name, dtype in (("states", np.float32), ("sums", np.float64))
-    )
-    return states, sums
+            orders[name] = order_after(fit, trained.current if order.epoch else None)

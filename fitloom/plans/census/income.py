@@ -11,7 +11,7 @@ from fitloom.features.steps import feature_array
 from fitloom.functions.categories import bucketize, hash_bucket, indicators
 from fitloom.functions.numbers import binarize
 from fitloom.networks.model import FittedNetwork, history
-from fitloom.networks.spec import SHARDS, Embedding, Layer, Network, Training, output_layer
+from fitloom.networks.spec import Embedding, Layer, Network, Training, output_layer
 from fitloom.networks.training import train_networks
 from fitloom.operators.fairness import subgroup_report
 from fitloom.operators.frames import filter_members
@@ -31,13 +31,13 @@ INCOME_NETWORK = Network(
     (Layer(128, **_PENALTIES), Layer(64, **_PENALTIES), output_layer(**_PENALTIES)),
     "binary",
     Training(epochs=10, learning_rate=0.02, optimizer="adagrad", decay=0.85),
-    embeddings=(Embedding(HASH_BUCKETS, dimension=8),) * len(EMBEDDED),
+    embeddings=(Embedding(dimension=8),) * len(EMBEDDED),
 )
 
 
 @job
 def census_income_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Predict high incomes for the test records.
 
@@ -45,7 +45,7 @@ def census_income_network(
     """
     records, preparation, fit = _train(spark, data_dir, shards)
     scored = materialize(
-        held_out_rows(records)
+        fit.with_vectors(held_out_rows(records), "inputs", "line_id")
         .select("line_id", *AUDITED, "label", fit.predict("inputs").alias("probability"))
         .withColumn("predicted", binarize("probability", above=0.5))
     )
@@ -59,16 +59,16 @@ def census_income_network(
 
 @job
 def category_embeddings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """List the vector that the income network learned for each training occupation and country.
 
     `n_records` says how much evidence a vector rests on. Publishes this table as `categories`, and
-    the vectors of all hash buckets, which also serve values that appear later, as `buckets`.
+    the vectors by hash bucket as `buckets`. A bucket that training never used is all zeros.
     """
     records, _, fit = _train(spark, data_dir, shards)
     vectors = [
-        fit.embedding_table(spark, position).select(F.lit(name).alias("column_name"), "*")
+        fit.embedding_table(position).select(F.lit(name).alias("column_name"), "*")
         for position, name in enumerate(EMBEDDED)
     ]
     output = OutputFolder(spark, output_dir)
@@ -95,7 +95,7 @@ def with_inputs(records: DataFrame, preparation: PipelineModel) -> DataFrame:
 
 
 def _train(
-    spark: SparkSession, data_dir: str, shards: int
+    spark: SparkSession, data_dir: str, shards: int | None
 ) -> tuple[DataFrame, PipelineModel, FittedNetwork]:
     """The records with their `inputs`, and what was fitted on the training ones."""
     known = filter_members(complete_records(spark, data_dir), "dataset", [TRAIN, TEST])

@@ -12,7 +12,7 @@ from fitloom.functions.columns import literal
 from fitloom.functions.numbers import binarize, sigmoid
 from fitloom.models import linear
 from fitloom.networks.model import FittedNetwork, history
-from fitloom.networks.spec import SHARDS, Layer, Network, Training, output_layer
+from fitloom.networks.spec import Layer, Network, Training, output_layer
 from fitloom.networks.training import train_networks
 from fitloom.operators.evaluation import binary_report
 from fitloom.operators.frames import drop_null_rows
@@ -78,7 +78,7 @@ def house_high_value_classifier(
 
 @job
 def house_optimizer_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Show how fast RMSprop, Adam and Adagrad train the high-value classifier, epoch by epoch.
 
@@ -124,7 +124,7 @@ def house_optimizer_comparison(
 
 @job
 def house_value_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Predict standardised prices from map cell, income and population.
 

@@ -11,7 +11,7 @@ from fitloom.functions.numbers import binarize
 from fitloom.images import filters, tables
 from fitloom.images.bases import StoredBase, extract_features, pretrain_filter_bank
 from fitloom.networks.model import history
-from fitloom.networks.spec import SHARDS, Layer, Network, Training, output_layer
+from fitloom.networks.spec import Layer, Network, Training, output_layer
 from fitloom.networks.training import train_networks
 from fitloom.operators.splits import SPLIT, TRAIN, VALID, held_out_rows, training_rows
 from fitloom.plans.catalog import job
@@ -115,7 +115,7 @@ def vehicle_image_classifier(
     data_dir: str,
     output_dir: str | None = None,
     augmented_copies: int = 3,
-    shards: int = SHARDS,
+    shards: int | None = None,
 ) -> DataFrame:
     """Tell trucks from cars with a small head on a frozen base.
 

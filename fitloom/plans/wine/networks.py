@@ -9,7 +9,7 @@ from fitloom.features.scaling import Standardize
 from fitloom.features.steps import feature_array
 from fitloom.models.stopping import EarlyStopping, training_summary
 from fitloom.networks.model import history
-from fitloom.networks.spec import SHARDS, Layer, Network, Training, output_layer
+from fitloom.networks.spec import Layer, Network, Training, output_layer
 from fitloom.networks.training import train_networks
 from fitloom.operators.splits import held_out_rows, split_grouped, split_random, training_rows
 from fitloom.plans.catalog import job
@@ -34,7 +34,7 @@ GROUPED_NETWORK = Network(
 
 @job
 def wine_network_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Train five ever larger quality models in the same passes. Publishes their `history`."""
     samples = split_random(measured_samples(spark, data_dir, [QUALITY]), ID, holdout=0.2)
@@ -63,7 +63,7 @@ def wine_network_comparison(
 
 @job
 def wine_grouped_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Predict quality for wineries that the network has never seen.
 

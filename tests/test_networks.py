@@ -7,6 +7,7 @@ import pytest
 
 from fitloom.models.stopping import EarlyStopping
 from fitloom.networks import shard
+from fitloom.networks.outer import outer_step
 from fitloom.networks.spec import (
     LOSSES,
     OPTIMIZERS,
@@ -16,7 +17,7 @@ from fitloom.networks.spec import (
     Training,
     output_layer,
 )
-from fitloom.networks.training import train_networks
+from fitloom.networks.training import SHARDS_SETTING, shard_count, train_networks
 from fitloom.sources.outputs import OutputFolder
 
 SMALL = Network(
@@ -44,14 +45,14 @@ def separable_rows(spark, count: int):
 def test_gradients_match_finite_differences(loss):
     hidden = Layer(4, batch_norm=True, dropout=0.25, l1=0.01, l2=0.02)
     layers = hidden, Layer(3), output_layer(3 if loss == "categorical" else 1)
-    network = Network(layers, loss, Training(1), embeddings=(Embedding(3, 2), Embedding(2, 3)))
+    embeddings = Embedding(2), Embedding(3)
+    network = Network(layers, loss, Training(1), embeddings=embeddings, normalize_inputs=True)
     random = np.random.default_rng(0)
-    x = np.column_stack([random.normal(size=(9, 2)), random.integers(0, [3, 2], (9, 2))])
-    y = random.integers(0, 2, 9).astype(float)
-    weights = random.normal(size=shard.size(network, 4)) / 2
+    x, y = random.normal(size=(9, 7)), random.integers(0, 2, 9).astype(float)
+    weights = random.normal(size=shard.size(network, 7)) / 2
 
-    def objective(flat: np.ndarray) -> float:
-        parameters = shard.views(network, 4, flat.copy())
+    def objective(flat: np.ndarray, x: np.ndarray = x) -> float:
+        parameters = shard.views(network, 7, flat.copy())
         outputs = shard.forward(network, parameters, x, np.random.default_rng(1))[0]
         errors = {
             "squared": lambda: (outputs[:, 0] - y) ** 2,
@@ -63,11 +64,45 @@ def test_gradients_match_finite_differences(loss):
         return errors[loss]().mean() + 0.01 * np.abs(first).sum() + 0.02 * np.square(first).sum()
 
     gradient = np.zeros_like(weights)
-    views = (shard.views(network, 4, flat) for flat in (weights.copy(), gradient))
-    shard.backpropagate(network, *views, x, y, np.random.default_rng(1))
+    views = (shard.views(network, 7, flat) for flat in (weights.copy(), gradient))
+    flows = shard.backpropagate(network, *views, x, y, np.random.default_rng(1))
     nudges = 1e-6 * np.eye(len(weights))
     estimate = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in nudges]
     np.testing.assert_allclose(gradient, estimate, atol=1e-6)
+    nudges = 1e-6 * np.eye(x.size).reshape(-1, *x.shape)
+    estimate = [(objective(weights, x + by) - objective(weights, x - by)) / 2e-6 for by in nudges]
+    np.testing.assert_allclose(np.hstack(flows), np.reshape(estimate, x.shape)[:, 2:], atol=1e-6)
+
+
+def test_a_step_leaves_the_buckets_of_other_rows_alone():
+    network = Network((output_layer(),), "binary", Training(1), embeddings=(Embedding(2),))
+    state = shard.fresh_state(shard.initial_weights(network, 3, 0.0))
+    lookup = shard.Lookup(np.array([1, 3, 3]), np.ones((3, 5, 2), np.float32))
+    shard.train_block(network, state, np.ones((3, 1)), np.ones(3), 1, 0, [lookup])
+    assert (lookup.state != 1).any(axis=(0, 2)).tolist() == [False, True, False, True, False]
+
+
+def test_embeddings_of_vast_ids_are_learned_saved_and_resumed_as_a_table(spark, tmp_path):
+    rows = spark.range(0, 600, numPartitions=2).selectExpr(
+        "id",
+        "if(id < 500, 'train', 'valid') AS split",
+        "array(0D, 1e15 + if(id = 599, 77, id % 20)) AS x",
+        "id % 2 AS y",
+    )
+    training = Training(epochs=2, learning_rate=0.1, batch_size=8, sync_steps=16)
+    networks = {"net": Network((output_layer(),), "binary", training, embeddings=(Embedding(2),))}
+    task, state = (rows, "id", "x", "y", networks), OutputFolder(spark, str(tmp_path))
+    whole = train_networks(*task, shards=2)["net"]
+    train_networks(*task, state, pause_after=1, shards=2)
+    fit = train_networks(*task, state, shards=2)["net"]
+    vectors = sorted(fit.embedding_table(0).collect())
+    assert vectors == sorted(whole.embedding_table(0).collect()) and fit.scores == whole.scores
+    assert [row.bucket - 10**15 for row in vectors] == list(range(20))
+
+    inputs = fit.with_vectors(rows.where("id >= 500"), "x", "id")
+    scored = inputs.withColumn("p", fit.predict("x")).orderBy("id").toPandas()
+    assert list(scored.x[99]) == [0, 0, 0] and ((scored.p > 0.5) == scored.y)[:99].all()
+    assert fit.scores[-1][2] == pytest.approx(-np.log(np.abs(1 - scored.y - scored.p)).mean(), 1e-4)
 
 
 @pytest.mark.parametrize("optimizer", OPTIMIZERS)
@@ -78,8 +113,10 @@ def test_ten_rows_can_be_memorised(optimizer):
     x, y = random.normal(size=(10, 5)), random.normal(size=10)
     state = shard.fresh_state(shard.initial_weights(network, 5, y.mean()))
     for epoch in range(1, training.epochs + 1):
-        state = shard.train_block(network, state, x, y, epoch, block=0)
-    assert shard.evaluate(network, shard.weights_of(state), x, y)[0] < 0.01 * len(y) * y.var()
+        trained = shard.train_block(network, state, x, y, epoch, block=0)
+        state, _ = outer_step(network, state, trained, 0, 5, np.column_stack([x, y]))
+    outputs = shard.predict(network, shard.weights_of(state), x)
+    assert shard.evaluate(network, outputs, y)[0] < 0.01 * len(y) * y.var()
 
 
 def test_rmsprop_carries_its_running_mean_from_epoch_to_epoch(spark):
@@ -127,6 +164,29 @@ def test_several_rounds_per_epoch_and_a_tree_of_many_shards_both_learn(spark, sh
     assert accuracy == pytest.approx(fit.scores[fit.progress.best][3]) and accuracy > 0.9
 
 
+def test_more_shards_make_the_same_progress_per_epoch(spark):
+    rows, rates = separable_rows(spark, 32_000), {"rmsprop": 0.001, "adam": 0.001, "adagrad": 0.01}
+    networks = {
+        name: Network((output_layer(),), "binary", Training(2, rate, 100, name, zero_start=True))
+        for name, rate in rates.items()
+    }
+    losses = {
+        shards: [np.array(fit.scores)[:, 2] for fit in fits.values()]
+        for shards in (1, 4, 64)
+        for fits in [train_networks(rows, "id", "x", "y", networks, shards=shards)]
+    }
+    assert np.max(losses[1]) < np.log(2) - 0.08
+    for shards, margin in {4: 0.02, 64: 0.03}.items():
+        np.testing.assert_allclose(losses[shards], losses[1], atol=margin)
+
+
+def test_the_session_sets_the_number_of_shards(spark):
+    assert shard_count(spark) == spark.sparkContext.defaultParallelism
+    other = spark.newSession()
+    other.conf.set(SHARDS_SETTING, "500")
+    assert shard_count(other) == 500
+
+
 def test_validation_rows_never_change_the_weights(rows):
     plain = Network((output_layer(),), "binary", Training(epochs=2))
     first, second = (
