@@ -17,19 +17,19 @@ FEED_SCHEMA = (
 
 @job
 def ingest_sales_files(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, multi_line: bool = False
+    spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load sales CSV files into the checked, ordered table `panel`, and return that table.
 
     Lines that break the schema or count a negative number of promotions go to `quarantine` with a
-    `reason`. Set `multi_line` for a feed whose quoted family names may hold line breaks.
+    `reason`. Quoted family names may hold line breaks.
     """
     reason = F.when(F.col(MALFORMED_LINE).isNotNull(), "breaks_schema").when(
         F.col("onpromotion") < 0, "negative_onpromotion"
     )
     for name in ("id", *SALES.index):
         reason = reason.when(F.col(name).isNull(), f"missing_{name}")
-    parsed = read_checked_csv(spark, csv_path, FEED_SCHEMA, multi_line)
+    parsed = read_checked_csv(spark, csv_path, FEED_SCHEMA)
     lines = materialize(parsed.withColumn("reason", reason))
 
     with OutputFolder(spark, output_dir).together() as output:

@@ -9,6 +9,7 @@ from fitloom.operators.splits import SPLIT, split_by_position
 from fitloom.operators.validation import Expected, validate_schema, validate_shape, verdict
 from fitloom.plans.catalog import job
 from fitloom.plans.wine.data import ID, MEASURES, QUALITY, read_wine_csv, wine_samples
+from fitloom.sources.csv import MALFORMED_LINE
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_as_stored
 
@@ -29,16 +30,24 @@ def wine_data_validation(
     Publishes the `report` and an overall `verdict`.
     """
     samples = read_as_stored(spark, data_dir, "wine_samples")
-    return _validate(samples, OutputFolder(spark, output_dir), text_cells=False)
+    with OutputFolder(spark, output_dir).together() as output:
+        return _validate(samples, samples.count(), output, text_cells=False)
 
 
 @job
 def validate_wine_files(
     spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the checks of `wine_data_validation` on laboratory CSV files."""
-    cells = read_wine_csv(spark, csv_path)
-    return _validate(cells, OutputFolder(spark, output_dir), text_cells=True)
+    """Run the checks of `wine_data_validation` on laboratory CSV files.
+
+    A line with too many or too few fields would shift its values into other columns. It goes to
+    `quarantine` instead, and counts against the 'row_count' rule.
+    """
+    lines = read_wine_csv(spark, csv_path)
+    is_sound = F.col(MALFORMED_LINE).isNull()
+    with OutputFolder(spark, output_dir).together() as output:
+        output.write_table("quarantine", lines.where(~is_sound).select(MALFORMED_LINE))
+        return _validate(lines.where(is_sound), lines.count(), output, text_cells=True)
 
 
 @job
@@ -54,14 +63,13 @@ def wine_split_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(split_by_position(samples, ID, 0.8), [*MEASURES, QUALITY], by=[SPLIT])
 
 
-def _validate(samples: DataFrame, output: OutputFolder, text_cells: bool) -> DataFrame:
+def _validate(samples: DataFrame, n_rows: int, output: OutputFolder, text_cells: bool) -> DataFrame:
     found = {name: F.col(name) if name in samples.columns else F.lit(None) for name in MEASURES}
     measures = samples.select(*[found[name].try_cast("double").alias(name) for name in MEASURES])
     engineered = Standardize(MEASURES, constant="null").fit(measures).transform(measures)
     findings = validate_schema(samples, EXPECTATIONS, text_cells).unionByName(
-        validate_shape(engineered, samples.count(), len(MEASURES))
+        validate_shape(engineered, n_rows, len(MEASURES))
     )
-    with output.together():
-        report = output.write_table("report", findings)
-        output.write_table("verdict", verdict(report))
+    report = output.write_table("report", findings)
+    output.write_table("verdict", verdict(report))
     return report

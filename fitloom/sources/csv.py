@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fitloom.functions.columns import column
+from fitloom.functions.columns import column, evaluated_once
 from fitloom.functions.dates import to_period
+from fitloom.sources.records import read_records
 
 MALFORMED_LINE = "malformed_line"
 
@@ -33,47 +34,42 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     columns: Sequence[str] | None = None,
-    multi_line: bool = False,
     **options: object,
 ) -> DataFrame:
     """Read CSV files that have a header, keeping only `columns` if they are given.
 
-    Without a `schema` the types are inferred, which costs a pass over the files. Every line is a
-    record, so large files are split and a stray quote harms only its own line. With `multi_line`,
-    quoted values may span lines; each file is then one task, and its quotes must be sound.
+    Without a `schema` the types are inferred, which costs a pass over the records. Quoted values
+    may span lines, large files are split all the same, and a stray quote harms only its own line.
     """
-    settings = {**_STANDARD, "multiLine": multi_line, "nullValue": _UNUSED_NULL_TOKEN, **options}
-    rows = spark.read.options(**settings).csv(path, schema=schema, inferSchema=schema is None)
-    return rows if columns is None else rows.select(*map(column, columns))
+    settings = {**_STANDARD, "nullValue": _UNUSED_NULL_TOKEN, **options}
+    names = _header(spark, path, settings) if schema is None else _struct(schema).names
+    records = _records(spark, path, len(names), settings)
+    if schema is None:
+        reader = spark.read.options(**{**settings, "header": False, "inferSchema": True})._jreader
+        as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        texts = getattr(records.select("record")._jdf, "as")(as_strings)
+        schema = DataFrame(reader.csv(texts), spark).toDF(*names).schema
+    rows = _parsed(records, _struct(schema), settings)
+    return rows.select(*map(column, columns or names))
 
 
-def read_checked_csv(
-    spark: SparkSession, path: str, schema: str, multi_line: bool = False, **options: object
-) -> DataFrame:
+def read_checked_csv(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
     """Read the declared columns, found by their header names, and keep what cannot be parsed.
 
-    `malformed_line` holds the text of every line that breaks the schema and is null otherwise.
+    `malformed_line` holds the text of every record that breaks the schema and is null otherwise.
     All files must have the same header; columns that are not declared are skipped.
     """
-    declared = StructType.fromDDL(schema)
-    header = spark.read.options(**{**_STANDARD, **options}).csv(path).columns
+    settings = {**_STANDARD, "nullValue": _UNUSED_NULL_TOKEN, "enforceSchema": False, **options}
+    declared, header = _struct(schema), _header(spark, path, settings)
     absent = [name for name in declared.names if name not in header]
     if absent:
         raise ValueError(f"the files in {path} lack the columns {absent}")
-    layout = StructType(
-        [
-            declared[name] if name in declared.names else StructField(name, StringType())
-            for name in [*header, MALFORMED_LINE]
-        ]
-    )
-    # A parser that skips unused columns would not notice a line with too few or too many fields.
-    checks = {
-        "columnPruning": False,
-        "enforceSchema": False,
-        "columnNameOfCorruptRecord": MALFORMED_LINE,
-    }
-    columns = [*declared.names, MALFORMED_LINE]
-    return read_csv(spark, path, layout, columns, multi_line, **checks, **options)
+    layout = [
+        declared[name] if name in declared.names else StructField(name, StringType())
+        for name in header
+    ]
+    rows = _parsed(_records(spark, path, len(header), settings), StructType(layout), settings)
+    return rows.select(*map(column, declared.names), MALFORMED_LINE)
 
 
 def read_csv_dialect(
@@ -87,20 +83,22 @@ def read_csv_dialect(
 ) -> DataFrame:
     """Read files whose columns are named by position and whose fields may be padded.
 
-    `skip_first_line` passes over a header or a note at the top of every file. A line that does
-    not fit the schema fails the read; unless `strict`, it has nulls for what it lacks.
+    `skip_first_line` passes over a header or a note at the top of every file. A line with too many
+    or too few fields, or a mistyped one, fails the read. Unless `strict`, its text is reported in
+    the added column `malformed_line` instead.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=skip_first_line,
-        nullValue=null_token,
-        encoding=encoding,
-        escape='"',
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
-        mode="FAILFAST" if strict else "PERMISSIVE",
-    )
+    settings = {
+        "header": skip_first_line,
+        "nullValue": null_token,
+        "encoding": encoding,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": True,
+        "ignoreTrailingWhiteSpace": True,
+        "mode": "FAILFAST" if strict else "PERMISSIVE",
+    }
+    layout = _struct(schema)
+    rows = _parsed(_records(spark, path, len(layout), settings), layout, settings)
+    return rows.drop(MALFORMED_LINE) if strict else rows
 
 
 def read_series(
@@ -130,3 +128,34 @@ def read_series(
     malformed = F.coalesce(MALFORMED_LINE, F.when(date.isNull(), as_read)).alias(MALFORMED_LINE)
     others = [column(name) for name in fields if name not in sources]
     return rows.select(to_period(date, freq).alias(time), *others, malformed)
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _header(spark: SparkSession, path: str, settings: dict) -> list[str]:
+    return spark.read.options(**settings).csv(path).columns
+
+
+def _records(spark: SparkSession, path: str, n_fields: int, settings: dict) -> DataFrame:
+    """The records below the headers. Unless Spark's `enforceSchema` is on, those must all agree."""
+    dialect = {name: settings[name] for name in ("sep", "encoding") if name in settings}
+    records = read_records(spark, path, n_fields, **dialect)
+    is_header = (F.col("line_no") == 1) & F.lit(settings["header"])
+    headers = records.where(is_header).select(F.replace("record", F.lit('"'))).distinct()
+    if not settings.get("enforceSchema", True) and headers.count() > 1:
+        raise ValueError(f"the files in {path} have different headers")
+    return records.where(~is_header)
+
+
+def _parsed(records: DataFrame, schema: StructType, settings: dict) -> DataFrame:
+    """Spark's own parser on each record: the columns of `schema`, and `malformed_line`."""
+    options = {name: str(value) for name, value in settings.items()}
+    layout = StructType([*schema, StructField(MALFORMED_LINE, StringType())]).toNullable().toDDL()
+    fields = F.from_csv("record", layout, {**options, "columnNameOfCorruptRecord": MALFORMED_LINE})
+    found = F.col("fields")
+    return records.withColumn("fields", evaluated_once(fields)).select(
+        *(found[name].alias(name) for name in schema.names),
+        F.when(found[MALFORMED_LINE].isNotNull(), F.col("record")).alias(MALFORMED_LINE),
+    )

@@ -15,15 +15,16 @@ PADDING = " \t"
 WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str, separator: str | None = None) -> DataFrame:
     """Every line of the text files: `line_id` across all, `file_name`, `line_no` and `raw_line`.
 
     `source` is the position of the line's path among `paths`. Both numbers start at 1, follow path,
     file and line order, and hold however Spark splits the files. The lines of each block of a file
-    are counted where they lie, and only those counts are shuffled.
+    are counted where they lie, and only those counts are shuffled. Without a `separator`, lines end
+    in LF, CR or both.
     """
     scans = [
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep=separator).select(
             F.lit(source).alias("source"),
             *(f"_metadata.{name}" for name in ("file_path", "file_block_start", "file_name")),
             F.monotonically_increasing_id().alias("_order"),

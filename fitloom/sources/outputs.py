@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.runtime import fresh_folder
-from fitloom.sources.csv import read_csv, write_csv
+from fitloom.runtime import fresh_folder, materialize
+from fitloom.sources.csv import write_csv
 from fitloom.sources.storage import Storage
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -74,10 +74,10 @@ class OutputFolder:
         return self.spark.read.parquet(self.require(name))
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
-        """Publish `df` as CSV part files with a header each and return the stored rows."""
-        path = self.publish(name, lambda folder: write_csv(df, folder))
-        has_texts = "string" in dict(df.dtypes).values()
-        return read_csv(self.spark, path, df.schema, multi_line=has_texts)
+        """Publish `df` as CSV part files with a header each, and return the rows that they hold."""
+        rows = materialize(df)
+        self.publish(name, lambda folder: write_csv(rows, folder))
+        return rows
 
     def write_model(self, name: str, model: MLWritable) -> str:
         """Publish anything that has a `save(path)` method and return its folder."""

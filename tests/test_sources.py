@@ -1,6 +1,9 @@
 """Reading files and publishing outputs. All file contents are made up for these tests."""
 
+import csv
 import datetime as dt
+import io
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +17,7 @@ from fitloom.plans.images.digits import compare_networks_on_digit_files, ingest_
 from fitloom.plans.images.folders import ingest_image_folders
 from fitloom.plans.sales.ingest import ingest_sales_files
 from fitloom.plans.wine.quality import validate_wine_files, wine_data_validation
-from fitloom.sources.csv import read_csv, read_csv_dialect, read_series
+from fitloom.sources.csv import read_checked_csv, read_csv, read_csv_dialect, read_series
 from fitloom.sources.lines import read_lines
 from fitloom.sources.outputs import OutputFolder
 from tests.support import physical_plan
@@ -64,7 +67,41 @@ def test_a_stray_quote_costs_one_line_and_odd_families_survive(spark, files, tmp
     panel = ingest_sales_files(spark, f"{folder}/a.csv", output.root)
     assert dict(panel.groupBy("family").count().collect()) == {"TEA": 998, "\x00": 1}
     assert output.read_table("quarantine").select("malformed_line").collect() == [(lines[10],)]
-    assert ingest_sales_files(spark, f"{folder}/b.csv", multi_line=True).first().family == "A\nB"
+    assert ingest_sales_files(spark, f"{folder}/b.csv").first().family == "A\nB"
+
+
+def test_quoted_line_breaks_survive_split_files_and_strays_cost_their_own_line(spark, files):
+    rng, pieces = random.Random(0), ["\n", "\r\n", "\r", '"', ",", "a", "é ", '\n7,"x",y\n']
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(600)]
+    rows = list(zip(range(300), texts[::2], texts[1::2], strict=True))
+    rows += [(300, "long\n" * 400, "z")]
+    strays, text = ['301,"open,x', '302,"again', '303,x,y,closed"'], io.StringIO()
+    csv.writer(text).writerows([("n", "a", "b"), *rows])
+    plain = ["n,a,b", strays[0], "304,p,q", strays[1], '305,"p\nq",r', strays[2]]
+    folder = files({"a.csv": text.getvalue(), "b.csv": "\n".join(plain)})
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    found = read_checked_csv(splitting, folder, "n int, a string, b string")
+    assert found.rdd.getNumPartitions() > 4
+    records = sorted(found.collect())
+    assert [row.malformed_line for row in records if row.malformed_line] == strays
+    expected = [*rows, (304, "p", "q"), (305, "p\nq", "r")]
+    assert [row[:3] for row in records if not row.malformed_line] == expected
+
+
+def test_lines_that_could_both_open_and_close_a_value_pair_up_in_order(spark, files):
+    folder = files({"a.csv": "text\n" + "".join(f'"\n{n}\n"\nplain\n' for n in range(3))})
+    expected = [f"\n{n}\n" for n in range(3)] + ["plain"] * 3
+    assert sorted(row.text for row in read_csv(spark, folder).collect()) == expected
+
+
+def test_wine_lines_of_the_wrong_width_fail_the_verdict(spark, files, tmp_path):
+    lines = ["a header", "7.5" + ",0.5" * 11, "7.6" + ",0.6" * 11, "7,5" + ",0.5" * 11, "7.5,0.5"]
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    report = validate_wine_files(spark, files({"wine.csv": "\n".join(lines)}), output.root)
+    assert report.where("NOT passed").select("rule", "violations").collect() == [("row_count", 2)]
+    assert sorted(row[0] for row in output.read_table("quarantine").collect()) == lines[3:]
+    assert not output.read_table("verdict").first().passed
 
 
 def test_date_parts_are_found_by_name_and_impossible_dates_quarantined(spark, files, tmp_path):
