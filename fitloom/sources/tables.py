@@ -53,6 +53,7 @@ SCHEMAS = {
         image_id bigint, file_path string, height int, width int, channels int,
         pixels array<smallint>""",
     "base_filters": "filter_id bigint, layer int, bias float, kernel array<float>",
+    "identity_terms": "term_id bigint, word string",
 }
 
 

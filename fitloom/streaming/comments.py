@@ -1,6 +1,7 @@
 """Scoring comments as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.models.text import TextClassifier
 from fitloom.plans.catalog import job
@@ -19,15 +20,17 @@ def score_new_comments(
 ) -> DataFrame:
     """Add newly arrived comments to the stored `scores`, using the `model` in `output_dir`.
 
-    A repeated comment has its original's posting time, so checking that period's stored ids keeps
-    it from being scored twice, however late it comes and without ever-growing stream state.
+    A repeated comment has its original's posting time, so checking the ids stored for those times
+    keeps it from being scored twice, however late it comes and without ever-growing stream state.
     """
     output = OutputFolder(spark, output_dir)
     model = TextClassifier.load(spark, output.require("model"))
     scores = PeriodTable(output, "scores", SCORES_SCHEMA, "posted_at")
 
     def score(batch: DataFrame) -> None:
-        done = scores.read(scores.periods_of(batch))
+        ends = batch.agg(*(end("posted_at").cast("string") for end in (F.min, F.max))).first()
+        meanwhile = F.col("posted_at").between(*(F.lit(end).cast("timestamp_ntz") for end in ends))
+        done = scores.read(scores.periods_of(batch)).where(meanwhile)
         new = batch.select(ID, "posted_at", TEXT).distinct().join(done, ID, "left_anti")
         scores.append(model.classify(new, ID, TEXT, keep=["posted_at"]))
 

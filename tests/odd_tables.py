@@ -145,6 +145,10 @@ def _comments():
     yield dict(comment_text="unrated only café", toxicity=math.nan)
 
 
+def _glossary():
+    yield from (dict(word=word) for word in (" Café ", "two words", "x", "never_used"))
+
+
 def _images():
     blank = dict(height=28, width=28, channels=1, pixels=[0] * 784)
     yield dict(blank, file_path="digits/train/3/holed.raw", pixels=[0] * 783 + [None])
@@ -173,4 +177,5 @@ _ODD_ROWS = {
     "census_lines": _census,
     "forum_comments": _comments,
     "image_files": _images,
+    "identity_terms": _glossary,
 }
