@@ -14,7 +14,6 @@ OUT_OF_RANGE = int(np.iinfo(np.int64).max)
 # Doubles hold all integers up to here, so fast matrix products are exact below it.
 _EXACT_IN_DOUBLES = 2.0**52
 _ROUNDING = 1e-9
-_as_integers = np.frompyfunc(int, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -113,6 +112,10 @@ class Page:
         return scores
 
 
+def _as_integers(vector: np.ndarray) -> np.ndarray:
+    return np.array(list(map(int, vector)), object)
+
+
 def _best_hits(found: list[np.ndarray], floors: np.ndarray, k: int) -> np.ndarray:
     """Each query's first `k` of the `(query, id, score)` columns, by falling score and then id."""
     hits = np.hstack(found)
