@@ -1,46 +1,76 @@
 """The main text of web pages, by scoring their element trees.
 
 Each paragraph passes points for its length and commas to its ancestors, less to the higher ones.
-An element's points are discounted by the share of its text that stands in links. The best container
-is kept, together with the siblings that score well or read like prose.
+An element's points are discounted by the share of its text that stands in links, and weighted by
+what its class and id suggest. The best container is kept, together with the siblings that score
+well or read like prose. Inside it, a box with a doubtful name stays if its text outweighs the name.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.batches import bound_batches
-from fitloom.llm.html_tree import PARAGRAPH_TAGS, Element, TextBlock, parse_html
+from fitloom.llm.html_tree import (
+    BLOCK_TAGS,
+    HEADING_TAGS,
+    PARAGRAPH_TAGS,
+    Element,
+    TextBlock,
+    parse_html,
+)
 
-# Elements, ARIA roles and words of classes, ids or microdata that mark what surrounds an article.
+# Elements and ARIA roles by which a page declares what surrounds its article.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 FURNITURE_ROLES = {
     "alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu",
     "menubar", "navigation", "search",
 }
-FURNITURE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "advertising", "adverts", "banner", "breadcrumb",
-    "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer", "gdpr",
-    "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-    "pager", "pagination", "popup", "promo", "related", "replies", "reply", "share", "sharing",
-    "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+# Words of classes, ids and microdata for reader comments, adverts and notices.
+FOREIGN_WORDS = {
+    "ad", "ads", "advert", "advertisement", "advertising", "adverts", "breadcrumb", "breadcrumbs",
+    "comment", "commentlist", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "modal",
+    "newsletter", "notice", "pager", "pagination", "popup", "promo", "related", "replies", "reply",
+    "respond", "share", "sharing", "signup", "social", "sponsor", "sponsored", "subscribe",
+}
+# The same for the regions of a page, after which wrappers of the whole page are often named too.
+REGION_WORDS = {
+    "banner", "footer", "header", "masthead", "menu", "nav", "navbar", "navigation", "sidebar",
+    "toolbar", "widget",
+}
+# Those of the words above that also end names of ordinary topics, as in "market-share".
+EVERYDAY_WORDS = {
+    "advertising", "consent", "cookie", "cookies", "header", "menu", "notice", "related", "reply",
+    "respond", "share", "sharing", "social", "sponsor", "widget",
+}
+# Words that only tell the shape or the place of a box.
+SHAPE_WORDS = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "buttons", "container", "content",
+    "fixed", "inner", "item", "left", "links", "list", "posts", "right", "section", "site", "slot",
+    "sticky", "text", "thread", "top", "unit", "wrap", "wrapper",
 }
-# The same for the article itself.
+# Tags and words for the article itself.
 ARTICLE_TAGS = {"article", "main"}
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 # Containers that are only ever a part of a text.
 PART_TAGS = {"blockquote", "dl", "figure", "ol", "table", "tbody", "tr", "ul"} | PARAGRAPH_TAGS
 
+# What points are worth in a box named as foreign, named as a region, or that mentions either.
+FOREIGN_WEIGHT, REGION_WEIGHT, MENTION_WEIGHT = 0.01, 0.1, 0.5
 COMMAS = ",，、،"
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 ARTICLE_BONUS = 2.0
 SIBLING_SHARE = 0.2
+SENTENCE_POINTS = 1.5
+# The score that a box needs to win against its name, and the prose that it needs to stay.
+MIN_DOUBTED_SCORE = 0.5
+MIN_DOUBTED_PROSE = 0.25
 MAX_PROSE_LINK_DENSITY = 0.33
 MIN_MENU_LINK_DENSITY = 0.75
 # Names like "has-sidebar" and "comments-open" tell what comes with an element, not what it is.
@@ -57,7 +87,7 @@ class _Paragraph:
     text: str
     link_chars: int
 
-    @property
+    @cached_property
     def points(self) -> float:
         commas = sum(map(self.text.count, COMMAS))
         return min(len(self.text) / 25, 1) + len(self.text) / 100 + commas
@@ -87,72 +117,137 @@ def main_text(html: str) -> str:
     wins. A page that has only menus, notices and the like gives an empty text.
     """
     elements, blocks = parse_html(html)
-    paragraphs = _paragraphs(blocks, _furniture(elements))
-    scores, link_density = _scores(elements, paragraphs)
-    best = max(elements, key=scores.__getitem__)
-    if not scores[best]:
+    paragraphs = _paragraphs(blocks, _declared_furniture(elements))
+    tree = _ScoredTree(elements, paragraphs)
+    core = max(elements, key=tree.scores.__getitem__)
+    if not tree.scores[core]:
         return ""
-    best = _whole_article(best)
+    best, around_core = _whole_article(core), {core, *_ancestors(core)}
 
     def is_continuation(sibling: Element) -> bool:
-        if sibling.tag in PART_TAGS and best.tag not in ARTICLE_TAGS:
-            return link_density[sibling] <= MAX_PROSE_LINK_DENSITY
+        is_part = sibling.tag in PART_TAGS and best.tag not in ARTICLE_TAGS
         is_peer = best.tag not in ARTICLE_TAGS or sibling.tag == best.tag
-        scores_well = scores[sibling] >= SIBLING_SHARE * scores[best]
-        return is_peer and scores_well and link_density[sibling] <= MAX_PROSE_LINK_DENSITY
+        scores_well = tree.scores[sibling] >= SIBLING_SHARE * tree.scores[best]
+        is_prose = tree.link_density(sibling) <= MAX_PROSE_LINK_DENSITY
+        return (is_part or (is_peer and scores_well)) and is_prose
 
     def is_menu(element: Element) -> bool:
         """Outside a declared article, a box of links is a menu even if nothing marks it."""
         is_box = element.tag not in PARAGRAPH_TAGS and best.tag != "article"
-        return is_box and link_density[element] >= MIN_MENU_LINK_DENSITY
+        return is_box and tree.link_density(element) >= MIN_MENU_LINK_DENSITY
 
-    kept = {best}
+    kept, in_article = {best}, _is_article(best)
     for element in elements[1:]:
         is_inside = element.parent in kept and not (element.parent is best and is_menu(element))
-        if is_inside or (element.parent is best.parent and is_continuation(element)):
+        is_near = is_inside or (element.parent is best.parent and is_continuation(element))
+        if is_near and (element in around_core or tree.outweighs_name(element, in_article)):
             kept.add(element)
     return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.owner in kept)
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The elements that are marked as no part of an article, and all inside them.
-
-    Marks are not believed on what holds the main element or an article's headline, nor on a form
-    that wraps the whole page. Nor are the names of `_layout_wrappers`.
+class _ScoredTree:
+    """Every element's `scores`, and the measures of its text behind them."""
+
+    def __init__(self, elements: list[Element], paragraphs: list[_Paragraph]):
+        self.chars, self.link_chars, self.prose, self.headlines = (Counter() for _ in range(4))
+        for paragraph in paragraphs:
+            owner = paragraph.owner
+            self.chars[owner] += len(paragraph.text)
+            self.link_chars[owner] += paragraph.link_chars
+            self.prose[owner] += 0 if owner.tag in HEADING_TAGS else paragraph.points
+            self.headlines[owner] += owner.tag == "h1"
+        for element in reversed(elements[1:]):
+            if element in self.chars:
+                for measure in (self.chars, self.link_chars, self.prose, self.headlines):
+                    measure[element.parent] += measure[element]
+        self.weights = self._name_weights(elements)
+        self.scores = self._scores(elements, paragraphs)
+
+    def link_density(self, element: Element) -> float:
+        return self.link_chars[element] / (self.chars[element] or 1)
+
+    def outweighs_name(self, element: Element, in_article: bool) -> bool:
+        """Whether a part of the winner has enough unlinked prose for its name, or is a title."""
+        weight = self.weights.get(element, 1)
+        is_title = in_article if self.headlines[element] else not self.prose[element]
+        if weight == 1 or (is_title and weight > FOREIGN_WEIGHT):
+            return True
+        prose = min(self.prose[element] / SENTENCE_POINTS, 1) * (1 - self.link_density(element))
+        return weight * prose >= MIN_DOUBTED_PROSE
+
+    def _name_weights(self, elements: list[Element]) -> dict[Element, float]:
+        """The weights of named boxes. Headings and inline elements are never judged by name.
+
+        Nor is what holds the main element, or a region with an article and most of the prose.
+        """
+        around_main = _holders(elements, filter(_is_main, elements))
+        around_article = _holders(elements, (one for one in elements if one.tag == "article"))
+        weights = {}
+        for element in elements:
+            is_box = element.tag in BLOCK_TAGS and element.tag not in HEADING_TAGS
+            if is_box and element.attributes and element not in around_main:
+                weight = min(map(_weight_of_name, _names(element)), default=1)
+                holds_most = 2 * self.prose[element] > self.prose[elements[0]]
+                if not (weight > FOREIGN_WEIGHT and holds_most and element in around_article):
+                    weights[element] = weight
+        return weights
+
+    def _scores(self, elements: list[Element], paragraphs: list[_Paragraph]) -> Counter:
+        """A foreign box or a region weighs on all inside it, a mere mention only on its own box."""
+        inherited = {None: 1.0}
+        for element in elements:
+            weight = self.weights.get(element, 1)
+            passed_on = weight if weight < MENTION_WEIGHT else 1
+            inherited[element] = inherited[element.parent] * passed_on
+
+        points = Counter()
+        for paragraph in paragraphs:
+            owner, earned = paragraph.owner, paragraph.points * inherited[paragraph.owner]
+            container = owner.outer_block if owner.tag in PARAGRAPH_TAGS else owner
+            for share in ANCESTOR_SHARES:
+                if container is not None:
+                    points[container] += share * earned
+                    container = container.outer_block
+
+        scores = Counter()
+        for element, earned in points.items():
+            score = earned * (1 - self.link_density(element))
+            score *= ARTICLE_BONUS if _is_article(element) else 1
+            score *= MENTION_WEIGHT if self.weights.get(element) == MENTION_WEIGHT else 1
+            if inherited[element] == 1 or score >= MIN_DOUBTED_SCORE:
+                scores[element] = score
+        return scores
+
+
+def _declared_furniture(elements: list[Element]) -> set[Element]:
+    """The elements whose tag or role declares them no part of an article, and all inside them.
+
+    That is not believed of what holds the main element, of a form that wraps the whole page, or of
+    a header with a heading inside an article.
     """
-    around_article, around_page, wrappers = set(), set(), _layout_wrappers(elements)
-    for element in reversed(elements):
-        if element in around_article or _is_main(element) or _is_headline(element):
-            around_article |= {element, element.parent}
-        if element in around_page or element.tag in ("article", "nav"):
-            around_page.add(element.parent)
-
-    furniture: set[Element] = set()
+    around_main = _holders(elements, filter(_is_main, elements))
+    around_page = _holders(elements, (one for one in elements if one.tag in ("article", "nav")))
+    around_heading = _holders(elements, (one for one in elements if one.tag in HEADING_TAGS))
+    furniture, in_article = set(), set()
     for element in elements[1:]:
+        if element.tag in ARTICLE_TAGS or element.parent in in_article:
+            in_article.add(element)
         is_page_form = element.tag == "form" and element in around_page
-        is_marked = (
-            (element.tag in FURNITURE_TAGS and not is_page_form)
-            or element.attributes.get("role") in FURNITURE_ROLES
-            or (_name_words(element) & FURNITURE_WORDS and element not in wrappers)
-        )
-        if element.parent in furniture or (is_marked and element not in around_article):
+        is_title = element.tag == "header" and element in in_article and element in around_heading
+        by_tag = element.tag in FURNITURE_TAGS and not (is_page_form or is_title)
+        is_declared = by_tag or element.attributes.get("role") in FURNITURE_ROLES
+        if element.parent in furniture or (is_declared and element not in around_main):
             furniture.add(element)
     return furniture
 
 
-def _layout_wrappers(elements: list[Element]) -> set[Element]:
-    """What holds the first box that is named as an article and has a headline and paragraphs."""
-    holders = {"h1": set(), "p": set()}
-    for element in reversed(elements):
-        for tag, found in holders.items():
-            if element in found or element.tag == tag:
-                found.add(element.parent)
-    titled = holders["h1"] & holders["p"]
-    for element in filter(titled.__contains__, elements):
-        words = _name_words(element)
-        if element.tag in ARTICLE_TAGS or (words & ARTICLE_WORDS and not words & FURNITURE_WORDS):
-            return set(_ancestors(element))
-    return set()
+def _holders(elements: list[Element], held: Iterator[Element]) -> set[Element]:
+    """The `held` elements and all their ancestors."""
+    found = set(held)
+    for element in reversed(elements if found else ()):
+        if element in found:
+            found.add(element.parent)
+    return found
 
 
 def _is_main(element: Element) -> bool:
@@ -160,10 +255,9 @@ def _is_main(element: Element) -> bool:
     return "main" in (element.tag, role) or item == "articleBody"
 
 
-def _is_headline(element: Element) -> bool:
-    if element.tag != "h1":
-        return False
-    return any(up.tag in ARTICLE_TAGS for up in islice(_ancestors(element), len(ANCESTOR_SHARES)))
+def _is_article(element: Element) -> bool:
+    is_named = any(not ARTICLE_WORDS.isdisjoint(words) for words in _names(element))
+    return is_named or element.tag in ARTICLE_TAGS or _is_main(element)
 
 
 def _paragraphs(blocks: list[TextBlock], furniture: set[Element]) -> list[_Paragraph]:
@@ -176,32 +270,6 @@ def _paragraphs(blocks: list[TextBlock], furniture: set[Element]) -> list[_Parag
     return paragraphs
 
 
-def _scores(elements: list[Element], paragraphs: list[_Paragraph]) -> tuple[Counter, Counter]:
-    """Every element's discounted points, and its link density."""
-    points, chars, link_chars = Counter(), Counter(), Counter()
-    for paragraph in paragraphs:
-        owner, earned = paragraph.owner, paragraph.points
-        chars[owner] += len(paragraph.text)
-        link_chars[owner] += paragraph.link_chars
-        container = owner.outer_block if owner.tag in PARAGRAPH_TAGS else owner
-        for share in ANCESTOR_SHARES:
-            if container is not None:
-                points[container] += share * earned
-                container = container.outer_block
-
-    scores, link_density = Counter(), Counter()
-    for element in reversed(elements):
-        if element in chars:
-            chars[element.parent] += chars[element]
-            link_chars[element.parent] += link_chars[element]
-            link_density[element] = link_chars[element] / chars[element]
-    for element, earned in points.items():
-        is_article = element.tag in ARTICLE_TAGS or _name_words(element) & ARTICLE_WORDS
-        bonus = ARTICLE_BONUS if is_article or _is_main(element) else 1
-        scores[element] = bonus * earned * (1 - link_density[element])
-    return scores, link_density
-
-
 def _whole_article(best: Element) -> Element:
     """Widen a list, table, quotation or section to the text that it is a part of."""
     article = next((up for up in (best, *_ancestors(best)) if up.tag == "article"), None)
@@ -215,8 +283,21 @@ def _ancestors(element: Element) -> Iterator[Element]:
         yield element
 
 
-def _name_words(element: Element) -> set[str]:
+def _names(element: Element) -> list[tuple[str, ...]]:
+    """The lower-case words of each of the element's classes, ids and microdata properties."""
     if not element.attributes:
-        return set()
-    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "itemprop"))
-    return set(map(str.lower, _NAME_WORDS.findall(_QUALIFIER.sub("", names))))
+        return []
+    given = " ".join(element.attributes.get(name, "") for name in ("class", "id", "itemprop"))
+    names = _QUALIFIER.sub("", given).split()
+    return [tuple(map(str.lower, _NAME_WORDS.findall(name))) for name in names]
+
+
+def _weight_of_name(words: tuple[str, ...]) -> float:
+    """A name means its last telling word: "user-comments" are comments, "related-work" is work."""
+    telling = [word for word in words if word not in SHAPE_WORDS]
+    marks = [word for word in telling if word in FOREIGN_WORDS or word in REGION_WORDS]
+    if not marks:
+        return 1
+    if marks != telling and (telling[-1] not in marks or telling[-1] in EVERYDAY_WORDS):
+        return MENTION_WEIGHT
+    return REGION_WEIGHT if REGION_WORDS.issuperset(marks) else FOREIGN_WEIGHT

@@ -48,6 +48,17 @@ def paragraphs(text: str, count: int) -> str:
         f"<div itemprop='comment'>{paragraphs(OTHER, 9)}</div></div>",
         f"<div class='post comments-open ad-free'>{paragraphs(PROSE, 3)}</div>"
         f"<div class='comments comments-open'>{paragraphs(OTHER, 9)}</div>",
+        f"<article class='post topic-social-media'><h2>{PROSE}</h2>{paragraphs(PROSE, 2)}",
+        f"<div class='site-header-fixed'><article class='post topic-social-media'><h2>{PROSE}</h2>"
+        f"{paragraphs(PROSE, 2)}</article></div><p>{OTHER}",
+        f"<div class='sidebar'><article><h1>Teaser</h1><p>{OTHER}</p></article></div>"
+        f"<div>{paragraphs(PROSE, 3)}</div>",
+        f"<aside><article><h1>Teaser</h1><p>{OTHER}</p></article></aside>"
+        f"<div>{paragraphs(PROSE, 3)}</div>",
+        f"<article>{paragraphs(PROSE, 3)}<ol class='commentlist'>{f'<li>{OTHER}' * 40}</ol>",
+        f"<article>{paragraphs(PROSE, 3)}<div id='disqus_thread'>{paragraphs(OTHER, 9)}</div>",
+        f"<article>{paragraphs(PROSE, 3)}<section id='related-work'><ul>{LINKS}</ul></section>",
+        f"<article>{paragraphs(PROSE, 3)}<div class='share-this'>Share</div><p class='ad'>{OTHER}",
     ],
 )
 def test_only_the_article_is_kept(page):
@@ -62,6 +73,28 @@ def test_everything_inside_the_article_is_kept_in_order():
     assert main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        (f"<section id='related-work'><h2>Work</h2><p>{OTHER}</p></section>", f"Work\n{OTHER}"),
+        (f"<div class='market-share'>{OTHER}</div>", OTHER),
+        ("<h2 id='social-impact'>Impact</h2><h2 class='section-header'>Next</h2>", "Impact\nNext"),
+        ("<div class='section-header'><h2>Next</h2></div>", "Next"),
+        ("<p>Its <span class='market-share'>31%</span> fell.</p>", "Its 31% fell."),
+        ("<pre><code>x = 1 <span class='hljs-comment'># one</span></code></pre>", "x = 1 # one"),
+    ],
+)
+def test_names_alone_delete_no_article_text(container, part, text):
+    page = f"<nav>{LINKS}</nav><{container}><p>{PROSE}</p>{part}<p>{PROSE}</p></{container}>"
+    assert main_text(page) == f"{PROSE}\n{text}\n{PROSE}"
+
+
+def test_an_articles_own_header_keeps_its_headline():
+    title = "<header class='entry-header'><h1>Flood</h1></header>"
+    assert main_text(f"<article>{title}<p>{PROSE}</p></article>") == f"Flood\n{PROSE}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -69,13 +102,15 @@ def test_everything_inside_the_article_is_kept_in_order():
         ("just text", "just text"),
         (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
         (f"<ul>{LINKS}</ul>", ""),
+        (f"<div class='cookie-notice'>{OTHER}</div>", ""),
+        (f"<div class='ad'>{OTHER}</div><article><p>A</article>", "A"),
         ("</div><![odd[x]]><p>a</span> b", "a b"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<P title='a>b'>1 < 2<svg/> <SCRIPT>'<p>x'</Script><a href=/x/>", "1 < 2"),
         ("cut" + "<a " * 100_000, "cut"),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_odd_markup(page, text):
     assert main_text(page) == text
