@@ -3,10 +3,11 @@
 1. A rolling hash over the hashes of neighbouring lines gives every line break a value, and a text
    is cut at the local maxima. Cuts depend only on nearby lines, so a passage is cut alike wherever
    it stands.
-2. Chunks are counted by hash, without their text. A passage may lie inside a chunk or across a
-   cut, so the shortest run from every line on counts as a chunk too. Where lines are short,
-   these runs are widened until they have enough bytes.
-3. Only chunks whose hash repeats are fetched and compared byte by byte with the first of them.
+2. Chunks are counted by hash, without their text. Only those whose hash repeats are fetched and
+   compared byte by byte with the first of them, and the later copies go.
+3. A passage may also lie inside a chunk, or end across a cut. The shortest runs that no removed
+   chunk holds are therefore counted and compared in the same way. Where lines are short, these runs
+   are widened until they have enough bytes.
 """
 
 from collections.abc import Callable
@@ -38,35 +39,68 @@ def remove_repeated_lines(
     as they are.
 
     Every row is returned. Null texts stay null, and a text that loses all lines becomes empty.
-    Null ids sort last. Rows equal in id and text are one document and do not repeat each other.
-    Other columns pass through, except that `count_col` is replaced. No rows give no rows.
+    Very long texts are treated whole, and may repeat themselves. Null ids sort last. Rows equal in
+    id and text are one document and do not repeat each other. Other columns pass through, except
+    that `count_col` is replaced. No rows give no rows.
     """
     if min_lines < 2:
         raise ValueError("a chunk has at least two lines")
-    keyed = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    text = F.col("text")
-    runs = F.concat(line_chunks(text, min_lines), _widened_runs(text, min_lines, min_bytes))
-    chunks = keyed.select("key", F.inline(runs))
+    rows, text = boxed(docs, id_col, text_col), from_box(text_col)
+    lines = F.split(text, "\n")
     long_enough = (F.col("end") - F.col("start") >= min_lines) & (F.col("n_bytes") >= min_bytes)
-    suspects = _suspects(chunks.where(long_enough).drop("n_bytes"))
+    fetched = F.inline(using(lines, lambda bound: _fetch(bound, F.col("suspects"))))
 
-    rows, lines = boxed(docs, id_col, text_col), F.split(from_box(text_col), "\n")
-    fetched = using(lines, lambda bound: _fetch(bound, F.col("suspects")))
-    removals = _confirmed_lines(rows.join(suspects, "key").select("key", F.inline(fetched)))
+    def later_copies(runs: DataFrame) -> DataFrame:
+        suspects = _suspects(runs.where(long_enough).drop("n_bytes"))
+        return _confirmed(rows.join(suspects, "key").select("key", fetched))
 
-    removed = F.col("removed")
+    key = document_key(id_col, text_col).alias("key")
+    chunks = docs.select(key, F.inline(line_chunks(F.col(text_col), min_lines)))
+    copied = F.collect_set(F.struct("start", "end")).alias("copied")
+    marked = rows.join(later_copies(chunks).groupBy("key").agg(copied), "key", "left")
+
+    # A run's first occurrence never lies inside a later copy, so skipping those loses nothing.
+    settled = _starts_within(F.col("copied"), min_lines)
+    remnants = marked.select("key", F.inline(short_runs(text, settled, min_lines, min_bytes)))
+    marked = marked.join(_covered_lines(later_copies(remnants)), "key", "left")
+
+    removed = F.array_union(_starts_within(F.col("copied"), 1), F.coalesce("covered", F.array()))
     shortened = using(lines, lambda bound: _without(bound, removed))
-    changes = {text_col: F.when(removed.isNull(), from_box(text_col)).otherwise(shortened)}
+    is_clean = F.col("copied").isNull() & F.col("covered").isNull()
+    changes = {text_col: F.when(is_clean, text).otherwise(shortened)}
     if count_col:
-        changes[count_col] = F.coalesce(F.array_size(removed), F.lit(0)).cast("long")
-    return unboxed(rows.join(removals, "key", "left"), changes)
+        changes[count_col] = F.size(removed).cast("long")
+    return unboxed(marked, changes)
 
 
 def line_chunks(text: Column, min_lines: int = 2) -> Column:
-    """The `(start, end, hash, n_bytes)` of a text's chunks and shortest runs; lines from 0."""
+    """The `(start, end, hash, n_bytes)` of a text's content-defined chunks; lines count from 0."""
+
+    def between_cuts(cuts: Column) -> Column:
+        return F.transform(counting(1, F.size(cuts) - 1), lambda n: F.array(cuts[n - 1], cuts[n]))
+
+    def bounds(hashes: Column) -> Column:
+        cuts = using(_rolling(hashes), lambda rolling: _cuts(rolling, min_lines))
+        return using(cuts, between_cuts)
+
+    return _hashed_runs(text, bounds)
+
+
+def short_runs(text: Column, settled: Column, min_lines: int, min_bytes: int) -> Column:
+    """Like `line_chunks`, for the shortest run from each line whose number is not `settled`."""
 
-    def chunks(lines: Column, hashes: Column) -> Column:
-        def chunk(bounds: Column) -> Column:
+    def bounds(hashes: Column) -> Column:
+        starts = F.array_except(counting(0, F.size(hashes) - min_lines), settled)
+        return F.transform(starts, lambda start: F.array(start, start + min_lines))
+
+    return F.concat(_hashed_runs(text, bounds), _widened_runs(text, min_lines, min_bytes))
+
+
+def _hashed_runs(text: Column, bounds_of: Callable[[Column], Column]) -> Column:
+    """Describe the `[start, end]` runs that `bounds_of` picks from the hashes of all lines."""
+
+    def runs(lines: Column, hashes: Column) -> Column:
+        def run(bounds: Column) -> Column:
             start, end = bounds[0], bounds[1]
             own_lines, own_hashes = (_between(of, start, end) for of in (lines, hashes))
             n_bytes = F.aggregate(own_lines, F.lit(0), lambda n, line: n + F.octet_length(line))
@@ -77,12 +111,11 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
                 n_bytes.alias("n_bytes"),
             )
 
-        cuts = using(_rolling(hashes), lambda rolling: _cuts(rolling, min_lines))
-        return F.transform(using(cuts, lambda bound: _bounds(bound, min_lines)), chunk)
+        return F.transform(bounds_of(hashes), run)
 
     def of_lines(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return using(hashes, lambda bound: chunks(lines, bound))
+        return using(hashes, lambda bound: runs(lines, bound))
 
     return using(F.split(text, "\n"), of_lines)
 
@@ -111,12 +144,10 @@ def _cuts(rolling: Column, min_lines: int) -> Column:
     return F.filter(counting(0, n_lines), is_cut)
 
 
-def _bounds(cuts: Column, min_lines: int) -> Column:
-    """`[start, end]` of every `min_lines` lines in a row, and of longer stretches between cuts."""
-    starts = counting(0, F.array_max(cuts) - min_lines)
-    shortest = F.transform(starts, lambda start: F.array(start, start + min_lines))
-    whole = F.transform(counting(1, F.size(cuts) - 1), lambda n: F.array(cuts[n - 1], cuts[n]))
-    return F.concat(shortest, F.filter(whole, lambda bounds: bounds[1] - bounds[0] > min_lines))
+def _starts_within(chunks: Column, n_lines: int) -> Column:
+    """The first lines of all runs of `n_lines` that lie inside one of the `chunks`, if any."""
+    starts = F.transform(chunks, lambda chunk: counting(chunk["start"], chunk["end"] - n_lines))
+    return F.coalesce(F.flatten(starts), F.array())
 
 
 def _widened_runs(text: Column, min_lines: int, min_bytes: int) -> Column:
@@ -220,8 +251,8 @@ def _fetch(lines: Column, suspects: Column) -> Column:
     return _with_filled(lines, fetch)
 
 
-def _confirmed_lines(suspects: DataFrame) -> DataFrame:
-    """`(key, removed)`: the numbers of the lines that equal an earlier occurrence, byte for byte.
+def _confirmed(suspects: DataFrame) -> DataFrame:
+    """`(key, start, end)` of the suspects that equal an earlier occurrence, byte for byte.
 
     The occurrences of a frequent chunk are dealt into groups, and each group gets the first one.
     """
@@ -230,13 +261,16 @@ def _confirmed_lines(suspects: DataFrame) -> DataFrame:
     equal_text = Window.partitionBy("text", "group").orderBy("key", "start")
     dealt = suspects.withColumn("group", F.explode(groups))
     repeats = dealt.withColumn("rank", F.rank().over(equal_text)).where("rank > 1")
+    return repeats.select("key", "start", "end")
+
 
-    # Runs overlap, so each lists only the lines that those before it have not reached.
+def _covered_lines(repeats: DataFrame) -> DataFrame:
+    """`(key, covered)`. Runs overlap, so each lists only what those before it have not reached."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     fresh = repeats.select("key", F.greatest("start", reached).alias("first"), "end")
     numbers = fresh.select("key", F.explode(counting(fresh["first"], fresh.end - 1)).alias("line"))
-    return numbers.groupBy("key").agg(F.collect_set("line").alias("removed"))
+    return numbers.groupBy("key").agg(F.collect_set("line").alias("covered"))
 
 
 def _without(lines: Column, removed: Column) -> Column:

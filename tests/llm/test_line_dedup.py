@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.llm import line_dedup
+from fitloom.llm import line_dedup, queries
 from fitloom.llm.line_dedup import line_chunks, remove_repeated_lines
 from tests.llm.support import assert_no_python, documents, made_up_words, stored_rows
 
@@ -55,6 +55,26 @@ def test_a_passage_goes_whole_wherever_it_is_shifted_to(spark):
     assert texts_after(documents(spark, rows)) == expected
 
 
+def test_stored_documents_match_brute_force(spark, tiny_dir):
+    rows = [(row["doc_id"], row["text"]) for row in stored_rows(tiny_dir, "documents")]
+    found = queries.line_dedup(spark, tiny_dir).collect()
+    assert {row.doc_id: row.text for row in found} == brute_force(rows)
+    assert all(row.n_chars == len(row.text) for row in found)
+
+
+def test_whole_chunks_remove_all_of_a_shifted_passage_but_its_ends(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "short_runs", lambda text, *_: line_chunks(text.substr(1, 0)))
+    passage = lines(0, 60)
+    rows = [(n, "\n".join(lines(n + 1, n) + passage + lines(n + 11, 3))) for n in range(9)]
+    found = texts_after(documents(spark, rows))
+    assert all(set(found[n].split("\n")).isdisjoint(passage[8:-8]) for n in range(1, 9))
+
+
+def test_runs_inside_a_removed_chunk_are_not_hashed_again(spark):
+    runs = line_dedup.short_runs(F.lit("\n".join(lines(0, 7))), F.lit([1, 2, 3]), 2, 50)
+    assert spark.range(1).select(runs["start"]).first()[0] == [0, 4, 5]
+
+
 def test_most_passages_of_only_four_lines_go_whole(spark):
     around = {n: lines(1000 + n, 6) for n in range(200)}
     rows = [(n, "\n".join(own[:3] + lines(n // 2, 4) + own[3:])) for n, own in around.items()]
