@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_ROUNDS = 200
+MAX_ROUNDS = 5000
 _SWEEPS = 5
 _NEW_COLUMNS = 32
 _TOLERANCE = 0.02
@@ -27,9 +27,14 @@ class SparseRows:
 
 
 def fit_paired_logistic(
-    entries: SparseRows, n_columns: int, labels: np.ndarray, pairings: np.ndarray, l1: float
+    entries: SparseRows,
+    n_columns: int,
+    labels: np.ndarray,
+    pairings: np.ndarray,
+    l1: float,
+    max_rounds: int = MAX_ROUNDS,
 ) -> tuple[np.ndarray, float]:
-    """The weights and the intercept.
+    """The weights and the intercept. A fit that `max_rounds` do not finish is an error.
 
     The first rows of `entries` are the examples of `labels`. Each further row is the difference
     between the features of a pair, and has its strength in `pairings`. Coordinate descent works on
@@ -49,7 +54,7 @@ def fit_paired_logistic(
         return slopes, np.where(is_example, chance * (1 - chance), stiffness[at])
 
     active = np.empty(0, int)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(max_rounds):
         for _ in range(_SWEEPS):
             for column in active:
                 own = slice(bounds[column], bounds[column + 1])
@@ -68,10 +73,10 @@ def fit_paired_logistic(
         gradient = np.bincount(entries.columns, pulls, n_columns) + l1
         unrest = np.where(weights > 0, np.abs(gradient), -gradient)
         if max(unrest.max(initial=0), abs(shift)) < _TOLERANCE:
-            break
+            return weights, float(intercept)
         steepest = np.argsort(gradient, kind="stable")[: _NEW_COLUMNS + np.count_nonzero(weights)]
         active = np.concatenate([np.flatnonzero(weights), steepest[weights[steepest] == 0]])
-    return weights, float(intercept)
+    raise RuntimeError(f"the term weights did not converge in {max_rounds:,} rounds")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

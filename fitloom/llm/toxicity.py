@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.batches import bound_batches
 from fitloom.llm.paired_logistic import SparseRows, fit_paired_logistic, sigmoid
-from fitloom.runtime import spread, written
+from fitloom.runtime import materialize, small_frame, spread, written
 
 # English words for groups of people. Those in one tuple can stand in for each other.
 IDENTITY_TERMS = (
@@ -40,6 +40,9 @@ IDENTITY_TERMS = (
 PREFIX_LENGTHS = (4, 5)
 THRESHOLD = 0.3
 _TYPICAL_WORDS = 256
+_DRAWS = 2**30
+# A sample that is too large is thinned to this share of what should just fit.
+_THINNING_MARGIN = 0.95
 _SENTENCE_END = r"[.!?\n]+"
 _VECTOR = "struct<columns:array<long>,values:array<double>>"
 
@@ -48,14 +51,13 @@ _VECTOR = "struct<columns:array<long>,values:array<double>>"
 class ToxicityTraining:
     """The bounds of the training sample, and the strength of the two penalties.
 
-    At most `max_examples` labels are drawn by hash, and at most as many distinct counterfactual
-    pairs. Candidate terms are the `max_terms` most over-represented in toxic texts, by at least
-    `min_z` standard errors. If the examples hold more than `max_entries` counts of those terms,
-    they are thinned by hash to that many. `counterfactual_weight` 0 gives a plain classifier.
+    At most `max_examples` labels are drawn by hash, and fewer if their examples and counterfactual
+    pairs would hold more than `max_entries` counts. The fit uses every pair of that sample, and
+    every term that is over-represented in its toxic texts by at least `min_z` standard errors.
+    `counterfactual_weight` 0 gives a plain classifier.
     """
 
     max_examples: int = 40_000
-    max_terms: int = 2**16
     max_entries: int = 2_000_000
     min_z: float = 2.5
     l1: float = 0.5
@@ -91,14 +93,13 @@ def train_toxicity_model(
     label says so. Without examples, or with one class only, every text gets the same score.
     """
     bound_batches(docs.sparkSession)
-    examples = _examples(docs, labels, training.max_examples, id_col, text_col, label_col)
-    terms, n_entries = _candidate_terms(examples, training)
-    draw = F.pmod(F.xxhash64("text"), F.lit(max(n_entries, 1)))
+    drawn = _examples(docs, labels, training.max_examples, id_col, text_col, label_col)
+    examples, terms, pairs = _bounded_sample(drawn, training)
     vector = F.arrow_udf(lambda texts: _vectors(_features(texts, terms), len(texts)), _VECTOR)
-    sample = examples.where(draw < training.max_entries).select(
+    sample = examples.select(
         F.xxhash64("text").alias("order"), "label", vector("text").alias("vector")
     )
-    labelled, pairs = sample.toArrow().sort_by("order"), _pairs(examples, terms, training)
+    labelled = sample.toArrow().sort_by("order")
 
     weights, intercept = fit_paired_logistic(
         _entries([*labelled["vector"].chunks, *pairs["vector"].chunks]),
@@ -117,7 +118,7 @@ def score_toxicity(
     """`docs` with each whole text's `score` from 0 to 1, and `predicted`: 1 from `threshold` up.
 
     Null texts are scored as empty ones. Nothing is shuffled: repeated rows and other columns pass
-    through, except columns named like the added ones, which are replaced.
+    through, except columns named like the added ones, which are replaced. No rows give no rows.
     """
     bound_batches(docs.sparkSession)
     score = F.arrow_udf(lambda texts: pa.array(model.scores(texts)), "double")
@@ -153,8 +154,26 @@ def _examples(
     return spread(written(copies.agg(F.max("label").alias("label"))))
 
 
-def _candidate_terms(examples: DataFrame, training: ToxicityTraining) -> tuple[list[str], int]:
-    """The terms worth a weight, and how many counts of them the examples hold."""
+def _bounded_sample(
+    drawn: DataFrame, training: ToxicityTraining
+) -> tuple[DataFrame, list[str], pa.Table]:
+    """As many examples as `max_entries` allows, with all their terms and all their pairs."""
+    share = 1.0
+    while True:
+        examples = drawn.where(F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < share * _DRAWS)
+        candidates = materialize(_candidate_terms(examples, training))
+        n_entries = candidates.agg(F.sum("n")).first()[0] or 0
+        if n_entries <= training.max_entries:
+            terms = [row.term for row in sorted(candidates.collect(), reverse=True)]
+            pairs = materialize(_pairs(examples, terms, training))
+            n_entries += pairs.agg(F.sum(F.size("vector.columns"))).first()[0] or 0
+            if n_entries <= training.max_entries:
+                return examples, terms, pairs.toArrow().sort_by("order")
+        share *= _THINNING_MARGIN * training.max_entries / n_entries
+
+
+def _candidate_terms(examples: DataFrame, training: ToxicityTraining) -> DataFrame:
+    """`(z, term, n)` for the terms worth a weight, where `n` counts the examples that use one."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,17 +187,16 @@ def _candidate_terms(examples: DataFrame, training: ToxicityTraining) -> tuple[l
 
     rate = examples.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
-        return [], 0
+        return small_frame(examples.sparkSession, [], "z double, term string, n long")
     totals = examples.mapInArrow(count_texts, "term string, n long, n_toxic long").groupBy("term")
     n, n_toxic = F.sum("n"), F.sum("n_toxic")
     z = F.when(n_toxic > 1, (n_toxic - n * rate) / F.sqrt(n * rate * (1 - rate)))
-    strong = totals.agg(n.alias("n"), z.alias("z")).where(F.col("z") >= training.min_z)
-    best = strong.orderBy(F.desc("z"), "term").limit(training.max_terms).collect()
-    return [row.term for row in best], sum(row.n for row in best)
+    measured = totals.agg(z.alias("z"), n.alias("n"))
+    return measured.where(F.col("z") >= training.min_z).select("z", "term", "n")
 
 
-def _pairs(examples: DataFrame, terms: list[str], training: ToxicityTraining) -> pa.Table:
-    """How the features of labelled sentences change under a swap: `(vector, count)`."""
+def _pairs(examples: DataFrame, terms: list[str], training: ToxicityTraining) -> DataFrame:
+    """How the features of labelled sentences change under a swap: `(vector, count, order)`."""
 
     def changes(sentences: pa.Array) -> pa.Array:
         swapped = swap_identities(sentences.to_pylist(), training.identity_terms)
@@ -192,8 +210,7 @@ def _pairs(examples: DataFrame, terms: list[str], training: ToxicityTraining) ->
     sentences = examples.select(F.explode(F.split(F.lower("text"), _SENTENCE_END)).alias("text"))
     mentions = sentences.where(F.col("text").rlike(_any_term(training.identity_terms)))
     vectors = mentions.select(F.arrow_udf(changes, _VECTOR)("text").alias("vector"))
-    commonest = vectors.groupBy("vector").count().orderBy(F.desc("count"), F.xxhash64("vector"))
-    return commonest.limit(training.max_examples).toArrow()
+    return vectors.groupBy("vector").count().withColumn("order", F.xxhash64("vector"))
 
 
 def _count_terms(

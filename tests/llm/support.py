@@ -2,7 +2,10 @@
 
 import hashlib
 import random
+import zlib
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +23,17 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def relabelled_copy(data_dir: str, to: Path, table: str, n_folds: int, fold: int, **labels) -> str:
+    """The documents and their labels, with wrong `labels` in one fold of `table`."""
+    for name in ("documents", "labels"):
+        rows = stored_rows(data_dir, name)
+        for row in rows:
+            if name == table and zlib.crc32(b"%d" % row["doc_id"]) % n_folds == fold:
+                row.update(labels)
+        pq.write_table(pa.Table.from_pylist(rows), to / f"{name}.parquet")
+    return str(to)
+
+
 def made_up_words(seed: int, count: int) -> list[str]:
     rng = random.Random(seed)
     return ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 8))) for _ in range(count)]
