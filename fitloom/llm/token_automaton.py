@@ -23,6 +23,8 @@ Merge = tuple[int, int, int]
 START = 0
 NONE = -1
 _DEAD, _ROOT = 0, 1
+# A step for all words at once costs about as much as this many single ones.
+_FEW_WORDS = 24
 
 
 @dataclass(frozen=True)
@@ -51,13 +53,14 @@ class TokenAutomaton:
         """The one path that spells each non-empty word, as tokens and the offsets around words.
 
         All words take a step at a time, trying longer labels first. Only one path reaches any
-        position, so none is entered twice and the time is linear in the length of a word.
+        position, so none is entered twice and the time is linear in the length of a word. The
+        last few words, which are the longest, are finished one by one.
         """
         first_choice = self._longest_tokens(data, offsets)
         arriving, leaving = np.full((2, len(data) + 1), NONE, np.int32)
         start, end = offsets[:-1], offsets[1:]
         position, token = start.copy(), first_choice[start]
-        while len(position):
+        while len(position) > _FEW_WORDS:
             state = np.where(position == start, START, self.targets[arriving[position]])
             moving = np.flatnonzero(self.step(state, token) != NONE)
             taken, token = token[moving], self.shorter[token]
@@ -71,9 +74,31 @@ class TokenAutomaton:
                 undone = arriving[position[stuck]]
                 position[stuck] -= self.sizes[undone]
                 leaving[position[stuck]], token[stuck] = NONE, self.shorter[undone]
+        for word in np.column_stack([start, end, position, token]).tolist():
+            self._finish(word, *map(memoryview, (first_choice, arriving, leaving)))
         on_path = np.flatnonzero(leaving != NONE)
         return leaving[on_path], on_path.searchsorted(offsets)
 
+    def _finish(
+        self, word: list[int], first_choice: memoryview, arriving: memoryview, leaving: memoryview
+    ) -> None:
+        """The remaining steps of `encode` for a single word."""
+        start, end, position, token = word
+        tables = self.sizes, self.targets, self.numbers, self.gaps, self.shorter
+        sizes, targets, numbers, gaps, shorter = map(memoryview, tables)
+        while position < end:
+            state = START if position == start else targets[arriving[position]]
+            if token == NONE:
+                undone = arriving[position]
+                position -= sizes[undone]
+                leaving[position], token = NONE, shorter[undone]
+            elif bisect_right(gaps, state * len(sizes) + numbers[token]) & 1:
+                token = shorter[token]
+            else:
+                leaving[position] = token
+                position += sizes[token]
+                arriving[position], token = token, first_choice[position]
+
     def _longest_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For every byte, the longest token that starts there and ends inside its word."""
         found = np.full(len(data) + 1, NONE, np.int32)

@@ -107,3 +107,11 @@ def test_digests_match_the_library(spark, tiny_dir, library):
         decoded = library.decode(ids, skip_special_tokens=False)
         expected.append((row["doc_id"], len(ids), sha256(",".join(map(str, ids))), sha256(decoded)))
     assert sorted(token_digests(spark, tiny_dir).collect()) == sorted(expected)
+
+
+def test_very_long_words_are_finished_one_by_one(spark, library):
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("etaoinshr", k=200_000)), "a" * 50_001 + " and a few words" * 9]
+    docs = documents(spark, list(enumerate(texts))).orderBy("doc_id")
+    found = docs.select(bpe.BpeTokenizer(spark).encode("text")).collect()
+    assert [row[0] for row in found] == [library.encode(text).ids for text in texts]
