@@ -2,11 +2,13 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of `documents`.
+Every stage treats very long texts whole and passes other columns through. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import column
 from fitloom.llm.bpe import BpeTokenizer
 from fitloom.llm.decontamination import drop_contaminated
 from fitloom.llm.language_id import keep_identified, train_language_model
@@ -25,9 +27,14 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of lines and renew `n_chars`. A document that was all repeats is empty."""
-    shortened = remove_repeated_lines(docs, count_col=None)
-    return shortened.withColumn("n_chars", F.length("text").cast("long"))
+    """Cut repeated runs of lines and renew `n_chars`. A document that was all repeats goes.
+
+    Texts that were null or blank to begin with stay as they are.
+    """
+    n_removed = "_" + max(docs.columns, key=len)
+    shortened = remove_repeated_lines(docs, count_col=n_removed)
+    kept = shortened.where((column(n_removed) == 0) | F.col("text").rlike(r"\S")).drop(n_removed)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
