@@ -37,9 +37,9 @@ def benchmark_overlap(
     document is hit if it lies in an occurrence of a window. `spans` holds the maximal runs of hit
     words as `(start, end)`, from 0 and without the end; `item_ids` holds their items, sorted.
 
-    Null texts have no words. Repeated documents each get their row, repeated items count once, and
-    an item without an id makes hits but is not listed. Other columns are ignored. With an empty
-    benchmark nothing is hit.
+    Null texts have no words, and very long ones are searched whole. Repeated documents each get
+    their row, repeated items count once, and an item without an id makes hits but is not listed.
+    Other columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
     hits = _hits(docs, benchmark, window_words, gram_words, id_col, text_col)
     words = F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)

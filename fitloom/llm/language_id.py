@@ -102,7 +102,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows
     no language. Ties go to the language that sorts first. Nothing is shuffled: repeated rows and
-    other columns pass through, except columns named like the added ones, which are replaced.
+    other columns pass through, except columns named like the added ones, which are replaced. No
+    rows give no rows.
     """
     bound_batches(docs.sparkSession)
     guess = _best_guess(model, text_col)

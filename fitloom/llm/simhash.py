@@ -59,8 +59,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and
     `component_id` is the smallest id that links lead to. Null and blank texts have the fingerprint
-    0 and link like any other. Null ids sort last, repeated rows each get their row, other columns
-    are ignored, and no rows give no rows.
+    0 and link like any other; every shingle of a very long text counts. Null ids sort last,
+    repeated rows each get their row, other columns are ignored, and no rows give no rows.
     """
     rows = _with_first_of_group(docs, shingle_words, max_distance, layout, id_col, text_col)
     return rows.select(

@@ -10,6 +10,7 @@ from fitloom.llm.batches import bound_batches
 from fitloom.llm.salting import salted_left_join, with_group_totals
 from fitloom.llm.warc_source import COLUMN_TYPES, WarcDataSource
 from fitloom.runtime import materialize
+from fitloom.sources.storage import Storage
 
 MIN_REVISIT_BYTES = 100
 PARTITION_BYTES = 16 * 2**20
@@ -42,8 +43,10 @@ def read_warc(
     The parts of `where` on header columns are decided before a payload is touched. Payloads are
     also skipped if `columns` has neither `payload` nor `http_headers`. An absent header is null, a
     folder without archives gives no rows, and a damaged record fails the read with its position.
+    A path without a scheme is on Hadoop's default file system, as it is for Spark's own sources.
     """
     register_warc(spark)
+    path = Storage(spark, path).qualified(path)
     schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
     records = spark.read.format("warc").schema(schema).load(path, partition_bytes=partition_bytes)
     # Spark 4.1 keeps one set of pushed filters per load and applies it to every use of that load.
@@ -61,11 +64,13 @@ def archive_pages(
     """Add one record per row of `pages (page_id, url, html)` to the archive folder `path`.
 
     Of equal payloads of at least `min_revisit_bytes`, the one with the smallest id is a response
-    and the others are revisits of it. Null html is an empty payload. A null url or id leaves out
-    that header, and null ids sort last. Repeated rows repeat their record. Other columns are
-    ignored, and no rows leave an empty folder. `options` are those of `WarcDataSource`.
+    and the others are revisits of it. Null html is an empty payload, and very long html is stored
+    whole. A null url or id leaves out that header, and null ids sort last. Repeated rows repeat
+    their record. Other columns are ignored, and no rows leave an empty folder. `options` are those
+    of `WarcDataSource`.
     """
     register_warc(pages.sparkSession)
+    path = Storage(pages.sparkSession, path).qualified(path)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
         "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")

@@ -217,6 +217,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
 
 def _absolute(location: str) -> str:
+    """Hadoop does not escape the local paths that it qualifies, so they are not read as URIs."""
+    location = location.removeprefix("file://").removeprefix("file:")
     return location if ":/" in location else os.path.abspath(location)
 
 

@@ -28,6 +28,8 @@ def test_every_stage_takes_effect(spark, tiny_dir):
         1006: paragraph,
         1007: f"{paragraph} again",
         1008: f"{' '.join(english[500:700])} {leak}",
+        1009: "\n".join(lines[:18]),
+        1010: "\n".join(f"{' '.join(english[n::997][:20])} {n}" for n in range(3000)),
         None: " ".join(english[800:900]),
     }
     rows = [(doc_id, text, None, None, None) for doc_id, text in planted.items()]
@@ -42,13 +44,15 @@ def test_every_stage_takes_effect(spark, tiny_dir):
         after[name] = docs.where("NOT doc_id <=> least(doc_id, 1000)").orderBy("doc_id").collect()
 
     ids = {name: [row.doc_id for row in kept] for name, kept in after.items()}
-    assert ids["language_id"] == ids["line_dedup"] == [None, 1004, 1004, 1005, 1006, 1007, 1008]
+    assert ids["language_id"] == [None, 1004, 1004, 1005, 1006, 1007, 1008, 1009, 1010]
+    assert ids["line_dedup"] == [None, 1004, 1004, 1005, 1006, 1007, 1008, 1010]
     shortened = after["line_dedup"][3]
     assert (shortened.text, shortened.n_chars) == ("\n".join(lines[18:]), len(shortened.text))
-    assert ids["simhash_near_dedup"] == [None, 1004, 1005, 1006, 1008]
-    assert ids["benchmark_decontamination"] == ids["bpe_encoding"] == [None, 1004, 1005, 1006]
+    assert ids["simhash_near_dedup"] == [None, 1004, 1005, 1006, 1008, 1010]
+    assert ids["benchmark_decontamination"] == ids["bpe_encoding"] == [None, 1004, 1005, 1006, 1010]
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     assert after["bpe_encoding"][2].token_ids == library.encode(shortened.text).ids
+    assert after["bpe_encoding"][4].token_ids == library.encode(planted[1010]).ids
     assert docs.where("lossless AND score = 'extra'").count() == docs.count() > 0.8 * len(stored)
 
 

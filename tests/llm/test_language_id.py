@@ -12,7 +12,7 @@ from fitloom.llm import language_id
 from fitloom.llm.byte_gru import PAD, ByteGru
 from fitloom.llm.queries import document_languages
 from fitloom.runtime import small_frame
-from tests.llm.support import documents, made_up_words, stored_rows
+from tests.llm.support import documents, made_up_words, relabelled_copy, stored_rows
 
 # Two made-up languages: one in Latin letters and one in Greek letters.
 GREEK = str.maketrans("abcdefghijklmnop", "αβγδεζηθικλμνξοπ")
@@ -47,6 +47,24 @@ def test_backpropagation_matches_finite_differences():
         assert loss() - before == pytest.approx((slopes * nudge).sum(), rel=2e-3), name
 
 
+def test_labels_equal_those_of_a_plain_byte_by_byte_network():
+    network, text = ByteGru.random(4, 3, np.random.default_rng(8)), list("naïve".encode())
+
+    def states(direction: int, symbols: list[int]) -> np.ndarray:
+        found = [np.zeros(4)]
+        for byte in symbols:
+            added = network.inputs[:, direction * (PAD + 1) + byte]
+            carried = found[-1] @ network.recurrent[:, direction]
+            keep, reset = 1 / (1 + np.exp(-added[:2] - carried[:2]))
+            found.append(keep * found[-1] + (1 - keep) * np.tanh(added[2] + reset * carried[2]))
+        return np.array(found[1:])
+
+    forwards, backwards = states(0, text), states(1, text[::-1])[::-1]
+    odds = np.exp(forwards @ network.output[0].T + backwards @ network.output[1].T + network.bias.T)
+    found = network.probabilities(np.array(text)[:, None])[:, :, 0]
+    np.testing.assert_allclose(found, odds / odds.sum(axis=1, keepdims=True), atol=1e-6)
+
+
 def test_padding_changes_no_label():
     network = ByteGru.random(4, 3, np.random.default_rng(7))
     text = np.array([[5], [9], [200]])
@@ -93,3 +111,10 @@ def test_held_out_documents_are_identified(spark, learning_dir):
     assert len(found) == len(truth) and found.score.between(0, 1).all()
     assert found.held_out.tolist() == [zlib.crc32(b"%d" % n) % 5 == 0 for n in found.doc_id]
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.98
+
+
+def test_held_out_labels_change_no_prediction(spark, tiny_dir, tmp_path):
+    changed = relabelled_copy(tiny_dir, tmp_path, "documents", 5, 0, lang="xx")
+    before, after = (sorted(document_languages(spark, at).collect()) for at in (tiny_dir, changed))
+    assert [row.lang_pred for row in after] == [row.lang_pred for row in before]
+    assert [row.score for row in after] == pytest.approx([row.score for row in before])

@@ -19,7 +19,7 @@ from fitloom.llm.warc_records import RecordCursor, pack_record
 from fitloom.llm.warc_source import WarcReader, WarcWriter
 from fitloom.runtime import small_frame
 from fitloom.sources.outputs import OutputFolder
-from tests.llm.support import sha256
+from tests.llm.support import sha256, stored_rows
 from tests.support import physical_plan
 
 SCHEMA = StructType().add("target_uri", StringType()).add("payload", BinaryType())
@@ -127,3 +127,13 @@ def test_no_pages_make_an_empty_archive_from_any_thread(spark, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         pool.submit(archive_pages, nothing, str(tmp_path / "none")).result()
     assert read_warc(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_stored_pages_round_trip_under_a_path_with_a_space(spark, tiny_dir, tmp_path):
+    firsts, expected = {}, []
+    for page in sorted(stored_rows(tiny_dir, "pages"), key=lambda page: page["page_id"]):
+        page_id, html = page["page_id"], page["html"] or ""
+        first, size = firsts.setdefault(html, page_id), len(html.encode())
+        kind = ("revisit", first) if first != page_id and size >= 100 else ("response", None)
+        expected.append((page_id, size, sha256(html), *kind, page["url"]))
+    assert sorted(warc_round_trip(spark, tiny_dir, f"{tmp_path}/a b").collect()) == expected
