@@ -22,6 +22,7 @@ NEVER_NULL = {
     "census_lines": ("line_id", "dataset", "file_name", "line_no", "raw_line"),
     "forum_comments": ("comment_id", "posted_at"),
     "image_files": ("image_id", "file_path"),
+    "identity_terms": ("term_id",),
 }
 MAY_REPEAT_ROWS = ("store_sales", "holiday_events", "flu_weeks", "taxi_rides", "forum_comments")
 
