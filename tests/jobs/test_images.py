@@ -155,7 +155,8 @@ def test_approximate_neighbors_are_mostly_the_true_ones(learned):
 
 
 def test_with_thousands_of_digits_accuracy_is_high_and_few_cells_are_probed(start_jobs, large_dir):
-    large = start_jobs(large_dir, digits.digit_classifier, digits.approximate_digit_neighbors)
+    jobs = digits.digit_network_comparison, digits.digit_classifier
+    large = start_jobs(large_dir, *jobs, digits.approximate_digit_neighbors)
     train, test = (pictures(large, rf"digits/{split}/\d") for split in ("train", "test"))
     known, asked = (np.stack(rows.picture).reshape(len(rows), -1) for rows in (train, test))
     squares = np.square(asked).sum(axis=1)[:, None] - 2 * asked @ known.T + np.square(known).sum(1)
@@ -165,6 +166,8 @@ def test_with_thousands_of_digits_accuracy_is_high_and_few_cells_are_probed(star
     assert (found.distance <= found.image_id.map(third_nearest) + 1e-9).mean() >= 0.9
     classified = large[digits.digit_classifier]
     assert (classified.label == classified.predicted).mean() >= 0.9
+    totals = large[digits.digit_network_comparison].groupby("model").sum()
+    assert (totals.n_correct >= 0.88 * totals.support).all()
 
 
 def test_trucks_are_told_from_cars(learned):
