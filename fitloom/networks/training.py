@@ -30,9 +30,10 @@ SHARDS_SETTING = "spark.fitloom.shards"
 MAX_PARAMETERS = 20_000_000
 
 
-def shard_count(spark: SparkSession) -> int:
-    """How many tasks train at once: the session's `spark.fitloom.shards`, or else all its cores."""
-    return int(spark.conf.get(SHARDS_SETTING, None) or spark.sparkContext.defaultParallelism)
+def shard_count(spark: SparkSession, n_batches: int) -> int:
+    """The session's `spark.fitloom.shards`, or else as many of its cores as can get a batch."""
+    cores = min(spark.sparkContext.defaultParallelism, max(n_batches, 1))
+    return int(spark.conf.get(SHARDS_SETTING, None) or cores)
 
 
 def train_networks(
@@ -49,11 +50,10 @@ def train_networks(
     """Fit the named networks on the rows whose `split` is 'train', and score all others each epoch.
 
     With `state`, every epoch is saved there under the network's name, and a later call goes on
-    from the last one saved. `pause_after` ends this call once that epoch is done. `shards`
-    overrides the session's `shard_count`.
+    from the last one saved. `pause_after` ends this call once that epoch is done. `shards`, the
+    number of tasks that train at once, defaults to `shard_count`.
     """
     spark = df.sparkSession
-    shards = shards or shard_count(spark)
     n_ids, *other_counts = {len(network.embeddings) for network in networks.values()}
     if other_counts:
         raise ValueError("networks that share passes must embed the same ids")
@@ -88,7 +88,9 @@ def train_networks(
 
     fits = {name: starting_point(name, network) for name, network in networks.items()}
     if n_train:
-        size = min(net.training.sync_steps * net.training.batch_size for net in networks.values())
+        schedules = [network.training for network in networks.values()]
+        shards = shards or shard_count(spark, min(n_train // own.batch_size for own in schedules))
+        size = min(own.sync_steps * own.batch_size for own in schedules)
         n_blocks = [shards * math.ceil(n / (shards * size)) for n in (n_train, max(n_valid, 1))]
         rounds = store_rounds(rows, *n_blocks, shards)
         _run_epochs(rounds, shards, n_numbers, fits, finish_epoch, pause_after or math.inf)

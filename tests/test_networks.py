@@ -181,10 +181,11 @@ def test_more_shards_make_the_same_progress_per_epoch(spark):
 
 
 def test_the_session_sets_the_number_of_shards(spark):
-    assert shard_count(spark) == spark.sparkContext.defaultParallelism
+    assert shard_count(spark, 10**9) == spark.sparkContext.defaultParallelism
+    assert shard_count(spark, 0) == 1
     other = spark.newSession()
     other.conf.set(SHARDS_SETTING, "500")
-    assert shard_count(other) == 500
+    assert shard_count(other, 3) == 500
 
 
 def test_validation_rows_never_change_the_weights(rows):
