@@ -62,7 +62,9 @@ def leading_eigenpairs(
 
         shifted = _projected(multiply, ritz[:wanted][is_open], known)
         targets = -_outside(residuals[:, is_open], known)
-        corrections = minres(shifted, targets, 0.5**round_number, search.inner_steps)
+        # Early shifts are poor, so their equations are not worth solving well.
+        n_steps = min(2**round_number, search.inner_steps)
+        corrections = minres(shifted, targets, 0.5**round_number, n_steps)
         space, images = space[:, done:], images[:, done:]
         fresh = _new_directions(corrections, np.hstack([locked, space]))
         if fresh.size:

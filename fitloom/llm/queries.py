@@ -139,7 +139,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shifted = F.transform(quantize("embedding", VECTOR_SCALE), lambda x: x + VECTOR_OFFSET)
     usable = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
-    vectors = usable.select("vec_id", shifted.alias("embedding"))
+    vectors = written(usable.select("vec_id", shifted.alias("embedding")))
     model = fit_whitening(vectors, N_COMPONENTS)
     deviation = _deviation(vectors, model.n_rows).alias("deviation")
     rows = written(whiten(vectors, model).select("vec_id", deviation, "whitened"))
@@ -178,8 +178,12 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def _deviation(vectors: DataFrame, n: int) -> Column:
     """The sum of `(n * x - S) ** 2`, with the sums `S` split so that only the result is large."""
     cells = vectors.select(F.posexplode("embedding")).groupBy("pos")
-    sums = sorted(cells.agg(F.sum(F.col("col").try_cast("long").cast("decimal(38,0)"))).collect())
-    means = [dict(zip(("whole", "rest"), divmod(int(total or 0), n))) for _, total in sums]
+    unshifted = F.try_sum((F.col("col") - VECTOR_OFFSET).try_cast("long"))
+    found = sorted(cells.agg(F.count("*"), unshifted).collect())
+    if any(total is None for *_, total in found):
+        return F.lit(None).cast("long")
+    sums = [total + count * VECTOR_OFFSET for _, count, total in found]
+    means = [{"whole": total // n, "rest": total % n} for total in sums]
 
     def squared(x: Column, mean: Column) -> Column:
         apart = F.try_subtract(F.zeroifnull(x).try_cast("long"), mean.whole)

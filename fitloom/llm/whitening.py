@@ -19,7 +19,6 @@ from fitloom.llm.batches import bound_batches
 from fitloom.llm.jacobi_davidson import EigenSearch, leading_eigenpairs, precision
 from fitloom.llm.vectors import is_finite, matrices
 from fitloom.operators.sums import sum_matrices
-from fitloom.runtime import written
 
 
 @dataclass(frozen=True)
@@ -64,11 +63,11 @@ def fit_whitening(
     ones too, count as filled up with zeros, and repeated rows count each time. Tied eigenvalues get
     some orthonormal basis of their space. Directions without variance cannot be whitened, so few,
     equal or narrow vectors give fewer components, and an empty table gives none. Other columns are
-    ignored.
+    ignored. The rows are scanned many times, so store an expensive input first.
     """
     if n_components < 1:
         raise ValueError("n_components must be positive")
-    covariance = _Covariance(written(_usable(vectors, vector_col)))
+    covariance = _Covariance(vectors, vector_col)
     variances, components = np.empty(0), np.empty((covariance.width, 0))
     if covariance.trace:
         found = leading_eigenpairs(covariance.times, covariance.width, n_components, search)
@@ -95,29 +94,30 @@ def whiten(
     mean, axes = model.mean, model.components / np.sqrt(model.variances)
 
     def project(batch: pa.Array) -> pa.Array:
-        parts = [mean.centre(points) @ axes for points in matrices(batch, len(axes))]
+        with np.errstate(invalid="ignore"):
+            parts = [mean.centre(points) @ axes for points in matrices(batch, len(axes))]
         return to_lists(np.vstack(parts))
 
-    usable = F.when(is_finite(vector_col), column(vector_col))
-    projected = F.arrow_udf(project, "array<double>")(usable)
-    return vectors.withColumn(whitened_col, F.when(usable.isNotNull(), projected))
+    projected = F.arrow_udf(project, "array<double>")(column(vector_col))
+    return vectors.withColumn(whitened_col, F.when(is_finite(vector_col), projected))
 
 
 def identity_error(vectors: DataFrame, whitened_col: str = "whitened") -> float:
     """The largest absolute entry of the vectors' covariance minus the identity; 0 without any."""
-    covariance = _Covariance(_usable(vectors, whitened_col).where(F.size("vector") > 0))
+    covariance = _Covariance(vectors.where(F.size(column(whitened_col)) > 0), whitened_col)
     identity = np.eye(covariance.width)
     return float(np.abs(covariance.times(identity) - identity).max()) if covariance.n_rows else 0.0
 
 
 class _Covariance:
-    """The covariance of a table's `vector` column, as something to multiply with."""
-
-    def __init__(self, rows: DataFrame):
-        bound_batches(rows.sparkSession)
-        self.rows = rows
-        self.n_rows, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-        self.width = longest or 1
+    """The covariance of a column's finite vectors, as something to multiply with."""
+
+    def __init__(self, vectors: DataFrame, vector_col: str):
+        bound_batches(vectors.sparkSession)
+        rows, size = vectors.select(column(vector_col).alias("vector")), F.array_size("vector")
+        sizes = rows.where(is_finite("vector")).agg(F.count("*"), F.max(size)).first()
+        self.n_rows, self.width = sizes[0], sizes[1] or 1
+        self.rows = rows.where(size <= self.width)
         self.mean, self.trace = Mean(*np.zeros((2, self.width))), 0.0
         if self.n_rows:
             (rough,) = self._average(lambda points: points.sum(axis=0, keepdims=True))
@@ -139,14 +139,11 @@ class _Covariance:
         width = self.width
 
         def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(map(total, matrices(batch["vector"], width)))
+            parts = matrices(batch["vector"], width)
+            return sum(total(points[np.isfinite(points).all(axis=1)]) for points in parts)
 
         return sum_matrices(self.rows, of_batch) / self.n_rows
 
 
 def _power_sums(points: np.ndarray) -> np.ndarray:
     return np.stack([points.sum(axis=0), np.square(points).sum(axis=0)])
-
-
-def _usable(vectors: DataFrame, vector_col: str) -> DataFrame:
-    return vectors.where(is_finite(vector_col)).select(column(vector_col).alias("vector"))
