@@ -68,6 +68,21 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def bucketed(df: DataFrame, key: str, n_buckets: int) -> Iterator[DataFrame]:
+    """`written` in buckets, so that grouping or joining by `key` never shuffles the rows again.
+
+    Spark knows about buckets only through its catalog, where the table is listed meanwhile.
+    """
+    spark, name = df.sparkSession, f"fitloom_{uuid.uuid4().hex}"
+    writer = df.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    writer.saveAsTable(name, "parquet", path=fresh_folder(spark, "buckets"))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage gets, however few bytes it reads."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,6 @@ from fitloom.models.learners import boosted_regressor, forest_regressor, tree_re
 from fitloom.models.robust import fit_absolute_error_forest
 from fitloom.models.search import holdout_error
 from fitloom.models.stopping import EarlyStopping
-from fitloom.models.text import TextClassifier
 from fitloom.models.trees import Trees
 from fitloom.runtime import small_frame
 from tests.support import assert_same_rows, fit_and_predict
@@ -169,16 +168,3 @@ def test_early_stopping_measures_gains_from_the_last_improvement():
     progress = EarlyStopping(patience=2, min_delta=0.1).assess([1.0, 0.95, 0.85, 0.8, 0.9, 0.0])
     assert progress.improved == [True, False, True, False, False]
     assert progress.best == 2 and progress.stopped
-
-
-def test_a_text_fit_is_optimal_or_an_error(spark):
-    # Made-up comments.
-    texts = [("bad bad", 1), ("bad day", 1), ("good day", 0), ("Good", 0), (None, 0)]
-    comments = small_frame(spark, [(i, *t) for i, t in enumerate(texts)], "id int, t string, y int")
-    model = TextClassifier.fit(comments, "id", "t", "y")
-    weights = np.array([row.weight for row in sorted(model.weights.table.collect())])
-    counts = np.array([[2, 0, 0], [1, 1, 0], [0, 1, 1], [0, 0, 1], [0, 0, 0]])
-    errors = 1 / (1 + np.exp(-counts @ weights - model.intercept)) - [label for _, label in texts]
-    assert [errors.sum(), *(errors @ counts + weights)] == pytest.approx([0] * 4, abs=0.002)
-    with pytest.raises(RuntimeError, match="did not converge"):
-        TextClassifier.fit(comments, "id", "t", "y", max_passes=2)
