@@ -97,18 +97,20 @@ class Forest(Step):
     def with_means(self, df: DataFrame, sums: TreeSums, block_nodes: int) -> DataFrame:
         """`df` with the array `_means`: what `sums` finds for each row, averaged over the trees.
 
-        A row goes to every block of trees, and a block is copied only as often as it takes to give
-        every task some rows. Blocks are added in a fixed order, so equal rows get equal means.
+        A row goes to every block of trees. Blocks are copied to give every task some rows, but only
+        while a copy gets about as many rows as a tree has nodes, since it costs more than it saves
+        otherwise. Blocks are added in a fixed order, so equal rows get equal means.
         """
-        n_trees = self.state["n_trees"]
-        n_blocks = min(math.ceil(self.state["n_nodes"] / block_nodes), n_trees)
-        n_copies = max(task_count(df.sparkSession) // n_blocks, 1)
+        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+        n_trees, n_nodes = self.state["n_trees"], self.state["n_nodes"]
+        n_blocks = min(math.ceil(n_nodes / block_nodes), n_trees)
+        worthwhile = math.ceil(rows.count() * n_trees / n_nodes)
+        n_copies = max(min(task_count(df.sparkSession) // n_blocks, worthwhile), 1)
         n_tasks, first_task = n_blocks * n_copies, F.col("tree") % n_blocks * n_copies
         of_tree = F.sequence(first_task, first_task + n_copies - 1)
         own_copy = random_block("_row", blocks=n_copies)
         of_row = F.sequence(own_copy, F.lit(n_tasks - 1), F.lit(n_copies))
 
-        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
         points = rows.select("_row", feature_array(rows, self.features).alias("point"))
         parts = (
             self.nodes.drop("gain")
@@ -175,10 +177,16 @@ def grow_forest(
 
 
 def split_into_groves(learner: ForestLearner, n_rows: int) -> dict[int, ForestLearner]:
-    """Learners of a few trees each, with seeds of their own, by the number of their first tree."""
+    """Learners of a few trees each, with seeds of their own, by the number of their first tree.
+
+    If they take several turns to grow, the last turn is as full as the others.
+    """
     n_trees = learner.getNumTrees()
     at_most = max(GROUP_NODES // CONCURRENT_JOBS // _expected_nodes(learner, n_rows), 1)
-    groves = np.array_split(range(n_trees), math.ceil(n_trees / at_most))
+    n_groves = math.ceil(n_trees / at_most)
+    if n_groves > CONCURRENT_JOBS:
+        n_groves = min(math.ceil(n_groves / CONCURRENT_JOBS) * CONCURRENT_JOBS, n_trees)
+    groves = np.array_split(range(n_trees), n_groves)
     seeds = np.random.default_rng(abs(learner.getSeed())).integers(2**31, size=len(groves))
     return {
         int(trees[0]): learner.copy().setNumTrees(len(trees)).setSeed(int(seed))

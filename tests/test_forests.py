@@ -15,7 +15,7 @@ from fitloom.features.steps import Assemble
 from fitloom.models import forests
 from fitloom.models.fitting import fit_model
 from fitloom.models.learners import forest_classifier, forest_regressor
-from fitloom.runtime import Allowance, concurrently
+from fitloom.runtime import CONCURRENT_JOBS, Allowance, concurrently, task_count
 from tests.support import assert_same_rows, physical_plan
 
 FEATURES = ["a", "b"]
@@ -91,3 +91,15 @@ def test_more_rows_mean_fewer_trees_at_a_time(spark, n_rows, largest):
     sizes = [grove.getNumTrees() for grove in groves.values()]
     assert max(sizes) == largest and [*groves, 100] == [0, *np.cumsum(sizes)]
     assert {grove.getMaxDepth() for grove in groves.values()} == {30}
+    assert len(groves) in (1, 100) or len(groves) % CONCURRENT_JOBS == 0
+
+
+def test_trees_are_copied_only_for_rows_that_repay_it(spark, rows):
+    forest = fit_model(forest_regressor(2), rows, FEATURES, "y").stages[0]
+
+    def n_tasks(points) -> int:
+        shares = forest.with_means(points, lambda _, own: np.full((len(own), 1), 2 / len(own)), 999)
+        return round(shares.agg(F.sum(F.col("_means")[0])).first()[0])
+
+    assert n_tasks(rows.limit(50)) == 1
+    assert n_tasks(spark.range(50_000).selectExpr("sin(id) a", "cos(id) b")) == task_count(spark)
