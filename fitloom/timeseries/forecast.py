@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.aggregates import deviation, rmse
 from fitloom.models.fitting import fit_model, training_layout
+from fitloom.models.joint_boosting import boost_jointly, is_plain_booster
 from fitloom.runtime import concurrently, materialize
 from fitloom.timeseries.regression import fit_series, predict
 from fitloom.timeseries.series import Series, future_periods
 from fitloom.timeseries.windows import lags, value_at
 
+# Up to this many rows, every step's model can afford to cache a copy of its own.
+SEPARATE_FIT_ROWS = 400_000
+
 
 def seasonal_forecast(
     df: DataFrame, series: Series, value: str, design: Column, horizon: int, min_rows: int = 1
@@ -77,11 +81,13 @@ def fit_per_step(
 
     Direct models see only `features`. A `chained` model also sees the earlier steps: their true
     values in training, and their forecasts in `forecast_per_step`. No fit waits for another, so
-    they run side by side.
+    they run side by side. On over `SEPARATE_FIT_ROWS` rows, boosted models share their passes.
     """
     names = _step_names(steps)
     targets = {name: F.col("targets")[place] for place, name in enumerate(names)}
     train = training_layout(frame.withColumns(targets), series.index, [*features, *names])
+    if is_plain_booster(estimator) and features and (n_rows := train.count()) > SEPARATE_FIT_ROWS:
+        return PipelineModel(boost_jointly(estimator, train, n_rows, features, names, chained))
 
     def fit(place: int) -> PipelineModel:
         inputs = [*features, *names[:place]] if chained else features
