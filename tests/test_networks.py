@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from fitloom.models.stopping import EarlyStopping
-from fitloom.networks import shard
+from fitloom.networks import rounds, shard
+from fitloom.networks.model import Snapshot
 from fitloom.networks.outer import outer_step
 from fitloom.networks.spec import (
     LOSSES,
@@ -195,3 +196,22 @@ def test_validation_rows_never_change_the_weights(rows):
         for source in (rows, rows.where("split = 'train'"))
     )
     np.testing.assert_array_equal(first, second)
+
+
+def test_a_round_returns_one_state_however_many_shards_train(spark, monkeypatch):
+    network = Network((Layer(64), output_layer()), "binary", Training(epochs=1))
+    columns = "array_repeat(float(sin(id)), 50) x", "cast(array() AS array<long>) ids"
+    table = spark.range(800).selectExpr("id", "false is_valid", *columns, "float(id % 2) y")
+    (blocks,) = rounds.store_rounds(table, 8, 8, shards=8)
+    weights = shard.initial_weights(network, 50, 0.5)
+    start = Snapshot(shard.fresh_state(weights), np.zeros_like(weights), None)
+    fetched, fetch = [], type(blocks).toArrow
+
+    def recorded(df):
+        fetched.append(fetch(df))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(blocks), "toArrow", recorded)
+    (order,), _ = rounds.run_round(blocks, 8, 50, [rounds.Order(network, start, None, 1)])
+    assert (order.current.state != start.state).any()
+    assert 0 < sum(part.nbytes for part in fetched) < 1.5 * start.state.nbytes
