@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import finite
 from fitloom.operators.frames import filter_members, latest_per_key, slice_time
+from fitloom.runtime import in_bounded_tasks
 from fitloom.sources.tables import read_table
 from fitloom.timeseries.design import design_matrix
 from fitloom.timeseries.series import Series
@@ -30,7 +31,7 @@ def sales_panel(
 ) -> DataFrame:
     """The corrected `sales` and `onpromotion` of every reported day. The dates prune the scan."""
     feed = slice_time(read_table(spark, data_dir, "store_sales"), "sale_date", start, end)
-    panel = apply_corrections(feed)
+    panel = apply_corrections(in_bounded_tasks(feed, SALES.keys))
     return panel.select(*SALES.index, F.col("sales").cast("double"), "onpromotion")
 
 

@@ -1,6 +1,7 @@
 """Checkpoints, parallelism, and the guarded ways in and out of the application process."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -9,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,8 +18,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitloom.sources.storage import Storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+# A task that groups or sorts narrow rows gets about this many, or this much of their Parquet files.
+GROUPED_ROWS = 500_000
+GROUPED_FILE_BYTES = 2 * 2**20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -89,6 +96,28 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for_rows(df: DataFrame) -> int:
+    """`task_count`, or more so that no task gets over `GROUPED_ROWS`. This counts the rows."""
+    return max(task_count(df.sparkSession), math.ceil(df.count() / GROUPED_ROWS))
+
+
+def tasks_for_files(df: DataFrame) -> int:
+    """How many times `GROUPED_FILE_BYTES` the files behind `df` hold. This runs no job."""
+    paths = map(unquote, df.inputFiles())
+    n_bytes = sum(Storage(df.sparkSession, path).size(path) for path in paths)
+    return math.ceil(n_bytes / GROUPED_FILE_BYTES)
+
+
+def in_bounded_tasks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` into a number of tasks that grows with the files behind `df`.
+
+    Spark merges small shuffle partitions but splits none that it groups or sorts, so those would
+    grow with the input. Files that suit a single task are left to Spark.
+    """
+    n_tasks = tasks_for_files(df)
+    return df.repartition(max(n_tasks, task_count(df.sparkSession)), *keys) if n_tasks > 1 else df
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scan or checkpoint. Large inputs are not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism

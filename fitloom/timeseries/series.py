@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from fitloom.functions.columns import ColumnOrName, column
 from fitloom.functions.dates import to_period
 from fitloom.operators.splits import SPLIT, share_rounded_up, split_name
-from fitloom.runtime import task_count
+from fitloom.runtime import task_count, tasks_for_files
 
 # Ticks are days for daily and weekly series, and months for monthly and yearly ones.
 _TICKS_PER_STEP = {"day": 1, "week": 7, "month": 1, "year": 12}
@@ -179,7 +179,8 @@ def map_series(
         first = np.zeros(len(next(iter(result.values()))), dtype=np.int64)
         return pa.table({**{key: rows[key].take(first) for key in keys}, **result}, arrow_schema)
 
-    placed = df.repartition(task_count(df.sparkSession), *keys) if keys else df
+    n_tasks = max(task_count(df.sparkSession), tasks_for_files(df))
+    placed = df.repartition(n_tasks, *keys) if keys else df
     named = [column(value).alias(name) for name, value in inputs.items()]
     return placed.select(*keys, time, *named).groupBy(*keys).applyInArrow(run, schema)
 
