@@ -81,13 +81,22 @@ def align_inner(features: DataFrame, target: DataFrame, on: Sequence[str]) -> Da
     return features.join(target, list(on), "inner")
 
 
-def concat_features(blocks: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
+def concat_features(
+    blocks: Mapping[str, DataFrame], on: Sequence[str], n_tasks: int | None = None
+) -> DataFrame:
     """Put named blocks of columns side by side, keeping every key that any block has.
 
-    The last column, `blocks`, names those that have the row's key.
+    The last column, `blocks`, names those that have the row's key. The joins run in `n_tasks`
+    partitions, or in as many as the session has.
     """
     marked = [block.withColumn(f"_in_{name}", F.lit(name)) for name, block in blocks.items()]
-    joined = reduce(lambda left, right: left.join(right, list(on), "full"), marked)
+
+    def join(*sides: DataFrame) -> DataFrame:
+        if n_tasks:
+            sides = [side.repartition(n_tasks, *map(column, on)) for side in sides]
+        return sides[0].join(sides[1], list(on), "full")
+
+    joined = reduce(join, marked)
     marks = [f"_in_{name}" for name in blocks]
     return joined.withColumn("blocks", F.array_compact(F.array(*map(column, marks)))).drop(*marks)
 

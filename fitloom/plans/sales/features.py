@@ -11,7 +11,7 @@ from fitloom.operators.ranking import with_position
 from fitloom.operators.reshape import to_arrays, to_wide
 from fitloom.plans.catalog import job
 from fitloom.plans.sales.panel import FAMILY_SALES, HORIZON, SALES, public_holidays, sales_panel
-from fitloom.runtime import materialize
+from fitloom.runtime import in_bounded_tasks, materialize, tasks_for_rows, written
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 from fitloom.timeseries import windows
@@ -127,7 +127,7 @@ def sales_feature_table(
 
     `blocks` names those that have the day. Days with all five values are published as `training`.
     """
-    panel = materialize(sales_panel(spark, data_dir))
+    panel = written(sales_panel(spark, data_dir))
     target = panel.where(F.col("sales").isNotNull()).select(*SALES.index, "sales")
     promotion_days = {"promo_lag_1": -1, "onpromotion": 0, "promo_lead_1": 1}
     promotions = _promotions(panel, read_table(spark, data_dir, "forecast_requests"))
@@ -137,7 +137,8 @@ def sales_feature_table(
         "promotion": windows.shifted_block(promotions, SALES, "onpromotion", promotion_days),
     }
     is_complete = F.forall(F.array("sales", "lag_1", *promotion_days), F.isnotnull)
-    table = materialize(concat_features(blocks, SALES.index).withColumn("is_training", is_complete))
+    joined = concat_features(blocks, SALES.index, tasks_for_rows(panel))
+    table = materialize(joined.withColumn("is_training", is_complete))
     training = table.where("is_training").drop("blocks", "is_training")
     OutputFolder(spark, output_dir).write_table("training", training)
     return table
@@ -145,9 +146,10 @@ def sales_feature_table(
 
 def _promotions(panel: DataFrame, requests: DataFrame) -> DataFrame:
     """Each day's known `onpromotion`: the reported one, or else the planned one."""
-    planned = latest_per_key(requests, SALES.index, "id")
+    planned = latest_per_key(in_bounded_tasks(requests, SALES.keys), SALES.index, "id")
     planned, reported = (
         source.select(*SALES.index, "onpromotion", F.lit(rank).alias("rank"))
         for rank, source in enumerate([planned, panel])
     )
-    return latest_per_key(planned.union(reported).dropna(), SALES.index, "rank")
+    known = in_bounded_tasks(planned.union(reported).dropna(), SALES.keys)
+    return latest_per_key(known, SALES.index, "rank")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fitloom.arrow import to_vector
 from fitloom.functions.columns import ColumnOrName, column, literal, using
 from fitloom.functions.numbers import dot, finite
+from fitloom.runtime import in_bounded_tasks
 from fitloom.timeseries.series import Series, extend_series
 
 
@@ -43,7 +44,8 @@ def shifted_block(
 
     Those periods need not be in `df`: each value is sent to the periods that it is a feature of.
     """
-    sent = df.withColumn("_offset", F.explode(F.lit(sorted(set(offsets.values())))))
+    placed = in_bounded_tasks(df, series.keys) if series.keys else df
+    sent = placed.withColumn("_offset", F.explode(F.lit(sorted(set(offsets.values())))))
     receiver = series.shifted(-F.col("_offset")).alias(series.time)
     return sent.groupBy(*series.keys, receiver).agg(
         *[
