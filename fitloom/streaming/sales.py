@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fitloom.operators.joins import lookup_rows
 from fitloom.operators.profile import levels
 from fitloom.plans.catalog import job
-from fitloom.plans.sales.panel import FAMILY_SALES, apply_corrections
-from fitloom.runtime import materialize
+from fitloom.plans.sales.panel import FAMILY_SALES, SALES, apply_corrections
+from fitloom.runtime import in_bounded_tasks, materialize, tasks_for_rows
 from fitloom.sources.outputs import OutputFolder
 from fitloom.streaming.feeds import FILES_PER_BATCH, catch_up, read_feed
 from fitloom.streaming.tables import PeriodTable
@@ -21,7 +21,17 @@ AVERAGES_SCHEMA = """
 
 def stored_panel(output: OutputFolder) -> PeriodTable:
     """The `panel`. Batches are only appended, and the greatest id wins when it is read."""
-    return PeriodTable(output, "panel", PANEL_SCHEMA, "sale_date", resolve=apply_corrections)
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        return apply_corrections(in_bounded_tasks(rows, SALES.index))
+
+    return PeriodTable(output, "panel", PANEL_SCHEMA, "sale_date", resolve=resolve)
+
+
+def _upsert(panel: PeriodTable, batch: DataFrame) -> None:
+    """One shuffle by ranges of days serves both the corrections and the layout of the files."""
+    placed = batch.repartitionByRange(tasks_for_rows(batch), SALES.time, *SALES.keys)
+    panel.append(apply_corrections(placed), in_time_ranges=True)
 
 
 @job
@@ -36,7 +46,7 @@ def update_sales_panel(
     output = OutputFolder(spark, output_dir)
     panel = stored_panel(output)
     feed = read_feed(spark, feed_dir, "store_sales", files_per_batch)
-    catch_up(feed, lambda batch: panel.append(apply_corrections(batch)), output, panel.name)
+    catch_up(feed, lambda batch: _upsert(panel, batch), output, panel.name)
     panel.publish_expiry_list()
     return panel.read()
 
@@ -60,7 +70,7 @@ def update_family_sales(
     }
 
     def refresh(batch: DataFrame) -> None:
-        panel.append(apply_corrections(batch))
+        _upsert(panel, batch)
         touched = materialize(batch.select(*FAMILY_SALES.index).distinct())
         months, days = panel.periods_of(touched), levels(touched, "sale_date")
         on_days = panel.read(months).where(F.col("sale_date").isin(days))

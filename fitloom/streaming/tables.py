@@ -51,10 +51,13 @@ class PeriodTable:
         """Make `rows` the whole content of the periods that they fall into."""
         self._publish({**self._index(), **self._write(rows)})
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` as new folders, and merge small ones where a period exceeds `max_folders`."""
+    def append(self, rows: DataFrame, in_time_ranges: bool = False) -> None:
+        """Add `rows` as new folders, and merge small ones where a period exceeds `max_folders`.
+
+        Rows that are already partitioned `in_time_ranges` are written where they lie.
+        """
         index = self._index()
-        for period, added in self._write(rows).items():
+        for period, added in self._write(rows, in_time_ranges).items():
             index[period] = index.get(period, []) + added
         crowded = (folders for folders in index.values() if len(folders) > self.max_folders)
         if small := [folder for folders in crowded for folder in self._worth_merging(folders)]:
@@ -99,10 +102,12 @@ class PeriodTable:
     def _period(self) -> Column:
         return to_period(self.time, self.freq).cast("string").alias("period")
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, in_time_ranges: bool = False) -> dict[str, list[str]]:
         update = f"{_UPDATE_PREFIX}{uuid.uuid4().hex}"
-        # Rebalancing gives a small period one file and splits a large one over many tasks.
-        placed = rows.select("*", self._period()).hint("rebalance", F.col("period"))
+        placed = rows.select("*", self._period())
+        if not in_time_ranges:
+            # Rebalancing gives a small period one file and splits a large one over many tasks.
+            placed = placed.hint("rebalance", F.col("period"))
         ordered = placed.sortWithinPartitions("period", self.time)
         ordered.write.partitionBy("period").parquet(f"{self.output.root}/{self.name}/{update}")
         return self._folders_in(update)
