@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.plans.catalog import job
 from fitloom.plans.sales.panel import SALES, apply_corrections
-from fitloom.runtime import materialize
+from fitloom.runtime import materialize, tasks_for_rows
 from fitloom.sources.csv import MALFORMED_LINE, read_checked_csv
 from fitloom.sources.outputs import OutputFolder
 from fitloom.timeseries.series import sort_panel
@@ -34,5 +34,6 @@ def ingest_sales_files(
 
     with OutputFolder(spark, output_dir).together() as output:
         output.write_table("quarantine", lines.where(F.col("reason").isNotNull()))
-        panel = apply_corrections(lines.where(F.col("reason").isNull()))
-        return output.write_table("panel", sort_panel(panel, SALES))
+        accepted = lines.where(F.col("reason").isNull())
+        panel = sort_panel(accepted, SALES, tasks_for_rows(accepted), resolve=apply_corrections)
+        return output.write_table("panel", panel)

@@ -84,9 +84,18 @@ def aggregate_series(df: DataFrame, series: Series, values: Mapping[str, Column]
     return df.groupBy(*series.keys, period).agg(*[agg.alias(name) for name, agg in values.items()])
 
 
-def sort_panel(df: DataFrame, series: Series) -> DataFrame:
-    """Order by series and time across partitions, so that stored files can be skipped by key."""
-    return df.repartitionByRange(*series.index).sortWithinPartitions(*series.index)
+def sort_panel(
+    df: DataFrame,
+    series: Series,
+    n_tasks: int | None = None,
+    resolve: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Order by series and time across partitions, so that stored files can be skipped by key.
+
+    `resolve` reduces the rows of each series and time on the way, without a shuffle of its own.
+    """
+    placed = df.repartitionByRange(*([n_tasks] if n_tasks else []), *series.index)
+    return (resolve(placed) if resolve else placed).sortWithinPartitions(*series.index)
 
 
 def period_spine(df: DataFrame, series: Series, end: Column | None = None) -> DataFrame:
