@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.wrapper import JavaEstimator
 
-from fitloom.models import subtrees
+from fitloom.models import forests, subtrees
 from fitloom.models.fitting import fit_model
 from fitloom.models.learners import forest_classifier, forest_regressor, tree_regressor
 from fitloom.models.nodes import LEAF, TreeBlock
@@ -15,6 +15,11 @@ from tests.support import assert_same_rows
 FEATURES = ["a", "b"]
 
 
+@pytest.fixture(autouse=True)
+def no_room_in_the_application(monkeypatch):
+    monkeypatch.setattr(forests, "GROUP_NODES", 1)
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     inputs = spark.range(0, 3000, numPartitions=2).selectExpr("id", "sin(id) a", "cos(id * 1.7) b")
