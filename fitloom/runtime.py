@@ -96,9 +96,9 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def tasks_for_rows(df: DataFrame) -> int:
-    """`task_count`, or more so that no task gets over `GROUPED_ROWS`. This counts the rows."""
-    return max(task_count(df.sparkSession), math.ceil(df.count() / GROUPED_ROWS))
+def tasks_for_rows(df: DataFrame, at_least: int | None = None) -> int:
+    """A task per `GROUPED_ROWS`, and by default at least `task_count`. This counts the rows."""
+    return max(at_least or task_count(df.sparkSession), math.ceil(df.count() / GROUPED_ROWS))
 
 
 def tasks_for_files(df: DataFrame) -> int:

@@ -30,7 +30,7 @@ def stored_panel(output: OutputFolder) -> PeriodTable:
 
 def _upsert(panel: PeriodTable, batch: DataFrame) -> None:
     """One shuffle by ranges of days serves both the corrections and the layout of the files."""
-    placed = batch.repartitionByRange(tasks_for_rows(batch), SALES.time, *SALES.keys)
+    placed = batch.repartitionByRange(tasks_for_rows(batch, at_least=1), SALES.time, *SALES.keys)
     panel.append(apply_corrections(placed), in_time_ranges=True)
 
 
