@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import literal
+from fitloom.functions.columns import evaluated_once, literal
 from fitloom.functions.numbers import sigmoid
 from fitloom.functions.text import terms
 from fitloom.models.text import TextClassifier
@@ -34,10 +34,12 @@ def swap_terms(
 
     `swapped_probability` is the document's `probability` once all its `n_mentions` have become the
     replacement, and `flipped` tells that the verdict differs. The log-odds are a sum over terms, so
-    a document is split and looked up once, and no swapped text is ever built.
+    no swapped text is ever built, and documents without a mention are not even looked up.
     """
     is_mention, weight = F.col("term").isin(list(glossary)), F.zeroifnull("weight")
-    occurrences = documents.select(id_column, *keep, F.explode(terms(text)).alias("term"))
+    split = documents.select(id_column, *keep, evaluated_once(terms(text)).alias("_terms"))
+    concerned = split.where(F.exists("_terms", lambda term: term.isin(list(glossary))))
+    occurrences = concerned.select(id_column, *keep, F.explode("_terms").alias("term"))
     mentioning = (
         model.weights.attach(occurrences, [id_column])
         .groupBy(id_column, *keep)
@@ -46,7 +48,6 @@ def swap_terms(
             F.sum(weight).alias("_all"),
             F.sum(F.when(is_mention, 0.0).otherwise(weight)).alias("_others"),
         )
-        .where(F.col("n_mentions") > 0)
     )
     each = F.explode(literal(glossary, "map<string,double>")).alias("replacement", "_weight")
     before = sigmoid(F.col("_all") + model.intercept)
