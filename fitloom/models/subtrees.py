@@ -7,7 +7,6 @@ The application holds only the tops, and the number of jobs does not depend on t
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -18,44 +17,13 @@ from pyspark.sql import functions as F
 from fitloom.arrow import pack, packed_row, unpack
 from fitloom.models.histograms import Node, binned_blocks, grow_level, leaf_rows
 from fitloom.models.nodes import LEAF, PIECE_SCHEMA
+from fitloom.models.splitting import Growth, Subtree
 from fitloom.runtime import materialize, small_frame, task_count
 
 # A subtree is grown by one task once its sample has at most this many rows.
 SUBTREE_ROWS = 2**17
 
 
-@dataclass(frozen=True)
-class Growth:
-    """How each tree grows. `edges` are the `split_candidates`; a regressor has no `n_classes`.
-
-    A node tries `n_tried` random features, and leaves each child at least `min_rows` rows.
-    """
-
-    edges: np.ndarray
-    n_classes: int
-    n_tried: int
-    max_depth: int
-    min_rows: int
-    bootstrap: bool
-    sampling_rate: float
-    seed: int
-
-    def sample(self, tree: int, block: int, n_rows: int) -> np.ndarray:
-        """How often a tree's sample holds each row of a block."""
-        random = np.random.default_rng([self.seed, 0, tree, block])
-        if self.bootstrap:
-            return random.poisson(self.sampling_rate, n_rows).astype(np.uint8)
-        return (random.random(n_rows) < self.sampling_rate).astype(np.uint8)
-
-    def targets(self, labels: np.ndarray) -> np.ndarray:
-        """The label, or an indicator per class, whose summed variances are the Gini impurity."""
-        return labels[:1] == np.arange(self.n_classes)[:, None] if self.n_classes else labels[:1]
-
-    def features(self, random: np.random.Generator, n_nodes: int) -> np.ndarray:
-        """The features that each of some nodes tries."""
-        return random.random((n_nodes, len(self.edges))).argsort(axis=1)[:, : self.n_tried]
-
-
 def grow_trees(rows: DataFrame, n_rows: int, n_trees: int, growth: Growth) -> tuple[DataFrame, int]:
     """The stored pieces of all trees, and their number of nodes.
 
@@ -88,12 +56,9 @@ def grow_trees(rows: DataFrame, n_rows: int, n_trees: int, growth: Growth) -> tu
         for (tree, leaf), own in groupby(parts, lambda part: (part["tree"], part["leaf"])):
             sample = map(np.hstack, zip(*(unpack(part["data"]) for part in own), strict=True))
             random = np.random.default_rng([growth.seed, 1, tree, leaf])
-            feature, threshold, *rest = _subtree(*sample, tops[tree][leaf].depth, growth, random)
-            first, is_inner = subtrees[tree, leaf][1], feature != LEAF
-            number = np.append(leaf, first + np.arange(len(feature) - 1))
-            left = np.where(is_inner, first + 2 * np.cumsum(is_inner) - 2, number)
-            links = np.array([number, feature, left, left + is_inner], np.int32)
-            yield packed_row(pack(links, threshold, *rest), tree=tree, n_nodes=len(number))
+            grown = Subtree(*sample, tops[tree][leaf].depth, growth, random)
+            data = _packed_subtree(grown, leaf, subtrees[tree, leaf][1], growth.edges)
+            yield packed_row(data, tree=tree, n_nodes=grown.n_nodes)
 
     n_tasks = max(task_count(spark), math.ceil(n_rows * n_trees / (16 * SUBTREE_ROWS)))
     pieces = (
@@ -143,88 +108,9 @@ def _packed_top(top: list[Node], kept: list[int], edges: np.ndarray) -> bytes:
     return pack(*(np.array(field).T for field in zip(*nodes, strict=True)))
 
 
-def _subtree(
-    bins: np.ndarray,
-    labels: np.ndarray,
-    counts: np.ndarray,
-    depth: int,
-    growth: Growth,
-    random: np.random.Generator,
-) -> list[np.ndarray]:
-    """The feature, threshold, value, rows and gain of all nodes, level by level."""
-    (width, n_rows), n_bins = bins.shape, growth.edges.shape[1]
-    cells, starts = np.ascontiguousarray(bins.T).ravel(), np.arange(n_rows) * width
-    node, n_nodes, counts, levels = np.zeros(n_rows, np.intp), 1, counts.astype(float), []
-    while n_nodes:
-        weights = counts * labels[1] if len(labels) > 1 else counts
-        targets = growth.targets(labels)
-        sizes, totals = np.bincount(node, counts), np.bincount(node, weights)
-        value = np.array([np.bincount(node, weights * own) for own in targets]) / totals
-        feature, (threshold, gain) = np.full(n_nodes, LEAF), np.zeros((2, n_nodes))
-        levels.append((feature, threshold, value, sizes, gain))
-
-        some_label = np.empty(n_nodes)
-        some_label[node] = labels[0]
-        is_open = np.bincount(node, labels[0] != some_label.take(node)) > 0
-        is_open &= sizes >= 2 * growth.min_rows
-        if depth + len(levels) > growth.max_depth or not is_open.any():
-            break
-        opened, kept = np.flatnonzero(is_open), np.flatnonzero(is_open.take(node))
-        errors = (targets - value.take(node, axis=1)) * weights
-        node, starts, labels, counts, weights, errors = (
-            part.take(kept, axis=-1) for part in (node, starts, labels, counts, weights, errors)
-        )
-        node = (np.cumsum(is_open) - 1).take(node)
-
-        best, chosen, cut = np.zeros(len(opened)), *np.zeros((2, len(opened)), np.intp)
-        first_slot = node * n_bins
-        for tried in np.ascontiguousarray(growth.features(random, len(opened)).T):
-            slots = first_slot + cells.take(starts + tried.take(node))
-            own_gain, own_cut = _best_cuts(slots, counts, weights, errors, n_bins, growth.min_rows)
-            better = np.flatnonzero(own_gain > best)
-            for found, own in ((best, own_gain), (chosen, tried), (cut, own_cut)):
-                found[better] = own.take(better)
-
-        splits = best > 0
-        feature[opened[splits]], gain[opened] = chosen[splits], best
-        threshold[opened[splits]] = growth.edges[chosen[splits], cut[splits]]
-        goes_right = cells.take(starts + chosen.take(node)) > cut.take(node)
-        child = (2 * np.cumsum(splits) - 2).take(node) + goes_right
-        kept, n_nodes = np.flatnonzero(splits.take(node)), 2 * splits.sum()
-        node, starts, labels, counts = (
-            part.take(kept, axis=-1) for part in (child, starts, labels, counts)
-        )
-    return [np.hstack(field) for field in zip(*levels, strict=True)]
-
-
-def _best_cuts(
-    slots: np.ndarray,
-    counts: np.ndarray,
-    weights: np.ndarray,
-    errors: np.ndarray,
-    n_bins: int,
-    min_rows: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's highest gain and its cut. A slot is a node and a bin; only filled ones count."""
-    masses = np.bincount(slots, weights)
-    filled = np.flatnonzero(masses > 0)
-    node = filled // n_bins
-    ends = np.append(np.flatnonzero(node[1:] != node[:-1]), len(node) - 1)
-
-    def running(sums: np.ndarray) -> np.ndarray:
-        through = sums.take(filled).cumsum()
-        return through - np.append(0, through.take(ends)).take(node)
-
-    left = running(masses)
-    whole = left.take(ends).take(node)
-    balance = left * (whole - left) / whole
-    balance[balance <= 0] = np.inf
-    gains = sum(np.square(running(np.bincount(slots, own))) for own in errors) / balance
-    if min_rows > 1:
-        left = running(np.bincount(slots, counts))
-        gains *= np.minimum(left, left.take(ends).take(node) - left) >= min_rows
-    best = np.zeros(len(ends))
-    np.maximum.at(best, node, gains)
-    winners, cuts = np.flatnonzero(gains == best.take(node)), np.full(len(ends), n_bins)
-    np.minimum.at(cuts, node.take(winners), filled.take(winners) % n_bins)
-    return best, cuts
+def _packed_subtree(grown: Subtree, root: int, first: int, edges: np.ndarray) -> bytes:
+    number, is_inner = np.append(root, first + np.arange(grown.n_nodes - 1)), grown.feature != LEAF
+    left = number.take(grown.left)
+    links = np.array([number, grown.feature, left, left + is_inner], np.int32)
+    threshold = np.where(is_inner, edges[grown.feature, grown.cut], 0.0)
+    return pack(links, threshold, grown.value, grown.n_rows, grown.gain)

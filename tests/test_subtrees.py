@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.wrapper import JavaEstimator
 
-from fitloom.models import forests, subtrees
+from fitloom.models import forests, splitting, subtrees
 from fitloom.models.fitting import fit_model
 from fitloom.models.learners import forest_classifier, forest_regressor, tree_regressor
 from fitloom.models.nodes import LEAF, TreeBlock
@@ -60,3 +60,18 @@ def test_leaves_hold_weighted_means(spark):
     learner = forest_regressor(1).setBootstrap(False).setWeightCol("w")
     scored = fit_model(learner, rows, ["x"], "y").transform(rows).toPandas()
     np.testing.assert_allclose(scored.prediction, scored.x + 0.5)
+
+
+@pytest.mark.parametrize(("min_rows", "max_depth"), [(1, 6), (3, 30)])
+def test_small_nodes_get_the_splits_that_histograms_would_find(monkeypatch, min_rows, max_depth):
+    random = np.random.default_rng(0)
+    bins, labels = random.integers(32, size=(3, 500), dtype=np.uint8), random.random((2, 500))
+    sample = bins, labels, random.integers(1, 3, 500)
+    growth = splitting.Growth(np.zeros((3, 32)), 0, 3, max_depth, min_rows, True, 1.0, 0)
+    compared = splitting.Subtree(*sample, 0, growth, random)
+    monkeypatch.setattr(splitting, "FEW_ROWS", 1)
+    counted = splitting.Subtree(*sample, 0, growth, random)
+    assert compared.n_rows.min() == min_rows
+    for field in ("value", "n_rows", "gain"):
+        both = (np.sort(getattr(tree, field)) for tree in (compared, counted))
+        np.testing.assert_allclose(*both, atol=1e-9)
