@@ -75,3 +75,16 @@ def test_small_nodes_get_the_splits_that_histograms_would_find(monkeypatch, min_
     for field in ("value", "n_rows", "gain"):
         both = (np.sort(getattr(tree, field)) for tree in (compared, counted))
         np.testing.assert_allclose(*both, atol=1e-9)
+
+
+@pytest.mark.parametrize("label", ["y", "grade"])
+def test_a_holdout_is_scored_without_storing_the_trees(rows, monkeypatch, label):
+    monkeypatch.setattr(subtrees, "SUBTREE_ROWS", 1500)
+    monkeypatch.setattr(forests, "SUBTREE_ROWS", 200)
+    learner = forest_regressor(3) if label == "y" else forest_classifier(3)
+    (forest,) = fit_model(learner, rows, FEATURES, label).stages
+    holdout = rows.where("id < 500").selectExpr("id", "if(id % 9 = 0, NULL, b) a", "a AS b")
+    passing = forest.transform(holdout).toArrow()
+    assert forest.pieces is None
+    assert_same_rows(forest.transform(holdout).toArrow(), passing, 1e-12)
+    assert forest.pieces is not None
