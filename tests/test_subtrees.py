@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.wrapper import JavaEstimator
 
+from fitloom.explain.tree_shapley import tree_attributions
 from fitloom.models import forests, splitting, subtrees
 from fitloom.models.fitting import fit_model
 from fitloom.models.learners import forest_classifier, forest_regressor, tree_regressor
@@ -88,3 +89,25 @@ def test_a_holdout_is_scored_without_storing_the_trees(rows, monkeypatch, label)
     assert forest.pieces is None
     assert_same_rows(forest.transform(holdout).toArrow(), passing, 1e-12)
     assert forest.pieces is not None
+
+
+@pytest.fixture
+def scored_rows(monkeypatch) -> list[int]:
+    """The size of every table that a forest is applied to."""
+    sizes, numbered = [], forests.Forest._numbered
+
+    def recorded(forest, df):
+        sizes.append(df.count())
+        return numbered(forest, df)
+
+    monkeypatch.setattr(forests.Forest, "_numbered", recorded)
+    return sizes
+
+
+def test_rows_between_the_same_thresholds_are_explained_once(rows, scored_rows):
+    (forest,) = fit_model(forest_regressor(2, bins=4), rows, FEATURES, "y").stages
+    points = rows.selectExpr("id", "if(id = 1, NULL, a) a", "if(id = 2, 1e300, b) b")
+    by_cell = sorted(tree_attributions(forest, points, "id").collect())
+    del forest.state["thresholds"]
+    assert by_cell == sorted(tree_attributions(forest, points, "id").collect())
+    assert scored_rows == [16, 3000]
