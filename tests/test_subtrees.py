@@ -111,3 +111,15 @@ def test_rows_between_the_same_thresholds_are_explained_once(rows, scored_rows):
     del forest.state["thresholds"]
     assert by_cell == sorted(tree_attributions(forest, points, "id").collect())
     assert scored_rows == [16, 3000]
+
+
+def test_rows_with_the_same_bins_are_split_as_one(monkeypatch):
+    random = np.random.default_rng(0)
+    bins, labels = random.integers(3, size=(2, 9000), dtype=np.uint8), random.random((1, 9000))
+    growth = splitting.Growth(np.zeros((2, 32)), 0, 2, 30, 1, True, 1.0, 0)
+    monkeypatch.setattr(splitting.Subtree, "_by_histograms", None)
+    tree = splitting.Subtree(bins, labels, np.ones(9000, np.uint8), 0, growth, random)
+    cell = 3 * bins[0] + bins[1]
+    means = np.bincount(cell, labels[0]) / np.bincount(cell)
+    np.testing.assert_allclose(tree.values_at(bins)[:, 0], means[cell])
+    assert sorted(tree.n_rows[tree.feature == LEAF]) == sorted(np.bincount(cell))
