@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column, literal, quoted
+from fitloom.models.forests import Forest
 from fitloom.operators.ranking import quantiles
 from fitloom.operators.reshape import stack_as
 from fitloom.runtime import collect_at_most, small_frame, task_count
@@ -82,7 +83,10 @@ def _mean_predictions(
     cases: Mapping[tuple, Mapping[str, float]],
     labels: str,
 ) -> DataFrame:
-    """One row per case. Equal cases, and rows with equal features, are scored only once."""
+    """One row per case. Equal cases, and rows that are equal to the model, are scored once."""
+    stages = model.stages if isinstance(model, PipelineModel) else [model]
+    if len(stages) == 1 and isinstance(stages[0], Forest):
+        df = stages[0].snapped(df)
     numbers, rows = {}, []
     for label, values in cases.items():
         setting = tuple(values.get(name) for name in features)

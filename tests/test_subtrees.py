@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.wrapper import JavaEstimator
 
+from fitloom.explain.dependence import partial_dependence
 from fitloom.explain.tree_shapley import tree_attributions
 from fitloom.models import forests, splitting, subtrees
 from fitloom.models.fitting import fit_model
@@ -123,3 +124,12 @@ def test_rows_with_the_same_bins_are_split_as_one(monkeypatch):
     means = np.bincount(cell, labels[0]) / np.bincount(cell)
     np.testing.assert_allclose(tree.values_at(bins)[:, 0], means[cell])
     assert sorted(tree.n_rows[tree.feature == LEAF]) == sorted(np.bincount(cell))
+
+
+def test_partial_dependence_scores_rows_between_the_same_thresholds_once(rows, scored_rows):
+    model = fit_model(forest_regressor(2, bins=4), rows, FEATURES, "y")
+    by_cell = partial_dependence(model, rows, FEATURES, {"a": [-0.9, 0.3]}).toArrow()
+    del model.stages[0].state["thresholds"]
+    by_row = partial_dependence(model, rows, FEATURES, {"a": [-0.9, 0.3]}).toArrow()
+    assert_same_rows(by_cell, by_row, 1e-12)
+    assert scored_rows == [32, 6000]
