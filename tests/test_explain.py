@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import SQLTransformer
 
+from fitloom.explain import tree_shapley
 from fitloom.explain.attributions import explain_rows
 from fitloom.explain.coalitions import plan_trials
 from fitloom.explain.dependence import partial_dependence
@@ -201,3 +202,18 @@ def test_shuffling_the_only_feature_of_a_perfect_model_costs_twice_the_variance(
     found = report.set_index("feature")
     assert found.importance.to_dict() == pytest.approx({"a": 2, "b": 0}, abs=0.15)
     assert found.spread["a"] > 0 and set(found.r2) == {1.0} and set(found.n_valid) == {512}
+
+
+def test_many_unlike_rows_get_the_same_attributions_from_leaf_tables(rows, monkeypatch):
+    wide = rows.selectExpr("a", "b", "sin(id * id) c", "cos(id * 5) d", "unused", "id % 3 grade")
+    (forest,) = fit_model(forest_classifier(2, 8), wide, wide.columns[:-1], "grade").stages
+    trees = TreeBlock.of(forest.nodes.toArrow())
+    points = np.random.default_rng(0).uniform(-1, 1, (64, 5))
+    points[0, 1] = np.nan
+    walks = [TreeWalk(trees, root, 5) for root in trees.roots]
+    monkeypatch.setattr(tree_shapley, "TreeWalk", None)
+    monkeypatch.setattr("fitloom.explain.leaf_tables._TILE_ROWS", 24)
+    found = tree_shapley.explain(trees, points).reshape(64, 3, 7).transpose(0, 2, 1)
+    expected = sum(walk.attributions(points) for walk in walks)
+    np.testing.assert_allclose(found[:, 2:], expected, atol=1e-12)
+    np.testing.assert_allclose(found[:, 1:].sum(axis=1), found[:, 0], atol=1e-12)
