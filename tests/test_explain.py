@@ -217,3 +217,17 @@ def test_many_unlike_rows_get_the_same_attributions_from_leaf_tables(rows, monke
     expected = sum(walk.attributions(points) for walk in walks)
     np.testing.assert_allclose(found[:, 2:], expected, atol=1e-12)
     np.testing.assert_allclose(found[:, 1:].sum(axis=1), found[:, 0], atol=1e-12)
+
+
+def test_permutation_importance_applies_the_model_once(rows, monkeypatch):
+    applied, transform = [], SQLTransformer._transform
+
+    def recorded(model, df):
+        applied.append(df)
+        return transform(model, df)
+
+    monkeypatch.setattr(SQLTransformer, "_transform", recorded)
+    found = permutation_importance(formula("3 * a"), rows, "id", FEATURES, "y").toPandas()
+    data = rows.toPandas()
+    r2 = 1 - ((data.y - 3 * data.a) ** 2).mean() / data.y.var(ddof=0)
+    assert len(applied) == 1 and found.r2.tolist() == pytest.approx([r2] * len(FEATURES))
