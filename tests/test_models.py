@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from fitloom.models import frontier, linear
+from fitloom.models import binned_boosting, boosting, frontier, linear
 from fitloom.models.boosting import Boosting, boost
 from fitloom.models.fitting import fit_model, training_layout
 from fitloom.models.learners import boosted_regressor, forest_regressor, tree_regressor
@@ -168,3 +168,20 @@ def test_early_stopping_measures_gains_from_the_last_improvement():
     progress = EarlyStopping(patience=2, min_delta=0.1).assess([1.0, 0.95, 0.85, 0.8, 0.9, 0.0])
     assert progress.improved == [True, False, True, False, False]
     assert progress.best == 2 and progress.stopped
+
+
+def test_rows_binned_once_give_the_trees_and_the_stop_of_single_fits(rows, monkeypatch):
+    train, valid = rows.where("id < 200"), rows.where("id >= 200")
+    settings = Boosting(30, 0.8, max_depth=3, stopping=EarlyStopping(patience=2), min_split=20)
+    model, history = boost(train, valid, FEATURES, "y", settings)
+    monkeypatch.setattr(DecisionTreeRegressor, "_fit", None)
+    monkeypatch.setattr(boosting, "SINGLE_FIT_ROWS", 0)
+    for name, value in {"MIN_TASK_ROWS": 100, "CACHE_EVERY": 2, "CHECKPOINT_EVERY": 4}.items():
+        monkeypatch.setattr(binned_boosting, name, value)
+    monkeypatch.setattr(binned_boosting, "COLLECTED_BINS", 1000)
+    binned, own_history = boost(train, valid, FEATURES, "y", settings)
+    assert 4 < history.count() < 30
+    assert_same_rows(own_history.toArrow(), history.toArrow(), 1e-9)
+    assert_same_rows(binned.transform(rows).toArrow(), model.transform(rows).toArrow(), 1e-9)
+    unchecked, no_history = boost(train, None, FEATURES, "y", Boosting(max_trees=2, max_depth=2))
+    assert len(unchecked.state["roots"]) == 2 and no_history.isEmpty()
