@@ -13,7 +13,7 @@ from fitloom.models.search import holdout_error
 from fitloom.models.stopping import EarlyStopping
 from fitloom.models.trees import Trees
 from fitloom.runtime import small_frame
-from tests.support import assert_same_rows, fit_and_predict
+from tests.support import assert_same_rows, fit_and_predict, physical_plan
 
 FEATURES = ["a", "b", "c"]
 
@@ -185,3 +185,13 @@ def test_rows_binned_once_give_the_trees_and_the_stop_of_single_fits(rows, monke
     assert_same_rows(binned.transform(rows).toArrow(), model.transform(rows).toArrow(), 1e-9)
     unchecked, no_history = boost(train, None, FEATURES, "y", Boosting(max_trees=2, max_depth=2))
     assert len(unchecked.state["roots"]) == 2 and no_history.isEmpty()
+
+
+def test_long_sums_of_trees_are_applied_in_batches_with_equal_results(spark, rows, monkeypatch):
+    tree = Trees.of(spark, fit_model(tree_regressor(4), rows, FEATURES, "y"), FEATURES)
+    model = Trees.summed(FEATURES, [tree, tree.pruned(3)] * 60, 0.05, 1.0)
+    points = rows.selectExpr("id", "if(id % 7 = 0, NULL, a) AS a", "b", "c")
+    batched = model.transform(points)
+    assert "ArrowEvalPython" in physical_plan(batched)
+    monkeypatch.setattr("fitloom.models.trees.EXPRESSION_TREES", 120)
+    assert batched.collect() == model.transform(points).collect()
