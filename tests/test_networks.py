@@ -7,6 +7,7 @@ import pytest
 
 from fitloom.models.stopping import EarlyStopping
 from fitloom.networks import rounds, shard
+from fitloom.networks.embeddings import VectorTable
 from fitloom.networks.model import Snapshot
 from fitloom.networks.outer import outer_step
 from fitloom.networks.spec import (
@@ -20,6 +21,7 @@ from fitloom.networks.spec import (
 )
 from fitloom.networks.training import SHARDS_SETTING, shard_count, train_networks
 from fitloom.sources.outputs import OutputFolder
+from tests.support import physical_plan
 
 SMALL = Network(
     (Layer(8, batch_norm=True, dropout=0.1), output_layer()),
@@ -215,3 +217,31 @@ def test_a_round_returns_one_state_however_many_shards_train(spark, monkeypatch)
     (order,), _ = rounds.run_round(blocks, 8, 50, [rounds.Order(network, start, None, 1)])
     assert (order.current.state != start.state).any()
     assert 0 < sum(part.nbytes for part in fetched) < 1.5 * start.state.nbytes
+
+
+@pytest.mark.parametrize("embeddings", [(), (Embedding(2),)])
+def test_an_epoch_returns_one_state_however_many_rounds_it_has(spark, monkeypatch, embeddings):
+    network = Network((Layer(64), output_layer()), "binary", Training(1), embeddings=embeddings)
+    columns = "array_repeat(float(sin(id)), 50) x", f"array_repeat(id % 5, {len(embeddings)}) ids"
+    table = spark.range(800).selectExpr("id", "id > 600 is_valid", *columns, "float(id % 2) y")
+    stored = rounds.store_rounds(table, 4, 6, shards=2)
+    weights = shard.initial_weights(network, network.input_width(50), 0.5)
+    vectors = VectorTable.empty(spark) if embeddings else None
+    start = Snapshot(shard.fresh_state(weights), np.zeros_like(weights), vectors)
+    first = rounds.Order(network, start, start, 1)
+    expected, totals = first, 0
+    for blocks in stored:
+        (expected,), sums = rounds.run_round(blocks, 2, 50, [expected])
+        totals += sums
+    fetched, fetch = [], type(table).toArrow
+
+    def recorded(df):
+        fetched.append(fetch(df))
+        assert "BroadcastNestedLoopJoin" not in physical_plan(df)
+        return fetched[-1]
+
+    monkeypatch.setattr(type(table), "toArrow", recorded)
+    (order,), sums = rounds.run_epoch(stored, 2, 50, [first])
+    assert len(stored) == 3 and len(fetched) == 1
+    np.testing.assert_array_equal(order.current.state, expected.current.state)
+    np.testing.assert_array_equal(sums, totals)
