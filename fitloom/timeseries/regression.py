@@ -1,6 +1,6 @@
 """One least-squares model per series, for any array of features."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -38,15 +38,18 @@ def fit_series(
     features: ColumnOrName,
     min_rows: int = 1,
     at_origin: Mapping[str, Column] | None = None,
+    basis: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """A table of models: per series its last time, `intercept`, `weights` and `train_rmse`.
 
     `at_origin` names further values to take from the series' last row, for use when forecasting.
+    `basis` expands a series' matrix of features inside the task, so that Spark moves few values.
     """
     at_origin = at_origin or {}
 
     def fit(rows):
         x, y = to_matrix(rows["_features"]), to_matrix(rows["_label"])
+        x = x if basis is None else basis(x)
         intercept, weights = least_squares(x, y)
         return {
             **{name: rows[name][-1:] for name in carried_names},

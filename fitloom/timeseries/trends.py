@@ -43,11 +43,14 @@ def polynomial_trend(
     tick, whole = series.tick(), series.frame()
     span = {"_first": F.min(tick).over(whole), "_last": F.max(tick).over(whole)}
 
-    def terms(first, last):
-        return powers((2.0 * tick - first - last) / F.greatest(last - first, F.lit(1)), degree)
+    def scaled(first, last):
+        return (2.0 * tick - first - last) / F.greatest(last - first, F.lit(1))
 
-    models = fit_series(df, series, value, terms(*span.values()), min_rows, at_origin=span)
-    forecast = predict(terms(*map(F.col, span)))
+    def basis(time: np.ndarray) -> np.ndarray:
+        return np.vander(time[:, 0], degree + 1, increasing=True)[:, 1:]
+
+    models = fit_series(df, series, value, scaled(*span.values()), min_rows, span, basis)
+    forecast = predict(powers(scaled(*map(F.col, span)), degree))
     return future_periods(models, series, horizon).select(
         *series.index, forecast.alias("forecast"), "train_rmse"
     )
