@@ -245,3 +245,16 @@ def test_an_epoch_returns_one_state_however_many_rounds_it_has(spark, monkeypatc
     assert len(stored) == 3 and len(fetched) == 1
     np.testing.assert_array_equal(order.current.state, expected.current.state)
     np.testing.assert_array_equal(sums, totals)
+
+
+def test_normalisations_merged_into_the_weights_change_no_score():
+    layers = (Layer(6, batch_norm=True), Layer(5, batch_norm=True, dropout=0.3), output_layer())
+    network = Network(layers, "binary", Training(epochs=1), normalize_inputs=True)
+    random = np.random.default_rng(0)
+    weights, x = random.uniform(-1, 1, shard.size(network, 4)), random.normal(size=(20, 4))
+    for (kind, _), values in shard.views(network, 4, weights).items():
+        values += 2 * (kind == "variance")
+    plain, merged = shard.folded(network, weights, 4)
+    assert {kind for kind, _ in shard.shapes(plain, 4)} == {"weights", "bias"}
+    expected = shard.predict(network, weights, x)
+    np.testing.assert_allclose(shard.predict(plain, merged, x), expected, rtol=1e-12)
