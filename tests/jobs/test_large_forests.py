@@ -41,3 +41,8 @@ def run(spark, data_dir, monkeypatch):
 def test_encodings_are_compared_without_storing_trees(run):
     scores = run("house_encoding_comparison")
     assert len(scores) == 3 and (scores.mae < 0.6 * scores.baseline_mae).all()
+
+
+def test_imputations_are_compared_without_storing_trees(run):
+    scores = run("house_missing_value_comparison")
+    assert len(scores) == 2 and (scores.mae < 0.6 * scores.baseline_mae).all()
