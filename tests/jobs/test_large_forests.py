@@ -46,3 +46,8 @@ def test_encodings_are_compared_without_storing_trees(run):
 def test_imputations_are_compared_without_storing_trees(run):
     scores = run("house_missing_value_comparison")
     assert len(scores) == 2 and (scores.mae < 0.6 * scores.baseline_mae).all()
+
+
+def test_styles_are_classified_without_storing_trees(run):
+    scores = run("wine_tree_classifiers")
+    assert len(scores) == 4 and (scores.f1 > 0.9).all()
