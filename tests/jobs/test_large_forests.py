@@ -51,3 +51,9 @@ def test_imputations_are_compared_without_storing_trees(run):
 def test_styles_are_classified_without_storing_trees(run):
     scores = run("wine_tree_classifiers")
     assert len(scores) == 4 and (scores.f1 > 0.9).all()
+
+
+def test_folds_are_predicted_without_storing_trees(run):
+    samples = run("wine_model_cross_validation")
+    assert sorted(samples.sample_id) == list(range(300))
+    assert (samples.forest_prediction - samples.quality).abs().mean() < 0.6
