@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.features import steps
 from fitloom.models import forests
 from fitloom.plans.catalog import all_jobs
+from fitloom.plans.houses import forests as house_forests
 from fitloom.sources.tables import SCHEMAS
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +46,20 @@ def test_encodings_are_compared_without_storing_trees(run):
     assert len(scores) == 3 and (scores.mae < 0.6 * scores.baseline_mae).all()
 
 
+def test_houses_are_encoded_once_for_all_recipes(run, monkeypatch):
+    plans, search = [], house_forests.Search
+
+    def recorded(folds, *settings):
+        plans.extend(map(physical_plan, folds[0]))
+        return search(folds, *settings)
+
+    monkeypatch.setattr(house_forests, "Search", recorded)
+    monkeypatch.setattr(steps, "array_to_vector", None)
+    monkeypatch.setattr(forests, "array_to_vector", None)
+    assert run("house_encoding_comparison").n_features.tolist() == [16, 24, 48]
+    assert len(plans) == 2 and not any("Join" in plan or "FileScan" in plan for plan in plans)
+
+
 def test_imputations_are_compared_without_storing_trees(run):
     scores = run("house_missing_value_comparison")
     assert len(scores) == 2 and (scores.mae < 0.6 * scores.baseline_mae).all()
