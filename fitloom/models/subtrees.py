@@ -2,6 +2,7 @@
 
 The top levels of all trees grow together from histograms, until no leaf has more rows than a task
 should hold. Then each leaf's rows are shuffled to one task, which grows the whole subtree below it.
+A task grows several subtrees, and receives a row only once for all of them.
 The application holds only the tops, and the number of jobs does not depend on the number of trees.
 
 Deep trees are far larger than their rows. Rows to be scored can therefore be shuffled along with
@@ -9,7 +10,7 @@ the training rows, so that each subtree answers for them where it grows and is n
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -19,15 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.arrow import pack, packed_row, to_lists, to_matrix, to_vector, unpack
+from fitloom.models.bundles import Bundle, Share, to_bundle
 from fitloom.models.histograms import Node, binned_blocks, grow_level, leaf_rows, to_bins
 from fitloom.models.nodes import LEAF, PIECE_SCHEMA
 from fitloom.models.splitting import Growth, Subtree
-from fitloom.runtime import materialize, small_frame, task_count
+from fitloom.runtime import materialize, small_frame
 
 # A subtree is grown by one task once its sample has at most this many rows.
 SUBTREE_ROWS = 2**17
+# The subtrees of one task have at most about this many bytes of training rows between them.
+TASK_BYTES = 2**27
 
-_PARTS = "task int, tree int, leaf int, is_scored int, block int, data binary"
+_PARTS = "task int, is_scored int, block int, data binary"
+_LABEL_BYTES = 16
+
+# By tree and leaf: its task, and the first of two node numbers for every row that it has.
+_Subtrees = dict[tuple[int, int], tuple[int, int]]
 
 
 class Tops(NamedTuple):
@@ -42,15 +50,16 @@ class Tops(NamedTuple):
 def grow_trees(started: Tops) -> tuple[DataFrame, int]:
     """The stored pieces of all trees, and their number of nodes."""
     spark, tops, growth = started.blocks.sparkSession, started.trees, started.growth
-    subtrees = _unfinished(tops)
+    subtrees = _unfinished(started)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (tree, leaf, _), own in _by_subtree(batches):
-            grown = _grown(own, tree, leaf, tops[tree][leaf].depth, growth)
+        _, samples, _ = _received(batches)
+        for tree, leaf in sorted(set().union(*samples)):
+            grown = _grown(samples, tree, leaf, tops[tree][leaf].depth, growth)
             data = _packed_subtree(grown, leaf, subtrees[tree, leaf][1], growth.edges)
             yield packed_row(data, tree=tree, n_nodes=grown.n_nodes)
 
-    pieces = _in_tasks(_samples(started), started).mapInArrow(finish, PIECE_SCHEMA)
+    pieces = _in_tasks(_samples(started, subtrees), subtrees).mapInArrow(finish, PIECE_SCHEMA)
     upper = [
         (tree, len(kept), _packed_top(top, kept, growth.edges))
         for tree, top in tops.items()
@@ -63,14 +72,14 @@ def grow_trees(started: Tops) -> tuple[DataFrame, int]:
 
 def means_while_growing(started: Tops, points: DataFrame, n_chunks: int) -> DataFrame:
     """`_row` and `_means` for (_row, chunk, point): the mean of the trees of `grow_trees`."""
-    tops, growth, subtrees = started.trees, started.growth, _unfinished(started.trees)
+    tops, growth, subtrees = started.trees, started.growth, _unfinished(started)
 
     def to_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(filter(len, batches)):
             rows = pa.Table.from_batches(batches)
             bins = to_bins(to_matrix(rows["point"]), growth.edges)
             data = pack(to_vector(rows["_row"], np.int64), bins)
-            yield packed_row(data, block=rows["chunk"][0].as_py(), task=-1)
+            yield packed_row(data, block=rows["chunk"][0].as_py(), task=-1, turn=0)
 
     def reached(bins: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         for tree, top in tops.items():
@@ -80,22 +89,19 @@ def means_while_growing(started: Tops, points: DataFrame, n_chunks: int) -> Data
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (row for batch in batches for row in batch.to_pylist()):
             _, bins = unpack(chunk["data"])
-            for tree, leaf, own in reached(bins):
-                if (tree, leaf) in subtrees:
-                    keys = {"tree": tree, "leaf": leaf, "is_scored": 1, "block": chunk["block"]}
-                    yield packed_row(pack(bins.take(own, 1)), task=subtrees[tree, leaf][0], **keys)
+            shares = (Share(*found) for found in reached(bins))
+            yield from _bundled(shares, [bins], subtrees, is_scored=1, block=chunk["block"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        latest = {}
-        for (tree, leaf, is_scored), own in _by_subtree(batches):
-            if not is_scored:
-                latest = {(tree, leaf): _grown(own, tree, leaf, tops[tree][leaf].depth, growth)}
-                continue
-            # A tree whose sample is empty has no nodes, and adds nothing.
-            grown = latest.get((tree, leaf))
-            for part in own:
-                values = grown.values_at(*unpack(part["data"])) if grown else np.zeros(1)
-                yield packed_row(pack(values), block=part["block"], task=part["task"])
+        task, samples, asked = _received(batches)
+        for turn, key in enumerate(sorted(set().union(*asked.values()))):
+            tree, leaf = key
+            grown = _grown(samples, tree, leaf, tops[tree][leaf].depth, growth)
+            for block, bundle in asked.items():
+                if key in bundle:
+                    # A tree whose sample is empty has no nodes, and adds nothing.
+                    values = grown.values_at(bundle[key][0]) if grown else np.zeros(1)
+                    yield packed_row(pack(values), block=block, task=task, turn=turn)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A chunk comes first, and then its answers in the order in which it asked."""
@@ -106,62 +112,85 @@ def means_while_growing(started: Tops, points: DataFrame, n_chunks: int) -> Data
                 total[own] += next(parts)[0] if (tree, leaf) in subtrees else tops[tree][leaf].value
             yield pa.record_batch({"_row": ids, "_means": to_lists(total / len(tops))})
 
-    layout = "block int, task int, data binary"
+    layout = "block int, task int, turn int, data binary"
     chunks = materialize(points.repartitionById(n_chunks, "chunk").mapInArrow(to_chunk, layout))
     return (
-        _in_tasks(_samples(started).union(chunks.mapInArrow(ask, _PARTS)), started)
+        _in_tasks(_samples(started, subtrees).union(chunks.mapInArrow(ask, _PARTS)), subtrees)
         .mapInArrow(answer, layout)
         .union(chunks)
         .repartitionById(n_chunks, "block")
-        .sortWithinPartitions("block", "task")
+        .sortWithinPartitions("block", "task", "turn")
         .mapInArrow(average, "_row long, _means array<double>")
     )
 
 
-def _unfinished(tops: dict[int, list[Node]]) -> dict[tuple[int, int], tuple[int, int]]:
-    """By tree and leaf: its task, and the first of two node numbers for every row that it has."""
-    subtrees = {}
-    for tree, top in tops.items():
+def _unfinished(started: Tops) -> _Subtrees:
+    """Tasks get neighbouring subtrees and equally many rows, and cores get equally many tasks."""
+    found, n_rows = {}, 0
+    for tree, top in started.trees.items():
         first = len(top)
         for leaf, node in enumerate(top):
             if node.feature == LEAF and (node.n_rows <= SUBTREE_ROWS or node.value is None):
-                subtrees[tree, leaf] = len(subtrees), first
+                found[tree, leaf] = n_rows, first
                 first += 2 * int(node.n_rows)
-    return subtrees
+                n_rows += max(int(node.n_rows), 1)
+    n_cores = started.blocks.sparkSession.sparkContext.defaultParallelism
+    n_bytes = n_rows * (len(started.growth.edges) + _LABEL_BYTES)
+    n_tasks = min(n_cores * math.ceil(n_bytes / (n_cores * TASK_BYTES)), len(found))
+    return {key: (before * n_tasks // n_rows, first) for key, (before, first) in found.items()}
 
 
-def _samples(started: Tops) -> DataFrame:
+def _samples(started: Tops, subtrees: _Subtrees) -> DataFrame:
     """Every block's part of the sample of every subtree."""
-    tops, growth, subtrees = started.trees, started.growth, _unfinished(started.trees)
+    tops, growth = started.trees, started.growth
+
+    def shares(block: int, bins: np.ndarray) -> Iterator[Share]:
+        for tree, top in tops.items():
+            counts = growth.sample(tree, block, bins.shape[1])
+            leaves = dict(leaf_rows(top, bins, np.flatnonzero(counts > 0)))
+            for leaf in sorted(leaves):
+                yield Share(tree, leaf, leaves[leaf], counts.take(leaves[leaf]))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
             bins, labels = unpack(block["data"])
-            for tree, top in tops.items():
-                counts = growth.sample(tree, block["block"], bins.shape[1])
-                for leaf, own in leaf_rows(top, bins, np.flatnonzero(counts)):
-                    if len(own) and (tree, leaf) in subtrees:
-                        data = pack(*(part.take(own, axis=-1) for part in (bins, labels, counts)))
-                        keys = {"tree": tree, "leaf": leaf, "is_scored": 0, "block": block["block"]}
-                        yield packed_row(data, task=subtrees[tree, leaf][0], **keys)
+            own = shares(block["block"], bins)
+            yield from _bundled(own, [bins, labels], subtrees, is_scored=0, block=block["block"])
 
     return started.blocks.mapInArrow(deal, _PARTS)
 
 
-def _in_tasks(parts: DataFrame, started: Tops) -> DataFrame:
-    n_tasks = math.ceil(started.n_rows * len(started.trees) / (16 * SUBTREE_ROWS))
-    placed = parts.repartitionById(max(task_count(parts.sparkSession), n_tasks), "task")
-    return placed.sortWithinPartitions("task", "is_scored", "block")
+def _bundled(
+    shares: Iterable[Share], columns: Sequence[np.ndarray], subtrees: _Subtrees, **keys: int
+) -> Iterator[pa.RecordBatch]:
+    """A row for each task that wants any of a block's `shares`, which come by tree and leaf."""
+    wanted = (share for share in shares if len(share.rows) and share[:2] in subtrees)
+    for task, own in groupby(wanted, lambda share: subtrees[share[:2]][0]):
+        yield packed_row(to_bundle(own, columns), task=task, **keys)
+
+
+def _in_tasks(parts: DataFrame, subtrees: _Subtrees) -> DataFrame:
+    last = max((task for task, _ in subtrees.values()), default=0)
+    return parts.repartitionById(last + 1, "task")
 
 
-def _by_subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[dict]]]:
-    parts = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-    return groupby(parts, lambda part: (part["tree"], part["leaf"], part["is_scored"]))
+def _received(batches: Iterator[pa.RecordBatch]) -> tuple[int, list[Bundle], dict[int, Bundle]]:
+    """A task's number, its training rows in block order, and by chunk the rows that it scores."""
+    task, samples, asked = 0, {}, {}
+    for batch in batches:
+        for part in (batch.slice(row, 1).to_pylist()[0] for row in range(len(batch))):
+            task, bundles = part["task"], asked if part["is_scored"] else samples
+            bundles[part["block"]] = Bundle(part["data"])
+    return task, [samples[block] for block in sorted(samples)], asked
 
 
-def _grown(parts: Iterator[dict], tree: int, leaf: int, depth: int, growth: Growth) -> Subtree:
-    sample = map(np.hstack, zip(*(unpack(part["data"]) for part in parts), strict=True))
-    return Subtree(*sample, depth, growth, np.random.default_rng([growth.seed, 1, tree, leaf]))
+def _grown(
+    samples: Sequence[Bundle], tree: int, leaf: int, depth: int, growth: Growth
+) -> Subtree | None:
+    parts = [bundle[tree, leaf] for bundle in samples if (tree, leaf) in bundle]
+    sample = map(np.hstack, zip(*parts, strict=True))
+    random = np.random.default_rng([growth.seed, 1, tree, leaf])
+    return Subtree(*sample, depth, growth, random) if parts else None
 
 
 def grow_tops(rows: DataFrame, n_rows: int, n_trees: int, growth: Growth) -> Tops:
