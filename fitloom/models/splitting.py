@@ -81,6 +81,7 @@ class Subtree:
         chosen, kinds = distinct_rows(cells := np.ascontiguousarray(bins.T))
         self._cells = cells.take(chosen, axis=0)
         self._tallies = np.array([np.bincount(kinds, tally) for tally in tallies])
+        self._means = self._tallies[self._weight + 1 :] / self._tallies[self._weight]
 
         room, self.n_nodes = 2 * len(self._cells), 1
         self.feature, self.gain = np.full(room, LEAF, np.int32), np.zeros(room)
@@ -132,12 +133,18 @@ class Subtree:
         n_bins = self._growth.edges.shape[1]
         tried, first_slot = self._growth.features(self._random, len(nodes)).T, place * n_bins
         left = np.empty((len(tallies), len(tried), n_bins, len(nodes)))
+        # As the parts of a complex number, the first two tallies are added in one pass.
+        pair, n_slots = np.empty(len(place), complex), len(nodes) * n_bins
+        pair.real, pair.imag, *others = tallies
         for number, features in enumerate(tried):
             slots = features.take(place)
             slots += starts
             np.add(first_slot, self._cells.take(slots), out=slots)
-            for sums, tally in zip(left, tallies, strict=True):
-                sums[number] = np.bincount(slots, tally, len(nodes) * n_bins).reshape(-1, n_bins).T
+            both = np.zeros(n_slots, complex)
+            np.add.at(both, slots, pair)
+            found = both.real, both.imag, *(np.bincount(slots, own, n_slots) for own in others)
+            for sums, own in zip(left, found, strict=True):
+                sums[number] = own.reshape(-1, n_bins).T
         for cut in range(1, n_bins):
             left[:, :, cut] += left[:, :, cut - 1]
         cuts = np.broadcast_to(np.arange(n_bins)[:, None], left.shape[1:])
@@ -167,13 +174,20 @@ class Subtree:
                 first[left], first[left + 1] = start, start + n_left[-1]
 
     def _by_comparison(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Try a cut at each of a node's rows, which are a column of `rows`."""
+        """Try a cut at each of a node's rows, which are a column of `rows`, unless all agree."""
         tried = self._growth.features(self._random, len(nodes)).T
+        means = self._means.take(rows, axis=1)
+        splits = (means[:, 1:] != means[:, :1]).any(axis=(0, 1))
+        if not splits.any():
+            return splits
+        if not splits.all():
+            nodes, rows, tried = (part.compress(splits, axis=-1) for part in (nodes, rows, tried))
         cuts = self._cells.take(rows * self._cells.shape[1] + tried[:, None])
         goes_left, tallies = cuts[:, None] <= cuts[:, :, None], self._tallies.take(rows, axis=1)
         left = np.einsum("fcrn,trn->tfcn", goes_left.astype(float), tallies)
-        whole = tallies.sum(axis=1)[:, None, None]
-        return self._split(nodes, tried, cuts, left, (whole - left) * ~goes_left.all(axis=2))
+        right = (tallies.sum(axis=1)[:, None, None] - left) * ~goes_left.all(axis=2)
+        splits[np.flatnonzero(splits)] = self._split(nodes, tried, cuts, left, right)
+        return splits
 
     def _split(
         self,

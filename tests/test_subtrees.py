@@ -133,3 +133,19 @@ def test_partial_dependence_scores_rows_between_the_same_thresholds_once(rows, s
     by_row = partial_dependence(model, rows, FEATURES, {"a": [-0.9, 0.3]}).toArrow()
     assert_same_rows(by_cell, by_row, 1e-12)
     assert scored_rows == [32, 6000]
+
+
+@pytest.mark.parametrize("n_classes", [0, 2])
+def test_small_nodes_whose_labels_agree_are_not_searched(monkeypatch, n_classes):
+    bins = np.arange(10, dtype=np.uint8)[None]
+    growth = splitting.Growth(np.zeros((1, 32)), n_classes, 1, 30, 1, True, 1.0, 0)
+    searched, split = [], splitting.Subtree._split
+
+    def recorded(tree, nodes, *sides):
+        searched.extend(nodes)
+        return split(tree, nodes, *sides)
+
+    monkeypatch.setattr(splitting.Subtree, "_split", recorded)
+    sample = bins, 1.0 * (bins > 3), np.arange(1, 11)
+    tree = splitting.Subtree(*sample, 0, growth, np.random.default_rng(0))
+    assert searched == [0] and tree.values_at(bins)[:, -1].tolist() == [0] * 4 + [1] * 6
