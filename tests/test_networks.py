@@ -247,6 +247,18 @@ def test_an_epoch_returns_one_state_however_many_rounds_it_has(spark, monkeypatc
     np.testing.assert_array_equal(sums, totals)
 
 
+def test_vectors_reach_their_blocks_without_passing_the_application(spark):
+    network = Network((output_layer(),), "binary", Training(1), embeddings=(Embedding(2),))
+    columns = "false is_valid", "array(float(sin(id))) x", "array(id % 5) ids", "float(id % 2) y"
+    (blocks,) = rounds.store_rounds(spark.range(200).selectExpr("id", *columns), 2, 2, shards=2)
+    weights = shard.initial_weights(network, network.input_width(1), 0.5)
+    start = Snapshot(shard.fresh_state(weights), np.zeros_like(weights), VectorTable.empty(spark))
+    (order,), _ = rounds.run_round(blocks, 2, 1, [rounds.Order(network, start, None, 1)])
+    supplied = rounds._with_vectors(blocks, 2, [order._replace(scored=order.current)])
+    assert [len(block.known) for block in supplied.collect()] == [10, 10]
+    assert "Broadcast" not in physical_plan(supplied)
+
+
 def test_normalisations_merged_into_the_weights_change_no_score():
     layers = (Layer(6, batch_norm=True), Layer(5, batch_norm=True, dropout=0.3), output_layer())
     network = Network(layers, "binary", Training(epochs=1), normalize_inputs=True)
