@@ -4,11 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.models.stopping import EarlyStopping
 from fitloom.networks import rounds, shard
 from fitloom.networks.embeddings import VectorTable
-from fitloom.networks.model import Snapshot
+from fitloom.networks.model import FittedNetwork, Snapshot
 from fitloom.networks.outer import outer_step
 from fitloom.networks.spec import (
     LOSSES,
@@ -20,6 +21,7 @@ from fitloom.networks.spec import (
     output_layer,
 )
 from fitloom.networks.training import SHARDS_SETTING, shard_count, train_networks
+from fitloom.runtime import written
 from fitloom.sources.outputs import OutputFolder
 from tests.support import physical_plan
 
@@ -247,6 +249,51 @@ def test_an_epoch_returns_one_state_however_many_rounds_it_has(spark, monkeypatc
     np.testing.assert_array_equal(sums, totals)
 
 
+def wide_network(epochs: int, sync_steps: int = 256, **layout) -> Network:
+    training = Training(epochs, batch_size=16, sync_steps=sync_steps, stopping=EarlyStopping(9))
+    return Network((Layer(160), Layer(160), output_layer()), "binary", training, **layout)
+
+
+@pytest.mark.parametrize("sync_steps", [256, 4])
+def test_large_states_return_once_however_many_epochs_train(rows, monkeypatch, sync_steps):
+    fetched, fetch = [], type(rows).toArrow
+
+    def recorded(df):
+        fetched.append(fetch(df))
+        return fetched[-1]
+
+    def unbroadcast(df):
+        assert "Broadcast" not in physical_plan(df)
+        return written(df)
+
+    monkeypatch.setattr(type(rows), "toArrow", recorded)
+    monkeypatch.setattr(rounds, "written", unbroadcast)
+    networks = {"net": wide_network(4, sync_steps)}
+    fit = train_networks(rows, "id", "x", "y", networks, shards=2)["net"]
+    one_model = fit.latest.state.nbytes + fit.latest.momentum.nbytes
+    assert fit.epoch == 4 and isinstance(fit.best, Snapshot)
+    assert one_model < sum(part.nbytes for part in fetched) < 2.1 * one_model
+
+
+@pytest.mark.parametrize("embeddings", [(), (Embedding(2),)])
+def test_stored_states_train_and_save_like_returned_ones(rows, monkeypatch, tmp_path, embeddings):
+    rows = rows.withColumn("x", F.array_append("x", (F.col("id") % 5).cast("double")))
+    networks = {
+        name: wide_network(epochs, sync_steps=5, embeddings=embeddings)
+        for name, epochs in {"short": 1, "long": 3}.items()
+    }
+    task, state = (rows, "id", "x", "y", networks), OutputFolder(rows.sparkSession, str(tmp_path))
+    stored = train_networks(*task, state, shards=2)
+    monkeypatch.setattr(rounds, "RETURNED_BYTES", np.inf)
+    for name, expected in train_networks(*task, shards=2).items():
+        saved = FittedNetwork.load(state, name, networks[name])
+        for fit in (stored[name], saved):
+            assert fit.scores == expected.scores
+            np.testing.assert_array_equal(fit.kept, expected.kept)
+            np.testing.assert_array_equal(fit.latest.state, expected.latest.state)
+            np.testing.assert_array_equal(fit.latest.momentum, expected.latest.momentum)
+
+
 def test_vectors_reach_their_blocks_without_passing_the_application(spark):
     network = Network((output_layer(),), "binary", Training(1), embeddings=(Embedding(2),))
     columns = "false is_valid", "array(float(sin(id))) x", "array(id % 5) ids", "float(id % 2) y"
